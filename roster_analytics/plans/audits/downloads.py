@@ -1,0 +1,69 @@
+"""Audits of what was downloaded: responses, documents and seat cells."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roster_analytics.election import SHEET_FOOTER
+from roster_analytics.functions.times import utc_date
+from roster_analytics.plans.refresh.crawling import fetch_outcomes
+from roster_analytics.plans.refresh.documents import (
+    DISTRICT_WORKBOOKS,
+    REGENCY_WORKBOOKS,
+    SEAT_PAGES,
+    DocumentSource,
+)
+from roster_analytics.plans.refresh.responses import CANDIDATE_FIELDS, answered, read_fetch_log
+from roster_analytics.plans.refresh.seats import read_seat_cells, rejected_cells
+from roster_analytics.sources.documents import header_verdicts
+from roster_analytics.sources.payloads import count_cell_nodes
+
+
+def audit_headers(source: DocumentSource, documents: DataFrame) -> DataFrame:
+    """Each document's verdict, with the required headers that it lacks and the others it has."""
+    return header_verdicts(source.decode(documents), source.layout).select(
+        F.lit(source.table).alias("source_table"),
+        "doc_id",
+        "verdict",
+        "missing_headers",
+        "other_headers",
+    )
+
+
+def daily_node_counts(log: DataFrame) -> DataFrame:
+    """For each day, used cell and number of text nodes: how many `cells` of how many `fetches`."""
+    fetch_date = utc_date(F.col("fetched_at")).alias("fetch_date")
+    bodies = answered(log).select("fetch_id", fetch_date, "body")
+    return (
+        count_cell_nodes(bodies, "body", [field.cell for field in CANDIDATE_FIELDS])
+        .distinct()
+        .groupBy("fetch_date", "cell_no", "node_count")
+        .agg(F.sum("cells").alias("cells"), F.count("*").alias("fetches"))
+    )
+
+
+def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every fetch one outcome, so that each lost response has a stated reason."""
+    return fetch_outcomes(read_fetch_log(spark, data_dir)).drop("fetched_at")
+
+
+def source_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find documents that are unreadable, lack required columns or carry unused ones."""
+    audits = (
+        audit_headers(source, source.load(spark, data_dir))
+        for source in (SEAT_PAGES, DISTRICT_WORKBOOKS, REGENCY_WORKBOOKS)
+    )
+    return reduce(DataFrame.unionByName, audits)
+
+
+def cell_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each response cell's text nodes per day, since new markup silently shifts fields."""
+    return daily_node_counts(read_fetch_log(spark, data_dir))
+
+
+def seat_cell_rejects(
+    spark: SparkSession, data_dir: str, *, footer: str = SHEET_FOOTER
+) -> DataFrame:
+    """List every filled seat cell that doesn't reach the seat table, with the reason."""
+    return rejected_cells(read_seat_cells(spark, data_dir, footer))
