@@ -1,0 +1,6 @@
+-- The name keys of at least one in 5,000 named records.
+-- uses: named_records
+SELECT name_key, count(*) AS estimated_records, (sum(count(*)) OVER ())::BIGINT AS total_records
+FROM named_records
+GROUP BY name_key
+QUALIFY estimated_records >= total_records / 5000
