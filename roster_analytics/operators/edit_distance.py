@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roster_analytics.functions.numbers import divide_down
 from roster_analytics.operators.components import connected_components
 from roster_analytics.operators.joins import join_on_keys
+from roster_analytics.operators.signatures import shared_signatures
 
 _DIGEST_LENGTH = 64
 _SEGMENTS = 6
@@ -24,7 +25,7 @@ def cluster_by_single_edits(texts: DataFrame, column: str, scope: Sequence[str]
     It is null for a text without a neighbour. `texts` has one row per scope and non-null text; it
     is read more than once, so materialize it first if it is costly.
     """
-    suspects = _sharing_a_half(texts.select(*scope, F.col(column).alias("text")), scope)
+    suspects = _with_possible_neighbours(texts.select(*scope, F.col(column).alias("text")), scope)
     components = connected_components(_single_edit_links(suspects, scope), scope)
     nodes = texts.withColumn("node", _short_form(F.col(column)))
     return join_on_keys(nodes, components, [*scope, "node"], "left").drop("node")
@@ -35,18 +36,18 @@ def _short_form(text: Column) -> Column:
     return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
 
-def _sharing_a_half(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Keep the texts that can have a neighbour: one edit spares a half of the shorter text."""
+def _without_character(text: Column, place: Column) -> Column:
+    """The text less its character at `place`, counted from 0; the whole text just past its end."""
+    return F.overlay(text, F.lit(""), place + 1, 1)
+
+
+def _with_possible_neighbours(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Keep the few texts that equal another one after each has lost at most one character."""
     text = F.col("text")
-    halves = []
-    for shorter in (F.length(text), F.length(text) - 1):
-        front = F.shiftright(shorter, 1)
-        halves.append(F.xxhash64(*scope, shorter, F.lit("front"), F.left(text, front)))
-        halves.append(F.xxhash64(*scope, shorter, F.lit("back"), F.right(text, shorter - front)))
-    signed = texts.withColumn("half", F.explode(F.array(*halves)))
-    shared = signed.groupBy("half").count().where(F.col("count") > 1)
-    suspects = join_on_keys(signed, shared.hint("shuffle_hash"), ["half"], "left_semi")
-    return suspects.drop("half").distinct()
+    places = F.sequence(F.lit(0), F.length(text))
+    variants = F.transform(places, lambda place: F.xxhash64(_without_character(text, place)))
+    sharing = shared_signatures(texts, scope, F.array_distinct(variants))
+    return sharing.select(*texts.columns).distinct()
 
 
 def _single_edit_links(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -63,8 +64,7 @@ def _single_edit_links(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
         .where(place + width <= F.length(text))
     )
-    shortened = _short_form(F.overlay(text, F.lit(""), place + 1, 1))
-    rest = F.when(width == 0, F.col("node")).otherwise(shortened)
+    rest = F.when(width == 0, F.col("node")).otherwise(_short_form(_without_character(text, place)))
     same_gap = Window.partitionBy(*scope, "place", "rest")
     return gaps.select(*scope, "node", "place", rest.alias("rest")).select(
         *scope, "node", F.min("node").over(same_gap).alias("other")

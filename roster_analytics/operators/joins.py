@@ -17,7 +17,11 @@ def join_on_keys(
     adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
     A plain join reuses the partitioning of the aggregate that made the summary, and so leaves the
     hot key to one task; null-safe keys give the summary a shuffle of its own.
+
+    Without keys, the summary has at most one row, whose columns are added to every row.
     """
+    if not keys:
+        return rows.withColumns({name: summary.select(name).scalar() for name in summary.columns})
     copies = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(copy)) for key, copy in copies.items()]
     return rows.join(summary.withColumnsRenamed(copies), same_key, how).drop(*copies.values())

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roster_analytics.functions.numbers import divide_down
 from roster_analytics.operators.joins import join_on_keys
 
 
@@ -41,37 +40,17 @@ def number_runs(
     return join_on_keys(counted, starts, band_keys).select(*rows.columns, run_no.alias("run_no"))
 
 
-def merge_consecutive(
-    rows: DataFrame,
-    keys: Sequence[str],
-    number: str,
-    aggregates: Sequence[Column],
-    block_size: int = 16_384,
-) -> DataFrame:
-    """Merge each key's rows with consecutive numbers into one row with `first_no` and `last_no`.
+def merge_adjoining(spans: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Merge each key's spans, from `first_no` to `last_no`, that follow each other without a gap.
 
-    `number` is non-negative and distinct within a key. Runs are first merged within blocks of
-    `block_size` numbers. Only those that touch the edge of a block, at most two for each, then
-    meet the key's other blocks. So `aggregates` are applied twice: each must keep its column's
-    name and accept its own results, as `sum`, `min` and `max_by(..., "last_no")` do.
+    A key's spans mustn't overlap. They are sorted in one task, so cut a long sequence into blocks
+    and make the block a key; then merge the spans that touch a block's edge in a second step.
     """
-    first, last = F.col("first_no"), F.col("last_no")
-    spans = rows.withColumns({"first_no": F.col(number), "last_no": F.col(number)})
-    in_blocks = _merge_spans(spans, keys, divide_down(first, block_size), aggregates)
-    touches_edge = (first % block_size == 0) | ((last + 1) % block_size == 0)
-    return _merge_spans(in_blocks, keys, F.when(~touches_edge, first), aggregates)
-
-
-def _merge_spans(
-    spans: DataFrame, keys: Sequence[str], part: Column, aggregates: Sequence[Column]
-) -> DataFrame:
-    """Merge adjoining spans that have the same keys and lie in the same `part`."""
-    so_far = Window.partitionBy(*keys, "_part").orderBy("first_no")
+    so_far = Window.partitionBy(*keys).orderBy("first_no").rowsBetween(Window.unboundedPreceding, 0)
     covered = F.sum(F.col("last_no") - F.col("first_no") + 1).over(so_far)
     return (
-        spans.withColumn("_part", part)
-        .withColumn("_skipped", F.col("last_no") - covered)
-        .groupBy(*keys, "_part", "_skipped")
+        spans.withColumn("_skipped", F.col("last_no") - covered)
+        .groupBy(*keys, "_skipped")
         .agg(*aggregates, F.min("first_no").alias("first_no"), F.max("last_no").alias("last_no"))
-        .drop("_part", "_skipped")
+        .drop("_skipped")
     )

@@ -10,10 +10,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roster_analytics.operators.joins import join_on_keys, salted_join
+from roster_analytics.operators.joins import salted_join
+from roster_analytics.operators.signatures import shared_signatures
 from roster_analytics.sources.scratch import materialize
 
 _HASHES_PER_BAND = 5
@@ -30,43 +33,31 @@ def similar_pairs(
     """`text_a` < `text_b` of one scope whose Jaccard `similarity` is at least `threshold`.
 
     Every pair returned is true and its similarity exact. A pair right at the threshold is missed
-    with a chance of `miss_rate`, a closer one far more rarely. `texts` has one row per non-null
-    scope and text; texts of under three characters match nothing.
+    with a chance of `miss_rate`, a closer one far more rarely. Texts of under three characters
+    match nothing. `texts` has one row per non-null scope and text; it is read twice, so
+    materialize it first if it is costly.
     """
     text = F.col("text")
-    hashed = (
-        texts.select(*scope, F.col(column).alias("text"))
-        .where(F.length(text) >= 3)
-        .withColumn("hashes", F.transform(_trigrams(text), lambda trigram: F.xxhash64(trigram)))
-    )
-    bands = _band_hashes(F.col("hashes"), bands_needed(threshold, miss_rate))
-    signed = materialize(
-        hashed.select(*scope, "text", F.size("hashes").alias("trigrams"), bands.alias("bands")),
-        "minhash-bands",
-    )
+    texts = texts.select(*scope, F.col(column).alias("text")).where(F.length(text) >= 3)
+    members = shared_signatures(texts, scope, _band_hashes(text, bands_needed(threshold, miss_rate)))
+    members = materialize(members.withColumn("trigrams", _trigram_sets(text)), "band-members")
 
-    filed = signed.withColumn("band", F.explode("bands")).select(
-        *scope, "text", "trigrams", F.xxhash64(*scope, "band").alias("bucket")
-    )
-    shared = filed.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(join_on_keys(filed, shared.hint("shuffle_hash"), ["bucket"]), "buckets")
     side_a, side_b = (
         members.withColumnsRenamed({"text": f"text_{side}", "trigrams": f"trigrams_{side}"})
         for side in "ab"
     )
-    sizes = ("trigrams_a", "trigrams_b")
-    suspects = (
-        salted_join(side_a, side_b, [*scope, "bucket"], "count")
-        .where(F.col("text_a") < F.col("text_b"))
-        .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-    )
-    common = F.size(F.array_intersect(_trigrams(F.col("text_a")), _trigrams(F.col("text_b"))))
-    return (
-        suspects.groupBy(*scope, "text_a", "text_b")
-        .agg(F.max(F.col("trigrams_a") + F.col("trigrams_b")).alias("both"))
-        .select(*scope, "text_a", "text_b", (common / (F.col("both") - common)).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+    size_a, size_b = F.size("trigrams_a"), F.size("trigrams_b")
+    common = F.size(F.array_intersect("trigrams_a", "trigrams_b"))
+    similarity = common / (size_a + size_b - common)
+    # Ordered by cost: most pairs fail before their trigrams are intersected even twice.
+    is_match = (
+        (F.col("text_a") < F.col("text_b"))
+        & (F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold)
+        & (common / F.greatest(size_a, size_b) >= threshold)
+        & (similarity >= threshold)
     )
+    pairs = salted_join(side_a, side_b, [*scope, "signature"], "sharers").where(is_match)
+    return pairs.select(*scope, "text_a", "text_b", similarity.alias("similarity")).distinct()
 
 
 def bands_needed(threshold: float, miss_rate: float) -> int:
@@ -76,25 +67,36 @@ def bands_needed(threshold: float, miss_rate: float) -> int:
     return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**_HASHES_PER_BAND)))
 
 
-def _trigrams(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+def _trigram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All trigrams of the texts, as three 21-bit code points each, and where each text's begin."""
+    points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4").astype(np.int64)
+    counts = pc.utf8_length(texts).to_numpy() - 2
+    starts = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(texts)), counts)
+    codes = points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2]
+    return codes, np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+
+
+def _trigram_sets(text: Column) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def trigrams(texts: pa.Array) -> pa.Array:
+        codes, offsets = _trigram_codes(texts)
+        return pa.ListArray.from_arrays(offsets, codes)
+
+    return F.array_distinct(trigrams(text))
 
 
-def _band_hashes(hashes: Column, bands: int) -> Column:
-    """One hash per band, from a non-empty array of element hashes."""
+def _band_hashes(text: Column, bands: int) -> Column:
+    # Multiplying by an odd number permutes the 64-bit values.
+    multipliers = np.random.default_rng(_SEED).integers(2**63, size=(bands, _HASHES_PER_BAND)) | 1
 
     @F.arrow_udf("array<bigint>")
-    def band_hashes(sets: pa.Array) -> pa.Array:
-        elements = sets.flatten().to_numpy()
-        sizes = sets.value_lengths().to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        # Multiplying by an odd number permutes the 64-bit values.
-        multipliers = np.random.default_rng(_SEED).integers(2**63, size=(bands, _HASHES_PER_BAND))
-        combined = np.zeros((len(sets), bands), np.int64)
-        for band, band_multipliers in enumerate(multipliers | 1):
-            for multiplier in band_multipliers:
-                combined[:, band] += np.minimum.reduceat(elements * multiplier, starts)
-        offsets = pa.array(np.arange(len(sets) + 1) * bands, pa.int32())
-        return pa.ListArray.from_arrays(offsets, combined.ravel())
-
-    return band_hashes(hashes)
+    def band_hashes(texts: pa.Array) -> pa.Array:
+        codes, offsets = _trigram_codes(texts)
+        hashes = hash_array(codes).view(np.int64)
+        combined = np.zeros((bands, len(texts)), np.int64)
+        for (band, _), multiplier in np.ndenumerate(multipliers):
+            combined[band] += np.minimum.reduceat(hashes * multiplier, offsets[:-1])
+        ends = np.arange(len(texts) + 1, dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(ends, combined.T.ravel())
+
+    return band_hashes(text)

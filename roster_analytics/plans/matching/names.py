@@ -12,6 +12,12 @@ from roster_analytics.plans.refresh.districts import with_province
 from roster_analytics.sources.scratch import materialize
 from roster_analytics.sources.tables import read_table
 
+# A sketch tracks this many keys for each one that can be frequent; Spark allows a million in all.
+_TRACKED_PER_FREQUENT_KEY = 16
+_MAX_ONE_IN = 1_000_000 // _TRACKED_PER_FREQUENT_KEY
+# The tasks' sketches are first merged into at most this many, so that no task merges them all.
+_MERGE_LANES = 512
+
 
 def named_records(records: DataFrame) -> DataFrame:
     """The records that have a real name, with its `name_key`."""
@@ -26,44 +32,59 @@ def names_by_province(records: DataFrame, district_codes: DataFrame) -> DataFram
 
 
 def find_frequent_names(records: DataFrame, one_in: int) -> DataFrame:
-    """The name keys that at least one in `one_in` named records has. The counts are exact."""
-    counts = named_records(records).groupBy("name_key").agg(F.count("*").alias("estimated_records"))
-    total = records.where(has_name_key(F.col("nama"))).agg(F.count("*")).scalar()
-    return counts.withColumn("total_records", total).where(
-        F.col("estimated_records") * one_in >= F.col("total_records")
+    """The name keys that at least one in `one_in` named records has, from frequent-item sketches.
+
+    Nearly all names are unique, so counting them exactly would shuffle the whole table. Instead
+    each task keeps a sketch of fixed size, and the sketches are merged in two steps. No frequent
+    key is missed, and an estimate is too high by at most a fifth of the threshold.
+    """
+    if not 1 <= one_in <= _MAX_ONE_IN:
+        raise ValueError(f"one_in must lie between 1 and {_MAX_ONE_IN}")
+    tracked, reported = F.lit(one_in * _TRACKED_PER_FREQUENT_KEY), F.lit(one_in * 2)
+    sketches = (
+        named_records(records)
+        .groupBy(F.spark_partition_id() % _MERGE_LANES)
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("name_key"), tracked).alias("sketch"),
+            F.count("*").alias("records"),
+        )
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    overall = sketches.agg(
+        F.call_function("approx_top_k_estimate", merged, reported).alias("top"),
+        F.sum("records").alias("total_records"),
     )
+    keys = overall.select(F.inline("top").alias("name_key", "estimated_records"), "total_records")
+    return keys.where(F.col("estimated_records") * one_in >= F.col("total_records"))
 
 
 def find_repeated_names(records: DataFrame) -> DataFrame:
     """The name keys that stand on several lists, with how widely they are spread."""
+    named = named_records(records)
+    # Most names occur once. Dropping those first keeps them out of the three distinct counts.
+    repeated = named.groupBy("name_key").count().where(F.col("count") > 1)
     gender = F.col("jenis_kelamin")
-    candidacies = (
-        named_records(records)
-        .groupBy("name_key", "data_id", party())
-        .agg(F.bool_or(is_man(gender)).alias("man"), F.bool_or(is_woman(gender)).alias("woman"))
-    )
-    # Most names stand on one list only; dropping them first spares them the distinct counts.
-    repeated = candidacies.groupBy("name_key").agg(
-        F.count("*").alias("lists"),
-        (F.bool_or("man") & F.bool_or("woman")).alias("gender_conflict"),
-    )
     return (
-        join_on_keys(candidacies, repeated.where(F.col("lists") > 1), ["name_key"])
-        .groupBy("name_key", "lists", "gender_conflict")
+        join_on_keys(named, repeated, ["name_key"], "left_semi")
+        .withColumn("partai", party())
+        .groupBy("name_key")
         .agg(
+            F.count_distinct(F.struct("data_id", "partai")).alias("lists"),
             F.count_distinct("data_id").alias("districts"),
             F.count_distinct("partai").alias("parties"),
+            (F.bool_or(is_man(gender)) & F.bool_or(is_woman(gender))).alias("gender_conflict"),
         )
-        .select("name_key", "lists", "districts", "parties", "gender_conflict")
+        .where(F.col("lists") > 1)
     )
 
 
 def cluster_spellings(names: DataFrame, min_length: int) -> DataFrame:
     """The name keys of a province that chains of single edits connect, with each cluster's totals.
 
-    Short names are left out, since one edit often turns them into somebody else's.
+    Short names are left out, since one edit often turns them into somebody else's. `names` is the
+    result of `names_by_province`, best materialized.
     """
-    names = materialize(names.where(F.length("name_key") >= min_length), "names")
+    names = names.where(F.length("name_key") >= min_length)
     members = cluster_by_single_edits(names, "name_key", ["provinsi"]).dropna(subset="component")
     cluster = ["provinsi", "component"]
     clusters = members.groupBy(*cluster).agg(
@@ -88,7 +109,8 @@ def multiple_candidacies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_names(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "candidate_records")
-    return names_by_province(records, read_table(spark, data_dir, "district_codes"))
+    names = names_by_province(records, read_table(spark, data_dir, "district_codes"))
+    return materialize(names, "names")
 
 
 def similar_candidate_names(

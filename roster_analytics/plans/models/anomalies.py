@@ -4,13 +4,14 @@ What is normal is learnt twice over: for each district from its own responses, a
 from its districts. Every district counts once in the tier's norms, however often it was polled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_analytics.functions.candidates import is_unrecognised
 from roster_analytics.functions.districts import tier_of_request
 from roster_analytics.operators.joins import join_on_keys
-from roster_analytics.plans.lists import party
 from roster_analytics.plans.refresh.responses import answered, decode_responses, read_fetch_log
 from roster_analytics.sources.scratch import materialize
 
@@ -25,26 +26,35 @@ _OTHER_DISTRICT_SCORE = 10.0
 
 
 def measure_responses(log: DataFrame) -> DataFrame:
-    """Each distinct well-formed response with its rows, the `dapil` it names and its `FAULTS`."""
-    fetch = ["fetch_id", "data_id", "fetched_at", "payload_rows"]
+    """Each distinct well-formed response with its rows, the `dapil` it names and its `FAULTS`.
+
+    A response is measured within its own row, so no record is shuffled.
+    """
+    records = F.col("records")
+
+    def rows_where(condition: Callable) -> Column:
+        return F.zeroifnull(F.array_size(F.filter(records, condition)))
+
+    def has_blank(record: Column) -> Column:
+        return (record["partai"] == "") | (record["dapil"] == "") | (record["nama"] == "")
+
+    def breaks_numbering(record: Column, place: Column) -> Column:
+        number, previous = record["no_urut"], F.get(records, place - 1)["no_urut"]
+        return (number != 1) & ~F.try_subtract(number, previous).eqNullSafe(1)
+
+    # A value that most rows have is also the middle one in sorted order.
+    majority_district = F.get(F.sort_array(records["dapil"]), F.shiftright("payload_rows", 1))
     decoded = decode_responses(answered(log)).where(F.col("outcome").isin("ok", "empty"))
-    rows = decoded.dropDuplicates(["fetch_id"]).select(*fetch, F.inline_outer("records"))
-
-    number = F.col("no_urut")
-    blank = F.array_contains(F.array("partai", "dapil", "nama"), "")
-    unrecognised = number.isNotNull() & is_unrecognised(F.col("jenis_kelamin"))
-    length = F.count(number)
-    in_place = F.array_size(F.array_intersect(F.collect_set(number), F.sequence(F.lit(1), length)))
-    lists = rows.groupBy(*fetch, party()).agg(
-        F.mode("dapil", deterministic=True).alias("dapil"),
-        F.count_if(blank).alias("blank_fields"),
-        F.count_if(unrecognised).alias("unrecognised_genders"),
-        (length - in_place).alias("misnumbered"),
-    )
-    return lists.groupBy(*fetch).agg(
-        F.mode("dapil", deterministic=True).alias("dapil"),
-        *(F.sum(fault).alias(fault) for fault in FAULTS),
-    )
+    return decoded.select(
+        "fetch_id",
+        "data_id",
+        "fetched_at",
+        "payload_rows",
+        majority_district.alias("dapil"),
+        rows_where(has_blank).alias("blank_fields"),
+        rows_where(lambda row: is_unrecognised(row["jenis_kelamin"])).alias("unrecognised_genders"),
+        rows_where(breaks_numbering).alias("misnumbered"),
+    ).distinct()
 
 
 def _median(value: Column | str) -> Column:

@@ -4,12 +4,15 @@ Every stage is a table in the output folder. Started again with the same inputs
 job reuses the stages that it finished and redoes the rest; otherwise it replaces them all.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_analytics.election import SHEET_FOOTER, WOMEN_SHARE
 from roster_analytics.functions.quota import Share
-from roster_analytics.plans.refresh.candidates import CANDIDATES, candidate_table
+from roster_analytics.operators.concurrency import side_by_side
+from roster_analytics.plans.refresh.candidates import CANDIDATES, candidate_table, clean_candidates
 from roster_analytics.plans.refresh.crawling import recorded_candidate_site
 from roster_analytics.plans.refresh.districts import expected_requests
 from roster_analytics.plans.refresh.documents import (
@@ -18,10 +21,21 @@ from roster_analytics.plans.refresh.documents import (
     SEAT_PAGES,
     publish_document_rows,
 )
-from roster_analytics.plans.refresh.monitoring import warn_about_coverage
+from roster_analytics.plans.refresh.monitoring import (
+    COVERAGE,
+    coverage_figures,
+    warn_about_coverage,
+)
 from roster_analytics.plans.refresh.report import report_from_published
-from roster_analytics.plans.refresh.responses import decode_responses, read_fetch_log, stage_records
-from roster_analytics.plans.refresh.seats import publish_seats, seat_cells
+from roster_analytics.plans.refresh.responses import (
+    DECODED_RESPONSES,
+    RESPONSE_QUARANTINE,
+    decode_responses,
+    explode_records,
+    malformed_responses,
+    read_fetch_log,
+)
+from roster_analytics.plans.refresh.seats import district_seats, publish_seats, seat_cells
 from roster_analytics.sources import filesystem
 from roster_analytics.sources.publishing import Publisher, run_key
 from roster_analytics.sources.scratch import output_folder
@@ -35,10 +49,11 @@ def seats_from_documents(
     """Build and publish the seat table straight from downloaded seat pages and workbooks."""
     inputs = [table_path(data_dir, name) for name in ("seat_pages", "workbooks")]
     publisher = Publisher(spark, output_dir, run_key(spark, inputs, footer))
-    pages, regency = (
-        publish_document_rows(publisher, source, source.load(spark, data_dir))
+    reads = (
+        partial(publish_document_rows, publisher, source, source.load(spark, data_dir))
         for source in (SEAT_PAGES, REGENCY_WORKBOOKS)
     )
+    pages, regency = side_by_side(spark, *reads)
     national = pages.where(F.col("kind") == "national")
     provincial = pages.where(F.col("kind") == "provincial")
     return publish_seats(publisher, seat_cells(national, provincial, regency, footer, ["doc_id"]))
@@ -73,9 +88,18 @@ def candidates_from_sources(
     site = site or recorded_candidate_site(spark, data_dir)
     crawl(requests, site, table_path(crawl_dir, "fetch_log"), max_open_requests)
 
-    records = stage_records(publisher, decode_responses(read_fetch_log(spark, crawl_dir)))
-    warn_about_coverage(publisher, records, requests)
-    return publisher.publish(CANDIDATES, candidate_table(records))
+    decoded = decode_responses(read_fetch_log(spark, crawl_dir))
+    decoded = publisher.publish(DECODED_RESPONSES, decoded)
+    records = explode_records(decoded)
+    candidates, coverage, _ = publisher.publish_all(
+        {
+            CANDIDATES: candidate_table(records),
+            COVERAGE: coverage_figures(records, requests),
+            RESPONSE_QUARANTINE: malformed_responses(decoded),
+        }
+    )
+    warn_about_coverage(coverage)
+    return candidates
 
 
 def full_refresh(
@@ -94,8 +118,9 @@ def full_refresh(
     Failed requests, unreadable documents and bad cells are set aside and don't stop the run.
     """
     folder = output_folder(spark, output_dir)
-    seats_from_documents(spark, data_dir, folder, footer=footer)
-    candidates_from_sources(
+    seats = partial(seats_from_documents, spark, data_dir, folder, footer=footer)
+    candidates = partial(
+        candidates_from_sources,
         spark,
         data_dir,
         folder,
@@ -103,4 +128,20 @@ def full_refresh(
         crawl_name=crawl_name,
         max_open_requests=max_open_requests,
     )
+    side_by_side(spark, seats, candidates)
+    return report_from_published(spark, folder, folder, share=share)
+
+
+def refresh_from_rows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    share: Share = WOMEN_SHARE,
+    footer: str = SHEET_FOOTER,
+) -> DataFrame:
+    """Publish the seat table, candidate table and report from rows that were decoded earlier."""
+    folder = output_folder(spark, output_dir)
+    seats = partial(district_seats, spark, data_dir, folder, footer=footer)
+    side_by_side(spark, seats, partial(clean_candidates, spark, data_dir, folder))
     return report_from_published(spark, folder, folder, share=share)

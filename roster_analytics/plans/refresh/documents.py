@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roster_analytics.election import SHEET_DISTRICTS
 from roster_analytics.sources.documents import (
+    TableDecoder,
     TableLayout,
     decode_documents,
     document_rows,
@@ -29,6 +30,7 @@ class DocumentSource:
     id_column: str
     content_column: str
     kind: str | None
+    read_rows: TableDecoder
     layout: TableLayout
 
     def load(self, spark: SparkSession, data_dir: str, from_files: bool = False) -> DataFrame:
@@ -50,7 +52,7 @@ class DocumentSource:
 
     def decode(self, documents: DataFrame) -> DataFrame:
         """The documents' rows in blocks. See `decode_documents`."""
-        return decode_documents(documents, "content", self.layout)
+        return decode_documents(documents, "content", self.read_rows)
 
 
 # The header names below are spelled as the documents spell them.
@@ -60,8 +62,8 @@ DISTRICT_WORKBOOKS = DocumentSource(
     id_column="file_id",
     content_column="file_bytes",
     kind="districts",
+    read_rows=first_sheet_rows,
     layout=TableLayout(
-        first_sheet_rows,
         required={"kode_dapil": "kode dapil", "jenis_dapil": "jenis dapil"},
         optional={"nama_dapil": "nama dapil", "provinsi": "provinsi", "wilayah": "wilayah"},
     ),
@@ -72,8 +74,8 @@ REGENCY_WORKBOOKS = DocumentSource(
     id_column="file_id",
     content_column="file_bytes",
     kind="regency",
+    read_rows=first_sheet_rows,
     layout=TableLayout(
-        first_sheet_rows,
         required={
             "provinsi": "PROVINSI",
             "kode_kabko": "KODE KABUPATEN/ KOTA",
@@ -88,8 +90,8 @@ SEAT_PAGES = DocumentSource(
     id_column="page_id",
     content_column="html",
     kind=None,
+    read_rows=first_table_rows,
     layout=TableLayout(
-        first_table_rows,
         required={"dapil": "DAPIL", "jumlah_kursi": "JUMLAH KURSI"},
         optional={"provinsi": "PROVINSI"},
     ),
@@ -103,8 +105,13 @@ def publish_document_rows(
     blocks = source.decode(documents).persist()
     try:
         unusable = header_verdicts(blocks, source.layout).where(F.col("verdict") != "ok")
-        publisher.publish(f"quarantine/{source.name}", unusable.select("doc_id", "url", "reason"))
-        return publisher.publish(f"rows/{source.name}", document_rows(blocks, source.layout))
+        rows, _ = publisher.publish_all(
+            {
+                f"rows/{source.name}": document_rows(blocks, source.layout),
+                f"quarantine/{source.name}": unusable.select("doc_id", "url", "reason"),
+            }
+        )
+        return rows
     finally:
         blocks.unpersist()
 

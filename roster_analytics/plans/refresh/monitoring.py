@@ -16,6 +16,16 @@ from roster_analytics.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+COVERAGE = "coverage"
+
+_ROW_TABLES = (
+    "district_codes",
+    "national_seats",
+    "provincial_seats",
+    "regency_seats",
+    "candidate_records",
+)
+
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column with its position, type, row count and null count, from a single pass."""
@@ -66,11 +76,9 @@ def coverage_figures(records: DataFrame, requests: DataFrame) -> DataFrame:
     return both.agg(seen.alias("seen"), expected.alias("expected"), (seen - expected).alias("diff"))
 
 
-def warn_about_coverage(publisher: Publisher, records: DataFrame, requests: DataFrame) -> DataFrame:
-    """Publish the coverage figures and log them as a warning. They never fail a run."""
-    figures = publisher.publish("coverage", coverage_figures(records, requests))
+def warn_about_coverage(figures: DataFrame) -> None:
+    """Log the coverage figures as a warning. They never fail a run."""
     logger.warning("district names seen: %d, requests expected: %d, diff: %d", *figures.first())
-    return figures
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +96,23 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the row count, columns, types and null counts of each table that a run starts from."""
+    names = [*_ROW_TABLES, "workbooks", "seat_pages", "fetch_log"]
+    return profile_stages({name: read_table(spark, data_dir, name) for name in names})
+
+
+def preview_inputs(spark: SparkSession, data_dir: str, *, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Show a repeatable preview of each stored table of rows, every row as a JSON object."""
+
+    def preview(name: str) -> DataFrame:
+        table = read_table(spark, data_dir, name)
+        content = F.to_json(F.struct(*table.columns), {"timeZone": "UTC"}).alias("content")
+        return first_rows(table, rows).select(F.lit(name).alias("stage"), "row_no", content)
+
+    return reduce(DataFrame.unionByName, map(preview, _ROW_TABLES))
+
+
 def preview_candidates(
     spark: SparkSession, data_dir: str, *, rows: int = PREVIEW_ROWS
 ) -> DataFrame:
@@ -99,4 +124,6 @@ def coverage_check(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Warn with the number of district names collected and the number of requests expected."""
     records = read_table(spark, data_dir, "candidate_records")
     requests = expected_requests(read_table(spark, data_dir, "district_codes"))
-    return warn_about_coverage(Publisher(spark, output_dir), records, requests)
+    figures = Publisher(spark, output_dir).publish(COVERAGE, coverage_figures(records, requests))
+    warn_about_coverage(figures)
+    return figures

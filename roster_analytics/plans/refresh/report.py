@@ -8,6 +8,7 @@ from roster_analytics.functions.candidates import is_man
 from roster_analytics.functions.districts import seat_district
 from roster_analytics.functions.numbers import ratio
 from roster_analytics.functions.quota import Share, quota_multiple, quota_target, women_required
+from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.plans.lists import head_counts
 from roster_analytics.plans.refresh.candidates import CANDIDATES, read_candidates
 from roster_analytics.plans.refresh.seats import SEAT_KEY, SEATS, read_seats
@@ -33,19 +34,26 @@ def report_groups(candidates: DataFrame) -> DataFrame:
     return under_seat_names(candidates).groupBy(*GROUP_KEY).agg(*group_counts())
 
 
+def attach_seats(groups: DataFrame, seats: DataFrame) -> DataFrame:
+    """Add `jumlah_kursi` by tier and district name; it is null where the seat table has no match.
+
+    A regency and a city of one name are pooled by now, and the pooled group appears once for each
+    of their seat rows. That keeps the published figures comparable; `ambiguous_seat_keys` measures
+    the effect and `regency_report_by_code` avoids it.
+    """
+    named = seats.dropna(subset=SEAT_KEY).select(*SEAT_KEY, "jumlah_kursi")
+    return join_on_keys(groups, named, SEAT_KEY, "left")
+
+
 def judge_groups(groups: DataFrame, seats: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
     """Attach seats to counted groups and derive the report's measures.
 
     `persentase_calon` is candidates per seat, as a ratio. `keterwakilan_perempuan` is the quota
     as a head count, and `keterwakilan_perempuan_bulat` that count rounded up. The status is how
     many whole times the list holds that many women, so it complies when the status is at least 1.
-
-    Districts are matched by name. A regency and a city of one name are therefore pooled, and the
-    pooled group appears once for each of their seat rows. That keeps the published figures
-    comparable; `ambiguous_seat_keys` measures the effect and `regency_report_by_code` avoids it.
     """
     candidates, women = F.col("candidates"), F.col("women")
-    return groups.join(seats, SEAT_KEY, "left").select(
+    return attach_seats(groups, seats).select(
         *GROUP_KEY,
         candidates.cast("int").alias("jumlah_calon"),
         F.col("men").cast("int").alias("laki_laki"),

@@ -21,6 +21,9 @@ CANDIDATE_FIELDS = (
 FIELD_NAMES = tuple(field.name for field in CANDIDATE_FIELDS)
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 
+DECODED_RESPONSES = "decoded_responses"
+RESPONSE_QUARANTINE = "quarantine/responses"
+
 
 def decode_responses(
     log: DataFrame, keep: Sequence[str] = FIELD_NAMES, fields: Sequence[Field] = CANDIDATE_FIELDS
@@ -86,13 +89,6 @@ def malformed_responses(decoded: DataFrame) -> DataFrame:
     return suspect.select("fetch_id", "data_id", "fetched_at", "outcome", "reason")
 
 
-def stage_records(publisher: Publisher, decoded: DataFrame) -> DataFrame:
-    """Save decoded responses, quarantine the malformed ones and return the others' records."""
-    staged = publisher.publish("decoded_responses", decoded)
-    publisher.publish("quarantine/responses", malformed_responses(staged))
-    return explode_records(staged)
-
-
 def read_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fetch log, ready to have its bodies decoded."""
     return read_for_decoding(spark, data_dir, "fetch_log")
@@ -104,5 +100,11 @@ def extract_candidates(
     """Turn saved responses into one record per candidate, skipping failed and incomplete ones."""
     decoded = decode_responses(answered(read_fetch_log(spark, data_dir)))
     publisher = Publisher(spark, output_dir)
-    records = stage_records(publisher, decoded.dropDuplicates(["fetch_id"]))
-    return publisher.publish("extracted_candidates", records)
+    decoded = publisher.publish(DECODED_RESPONSES, decoded.dropDuplicates(["fetch_id"]))
+    records, _ = publisher.publish_all(
+        {
+            "extracted_candidates": explode_records(decoded),
+            RESPONSE_QUARANTINE: malformed_responses(decoded),
+        }
+    )
+    return records

@@ -125,8 +125,9 @@ def read_seats(spark: SparkSession, data_dir: str, footer: str = SHEET_FOOTER) -
 
 def publish_seats(publisher: Publisher, cells: DataFrame) -> DataFrame:
     """Publish the seat table and quarantine the cells that don't reach it."""
-    publisher.publish("quarantine/seat_cells", rejected_cells(cells))
-    return publisher.publish(SEATS, accepted_seats(cells))
+    tables = {SEATS: accepted_seats(cells), "quarantine/seat_cells": rejected_cells(cells)}
+    seats, _ = publisher.publish_all(tables)
+    return seats
 
 
 def district_seats(

@@ -4,16 +4,18 @@ A district that is polled all the time can hold a large part of the log, so noth
 of one district's fetches in one task.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster_analytics.election import WOMEN_SHARE
+from roster_analytics.functions.numbers import divide_down
 from roster_analytics.functions.quota import Share, meets_quota
 from roster_analytics.functions.times import period_start, utc_date
 from roster_analytics.operators.joins import join_on_keys
-from roster_analytics.operators.runs import merge_consecutive, number_runs
+from roster_analytics.operators.runs import merge_adjoining, number_runs
 from roster_analytics.plans.lists import head_counts, list_totals, party
 from roster_analytics.plans.refresh.candidates import clean_records
 from roster_analytics.plans.refresh.responses import (
@@ -30,6 +32,9 @@ from roster_analytics.sources.tables import read_table
 # The longest stretch of one district's fetches that is sorted in one piece.
 _STRETCH = timedelta(minutes=5)
 
+_SLOT = ["data_id", "partai", "no_urut"]
+_HOLDER = ["nama", "jenis_kelamin"]
+
 
 def _versions(fetches: DataFrame) -> DataFrame:
     """Collapse each district's consecutive distinct fetches with an equal `digest` into one row."""
@@ -47,6 +52,13 @@ def _versions(fetches: DataFrame) -> DataFrame:
     )
 
 
+def _with_first_fetch(versions: DataFrame, fetches: DataFrame, column: str) -> DataFrame:
+    """Add a bulky `column` of each version's first fetch. One shuffle drops copies and joins."""
+    contents = fetches.groupBy(F.col("fetch_id").alias("first_fetch_id"))
+    contents = contents.agg(F.first(column).alias(column))
+    return contents.join(versions.hint("merge"), "first_fetch_id")
+
+
 def compact_log(log: DataFrame) -> DataFrame:
     """One row, with the `body`, for each stretch in which a district's answer stayed the same.
 
@@ -55,52 +67,62 @@ def compact_log(log: DataFrame) -> DataFrame:
     bodies = answered(log).where(F.col("body").isNotNull())
     digests = bodies.select("data_id", *FETCH_ORDER, F.sha2("body", 256).alias("digest"))
     versions = _versions(materialize(digests.distinct(), "digests"))
-    first_bodies = bodies.select(F.col("fetch_id").alias("first_fetch_id"), "body")
     return (
-        join_on_keys(first_bodies, versions.hint("shuffle_hash"), ["first_fetch_id"])
-        .dropDuplicates(["first_fetch_id"])
+        _with_first_fetch(versions, bodies, "body")
         .select(*versions.columns, F.octet_length("body").cast("long").alias("body_bytes"), "body")
         .withColumn("version_no", F.col("version_no").cast("int"))
     )
 
 
-def slot_history(log: DataFrame) -> DataFrame:
-    """One row per ballot slot and unbroken tenure of one holder, with the period it was valid in.
+def _list_versions(log: DataFrame) -> DataFrame:
+    """Each district's versions, with their `records` and the time `valid_to` of the next one."""
+    snapshots = sound_responses(log, keep=("partai", "no_urut", *_HOLDER))
+    snapshots = materialize(snapshots.withColumn("digest", F.xxhash64("records")), "snapshots")
 
-    Consecutive responses with equal records are first collapsed into versions, so an unchanged
-    list is taken apart into slots only once, however often it was fetched.
-    """
-    snapshots = sound_responses(log, keep=("partai", "no_urut", "nama", "jenis_kelamin"))
-    snapshots = snapshots.withColumn("digest", F.sha2(F.to_json("records"), 256))
-    snapshots = materialize(snapshots, "snapshots")
-
-    versions = _versions(snapshots.drop("records").distinct())
+    versions = materialize(_versions(snapshots.drop("records").distinct()), "versions")
     successors = versions.select(
         "data_id",
         (F.col("version_no") - 1).alias("version_no"),
         F.col("first_seen").alias("valid_to"),
     )
     periods = versions.join(successors, ["data_id", "version_no"], "left")
-    contents = snapshots.select(F.col("fetch_id").alias("first_fetch_id"), "records")
-    records = join_on_keys(contents, periods.hint("shuffle_hash"), ["first_fetch_id"])
-    rows = records.select(*periods.columns, F.posexplode("records")).select("*", "col.*")
-
-    slot, holder = ["data_id", "partai", "no_urut"], ["nama", "jenis_kelamin"]
-    holders = (
-        clean_records(rows)
-        .groupBy(*periods.columns, "partai", "no_urut")
-        .agg(*(F.min_by(name, "pos").alias(name) for name in holder))
-    )
-    tenure = [
-        F.min_by("first_fetch_id", "first_no").alias("first_fetch_id"),
+    return _with_first_fetch(periods, snapshots, "records")
+
+
+def _slot_holders(versions: DataFrame) -> DataFrame:
+    """One row per version and slot, with the holder from the slot's first row."""
+    version = versions.drop("records").columns
+    rows = versions.select(*version, F.posexplode("records")).select(*version, "pos", "col.*")
+    slots = clean_records(rows).groupBy(*version, "partai", "no_urut")
+    return slots.agg(*(F.min_by(name, "pos").alias(name) for name in _HOLDER))
+
+
+def slot_history(log: DataFrame, versions_per_block: int = 1024) -> DataFrame:
+    """One row per ballot slot and unbroken tenure of one holder, with the period it was valid in.
+
+    Consecutive responses with equal records are first collapsed into versions, so an unchanged
+    list is taken apart only once. Versions are shuffled while still packed, in blocks, and merged
+    into tenures where they land. Of those, only the two that touch the edges of a block are then
+    brought together with the slot's other blocks.
+    """
+    number, first, last = F.col("version_no"), F.col("first_no"), F.col("last_no")
+    versions = _list_versions(log).withColumn("block", divide_down(number, versions_per_block))
+    holders = _slot_holders(versions.repartition("data_id", "block"))
+
+    period = [
+        F.min_by("first_fetch_id", first).alias("first_fetch_id"),
         F.min("first_seen").alias("first_seen"),
-        F.max_by("valid_to", "last_no").alias("valid_to"),
+        F.max_by("valid_to", last).alias("valid_to"),
         F.sum("fetches").alias("fetches"),
     ]
-    return merge_consecutive(holders, [*slot, *holder], "version_no", tenure).select(
-        *slot,
+    spans = holders.withColumns({"first_no": number, "last_no": number})
+    spans = merge_adjoining(spans, [*_HOLDER, *_SLOT, "block"], period)
+    at_edge = (first % versions_per_block == 0) | ((last + 1) % versions_per_block == 0)
+    spans = spans.withColumn("apart", F.when(~at_edge, first))
+    return merge_adjoining(spans, [*_HOLDER, *_SLOT, "apart"], period).select(
+        *_SLOT,
         "first_fetch_id",
-        *holder,
+        *_HOLDER,
         F.col("first_seen").alias("valid_from"),
         "valid_to",
         F.col("fetches").alias("snapshots"),

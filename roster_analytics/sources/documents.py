@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from roster_analytics.functions.text import upper_case
 from roster_analytics.operators.decoding import decode_column
 
+# A row's number and its cells, and a function that gives a document's rows with the header first.
 TableRow = tuple[int, list[str | None]]
+TableDecoder = Callable[[bytes], list[TableRow]]
 
 _BLOCK_ROWS = 500
 _BLOCK_SCHEMA = (
@@ -29,13 +31,11 @@ class UnreadableDocument(Exception):
 
 @dataclass(frozen=True)
 class TableLayout:
-    """How to read one kind of document.
+    """The columns of a document's table, as output column to header name.
 
-    `decode` gives a document's numbered rows, the header first. `required` and `optional` map
-    output columns to header names, which match in any case and order; the leftmost wins.
+    Header names match in any case and order, and of two equal ones the leftmost wins.
     """
 
-    decode: Callable[[bytes], list[TableRow]]
     required: Mapping[str, str]
     optional: Mapping[str, str] = field(default_factory=dict)
 
@@ -46,8 +46,8 @@ def read_document_folder(spark: SparkSession, folder: str, pattern: str = "*") -
     return files.select(F.xxhash64("path").alias("doc_id"), F.col("path").alias("url"), "content")
 
 
-def decode_documents(documents: DataFrame, column: str, layout: TableLayout) -> DataFrame:
-    """Replace each document by blocks of its rows, for `document_rows` and `header_verdicts`.
+def decode_documents(documents: DataFrame, column: str, read_rows: TableDecoder) -> DataFrame:
+    """Replace each document by blocks of its rows, which the other functions here work on.
 
     Every document gives at least block 0, and a long one several, so that no Spark row grows
     with the size of a sheet. The other columns of `documents` are carried along.
@@ -57,7 +57,7 @@ def decode_documents(documents: DataFrame, column: str, layout: TableLayout) ->
         try:
             if content is None:
                 raise UnreadableDocument("the document has no content")
-            table = layout.decode(content)
+            table = read_rows(content)
         except UnreadableDocument as problem:
             yield 0, str(problem), None, None
             return
@@ -84,6 +84,20 @@ def document_rows(blocks: DataFrame, layout: TableLayout) -> DataFrame:
     return rows.select(*carried, "row_no", *cells)
 
 
+def document_cells(blocks: DataFrame) -> DataFrame:
+    """Every filled cell below a header, with `row_no`, `column_no` and its upper-cased header."""
+    carried = blocks.drop(*_BLOCK_COLUMNS).columns
+    rows = blocks.select(*carried, "header", F.inline("rows"))
+    cells = rows.select("*", F.posexplode("cells").alias("place", "cell_text"))
+    return cells.dropna(subset="cell_text").select(
+        *carried,
+        "row_no",
+        (F.col("place") + 1).alias("column_no"),
+        F.get("header", "place").alias("header"),
+        "cell_text",
+    )
+
+
 def header_verdicts(blocks: DataFrame, layout: TableLayout) -> DataFrame:
     """One row per document: `verdict`, `missing_headers`, `other_headers` and `reason`.
 

@@ -3,6 +3,7 @@
 import html
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,13 @@ def text_nodes(markup: str) -> Iterator[str]:
             yield token[kind]
 
 
+def nth_text_node(markup: str, number: int) -> str | None:
+    """The node at a zero-based position, if there is one. The markup after it isn't looked at."""
+    if "<" not in markup:
+        return decode_entities(markup) if markup and number == 0 else None
+    return next(islice(text_nodes(markup), number, None), None)
+
+
 def explode_text_nodes(table: DataFrame, column: str) -> DataFrame:
     """Replace a column of HTML by `node_no` (from 0) and `node_text`, one row per text node."""
 

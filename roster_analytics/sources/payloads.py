@@ -9,19 +9,19 @@ import json
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame
 
 from roster_analytics.functions.text import WHITE_SPACE
 from roster_analytics.operators.decoding import decode_column
-from roster_analytics.sources.markup import REPLACEMENT, text_nodes
+from roster_analytics.sources.markup import REPLACEMENT, nth_text_node, text_nodes
 
 _WHOLE_NUMBER = re.compile("([+-]?)0*([0-9]{1,19})")
 _BIGINT = range(-(2**63), 2**63)
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
-_MEMO_CHARACTERS = 4_000_000
+_MEMO_CHARACTERS = 1_000_000
 
 
 class _Unusable(Exception):
@@ -37,35 +37,40 @@ class Field:
     node: int
     is_number: bool = False
 
+    @property
+    def declaration(self) -> str:
+        """The field's name and type in Spark's DDL."""
+        return f"`{self.name}` {'bigint' if self.is_number else 'string'}"
+
     def read(self, markup: str) -> str | int:
         """The value in this field's cell, without surrounding white space."""
-        text = next(islice(text_nodes(markup), self.node, None), None)
+        text = nth_text_node(markup, self.node)
         if text is None:
             raise _Unusable("malformed", f"{self.name}: cell {self.cell} has no node {self.node}")
         text = text.strip(WHITE_SPACE)
         if not self.is_number:
-            return text if text.isascii() else _LONE_SURROGATE.sub(REPLACEMENT, text)
+            return _storable(text)
         digits = _WHOLE_NUMBER.fullmatch(text)
         if digits and (number := int(digits[1] + digits[2])) in _BIGINT:
             return number
         raise _Unusable("malformed", f"{self.name}: not a whole number")
 
 
-class _CellMemo(dict):
-    """The values of recently seen cells. Party, district and gender repeat from row to row."""
+class _Memo(dict):
+    """The results of `read` for the texts seen lately, within a limit on their total length."""
 
-    def __init__(self, read: Callable[[str], object]):
+    def __init__(self, read: Callable):
         super().__init__()
         self.read = read
         self.characters = 0
 
-    def __missing__(self, markup: str) -> object:
+    def __missing__(self, text: str | bytes) -> object:
         if self.characters > _MEMO_CHARACTERS:
             self.clear()
             self.characters = 0
-        self.characters += len(markup)
-        value = self[markup] = self.read(markup)
-        return value
+        self.characters += len(text)
+        result = self[text] = self.read(text)
+        return result
 
 
 def decode_payloads(
@@ -79,25 +84,26 @@ def decode_payloads(
     `records` holds only those named in `keep`; without any, that column is left out.
     """
     kept = [field for field in fields if field.name in keep]
-    memos = {field: _CellMemo(field.read) for field in fields}
+    # Party, district and gender repeat from row to row, and a polled district repeats whole bodies.
+    cells = {field: _Memo(field.read) for field in fields}
 
-    def decode(body: bytes | None) -> Iterator[tuple]:
+    def read_body(body: bytes) -> tuple:
         outcome, reason, row_count, records = "ok", None, None, None
         try:
             rows = _data_rows(body)
             row_count = len(rows)
             _check_shape(rows)
-            values = {field: _field_values(rows, field, memo) for field, memo in memos.items()}
+            values = {field: _field_values(rows, field, memo) for field, memo in cells.items()}
             records = list(zip(*(values[field] for field in kept)))
         except _Unusable as problem:
             outcome, reason = problem.args
-        yield (outcome, reason, row_count, records) if kept else (outcome, reason, row_count)
+        return (outcome, reason, row_count, records) if kept else (outcome, reason, row_count)
 
+    bodies = _Memo(read_body)
     schema = "outcome string, reason string, payload_rows int"
     if kept:
-        members = (f"`{field.name}` {'bigint' if field.is_number else 'string'}" for field in kept)
-        schema += f", records array<struct<{', '.join(members)}>>"
-    return decode_column(responses, column, decode, schema)
+        schema += f", records array<struct<{', '.join(field.declaration for field in kept)}>>"
+    return decode_column(responses, column, lambda body: [bodies[body or b""]], schema)
 
 
 def count_cell_nodes(responses: DataFrame, column: str, cell_numbers: Sequence[int]) -> DataFrame:
@@ -105,7 +111,7 @@ def count_cell_nodes(responses: DataFrame, column: str, cell_numbers: Sequence[i
 
     Rows needn't be sound for this; cells that are absent or not text are passed over.
     """
-    node_counts = _CellMemo(lambda markup: len(list(text_nodes(markup))))
+    node_counts = _Memo(lambda markup: len(list(text_nodes(markup))))
 
     def decode(body: bytes | None) -> Iterator[tuple]:
         try:
@@ -121,6 +127,37 @@ def count_cell_nodes(responses: DataFrame, column: str, cell_numbers: Sequence[i
     return decode_column(responses, column, decode, "cell_no int, node_count int, cells bigint")
 
 
+def read_data_arrays(responses: DataFrame, column: str) -> DataFrame:
+    """Replace each body that has a data array by `data`. Rows and cells of a wrong type are null."""
+
+    def text_cells(row: list) -> list[str | None]:
+        return [_storable(cell) if isinstance(cell, str) else None for cell in row]
+
+    def decode(body: bytes | None) -> Iterator[tuple]:
+        with suppress(_Unusable):
+            yield ([text_cells(row) if isinstance(row, list) else None for row in _data_rows(body)],)
+
+    return decode_column(responses, column, decode, "data array<array<string>>")
+
+
+def read_field(cells: DataFrame, column: str, field: Field) -> DataFrame:
+    """Add to non-null cells the `node_text` that `field` picks and its value; null if they lack it."""
+
+    def decode(cell: bytes) -> Iterator[tuple]:
+        markup, value = cell.decode(), None
+        with suppress(_Unusable):
+            value = field.read(markup)
+        yield nth_text_node(markup, field.node), value
+
+    copied = cells.withColumn("_cell", cells[column])
+    return decode_column(copied, "_cell", decode, f"node_text string, {field.declaration}")
+
+
+def _storable(text: str) -> str:
+    """JSON can escape half of a surrogate pair, which UTF-8 can't hold."""
+    return text if text.isascii() else _LONE_SURROGATE.sub(REPLACEMENT, text)
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
@@ -147,9 +184,9 @@ def _check_shape(rows: list) -> None:
         raise _Unusable("malformed", "a row is not an array")
 
 
-def _field_values(rows: list[list], field: Field, memo: _CellMemo) -> list:
-    cell = field.cell
-    try:
-        return [memo[row[cell]] for row in rows]
-    except (IndexError, TypeError):
-        raise _Unusable("malformed", f"{field.name}: cell {cell} is absent or not text") from None
+def _field_values(rows: list[list], field: Field, memo: _Memo) -> list:
+    place = field.cell
+    cells = [row[place] for row in rows if place < len(row)]
+    if len(cells) < len(rows) or set(map(type, cells)) != {str}:
+        raise _Unusable("malformed", f"{field.name}: cell {place} is absent or not text")
+    return list(map(memo.__getitem__, cells))

@@ -3,11 +3,13 @@
 import hashlib
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from roster_analytics.operators.concurrency import side_by_side
 from roster_analytics.sources import filesystem, scratch
 from roster_analytics.sources.tables import table_path
 
@@ -53,6 +55,11 @@ class Publisher:
         logger.info("%s: wrote %d rows to %s", name, profile["row_count"], path)
         return written
 
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Publish independent tables side by side, and return them in the order given."""
+        writes = (partial(self.publish, name, table) for name, table in tables.items())
+        return side_by_side(self.spark, *writes)
+
     def read(self, name: str) -> DataFrame:
         """A table published earlier. One that is absent or half-written is an error."""
         if self.profile(name) is None:
