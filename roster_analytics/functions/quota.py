@@ -18,7 +18,7 @@ _MAX_DENOMINATOR = 1_000_000
 
 
 def _as_fraction(share: Share) -> tuple[int, int]:
-    fraction = Fraction(Decimal(str(share)))
+    fraction = Fraction(str(share))
     if not 0 < fraction < 1 or fraction.denominator > _MAX_DENOMINATOR:
         raise ValueError(f"a share lies between 0 and 1 and has at most six decimals: {share!r}")
     return fraction.as_integer_ratio()
@@ -37,7 +37,8 @@ def meets_quota(candidates: Column, women: Column, share: Share = WOMEN_SHARE) -
 
 def quota_target(candidates: Column, share: Share = WOMEN_SHARE) -> Column:
     """`share` of the candidates as a head count with two decimals."""
-    return F.round(candidates * F.lit(Decimal(str(share))), 2).cast("double")
+    part, whole = _as_fraction(share)
+    return F.round(candidates * F.lit(Decimal(part)) / whole, 2).cast("double")
 
 
 def women_required(candidates: Column, share: Share = WOMEN_SHARE) -> Column:

@@ -50,7 +50,8 @@ def find_frequent_names(records: DataFrame, one_in: int) -> DataFrame:
         )
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    overall = sketches.agg(
+    # Merging fails on no sketches at all. Grouping by a constant never asks for that.
+    overall = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_estimate", merged, reported).alias("top"),
         F.sum("records").alias("total_records"),
     )
