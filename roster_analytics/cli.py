@@ -32,7 +32,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     elif convert is LiveSite:
         command.add_argument(flag, type=convert, metavar="BASE_URL", help="ask this live site")
     else:
-        command.add_argument(flag, type=convert, default=option.default, help="default: %(default)s")
+        command.add_argument(flag, type=convert, default=option.default, help="(%(default)s)")
 
 
 def build_parser() -> argparse.ArgumentParser:

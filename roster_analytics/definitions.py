@@ -18,7 +18,7 @@ def defined_names() -> list[str]:
 
 
 def sql_definition(name: str) -> str:
-    """One self-contained statement for `name`, with all that it uses as common table expressions."""
+    """One self-contained statement for `name`, with what it uses as common table expressions."""
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:

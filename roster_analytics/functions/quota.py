@@ -1,6 +1,6 @@
 """Quota arithmetic on a list's counts of candidates and women.
 
-Shares are handled as exact fractions. In doubles, 7% of 100 candidates rounds up to 8.
+Shares are handled as exact fractions. In doubles, 7% of 100 candidates would require 8.
 """
 
 from decimal import Decimal

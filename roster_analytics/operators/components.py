@@ -1,6 +1,6 @@
 """Connected components of a graph that is given as a table of links.
 
-Each task first contracts the links that it happens to hold, which settles the many small
+Each task first resolves the links that it happens to hold, which settles the many small
 components at once. What still spans tasks is settled by the alternating large-star and small-star
 steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), whose number grows
 with the logarithm of a chain's length. No step gathers a component in one place.
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     links = links.select(*scope, "node", "other").where(F.col("node") != F.col("other"))
     # Rebalancing keeps a scope's links together, yet splits a scope that is too large for a task.
     nearby = links.hint("rebalance", *scope).sortWithinPartitions(*scope, "other")
-    links = materialize(nearby.mapInArrow(_contract_batches, links.schema), "links")
+    links = materialize(nearby.mapInArrow(_resolve_batches, links.schema), "links")
     while not _forms_stars(links, scope):
         links = materialize(_small_star(_large_star(links, scope), scope), "links")
 
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return members.unionByName(roots)
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _resolve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each batch, link every node straight to the least node that it can reach."""
     for batch in batches:
         parents: dict[tuple, tuple] = {}

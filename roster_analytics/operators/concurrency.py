@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side, so that small ones don't leave the cluster idle."""
+"""Running independent Spark actions side by side, so that small ones don't leave cores idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

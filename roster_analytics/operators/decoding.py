@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roster_analytics.operators.copies import without_copies
+
 _ROWS_PER_BATCH = 512
 
 
@@ -16,12 +18,16 @@ def decode_column(
     column: str,
     decode: Callable[[bytes | None], Iterable[tuple]],
     schema: str,
+    copy_key: str | None = None,
 ) -> DataFrame:
     """Replace a text or binary `column` by the rows of `schema` that `decode` makes of its bytes.
 
     Unlike a scalar UDF, this decodes once however often the result is filtered or projected, and
     the JVM doesn't hold on to the documents meanwhile. The other columns are carried along and
     can't be pruned afterwards, so select and filter first.
+
+    Rows that are equal in `copy_key` are copies, of which each Arrow batch decodes only the first.
+    That doesn't make the result distinct, but it keeps a flood of copies out of the next shuffle.
     """
     added = StructType.fromDDL(schema)
     added_types = to_arrow_schema(added).types
@@ -30,6 +36,8 @@ def decode_column(
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if copy_key:
+                batch = without_copies(batch, copy_key)
             carried = batch.drop_columns(column).columns
             rows = (
                 (origin, *row)

@@ -88,7 +88,7 @@ def within_two_edits(probes: DataFrame, options: DataFrame, keys: Sequence[str])
 def _spared_parts(
     texts: DataFrame, keys: Sequence[str], column: str, growths: Sequence[int]
 ) -> DataFrame:
-    """Add `parts`: a hash of the text around two edited segments, each grown by one of `growths`."""
+    """Add `parts`: a hash of the text around two segments, each grown by one of `growths`."""
     choices = [
         [*edited, *grown]
         for edited in combinations(range(_SEGMENTS), 2)
@@ -102,7 +102,8 @@ def _spared_parts(
         return divide_down(segment * length, _SEGMENTS).cast("int")
 
     before = F.left(text, start(first))
-    between = F.substring(text, start(first + 1) + first_growth + 1, start(second) - start(first + 1))
+    resumes = start(first + 1)
+    between = F.substring(text, resumes + first_growth + 1, start(second) - resumes)
     after = F.right(text, length - start(second + 1))
     parts = F.xxhash64(length, first, second, before, between, after)
     all_choices = F.from_json(F.lit(str(choices)), "array<array<int>>")

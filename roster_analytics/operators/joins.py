@@ -28,24 +28,32 @@ def join_on_keys(
 
 
 def salted_join(
-    split: DataFrame,
-    repeated: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
     keys: Sequence[str],
-    size: str,
-    rows_per_salt: int = 500,
+    sizes: tuple[str, str],
+    rows_per_salt: int = 1000,
 ) -> DataFrame:
     """An inner many-to-many join in which no task pairs up the whole of a large key.
 
-    Adaptive execution judges skew by input bytes and so misses a key whose output is large. Both
-    sides carry the column `size`: their key's number of rows in `split`. Those rows are dealt
-    into parts of about `rows_per_salt`, and the rows of `repeated` are sent to every part. Keys
-    below that size aren't repeated at all.
+    Adaptive execution measures skew in input bytes and so misses a key whose output is large. Both
+    sides carry the two `sizes` columns: their key's number of rows on the left and on the right.
+    Each side is dealt into parts of about `rows_per_salt`, and each two parts are joined on their
+    own. Rows of smaller keys aren't repeated at all.
     """
-    parts = divide_up(F.col(size), rows_per_salt)
-    left = split.withColumn("_salt", F.pmod(F.xxhash64(*split.columns), parts))
-    right = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    salts = ("_left_salt", "_right_salt")
+    parts = {salt: divide_up(F.col(size), rows_per_salt) for salt, size in zip(salts, sizes)}
     # A fixed partition count keeps the small inputs from being coalesced into a single task.
-    partitions = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = [*keys, "_salt"]
-    left, right = (side.drop(size).repartition(partitions, *salted) for side in (left, right))
-    return left.join(right.hint("merge"), salted).drop("_salt")
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(side: DataFrame, own: str, opposite: str) -> DataFrame:
+        every_part = F.sequence(F.lit(0).cast("long"), parts[opposite] - 1)
+        return (
+            side.withColumn(own, F.pmod(F.xxhash64(*side.columns), parts[own]))
+            .withColumn(opposite, F.explode(every_part))
+            .drop(*sizes)
+            .repartition(partitions, *keys, *salts)
+        )
+
+    dealt_left, dealt_right = deal(left, *salts), deal(right, *reversed(salts))
+    return dealt_left.join(dealt_right.hint("merge"), [*keys, *salts]).drop(*salts)

@@ -60,6 +60,7 @@ def first_per_group(
     Spark turns a filter on `row_number` into a limit per group on the map side (up to
     `spark.sql.optimizer.windowGroupLimitThreshold`), so a hot group sends `limit` rows per task.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.withColumn(place, F.row_number().over(in_order))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(group_size))
     return join_on_keys(numbered.where(F.col(place) <= limit), sizes, keys)

@@ -40,7 +40,9 @@ def number_runs(
     return join_on_keys(counted, starts, band_keys).select(*rows.columns, run_no.alias("run_no"))
 
 
-def merge_adjoining(spans: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+def merge_adjoining(
+    spans: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
     """Merge each key's spans, from `first_no` to `last_no`, that follow each other without a gap.
 
     A key's spans mustn't overlap. They are sorted in one task, so cut a long sequence into blocks

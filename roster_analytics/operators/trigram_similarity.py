@@ -39,8 +39,9 @@ def similar_pairs(
     """
     text = F.col("text")
     texts = texts.select(*scope, F.col(column).alias("text")).where(F.length(text) >= 3)
-    members = shared_signatures(texts, scope, _band_hashes(text, bands_needed(threshold, miss_rate)))
-    members = materialize(members.withColumn("trigrams", _trigram_sets(text)), "band-members")
+    bands = _band_hashes(text, bands_needed(threshold, miss_rate))
+    members = shared_signatures(texts, scope, bands).withColumn("trigrams", _trigram_sets(text))
+    members = materialize(members, "band-members")
 
     side_a, side_b = (
         members.withColumnsRenamed({"text": f"text_{side}", "trigrams": f"trigrams_{side}"})
@@ -56,8 +57,12 @@ def similar_pairs(
         & (common / F.greatest(size_a, size_b) >= threshold)
         & (similarity >= threshold)
     )
-    pairs = salted_join(side_a, side_b, [*scope, "signature"], "sharers").where(is_match)
-    return pairs.select(*scope, "text_a", "text_b", similarity.alias("similarity")).distinct()
+    return (
+        salted_join(side_a, side_b, ["signature", *scope], sizes=("sharers", "sharers"))
+        .where(is_match)
+        .select(*scope, "text_a", "text_b", similarity.alias("similarity"))
+        .distinct()
+    )
 
 
 def bands_needed(threshold: float, miss_rate: float) -> int:

@@ -100,10 +100,12 @@ def find_uncontested(records: DataFrame, district_codes: DataFrame) -> DataFrame
     districts = entries.groupBy(*area, "data_id").agg(F.count("partai").alias("rival_parties"))
     parties = entries.dropna(subset="partai").groupBy(*area, "partai")
     parties = parties.agg(F.count("*").alias("districts_run"))
-    sizes = districts.groupBy(*area).agg(F.count("*").alias("districts"))
+    sizes = entries.groupBy(*area).agg(
+        F.count_distinct("data_id").alias("districts"), F.count_distinct("partai").alias("parties")
+    )
     absent = join_on_keys(parties, sizes, area).where(F.col("districts_run") < F.col("districts"))
     return (
-        salted_join(join_on_keys(districts, sizes, area), absent, area, "districts")
+        salted_join(join_on_keys(districts, sizes, area), absent, area, ("districts", "parties"))
         .join(entries.select("data_id", "partai"), ["data_id", "partai"], "left_anti")
         .select("partai", "data_id", *area, "districts_run", "rival_parties")
     )
@@ -112,7 +114,7 @@ def find_uncontested(records: DataFrame, district_codes: DataFrame) -> DataFrame
 def regency_report_by_code(
     spark: SparkSession, data_dir: str, *, share: Share = WOMEN_SHARE, footer: str = SHEET_FOOTER
 ) -> DataFrame:
-    """Judge regency and city lists by district code, so that places sharing a name stay apart."""
+    """Assess regency and city lists by district code, so that places sharing a name stay apart."""
     cells = regency_sheet_cells(read_table(spark, data_dir, "regency_seats"), footer)
     return report_by_code(read_party_lists(spark, data_dir, share), cells)
 

@@ -20,7 +20,8 @@ def check_placement(records: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame
     number = F.when(F.col("no_urut") >= 1, F.col("no_urut"))
     # One bit for each place in a block, so that no distinct count is needed to see it is full.
     place_bit = F.call_function("shiftleft", F.lit(1), (number % BLOCK_LENGTH).cast("int"))
-    blocks = records.groupBy("data_id", party(), divide_up(number, BLOCK_LENGTH).alias("block")).agg(
+    block = divide_up(number, BLOCK_LENGTH).alias("block")
+    blocks = records.groupBy("data_id", party(), block).agg(
         *head_counts(),
         (F.bit_count(F.bit_or(place_bit)) == BLOCK_LENGTH).alias("is_full"),
         F.min(F.when(is_woman(F.col("jenis_kelamin")), number)).alias("first_woman"),
@@ -40,7 +41,8 @@ def check_placement(records: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame
 def shares_by_position(candidates: DataFrame) -> DataFrame:
     """The share of women at each ballot number, and up to it, by party and tier."""
     keys = ["partai", "jenis_dapil"]
-    positions = candidates.where(F.col("no_urut") >= 1).groupBy(*keys, "no_urut").agg(*head_counts())
+    numbered = candidates.where(F.col("no_urut") >= 1)
+    positions = numbered.groupBy(*keys, "no_urut").agg(*head_counts())
     totals = {"candidates_so_far": "candidates", "women_so_far": "women"}
     return running_totals(positions, keys, F.col("no_urut"), totals).select(
         *positions.columns,

@@ -33,16 +33,16 @@ def find_unmatched(candidates: DataFrame, seats: DataFrame) -> DataFrame:
     """The districts of either table that the other lacks. A null name matches nothing."""
     listed = under_seat_names(candidates).groupBy(*SEAT_KEY).agg(F.count("*").alias("listed_rows"))
     both = listed.join(summarise_seat_keys(seats), SEAT_KEY, "full")
-    problem = F.when(F.isnull("seat_rows"), "no_seats").when(F.isnull("listed_rows"), "no_candidates")
-    row_count = F.coalesce("listed_rows", "seat_rows")
+    listed_rows, seat_rows = F.col("listed_rows"), F.col("seat_rows")
+    problem = F.when(seat_rows.isNull(), "no_seats").when(listed_rows.isNull(), "no_candidates")
     return both.where(problem.isNotNull()).select(
-        problem.alias("problem"), *SEAT_KEY, row_count.alias("row_count")
+        problem.alias("problem"), *SEAT_KEY, F.coalesce(listed_rows, seat_rows).alias("row_count")
     )
 
 
 def request_coverage(records: DataFrame, requests: DataFrame) -> DataFrame:
     """Each expected or collected `data_id` as 'covered', 'missing' or 'unexpected', with counts."""
-    # Two distinct counts would send each record through the shuffle three times; this shrinks first.
+    # Two distinct counts make three rows of each one, so the records are summed up first.
     pieces = records.groupBy("data_id", "fetched_at", "dapil").count()
     collected = pieces.groupBy("data_id").agg(
         F.sum("count").alias("records"),

@@ -25,7 +25,8 @@ def profile_districts(lists: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, types: int, seed: int) -> DataFrame:
     """Add `cluster_no` by k-means on the standardised features; a constant feature becomes 0."""
     profiles = materialize(profiles, "district-profiles")
-    moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    means_and_spreads = (F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
+    moments = profiles.agg(*means_and_spreads).first()
     if not any(spread for _, spread in moments):
         return profiles.withColumn("cluster_no", F.lit(0))
 

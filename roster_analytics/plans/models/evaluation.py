@@ -12,12 +12,12 @@ def train_or_test(key: Column) -> Column:
     return F.when(F.crc32(key.cast("binary")) % 5 == 0, "test").otherwise("train")
 
 
-def area_under_roc(rows: DataFrame, label: str, score: str) -> float | None:
-    """The chance that a positive row outscores a negative one; None unless both kinds occur."""
-    ties = rows.groupBy(score).agg(
+def area_under_roc(rows: DataFrame, label: str, score: str) -> dict[str, float | None]:
+    """By `split`, the chance that a positive row outscores a negative; None unless both occur."""
+    ties = rows.groupBy("split", score).agg(
         F.count_if(F.col(label)).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
-    ordered = running_totals(ties, [], F.col(score), {"negatives_so_far": "negatives"})
+    ordered = running_totals(ties, ["split"], F.col(score), {"negatives_so_far": "negatives"})
     wins = F.col("positives") * (F.col("negatives_so_far") - F.col("negatives") / 2)
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return ordered.agg(ratio(F.sum(wins), pairs)).first()[0]
+    return dict(ordered.groupBy("split").agg(ratio(F.sum(wins), pairs)).take(2))

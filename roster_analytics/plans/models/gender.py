@@ -41,7 +41,7 @@ def _given_name(name: Column) -> Column:
 
 
 def suggest_genders(names: DataFrame) -> DataFrame:
-    """Add `p_woman` and `suggested_gender` to labelled names, learning only from the 'train' ones."""
+    """Add `p_woman` and `suggested_gender` to labelled names, learning from the 'train' ones."""
     names = materialize(names.withColumn("given", _given_name(F.col("nama"))), "labelled-names")
     training = F.col("split") == "train"
     lengths = F.sequence(F.lit(0), F.least(F.length("given"), F.lit(_LONGEST_ENDING)))

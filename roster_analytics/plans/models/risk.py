@@ -64,6 +64,6 @@ def quota_risk_model(
     lists = read_party_lists(spark, data_dir, share)
     risks = score_lists(lists, read_table(spark, data_dir, "district_codes"))
     risks = Publisher(spark, output_dir).publish("quota_risks", risks)
-    area = area_under_roc(risks.where(F.col("split") == "test"), "fails", "risk")
-    logger.info("area under the ROC curve on the test lists: %s", area)
+    areas = area_under_roc(risks, "fails", "risk")
+    logger.info("area under the ROC curve: test %s, train %s", *map(areas.get, ("test", "train")))
     return risks

@@ -1,4 +1,4 @@
--- The stored records after cleaning, with their request id and the seat table's name for the district.
+-- The stored records after cleaning, with the seat table's name for their district.
 SELECT
     * REPLACE (
         upper(partai) AS partai,

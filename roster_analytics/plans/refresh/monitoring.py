@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.ordering import nulls_last
 from roster_analytics.plans.refresh.candidates import read_candidates
 from roster_analytics.plans.refresh.districts import expected_requests, route_districts
 from roster_analytics.plans.refresh.report import build_report
@@ -58,8 +59,7 @@ def first_rows(table: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     Sorting by every column makes the choice repeatable. Each task passes on only `count` rows.
     """
     least = table.orderBy(*map(F.asc_nulls_last, table.columns)).limit(count)
-    sort_key = F.struct(*(part for name in table.columns for part in (F.isnull(name), name)))
-    ordered = least.agg(F.sort_array(F.collect_list(sort_key)).alias("rows"))
+    ordered = least.agg(F.sort_array(F.collect_list(nulls_last(table.columns))).alias("rows"))
     numbered = ordered.select(F.posexplode("rows")).select("pos", "col.*")
     return numbered.select((F.col("pos") + 1).alias("row_no"), *table.columns)
 

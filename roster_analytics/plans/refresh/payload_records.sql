@@ -15,8 +15,8 @@ records AS (
         row_no,
         min(text) FILTER (cell_no = 0) AS partai,
         min(text) FILTER (cell_no = 1) AS dapil,
-        min(try_cast(text AS BIGINT)) FILTER (cell_no = 2 AND regexp_full_match(text, '[+-]?[0-9]+'))
-            AS no_urut,
+        min(try_cast(text AS BIGINT))
+            FILTER (cell_no = 2 AND regexp_full_match(text, '[+-]?[0-9]+')) AS no_urut,
         min(text) FILTER (cell_no = 4) AS nama,
         min(text) FILTER (cell_no = 5) AS jenis_kelamin,
         count(text) = 5 AND no_urut IS NOT NULL AS is_sound

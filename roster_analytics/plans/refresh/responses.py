@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.candidates import is_woman
+from roster_analytics.functions.text import upper_case
 from roster_analytics.sources.payloads import Field, decode_payloads
 from roster_analytics.sources.publishing import Publisher
 from roster_analytics.sources.sites import HTTP_OK
@@ -20,6 +22,7 @@ CANDIDATE_FIELDS = (
 )
 FIELD_NAMES = tuple(field.name for field in CANDIDATE_FIELDS)
 FETCH_ORDER = ["fetched_at", "fetch_id"]
+MALFORMED_OUTCOMES = ("no_data", "malformed")
 
 DECODED_RESPONSES = "decoded_responses"
 RESPONSE_QUARANTINE = "quarantine/responses"
@@ -31,7 +34,7 @@ def decode_responses(
     """Give each row of a fetch log, batch or streaming, its `outcome` and its `records`.
 
     To the outcomes of `decode_payloads` this adds 'no_reply' and 'bad_status'. Nothing is
-    shuffled, so a fetch that was delivered twice still has two rows.
+    shuffled, so a fetch that was delivered twice may still have two rows.
     """
     status = F.col("http_status")
     bodies = log.select(
@@ -44,7 +47,7 @@ def decode_responses(
     failure = F.when(status.isNull(), "no_reply").when(status != HTTP_OK, "bad_status")
     reason = F.when(status == HTTP_OK, F.col("reason"))
     return (
-        decode_payloads(bodies, "body", fields, keep)
+        decode_payloads(bodies, "body", fields, keep, copy_key="fetch_id")
         .withColumns({"outcome": F.coalesce(failure, "outcome"), "reason": reason})
         .drop("http_status")
     )
@@ -61,6 +64,29 @@ def sound_responses(log: DataFrame, keep: Sequence[str] = FIELD_NAMES) -> DataFr
     return decoded.select("fetch_id", "data_id", "fetched_at", "records")
 
 
+def tallied_responses(log: DataFrame) -> DataFrame:
+    """Like `sound_responses`, but with `lists`: each party's number of `candidates` and `women`.
+
+    The counting happens within a response's own row, so its records never reach a shuffle.
+    """
+    women = F.filter("records", lambda record: is_woman(record["jenis_kelamin"]))
+    parties = {"candidates": F.col("records")["partai"], "women": women["partai"]}
+
+    def occurrences(party: Column, name: str) -> Column:
+        others = F.array_remove(name, party)
+        return (F.array_size(name) - F.array_size(others)).cast("long").alias(name)
+
+    def tally(party: Column) -> Column:
+        return F.struct(party.alias("partai"), *(occurrences(party, name) for name in parties))
+
+    return (
+        sound_responses(log, keep=("partai", "jenis_kelamin"))
+        .withColumns({name: F.transform(rows, upper_case) for name, rows in parties.items()})
+        .withColumn("lists", F.transform(F.array_distinct("candidates"), tally))
+        .drop("records", *parties)
+    )
+
+
 def of_last_fetch(value: Column | str) -> Column:
     """The aggregate that takes `value` from the group's last fetch. It combines map-side."""
     return F.max_by(value, F.struct(*FETCH_ORDER))
@@ -85,7 +111,7 @@ def malformed_responses(decoded: DataFrame) -> DataFrame:
     Failed requests, cut-off bodies and lists with blank rows are routine, and asking again cures
     them. These suggest instead that the site has changed, so somebody should look at them.
     """
-    suspect = decoded.where(F.col("outcome").isin("no_data", "malformed"))
+    suspect = decoded.where(F.col("outcome").isin(*MALFORMED_OUTCOMES))
     return suspect.select("fetch_id", "data_id", "fetched_at", "outcome", "reason")
 
 

@@ -1,4 +1,4 @@
--- Every filled seat cell with its district, its number of seats and the reason it is rejected, if any.
+-- Every filled seat cell with its district, its number of seats and any reason to reject it.
 -- uses: allocation_cells
 WITH cells AS (
     SELECT

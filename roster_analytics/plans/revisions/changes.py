@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roster_analytics.election import WOMEN_SHARE
 from roster_analytics.functions.candidates import is_woman
+from roster_analytics.functions.ordering import nulls_last
 from roster_analytics.functions.quota import Share, meets_quota
 from roster_analytics.plans.refresh.candidates import clean_records
 from roster_analytics.plans.refresh.responses import (
@@ -35,8 +36,8 @@ def compare_candidates(records: DataFrame, log: DataFrame) -> DataFrame:
     """
     person = ["data_id", "partai", "nama"]
     rows = _old_and_new(records, log, ["partai", "no_urut", "nama", "jenis_kelamin"])
-    nulls_last = F.struct(F.isnull("no_urut"), "no_urut", F.isnull("jenis_kelamin"), "jenis_kelamin")
-    entries = (F.min(F.when(F.col("side") == side, nulls_last)).alias(side) for side in ("old", "new"))
+    entry = nulls_last(["no_urut", "jenis_kelamin"])
+    entries = (F.min(F.when(F.col("side") == side, entry)).alias(side) for side in ("old", "new"))
     people = rows.dropna(subset=person).groupBy(*person).agg(*entries)
 
     old, new = F.col("old"), F.col("new")

@@ -4,19 +4,17 @@ A district that is polled all the time can hold a large part of the log, so noth
 of one district's fetches in one task.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster_analytics.election import WOMEN_SHARE
 from roster_analytics.functions.numbers import divide_down
 from roster_analytics.functions.quota import Share, meets_quota
 from roster_analytics.functions.times import period_start, utc_date
-from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.operators.runs import merge_adjoining, number_runs
-from roster_analytics.plans.lists import head_counts, list_totals, party
+from roster_analytics.plans.lists import list_totals
 from roster_analytics.plans.refresh.candidates import clean_records
 from roster_analytics.plans.refresh.responses import (
     FETCH_ORDER,
@@ -24,6 +22,7 @@ from roster_analytics.plans.refresh.responses import (
     last_fetches,
     read_fetch_log,
     sound_responses,
+    tallied_responses,
 )
 from roster_analytics.sources.publishing import Publisher
 from roster_analytics.sources.scratch import materialize
@@ -136,17 +135,14 @@ def compliance_by_day(log: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
     no list is repeated for each day.
     """
     day = utc_date(F.col("fetched_at")).alias("day")
-    responses = sound_responses(log, keep=("partai", "no_urut", "jenis_kelamin"))
     # With one row per district and day left, this window is bounded by the length of the crawl.
     by_day = Window.partitionBy("data_id").orderBy("day")
-    standing = last_fetches(responses.select("*", day), ["data_id", "day"])
+    standing = last_fetches(tallied_responses(log).select("*", day), ["data_id", "day"])
     standing = standing.withColumn("replaced_on", F.lead("day").over(by_day))
 
     period = ["day", "replaced_on"]
     totals = (
-        standing.select("data_id", *period, F.inline("records"))
-        .groupBy("data_id", *period, party())
-        .agg(*head_counts())
+        standing.select(*period, F.inline("lists"))
         .withColumn("complies", meets_quota(F.col("candidates"), F.col("women"), share))
         .groupBy(*period, "partai")
         .agg(*list_totals())

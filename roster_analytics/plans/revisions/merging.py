@@ -45,8 +45,8 @@ def collected_then(records: DataFrame, times: DataFrame) -> DataFrame:
 
 def latest_distinct_records(records: DataFrame) -> DataFrame:
     """The distinct clean rows of each district's latest collection, with their `copies`."""
-    latest = clean_records(collected_then(records, collection_times(records)))
-    return latest.groupBy("data_id", *FIELD_NAMES, "fetched_at").agg(F.count("*").alias("copies"))
+    equal_rows = clean_records(records).groupBy("data_id", *FIELD_NAMES, "fetched_at")
+    return collected_then(equal_rows.agg(F.count("*").alias("copies")), collection_times(records))
 
 
 def newer_responses(stored: DataFrame, responses: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def merge_responses(records: KeyedTable, log: DataFrame) -> None:
 
 
 def merge_seats(seats: KeyedTable, revised: DataFrame) -> DataFrame:
-    """Replace the seats of each named district in `revised`; return all rows with `merge_result`."""
+    """Replace the seats of the named districts in `revised`; give each row its `merge_result`."""
     before = seats.read()
     incoming = revised.dropna(subset="dapil").distinct()
     seats.replace(incoming)
@@ -126,7 +126,7 @@ def refresh_report(
 
 def _stored_table(folder: str, name: str, first_rows: DataFrame, keys: list[str]) -> KeyedTable:
     path = filesystem.join(folder, "stored", name)
-    table = KeyedTable(first_rows.sparkSession, path, first_rows.schema, keys)
+    table = KeyedTable(first_rows.sparkSession, path, keys, first_rows.schema)
     table.create_if_absent(first_rows)
     return table
 

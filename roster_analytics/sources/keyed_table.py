@@ -1,5 +1,6 @@
 """Replacing all rows of some keys in a Parquet table, in one step and without rewriting it."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +12,33 @@ from roster_analytics.sources import filesystem
 
 _SNAPSHOT = "snapshot"
 _CHANGE = "change"
+_WRITE_NAME = re.compile(f"[0-9]{{9}}-({_SNAPSHOT}|{_CHANGE})")
 
 
 class KeyedTable:
     """A folder of numbered Parquet writes: a snapshot, followed by changes to it.
 
     A key's rows are those of the last write that mentions it. A write counts only once Spark has
-    marked it with `_SUCCESS`, so a stop never leaves a key half replaced. Finished writes are
-    never altered, so a DataFrame read before a change still shows the earlier state. After
+    marked it with `_SUCCESS`, so a stop never leaves a key half replaced. No write is ever altered
+    or removed, so a DataFrame read before a change still shows the earlier state. After
     `max_changes` changes the table is folded into a new snapshot; the folders before that one are
     no longer read and can be left to a retention policy. There must be one writer at a time.
+
+    `schema` is needed only to write to the table, or to read one that may have no writes yet.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        schema: StructType,
         keys: Sequence[str],
+        schema: StructType | None = None,
         max_changes: int = 20,
     ):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
         self.keys = list(keys)
+        self.schema = schema
         self.max_changes = max_changes
 
     def create_if_absent(self, rows: DataFrame) -> None:
@@ -51,6 +55,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Null is a key like any other."""
         writes = self._live_writes()
+        if not writes and self.schema is None:
+            raise FileNotFoundError(f"{self.folder} holds no finished write")
         if not writes:
             return self.spark.createDataFrame([], self.schema)
         rows = self._scan(writes).where(~F.col("_cleared"))
@@ -59,12 +65,15 @@ class KeyedTable:
             rows = join_on_keys(rows, last, self.keys, "left").where(
                 F.col("_last").isNull() | (F.col("_write") == F.col("_last"))
             )
-        return rows.select(*self.schema.names)
+        return rows.drop("_cleared", "_write", "_last")
+
+    def _all_writes(self) -> list[str]:
+        return list(filter(_WRITE_NAME.fullmatch, filesystem.child_names(self.spark, self.folder)))
 
     def _live_writes(self) -> list[str]:
         """The finished writes from the last snapshot on, oldest first."""
         live = []
-        for name in reversed(filesystem.child_names(self.spark, self.folder)):
+        for name in reversed(self._all_writes()):
             if filesystem.exists(self.spark, filesystem.join(self.folder, name, "_SUCCESS")):
                 live.append(name)
                 if name.endswith(_SNAPSHOT):
@@ -72,20 +81,20 @@ class KeyedTable:
         return live[::-1]
 
     def _scan(self, writes: Sequence[str]) -> DataFrame:
-        stored = StructType(list(self.schema)).add("_cleared", "boolean").add("_write", "integer")
-        paths = [filesystem.join(self.folder, name) for name in writes]
-        return self.spark.read.schema(stored).parquet(*paths)
+        reader = self.spark.read
+        if self.schema is not None:
+            stored = StructType(list(self.schema)).add("_cleared", "boolean").add("_write", "long")
+            reader = reader.schema(stored)
+        return reader.parquet(*(filesystem.join(self.folder, name) for name in writes))
 
     def _write(self, kind: str, rows: DataFrame, cleared_keys: DataFrame | None = None) -> None:
-        writes = self._live_writes()
-        number = int(writes[-1].partition("-")[0]) + 1 if writes else 1
+        number = 1 + max((int(name.partition("-")[0]) for name in self._all_writes()), default=0)
         stored = rows.select(*self.schema.names, F.lit(False).alias("_cleared"))
         if cleared_keys is not None:
             markers = cleared_keys.select(*self.keys, F.lit(True).alias("_cleared"))
             stored = stored.unionByName(markers, allowMissingColumns=True)
         (
-            stored.withColumn("_write", F.lit(number))
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            stored.withColumn("_write", F.lit(number).cast("long"))
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .parquet(filesystem.join(self.folder, f"{number:09d}-{kind}"))
         )

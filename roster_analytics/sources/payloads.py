@@ -74,7 +74,11 @@ class _Memo(dict):
 
 
 def decode_payloads(
-    responses: DataFrame, column: str, fields: Sequence[Field], keep: Sequence[str]
+    responses: DataFrame,
+    column: str,
+    fields: Sequence[Field],
+    keep: Sequence[str],
+    copy_key: str | None = None,
 ) -> DataFrame:
     """Replace a column of bodies by `outcome`, `reason`, `payload_rows` and `records`.
 
@@ -82,6 +86,7 @@ def decode_payloads(
     or empty row), 'malformed' (a row lacks one of `fields`) and 'ok'. A single bad row costs the
     whole response, since a partial list would pass for a short one. All fields are checked, but
     `records` holds only those named in `keep`; without any, that column is left out.
+    `copy_key` is passed on to `decode_column`.
     """
     kept = [field for field in fields if field.name in keep]
     # Party, district and gender repeat from row to row, and a polled district repeats whole bodies.
@@ -103,7 +108,7 @@ def decode_payloads(
     schema = "outcome string, reason string, payload_rows int"
     if kept:
         schema += f", records array<struct<{', '.join(field.declaration for field in kept)}>>"
-    return decode_column(responses, column, lambda body: [bodies[body or b""]], schema)
+    return decode_column(responses, column, lambda body: [bodies[body or b""]], schema, copy_key)
 
 
 def count_cell_nodes(responses: DataFrame, column: str, cell_numbers: Sequence[int]) -> DataFrame:
@@ -128,20 +133,22 @@ def count_cell_nodes(responses: DataFrame, column: str, cell_numbers: Sequence[i
 
 
 def read_data_arrays(responses: DataFrame, column: str) -> DataFrame:
-    """Replace each body that has a data array by `data`. Rows and cells of a wrong type are null."""
+    """Replace each body that has a data array by `data`; wrongly typed rows and cells are null."""
 
-    def text_cells(row: list) -> list[str | None]:
+    def text_cells(row: object) -> list[str | None] | None:
+        if not isinstance(row, list):
+            return None
         return [_storable(cell) if isinstance(cell, str) else None for cell in row]
 
     def decode(body: bytes | None) -> Iterator[tuple]:
         with suppress(_Unusable):
-            yield ([text_cells(row) if isinstance(row, list) else None for row in _data_rows(body)],)
+            yield ([text_cells(row) for row in _data_rows(body)],)
 
     return decode_column(responses, column, decode, "data array<array<string>>")
 
 
 def read_field(cells: DataFrame, column: str, field: Field) -> DataFrame:
-    """Add to non-null cells the `node_text` that `field` picks and its value; null if they lack it."""
+    """Add to non-null cells the `node_text` that `field` picks and its value, or else null."""
 
     def decode(cell: bytes) -> Iterator[tuple]:
         markup, value = cell.decode(), None

@@ -27,6 +27,9 @@ class Publisher:
     That file is written last, so it also marks the table as finished. With a `run_key`, a table
     that was finished under the same key is read instead of computed, which lets a stopped job
     resume; a half-written table has no profile and is written again.
+
+    Only earlier output is ever replaced. An empty `_published-<name>` file marks a name as such,
+    and anything else that is in the way, an input table for instance, is an error.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, run_key: str | None = None):
@@ -42,6 +45,7 @@ class Publisher:
             logger.info("%s: reusing the finished table", name)
             return reader.parquet(path)
 
+        self._claim(name)
         tally = Observation()
         table.observe(tally, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
         written = reader.parquet(path)
@@ -73,6 +77,15 @@ class Publisher:
             return None
         return json.loads(filesystem.read_text(self.spark, path))
 
+    def _claim(self, name: str) -> None:
+        claim = filesystem.join(self.folder, f"_published-{name.replace('/', '-')}")
+        if filesystem.exists(self.spark, claim):
+            return
+        path = table_path(self.folder, name)
+        if filesystem.exists(self.spark, path):
+            raise FileExistsError(f"{path} is not earlier output, so it won't be replaced")
+        filesystem.write_text(self.spark, claim, "")
+
     def _profile_path(self, name: str) -> str:
         return filesystem.join(table_path(self.folder, name), PROFILE_FILE)
 

@@ -28,6 +28,7 @@ NOT_RECORDED = "not recorded"
 Transport = Callable[[str, float], tuple[int, bytes]]
 
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+_LOTS = 1 << 40
 _REPLIES_PER_BATCH = 100
 _REPLY_SCHEMA = pa.schema(
     {
@@ -121,8 +122,14 @@ class RecordedSite:
             F.max_by(reply, F.struct("fetched_at", "fetch_id")).alias("reply")
         )
         answers = requests.select("data_id").join(last.hint("merge"), "data_id", "left")
-        error = F.when(F.col("fetch_id").isNull(), NOT_RECORDED).otherwise(F.col("error_text"))
-        return answers.select("data_id", "reply.*").withColumn("error_text", error)
+        unknown = F.col("fetch_id").isNull()
+        return answers.select("data_id", "reply.*").withColumns(
+            {
+                "fetch_id": F.coalesce("fetch_id", F.xxhash64("data_id")),
+                "fetched_at": F.coalesce("fetched_at", F.current_timestamp()),
+                "error_text": F.when(unknown, NOT_RECORDED).otherwise(F.col("error_text")),
+            }
+        )
 
 
 def crawl(
@@ -159,7 +166,9 @@ def _waves(pending: DataFrame, size: int | None) -> Iterator[DataFrame]:
     if size is None:
         yield pending
         return
-    pending = scratch.materialize(pending, "pending-requests")
-    waves = max(1, math.ceil(pending.count() / size))
-    for wave in range(waves):
-        yield pending.where(F.pmod(F.xxhash64("data_id"), F.lit(waves)) == wave)
+    # The ids are stored in the order of their lots, so a wave reads only its own row groups.
+    lots = pending.withColumn("lot", F.pmod(F.xxhash64("data_id"), F.lit(_LOTS)))
+    lots = scratch.materialize(lots.orderBy("lot"), "pending-requests")
+    lots_per_wave = math.ceil(_LOTS * size / max(lots.count(), size))
+    for first in range(0, _LOTS, lots_per_wave):
+        yield lots.where(F.col("lot").between(first, first + lots_per_wave - 1))

@@ -5,36 +5,46 @@ from pyspark.sql import functions as F
 
 from roster_analytics.election import WOMEN_SHARE
 from roster_analytics.functions.quota import Share, meets_quota, women_required
-from roster_analytics.plans.lists import head_counts, party
 from roster_analytics.plans.refresh.candidates import CANDIDATE_COLUMNS, clean_records
 from roster_analytics.plans.refresh.responses import (
+    MALFORMED_OUTCOMES,
     answered,
     decode_responses,
-    explode_records,
     last_fetches,
-    malformed_responses,
-    sound_responses,
+    tallied_responses,
 )
 from roster_analytics.sources import filesystem
-from roster_analytics.sources.keyed_table import KeyedTable
-from roster_analytics.streaming.log_stream import read_log_stream, run_stream, stream_folder
-
-
-def fetched_candidates(responses: DataFrame) -> DataFrame:
-    """The clean candidates of decoded responses, each with the fetch that it came from."""
-    records = clean_records(explode_records(responses))
-    return records.select("fetch_id", "row_no", "data_id", "fetched_at", *CANDIDATE_COLUMNS)
+from roster_analytics.streaming.log_stream import LogStream
+
+
+def candidates_and_rejects(decoded: DataFrame) -> DataFrame:
+    """Clean candidates, in `part` 'candidates', and malformed responses, in 'quarantine'."""
+    outcome = F.col("outcome")
+    rows = decoded.where(outcome.isin("ok", *MALFORMED_OUTCOMES))
+    rows = rows.select("*", F.posexplode_outer("records")).select("*", "col.*")
+    return clean_records(rows).select(
+        "fetch_id",
+        (F.col("pos") + 1).alias("row_no"),
+        "data_id",
+        "fetched_at",
+        *CANDIDATE_COLUMNS,
+        "reason",
+        F.when(outcome == "ok", "candidates").otherwise("quarantine").alias("part"),
+    )
 
 
 def list_verdicts(responses: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
-    """The counts and the verdict of each party's list in each decoded response."""
-    candidates = F.col("candidates")
-    return (
-        explode_records(responses)
-        .groupBy("data_id", party(), "fetch_id", "fetched_at")
-        .agg(*head_counts())
-        .withColumn("required", women_required(candidates, share))
-        .withColumn("complies", meets_quota(candidates, F.col("women"), share))
+    """The counts and the verdict of each list in each of the `tallied_responses`."""
+    candidates, women = F.col("candidates"), F.col("women")
+    return responses.select("*", F.inline("lists")).select(
+        "data_id",
+        "partai",
+        "fetch_id",
+        "fetched_at",
+        candidates,
+        women,
+        women_required(candidates, share).alias("required"),
+        meets_quota(candidates, women, share).alias("complies"),
     )
 
 
@@ -47,28 +57,16 @@ def stream_candidate_ingest(
 ) -> DataFrame:
     """Extract and clean candidates as responses arrive, appending each to a table exactly once.
 
-    The state holds only the ids of the fetches seen. Each batch has its own partition of the
-    table and of the quarantine, which a replay writes again instead of adding to it.
+    The state holds only the ids of the fetches seen. Candidates and quarantined responses are two
+    partitions of the table `candidate_ingest/rows`, so that one commit covers both.
     """
-    folder = stream_folder(spark, output_dir, "candidate_ingest")
-    table, quarantine = (filesystem.join(folder, name) for name in ("candidates", "quarantine"))
-
-    def append(responses: DataFrame, batch_no: int) -> None:
-        responses.persist()
-        try:
-            for target, select in ((table, fetched_candidates), (quarantine, malformed_responses)):
-                partition = filesystem.join(target, f"batch_no={batch_no}")
-                select(responses).write.mode("overwrite").parquet(partition)
-        finally:
-            responses.unpersist()
+    stream = LogStream(spark, "candidate_ingest", data_dir, output_dir, poll_seconds)
+    decoded = decode_responses(answered(stream.log)).dropDuplicates(["fetch_id"])
+    rows, table = candidates_and_rejects(decoded), filesystem.join(stream.folder, "rows")
+    stream.run(rows.writeStream.format("parquet").partitionBy("part").option("path", table))
 
-    decoded = decode_responses(answered(read_log_stream(spark, data_dir)))
-    run_stream(decoded.dropDuplicates(["fetch_id"]), append, folder, poll_seconds)
-
-    schema = fetched_candidates(decoded).schema
-    if not filesystem.exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).select(*schema.names)
+    written = spark.read.schema(rows.schema).parquet(table)
+    return written.where(F.col("part") == "candidates").drop("reason", "part")
 
 
 def stream_quota_monitor(
@@ -81,17 +79,12 @@ def stream_quota_monitor(
 ) -> DataFrame:
     """Keep a live table of every party list's quota verdict as revised responses arrive.
 
-    The state is each district's last sound response, which neither a copy nor a late older fetch
-    can change. A district's rows are replaced together, so withdrawn lists disappear.
+    The state is the tally of each district's last sound response, which neither a copy nor a late
+    older fetch can change. In the table `quota_monitor/verdicts` a district's rows are replaced
+    together, so withdrawn lists disappear. Another share calls for a new output folder.
     """
-    folder = stream_folder(spark, output_dir, "quota_monitor")
-    log = read_log_stream(spark, data_dir)
-    current = last_fetches(sound_responses(log, keep=("partai", "no_urut", "jenis_kelamin")))
-    schema = list_verdicts(current, share).schema
-    verdicts = KeyedTable(spark, filesystem.join(folder, "verdicts"), schema, ["data_id"])
-
-    def update(responses: DataFrame, _batch_no: int) -> None:
-        verdicts.replace(list_verdicts(responses, share))
-
-    run_stream(current, update, folder, poll_seconds)
+    stream = LogStream(spark, "quota_monitor", data_dir, output_dir, poll_seconds)
+    current = last_fetches(tallied_responses(stream.log))
+    verdicts = stream.table("verdicts", ["data_id"], list_verdicts(current, share).schema)
+    stream.apply_changes(current, lambda changed: verdicts.replace(list_verdicts(changed, share)))
     return verdicts.read()

@@ -1,6 +1,5 @@
 """How a running crawl is doing: its progress, its hourly health and its bursts of failures."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,12 +7,12 @@ from pyspark.sql import functions as F
 
 from roster_analytics.functions.districts import tier_of_request
 from roster_analytics.functions.times import microseconds, period_start
+from roster_analytics.operators.copies import distinct_in_stream
+from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.plans.refresh.districts import expected_requests
-from roster_analytics.sources import filesystem
-from roster_analytics.sources.keyed_table import KeyedTable
 from roster_analytics.sources.sites import HTTP_OK
 from roster_analytics.sources.tables import read_table
-from roster_analytics.streaming.log_stream import read_log_stream, run_stream, stream_folder
+from roster_analytics.streaming.log_stream import LogStream
 
 
 def first_answers(log: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def progress_by_tier(requests: DataFrame, tried: DataFrame) -> DataFrame:
 
 
 def _distinct_fetches(log: DataFrame) -> DataFrame:
-    return log.drop("body", "error_text").dropDuplicates(["fetch_id"])
+    return distinct_in_stream(log.drop("body", "error_text"), "fetch_id")
 
 
 def hourly_health(log: DataFrame) -> DataFrame:
@@ -95,15 +94,6 @@ def chain_into_bursts(periods: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _keep_current(
-    totals: DataFrame, keys: Sequence[str], folder: str, poll_seconds: int | None
-) -> DataFrame:
-    """Run a streaming aggregate, mirror it in a stored table, and return that table."""
-    table = KeyedTable(totals.sparkSession, filesystem.join(folder, "totals"), totals.schema, keys)
-    run_stream(totals, lambda changed, _batch_no: table.replace(changed), folder, poll_seconds)
-    return table.read()
-
-
 def stream_coverage_progress(
     spark: SparkSession,
     data_dir: str,
@@ -111,11 +101,25 @@ def stream_coverage_progress(
     *,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Follow a crawl: how many expected districts of each tier were tried and have answered."""
-    folder = stream_folder(spark, output_dir, "coverage_progress")
-    answers = first_answers(read_log_stream(spark, data_dir))
-    tried = _keep_current(answers, ["data_id"], folder, poll_seconds)
-    return progress_by_tier(expected_requests(read_table(spark, data_dir, "district_codes")), tried)
+    """Follow a crawl: how many expected districts of each tier were tried and have answered.
+
+    The state is one time per district, which copies and late rows can't spoil. The table
+    `coverage_progress/tiers` is brought up to date after every batch.
+    """
+    stream = LogStream(spark, "coverage_progress", data_dir, output_dir, poll_seconds)
+    requests = expected_requests(read_table(spark, data_dir, "district_codes"))
+    answers = first_answers(stream.log)
+    tried = stream.table("tried", ["data_id"], answers.schema)
+    tiers = stream.table("tiers", ["jenis_dapil"], progress_by_tier(requests, tried.read()).schema)
+
+    def update(changed: DataFrame) -> None:
+        tried.replace(changed)
+        tiers.replace(progress_by_tier(requests, tried.read()))
+
+    stream.apply_changes(answers, update)
+    # Before the log's first file there is no batch, yet the expected districts are known.
+    tiers.create_if_absent(progress_by_tier(requests, tried.read()))
+    return tiers.read()
 
 
 def stream_fetch_health(
@@ -125,10 +129,15 @@ def stream_fetch_health(
     *,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Count requests, failures and response times per hour and tier while the crawl runs."""
-    folder = stream_folder(spark, output_dir, "fetch_health")
-    health = hourly_health(read_log_stream(spark, data_dir))
-    return _keep_current(health, ["hour_start", "jenis_dapil"], folder, poll_seconds)
+    """Count requests, failures and response times per hour and tier while the crawl runs.
+
+    Each batch rewrites the hours that it touches in the table `fetch_health/hours`.
+    """
+    stream = LogStream(spark, "fetch_health", data_dir, output_dir, poll_seconds)
+    health = hourly_health(stream.log)
+    hours = stream.table("hours", ["hour_start", "jenis_dapil"], health.schema)
+    stream.apply_changes(health, hours.replace)
+    return hours.read()
 
 
 def stream_failure_bursts(
@@ -139,8 +148,26 @@ def stream_failure_bursts(
     gap_minutes: int = 10,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Detect bursts of failed requests for a district, those still going on included."""
-    folder = stream_folder(spark, output_dir, f"failure_bursts_{gap_minutes}m")
+    """Detect bursts of failed requests for a district, those still going on included.
+
+    Each batch rewrites the bursts of the districts that failed in it, in the table
+    `failure_bursts_<gap>m/bursts`.
+    """
+    stream = LogStream(spark, f"failure_bursts_{gap_minutes}m", data_dir, output_dir, poll_seconds)
     gap = timedelta(minutes=gap_minutes)
-    periods = failures_by_period(read_log_stream(spark, data_dir), gap)
-    return chain_into_bursts(_keep_current(periods, ["data_id", "period"], folder, poll_seconds), gap)
+    totals = failures_by_period(stream.log, gap)
+    periods = stream.table("periods", ["data_id", "period"], totals.schema)
+    bursts = stream.table("bursts", ["data_id"], chain_into_bursts(periods.read(), gap).schema)
+
+    def update(changed: DataFrame) -> None:
+        changed.persist()
+        try:
+            periods.replace(changed)
+            districts = changed.select("data_id").distinct()
+            affected = join_on_keys(periods.read(), districts, ["data_id"], "left_semi")
+            bursts.replace(chain_into_bursts(affected, gap))
+        finally:
+            changed.unpersist()
+
+    stream.apply_changes(totals, update)
+    return bursts.read()

@@ -1,16 +1,19 @@
 """Reading the fetch log as a stream, and running a query on it."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from roster_analytics.sources import filesystem
-from roster_analytics.sources.scratch import output_folder
+from roster_analytics.sources.keyed_table import KeyedTable
+from roster_analytics.sources.scratch import is_single_machine, output_folder
 from roster_analytics.sources.tables import SCHEMAS
 
-# A backlog is worked off in batches of this size, which also bounds what one key can send to a task.
-BYTES_PER_BATCH = 64 << 30
+# A backlog is worked off in batches of this size, so that a stop loses only a bounded amount.
+BYTES_PER_BATCH = 256 << 30
 
 _STREAM_SETTINGS = {
     # Without a watermark the state only grows, so it is kept on disk rather than on the heap.
@@ -23,53 +26,68 @@ _STREAM_SETTINGS = {
 }
 
 
-def read_log_stream(
-    spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """The stored fetch log, and the files that are added to it, as a stream."""
-    # The file source refuses the path of a single file, but not a pattern that matches one.
-    pattern = filesystem.join(data_dir, "{fetch_log.parquet}")
-    reader = spark.readStream.schema(SCHEMAS["fetch_log"])
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+class LogStream:
+    """One streaming job: its view of the fetch log, its folder and how long it runs.
 
+    The job ends once the log is worked off. With `poll_seconds` it keeps looking for new files
+    instead, until its query is stopped.
+    """
 
-def stream_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """The folder for one job's checkpoint and tables."""
-    return filesystem.join(output_folder(spark, output_dir), job)
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        data_dir: str,
+        output_dir: str | None,
+        poll_seconds: int | None,
+    ):
+        self.spark = spark
+        self.folder = filesystem.join(output_folder(spark, output_dir), name)
+        self.poll_seconds = poll_seconds
+        # The file source refuses the path of a single file, but not a pattern that matches one.
+        # By default it would also skip a file that is a week older than the newest one.
+        self.log = (
+            spark.readStream.schema(SCHEMAS["fetch_log"])
+            .option("maxBytesPerTrigger", BYTES_PER_BATCH)
+            .option("maxFileAge", "36500d")
+            .parquet(filesystem.join(data_dir, "{fetch_log.parquet}"))
+        )
 
+    def table(self, name: str, keys: Sequence[str], schema: StructType) -> KeyedTable:
+        """A table in this job's folder that batches can update."""
+        return KeyedTable(self.spark, filesystem.join(self.folder, name), keys, schema)
 
-def run_stream(
-    updates: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    folder: str,
-    poll_seconds: int | None = None,
-) -> None:
-    """Hand each batch of new or changed rows to `write_batch`, which must tolerate a replay.
+    def apply_changes(self, totals: DataFrame, apply: Callable[[DataFrame], None]) -> None:
+        """Run an aggregate and hand each batch of changed rows to `apply`, at least once."""
+        writer = totals.writeStream.outputMode("update")
+        self.run(writer.foreachBatch(lambda changed, _batch_no: apply(changed)))
 
-    Returns once the log is worked off. With `poll_seconds` it keeps looking for new files instead,
-    until the query is stopped.
-    """
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    with _unless_set(updates.sparkSession, _STREAM_SETTINGS):
-        query = (
-            updates.writeStream.outputMode("update")
-            .option("checkpointLocation", filesystem.join(folder, "checkpoint"))
-            .foreachBatch(write_batch)
-            .trigger(**trigger)
-            .start()
-        )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def run(self, writer: DataStreamWriter) -> None:
+        """Start a query from this job's checkpoint and wait for its end."""
+        writer = writer.option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
+        if self.poll_seconds:
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+
+        settings = dict(_STREAM_SETTINGS)
+        if is_single_machine(self.spark):
+            # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with _unless_set(self.spark, settings):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _unless_set(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for a query to copy as it starts."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, str(settings[name]))
     try:
         yield
     finally:

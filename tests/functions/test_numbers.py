@@ -19,9 +19,8 @@ READINGS = {
     "7.4" + "9" * 60: 7,
     "2147483647.4": 2**31 - 1,
     "-2147483648.5": -(2**31),
-    **dict.fromkeys(["2147483647.5", "9" * 60, "7.", ".5", "1e1", "1 0", "7 kursi", "NaN", "-", ""]),
-    "\N{ARABIC-INDIC DIGIT SEVEN}": None,
-    None: None,
+    **dict.fromkeys(["2147483647.5", "9" * 60, "7.", ".5", "1e1", "1 0", "7 kursi", "NaN"]),
+    **dict.fromkeys(["\N{ARABIC-INDIC DIGIT SEVEN}", "-", "", None]),
 }
 
 

@@ -28,7 +28,8 @@ def test_every_measure_agrees_with_trying_each_number(spark, share):
     )
 
     def verdict(n, w):
-        target, required = (n * exact).quantize(Decimal("0.01"), ROUND_HALF_UP), math.ceil(n * exact)
+        target = (n * exact).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        required = math.ceil(n * exact)
         return n, w, w >= n * exact, float(target), required, w // required
 
     def remedy(n, w):

@@ -15,7 +15,7 @@ def test_spaces_are_exactly_unicodes_space_separators():
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
-        (text.trim_spaces, {"\xa0 a b\N{EM SPACE}": "a b", "\ta \n": "\ta \n", " ": "", None: None}),
+        (text.trim_spaces, {"\xa0 a b\N{EM SPACE}": "a b", " \ta\n": "\ta\n", " ": "", None: None}),
         (text.strip_whitespace, {"\xa0\t a\tb\r\n\x85": "a\tb", "\x1fa": "\x1fa", None: None}),
         (text.collapse_whitespace, {"\n a \xa0\tb  c ": "a b c", "\t": "", None: None}),
         (text.upper_case, {"straße é ": "STRAẞE É ", "": "", None: None}),

@@ -15,7 +15,7 @@ def labelled(scope, links):
 
 
 @pytest.mark.parametrize("links_per_batch", ["3", "10000"])
-def test_components_match_brute_force_however_the_links_are_split(spark, configure, links_per_batch):
+def test_components_match_brute_force_however_links_are_split(spark, configure, links_per_batch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
     chance = random.Random(1)
     graphs = {

@@ -36,16 +36,19 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure):
 
 
 def test_a_salted_join_gives_every_pair_once_and_spreads_a_large_key(spark):
-    sizes = {"hot": 60, "cold": 2}
-    left = [(key, number, size) for key, size in sizes.items() for number in range(size)]
-    right = [(key, letter, size) for key, size in sizes.items() for letter in "xy"]
+    sizes = {"hot": (60, 12), "cold": (2, 1)}
+    left, right = (
+        [(key, number, *size) for key, size in sizes.items() for number in range(size[side])]
+        for side in (0, 1)
+    )
     joined = salted_join(
-        spark.createDataFrame(left, "key string, number int, size bigint"),
-        spark.createDataFrame(right, "key string, letter string, size bigint"),
+        spark.createDataFrame(left, ["key", "a", "lefts", "rights"]),
+        spark.createDataFrame(right, ["key", "b", "lefts", "rights"]),
         ["key"],
-        "size",
+        ("lefts", "rights"),
         rows_per_salt=5,
     )
-    assert_same_rows(joined, [(key, number, letter) for key, number, _ in left for letter in "xy"])
+    pairs = [(key, a, b) for key, a, *_ in left for other, b, *_ in right if key == other]
+    assert_same_rows(joined, pairs)
     loads = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-    assert max(loads.values()) < 60
+    assert max(loads.values()) < len(pairs) / 3

@@ -5,7 +5,7 @@ import pytest
 from roster_analytics.election import NATIONAL
 from roster_analytics.plans.refresh.chain import candidates_from_sources, full_refresh
 from roster_analytics.plans.refresh.crawling import download_sources, fetch_responses
-from roster_analytics.sources.publishing import Publisher
+from roster_analytics.sources.publishing import PROFILE_FILE, Publisher
 from roster_analytics.sources.sites import LiveSite
 from tests.support.awkward import awkward_tables
 from tests.support.decoded import write_as_row_tables
@@ -57,19 +57,19 @@ def test_a_refresh_publishes_what_the_documents_hold(spark, data_dir, tmp_path,
 @pytest.mark.parametrize("stage", ["rows/seat_pages", "decoded_responses", "report"])
 def test_a_stopped_refresh_resumes(spark, awkward_dir, tmp_path, monkeypatch, stage):
     output, publish = tmp_path / "output", Publisher.publish
-    torn = output / f"{stage}.parquet" / "part-0.parquet"
+    stage_dir = output / f"{stage}.parquet"
 
     def stop_halfway(publisher, name, table):
         if name != stage:
             return publish(publisher, name, table)
-        torn.parent.mkdir(parents=True)
-        torn.write_bytes(b"PAR1")
+        publish(publisher, name, table.limit(1))
+        (stage_dir / PROFILE_FILE).unlink()
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Publisher, "publish", stop_halfway)
         full_refresh(spark, awkward_dir, output)
-    finished = data_files(output) - {torn}
+    finished = data_files(output) - data_files(stage_dir)
 
     full_refresh(spark, awkward_dir, output)
     assert finished and finished <= data_files(output)

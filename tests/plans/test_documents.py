@@ -56,7 +56,7 @@ def test_header_audit(spark, data_dir):
         if grid is None:
             return "unreadable", None, None
         found, required = brute_force.header_of(grid).keys(), {name.upper() for name in required}
-        missing, others = ("|".join(sorted(names)) for names in (required - found, found - required))
+        missing, others = "|".join(sorted(required - found)), "|".join(sorted(found - required))
         return "missing_headers" if missing else "ok", missing, others
 
     required = {"districts": DISTRICT_HEADER[:2], "regency": REGENCY_HEADER}

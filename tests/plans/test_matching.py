@@ -66,7 +66,8 @@ def test_party_aliases(spark, data_dir):
     expected = []
     for party, records in counts.items():
         group = groups.get(party, {party})
-        expected.append((party, records, min(group, key=lambda one: (-counts[one], one)), len(group)))
+        commonest = min(group, key=lambda spelling: (-counts[spelling], spelling))
+        expected.append((party, records, commonest, len(group)))
     assert groups
     assert_same_rows(spellings.party_alias_clusters(spark, data_dir), expected)
 
@@ -108,6 +109,6 @@ def test_a_name_right_at_the_threshold_survives_many_merged_sketches(spark, conf
     name = F.when(row % 100 == 1, "TEPAT").when(row % 3 == 0, "UMUM")
     name = F.coalesce(name, F.concat(F.lit("N"), row.cast("string")))
     records = spark.range(0, 200_000, numPartitions=5).select(name.alias("nama"))
-    found = {row.name_key: row.estimated_records for row in names.find_frequent_names(records, 100).collect()}
+    found = dict(names.find_frequent_names(records, 100).drop("total_records").collect())
     assert found.keys() == {"TEPAT", "UMUM"}
     assert 2000 <= found["TEPAT"] <= 2400

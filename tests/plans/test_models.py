@@ -87,7 +87,8 @@ def test_risk_ranks_held_out_lists(spark, sample_dir, caplog):
 
 
 def test_every_list_gets_a_risk_that_ignores_the_test_districts(spark, awkward_dir):
-    lists, codes = read_party_lists(spark, awkward_dir), read_table(spark, awkward_dir, "district_codes")
+    lists = read_party_lists(spark, awkward_dir)
+    codes = read_table(spark, awkward_dir, "district_codes")
     scored = risk.score_lists(lists, codes)
     expected = [
         (row["data_id"], row["partai"], not row["complies"], split_of(row["data_id"]))
@@ -149,7 +150,8 @@ def test_planted_faults_are_flagged_with_their_reason(spark, tmp_path):
     folder = write_tables(tmp_path, fetch_log=[*log, log[0], (-1, "x", at(), 200, "{oops")])
     scores = anomalies.suspicious_responses(spark, folder).collect()
     assert len(scores) == len(log)
-    assert {row.fetch_id: row.reasons for row in scores if row.suspicious} == dict(enumerate(planted))
+    flagged = {row.fetch_id: row.reasons for row in scores if row.suspicious}
+    assert flagged == dict(enumerate(planted))
 
 
 def test_ordinary_responses_are_rarely_flagged(spark, sample_dir):

@@ -33,7 +33,8 @@ def test_the_report_shuffles_only_counts_and_never_reads_names(spark, small_dir)
 
 def test_a_large_log_is_decoded_once_where_it_is_read(spark, small_dir, monkeypatch):
     monkeypatch.setattr(filesystem, "total_bytes", lambda *_: 1 << 40)
-    plan = final_plan(last_fetches(sound_responses(read_for_decoding(spark, small_dir, "fetch_log"))))
+    log = read_for_decoding(spark, small_dir, "fetch_log")
+    plan = final_plan(last_fetches(sound_responses(log)))
     above, below = plan.split("MapInArrow")
     assert "partial_max_by" in above and "body" not in above
     assert "Exchange" not in below and "EqualTo(http_status,200)" in below

@@ -23,7 +23,7 @@ from tests.support.tables import (
 
 @pytest.fixture
 def revised(tmp_path):
-    """Districts 1 and 2 share a name. 1 moves away, 3 is fetched no later than stored, 4 is empty."""
+    """Districts 1 and 2 share a name. 1 moves away, 3 has no newer answer and 4 an empty one."""
     names = {1: "KAB X", 2: "KOTA X", 3: "Y", 4: "Z", 5: None}
     return write_tables(
         tmp_path / "source",
@@ -40,11 +40,14 @@ def revised(tmp_path):
     )
 
 
-@pytest.mark.parametrize("job", [merging.upsert_candidate_lists, merging.incremental_report_refresh])
+@pytest.mark.parametrize(
+    "job", [merging.upsert_candidate_lists, merging.incremental_report_refresh]
+)
 def test_merging_again_adds_only_what_is_new(spark, revised, tmp_path, job):
     job(spark, revised, tmp_path)
     assert_same_rows(job(spark, revised, tmp_path), defined(job.__name__, revised))
-    append_rows(revised, "fetch_log", [(5, national_id(1), at(3), 200, body(payload_row("B", "X")))])
+    moved_back = body(payload_row("B", "X"))
+    append_rows(revised, "fetch_log", [(5, national_id(1), at(3), 200, moved_back)])
     assert_same_rows(job(spark, revised, tmp_path), defined(job.__name__, revised))
 
 
@@ -94,8 +97,11 @@ def test_merging_seats_again_changes_nothing(spark, tmp_path):
         seat_pages=[(1, "national", "n", page)],
     )
     seats = [(NATIONAL, district, count) for district, count in zip("ABCCD", [3, 4, 5, 5, 6])]
-    for results in ("unchanged updated kept kept inserted", "unchanged unchanged kept kept unchanged"):
-        expected = [(*row, result) for row, result in zip(seats, results.split())]
+    for results in (
+        ["unchanged", "updated", "kept", "kept", "inserted"],
+        ["unchanged", "unchanged", "kept", "kept", "unchanged"],
+    ):
+        expected = [(*row, result) for row, result in zip(seats, results)]
         assert_same_rows(merging.upsert_district_seats(spark, source, tmp_path), expected)
 
 

@@ -11,8 +11,9 @@ LONG_SHEET = range(2, 1300)
 
 @pytest.fixture(scope="module")
 def blocks(spark):
+    jumbled_header = ["JENIS", None, "kode", "Kode", "z", "Z", "nama"]
     files = [
-        workbook(["JENIS", None, "kode", "Kode", "z", "Z", "nama"], ["DPD", 0, 1, 2, 3, 4, "A"], [5]),
+        workbook(jumbled_header, ["DPD", 0, 1, 2, 3, 4, "A"], [5]),
         workbook(["kode", "jenis"], *([number] for number in LONG_SHEET)),
         workbook(["kode ", "b", "a"], [1, None, 3]),
         workbook(),

@@ -13,7 +13,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], max_changes=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], rows().schema, max_changes=3)
     table.create_if_absent(rows(*FIRST_ROWS))
     return table
 
@@ -25,13 +25,20 @@ def test_a_key_is_replaced_or_cleared_as_a_whole(table, rows):
     assert_same_rows(before, FIRST_ROWS)
 
 
+def test_a_reader_needs_only_the_folder_and_the_keys(spark, table, rows):
+    table.replace(rows(("a", 5)))
+    assert_same_rows(KeyedTable(spark, table.folder, ["key"]).read(), table.read())
+    with pytest.raises(FileNotFoundError):
+        KeyedTable(spark, table.folder + "/elsewhere", ["key"]).read()
+
+
 def test_an_existing_table_is_not_started_again(table, rows):
     table.create_if_absent(rows(("z", 9)))
     assert_same_rows(table.read(), FIRST_ROWS)
 
 
-def test_an_unfinished_write_is_ignored_and_then_written_over(table, rows, tmp_path):
-    partial = rows(("a", 5), ("b", 5)).selectExpr("*", "false AS _cleared", "2 AS _write")
+def test_an_unfinished_write_is_ignored_for_good(table, rows, tmp_path):
+    partial = rows(("a", 5), ("b", 5)).selectExpr("*", "false AS _cleared", "2L AS _write")
     writer = partial.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(str(tmp_path / "000000002-change"))
     assert_same_rows(table.read(), FIRST_ROWS)

@@ -41,7 +41,8 @@ def test_records_keep_their_order_and_may_hold_empty_text(spark):
     names = [GOOD[0], " <b>x", "<!--note-->x", "half " + chr(0xD800)]
     bodies = frame(spark, [body(*([name, *GOOD[1:]] for name in names))])
     (row,) = decode_payloads(bodies, "text", [NAME, NUMBER], ["name", "number"]).collect()
-    assert row.records == [("A & B", 1), ("", 1), ("note", 1), ("half \N{REPLACEMENT CHARACTER}", 1)]
+    expected = ["A & B", "", "note", "half \N{REPLACEMENT CHARACTER}"]
+    assert row.records == [(name, 1) for name in expected]
 
 
 def test_a_field_is_checked_even_if_it_is_not_kept(spark):
@@ -54,7 +55,8 @@ def test_a_field_is_checked_even_if_it_is_not_kept(spark):
 def test_many_bodies_stay_with_their_rows(spark):
     bodies = [body([f"{'n' * 2000}{number}", *GOOD[1:]]) for number in range(1300)]
     rows = decode_payloads(frame(spark, bodies).coalesce(1), "text", [NAME], ["name"]).collect()
-    assert [(row.id, int(row.records[0].name[2000:])) for row in rows] == list(enumerate(range(1300)))
+    assert [row.id for row in rows] == list(range(1300))
+    assert all(row.records[0].name == f"{'n' * 2000}{row.id}" for row in rows)
 
 
 def test_data_arrays_show_rows_and_cells_of_a_wrong_type_as_null(spark):

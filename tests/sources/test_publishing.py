@@ -21,6 +21,13 @@ def test_a_table_replaces_earlier_output_and_gets_a_profile(spark, tmp_path):
     }
 
 
+def test_a_table_that_is_not_earlier_output_is_never_replaced(spark, tmp_path):
+    (tmp_path / "workbooks.parquet").write_text("input")
+    with pytest.raises(FileExistsError):
+        Publisher(spark, tmp_path).publish("workbooks", spark.range(1))
+    assert (tmp_path / "workbooks.parquet").read_text() == "input"
+
+
 def test_only_a_table_of_the_same_run_is_reused(spark, tmp_path):
     Publisher(spark, tmp_path, "monday").publish("numbers", spark.range(1))
     assert Publisher(spark, tmp_path, "monday").publish("numbers", spark.range(2)).count() == 1

@@ -39,7 +39,8 @@ def test_failures_and_timeouts_do_not_stop_a_crawl(spark, tmp_path):
         ("busy", 503, "busy", None),
     ]
     assert_same_rows(saved.select("data_id", "http_status", "body", "error_text"), expected)
-    assert saved.dropna(subset=["fetched_at", "elapsed_ms"]).select("fetch_id").distinct().count() == 3
+    timed = saved.dropna(subset=["fetched_at", "elapsed_ms"])
+    assert timed.select("fetch_id").distinct().count() == 3
 
 
 def test_an_error_status_is_an_answer(monkeypatch):

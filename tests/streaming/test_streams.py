@@ -5,8 +5,6 @@ import threading
 import time
 
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from roster_analytics.catalog import JOBS_BY_AREA
 from roster_analytics.streaming.candidates import stream_candidate_ingest, stream_quota_monitor
@@ -17,22 +15,16 @@ from tests.support.tables import append_rows, assert_same_rows, at, defined, wri
 
 
 @pytest.mark.parametrize("job", JOBS_BY_AREA["streaming"])
-def test_late_rows_copies_and_a_replayed_batch(spark, tmp_path, monkeypatch, job):
+def test_late_rows_copies_and_a_replayed_batch(spark, tmp_path, job):
     tables = awkward_tables()
     log = random.Random(1).sample(tables["fetch_log"], len(tables["fetch_log"]))
     source = write_tables(tmp_path / "source", **{**tables, "fetch_log": log[:150]})
-    attach = DataStreamWriter.foreachBatch
+    job(spark, source, tmp_path)
 
-    def stop_before_commit(writer, write_batch):
-        def write_then_stop(batch, batch_no):
-            write_batch(batch, batch_no)
-            raise RuntimeError("stopped")
-
-        return attach(writer, write_then_stop)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(DataStreamWriter, "foreachBatch", stop_before_commit)
-        job(spark, source, tmp_path)
+    # Without its commit record, the batch looks as if the job had stopped right after writing it.
+    (commit,) = tmp_path.glob("*/checkpoint/commits/0")
+    commit.unlink()
+    commit.with_name(".0.crc").unlink()
 
     append_rows(source, "fetch_log", log[100:])
     assert_same_rows(job(spark, source, tmp_path), defined(job.__name__, source))
@@ -67,7 +59,8 @@ def test_a_malformed_response_is_quarantined_once(spark, tmp_path):
     for _ in range(2):
         append_rows(source, "fetch_log", [(1, "a", at(), 200, body(payload_row(number="x")))])
         assert stream_candidate_ingest(spark, source, tmp_path).isEmpty()
-    quarantine = spark.read.parquet(str(tmp_path / "candidate_ingest" / "quarantine"))
+    rows = spark.read.parquet(f"{tmp_path}/candidate_ingest/rows")
+    quarantine = rows.where("part = 'quarantine'")
     assert_same_rows(quarantine.select("data_id", "reason"), [("a", "no_urut: not a whole number")])
 
 

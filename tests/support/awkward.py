@@ -41,7 +41,10 @@ NAMES = [
 ]
 GENDERS = [*["PEREMPUAN", "LAKI-LAKI", "LAKI - LAKI"] * 3, "Perempuan", "-", "", None]
 NUMBERS = [*range(1, 8), *range(1, 8), 0, -1, None, 9_999_999_999, 2**63 - 1]
-SEATS = ["3", "4", "7", " 7\t", "6.0", "6.5", "7.5", "+5", "0", "-2", "-", "7 kursi", "", "1e1", None]
+SEATS = [
+    *["3", "4", "7", " 7\t", "6.0", "6.5", "7.5", "+5", "0", "-2"],
+    *["-", "7 kursi", "", "1e1", None],
+]
 BROKEN_BODIES = [
     *[None, "", "{oops", "{'data': []}", '{"data": []} x', "[]", '{"data": null}', '{"data": []}'],
     body(payload_row(), None),
@@ -64,7 +67,8 @@ def awkward_tables(seed=1):
         return chance.sample(rows, len(rows))
 
     def long_seats(*names):
-        return with_copies([(name, pick(SEATS), None) for name in names for _ in range(pick([1, 2]))])
+        rows = [(name, pick(SEATS), None) for name in names for _ in range(pick([1, 2]))]
+        return with_copies(rows)
 
     def wide_seats():
         rows = [
@@ -74,7 +78,7 @@ def awkward_tables(seed=1):
         return with_copies([*rows, (SHEET_FOOTER,) * 12])
 
     def district_rows():
-        return with_copies([(pick(CODES), pick(TIERS), "X", pick(PROVINCES), None) for _ in range(90)])
+        return with_copies([(pick(CODES), pick(TIERS), "X", pick(PROVINCES)) for _ in range(90)])
 
     header = ["Dapil", "JUMLAH KURSI", "Catatan"]
     return {
@@ -121,7 +125,7 @@ def _fetches(chance):
         return chance.choice([value for value in values if value is not None])
 
     def row():
-        return payload_row(pick(PARTIES), pick(DISTRICTS), pick(NUMBERS), pick(NAMES), pick(GENDERS))
+        return payload_row(*map(pick, [PARTIES, DISTRICTS, NUMBERS, NAMES, GENDERS]))
 
     ids = [*IDS[:-3], national_id(4)]
     lists = {data_id: [row() for _ in range(14)] for data_id in ids}

@@ -92,7 +92,8 @@ def sheet_grid(content):
         return minidom.parseString(archive.read(f"xl/{part}")).getElementsByTagName(tag)
 
     def text(node, tag):
-        return "".join(part.data for run in node.getElementsByTagName(tag) for part in run.childNodes)
+        runs = node.getElementsByTagName(tag)
+        return "".join(part.data for run in runs for part in run.childNodes)
 
     link = elements("workbook.xml", "sheet")[0].getAttribute("r:id")
     links = elements("_rels/workbook.xml.rels", "Relationship")

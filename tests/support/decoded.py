@@ -1,6 +1,6 @@
 """What the documents and responses of a data folder hold, by the brute-force decoders."""
 
-from pathlib import Path
+from operator import itemgetter
 
 from tests.support import brute_force
 from tests.support.documents import DISTRICT_HEADER, REGENCY_HEADER
@@ -44,7 +44,7 @@ def page_rows(folder):
     ]
 
 
-def write_as_row_tables(source, target: Path):
+def write_as_row_tables(source, target):
     """Make a data folder whose row tables are what a refresh of `source` should read."""
     seats = page_rows(source)
     folder = write_tables(
@@ -55,7 +55,7 @@ def write_as_row_tables(source, target: Path):
         provincial_seats=[row[4:] for row in seats if row[2] == "provincial"],
     )
     requested = set(defined("request_ids", folder)["data_id"].to_pylist())
-    log = sorted(stored_rows(source, "fetch_log"), key=lambda row: (row["fetched_at"], row["fetch_id"]))
+    log = sorted(stored_rows(source, "fetch_log"), key=itemgetter("fetched_at", "fetch_id"))
     answers = {fetch["data_id"]: fetch for fetch in log if fetch["data_id"] in requested}
     records = [
         (data_id, *record, fetch["fetched_at"])

@@ -16,8 +16,8 @@ def test_help_describes_every_job():
 
 
 def test_options_get_the_types_of_the_jobs_parameters():
-    arguments = parse("full_refresh", "in", "--site", "https://x.example/", "--max-open-requests", 3)
-    assert arguments.site == LiveSite("https://x.example/")
+    arguments = parse("full_refresh", "in", "--site", "https://example/", "--max-open-requests", 3)
+    assert arguments.site == LiveSite("https://example/")
     assert arguments.max_open_requests == 3
     assert parse("full_refresh", "in").site is None
     assert parse("stream_fetch_health", "in", "--poll-seconds", 5).poll_seconds == 5
@@ -30,11 +30,13 @@ def test_an_option_of_another_job_is_refused():
 
 
 def test_a_job_that_only_returns_rows_is_published_under_its_name(spark, small_dir, tmp_path):
-    run_job(spark, parse("worst_lists_per_party", small_dir, "--output", tmp_path, "--per-party", 2))
+    arguments = parse("worst_lists_per_party", small_dir, "--output", tmp_path, "--per-party", 2)
+    run_job(spark, arguments)
     assert {row["list_rank"] for row in stored_rows(tmp_path, "worst_lists_per_party")} == {1, 2}
 
 
 def test_a_writing_job_gets_the_output_folder(spark, small_dir, tmp_path):
-    run_job(spark, parse("representation_report", small_dir, "--output", tmp_path, "--share", "0.5"))
-    report = stored_rows(tmp_path, "report")
-    assert report and all(row["keterwakilan_perempuan"] == row["jumlah_calon"] / 2 for row in report)
+    arguments = parse("representation_report", small_dir, "--output", tmp_path, "--share", "0.5")
+    run_job(spark, arguments)
+    rows = stored_rows(tmp_path, "report")
+    assert rows and all(row["keterwakilan_perempuan"] == row["jumlah_calon"] / 2 for row in rows)
