@@ -29,9 +29,8 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     while not _forms_stars(links, scope):
         links = materialize(_small_star(_large_star(links, scope), scope), "links")
 
-    members = links.select(*scope, "node", F.col("other").alias("component"))
-    roots = members.select(*scope, F.col("component").alias("node"), "component").distinct()
-    return members.unionByName(roots)
+    both_ends = F.explode(F.array("node", "other")).alias("node")
+    return links.select(*scope, both_ends, F.col("other").alias("component")).distinct()
 
 
 def _resolve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

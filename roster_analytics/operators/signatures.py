@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roster_analytics.functions.numbers import divide_up
@@ -42,18 +43,15 @@ def shared_signatures(
         .drop("_shards")
     )
     carried = rows.columns
+    schema = StructType(list(rows.schema)).add("signature", "long").add("sharers", "long")
+    arrow_schema = to_arrow_schema(schema)
 
     def keep_shared(shard: pa.Table) -> pa.Table:
         hashes = pc.list_flatten(shard["_hashes"]).to_numpy()
         _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         shared = np.flatnonzero(counts[kinds] > 1)
-        owners = pc.list_parent_indices(shard["_hashes"]).take(shared)
-        return (
-            shard.select(carried)
-            .take(owners)
-            .append_column("signature", pa.array(hashes[shared]))
-            .append_column("sharers", pa.array(counts[kinds[shared]]))
-        )
+        owners = shard.select(carried).take(pc.list_parent_indices(shard["_hashes"]).take(shared))
+        columns = [*owners.columns, hashes[shared], counts[kinds[shared]]]
+        return pa.table(columns, schema=arrow_schema)
 
-    schema = StructType(list(rows.schema)).add("signature", "long").add("sharers", "long")
     return dealt.groupBy(*scope, "_shard").applyInArrow(keep_shared, schema)

@@ -1,6 +1,6 @@
 """Reading the fetch log as a stream, and running a query on it."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from roster_analytics.sources.tables import SCHEMAS
 # A backlog is worked off in batches of this size, so that a stop loses only a bounded amount.
 BYTES_PER_BATCH = 256 << 30
 
-_STREAM_SETTINGS = {
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STREAM_DEFAULTS = {
     # Without a watermark the state only grows, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,11 +71,7 @@ class LogStream:
         else:
             writer = writer.trigger(availableNow=True)
 
-        settings = dict(_STREAM_SETTINGS)
-        if is_single_machine(self.spark):
-            # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
-            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        with _unless_set(self.spark, settings):
+        with _stream_settings(self.spark):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -83,13 +80,23 @@ class LogStream:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a query to copy as it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, str(settings[name]))
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjust the session just long enough for a starting query to copy its settings."""
+    conf = spark.conf
+    settings = {name: conf.get(name, value) for name, value in _STREAM_DEFAULTS.items()}
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and one machine gains nothing from more than cores.
+        cores = spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = str(min(cores, int(conf.get(_PARTITIONS))))
+
+    earlier = {name: conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)

@@ -29,6 +29,12 @@ def test_components_match_brute_force_however_links_are_split(spark, configure,
     assert_same_rows(components.connected_components(frame, ["scope"]), expected)
 
 
+def test_a_link_that_several_tasks_hold_labels_its_nodes_once(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    links = spark.createDataFrame([(2, 1), (2, 1), (1, 2)], "node int, other int")
+    assert_same_rows(components.connected_components(links), [(1, 1), (2, 1)])
+
+
 def test_a_long_chain_takes_few_steps(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     steps = []
