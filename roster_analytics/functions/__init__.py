@@ -1 +1 @@
-"""Column expressions: the cleaning and quota rules, all built from Spark's own functions."""
+"""Column expressions: the cleaning and quota rules, and fingerprints for matching texts."""

@@ -10,6 +10,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.fingerprints import deletion_hashes
 from roster_analytics.functions.numbers import divide_down
 from roster_analytics.operators.components import connected_components
 from roster_analytics.operators.joins import join_on_keys
@@ -25,8 +26,8 @@ def cluster_by_single_edits(texts: DataFrame, column: str, scope: Sequence[str]
     It is null for a text without a neighbour. `texts` has one row per scope and non-null text; it
     is read more than once, so materialize it first if it is costly.
     """
-    suspects = _with_possible_neighbours(texts.select(*scope, F.col(column).alias("text")), scope)
-    components = connected_components(_single_edit_links(suspects, scope), scope)
+    links = _single_edit_links(texts.select(*scope, F.col(column).alias("text")), scope)
+    components = connected_components(links, scope)
     nodes = texts.withColumn("node", _short_form(F.col(column)))
     return join_on_keys(nodes, components, [*scope, "node"], "left").drop("node")
 
@@ -36,39 +37,25 @@ def _short_form(text: Column) -> Column:
     return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
 
-def _without_character(text: Column, place: Column) -> Column:
-    """The text less its character at `place`, counted from 0; the whole text just past its end."""
-    return F.overlay(text, F.lit(""), place + 1, 1)
-
-
-def _with_possible_neighbours(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Keep the few texts that equal another one after each has lost at most one character."""
-    text = F.col("text")
-    places = F.sequence(F.lit(0), F.length(text))
-    variants = F.transform(places, lambda place: F.xxhash64(_without_character(text, place)))
-    sharing = shared_signatures(texts, scope, F.array_distinct(variants))
-    return sharing.select(*texts.columns).distinct()
-
-
 def _single_edit_links(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Enough links of distance 1 to connect every two texts that are at distance 1.
 
-    Each text is filed under every gap it can have: each character taken out, and each place left
-    open for one. The texts under one gap differ in that place alone, so there is at most one per
-    character of the alphabet, and linking each to the least of them connects them all.
+    Such texts leave the same rest once each has lost at most one character. Hashes find the few
+    rests that are shared; the rests themselves then decide. If a rest is a whole text, all that
+    leave it are linked to that text. Otherwise those that lost the same place are linked to the
+    least of them. Only one text per place and character of the alphabet can leave a given rest.
     """
-    text, place, width = F.col("text"), F.col("place"), F.col("width")
-    gaps = (
-        texts.withColumn("node", _short_form(text))
-        .withColumn("width", F.explode(F.lit([0, 1])))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .where(place + width <= F.length(text))
-    )
-    rest = F.when(width == 0, F.col("node")).otherwise(_short_form(_without_character(text, place)))
-    same_gap = Window.partitionBy(*scope, "place", "rest")
-    return gaps.select(*scope, "node", "place", rest.alias("rest")).select(
-        *scope, "node", F.min("node").over(same_gap).alias("other")
+    text, place = F.col("text"), F.col("place")
+    rests = shared_signatures(texts, scope, deletion_hashes(text)).select(
+        *scope,
+        place,
+        _short_form(text).alias("node"),
+        _short_form(F.overlay(text, F.lit(""), place + 1, 1)).alias("rest"),
     )
+    is_text = F.bool_or(F.col("node") == F.col("rest")).over(Window.partitionBy("rest", *scope))
+    least_variant = F.min("node").over(Window.partitionBy("rest", *scope, place))
+    other = F.when(is_text, F.col("rest")).otherwise(least_variant)
+    return rests.select(*scope, "node", other.alias("other"))
 
 
 def within_two_edits(probes: DataFrame, options: DataFrame, keys: Sequence[str]) -> DataFrame:

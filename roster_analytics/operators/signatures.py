@@ -20,12 +20,15 @@ ROWS_PER_SHARD = 50_000
 def shared_signatures(
     rows: DataFrame, scope: Sequence[str], signatures: Column, rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
-    """One row for each row and `signature` that another row of its scope has too, with `sharers`.
+    """One row for each row and `signature` that another row of its scope has too.
 
-    `signatures` gives a row's distinct 64-bit hashes. Each scope is cut by hash into one shard per
-    `rows_per_shard` rows, so no task's load grows with the scope. A row goes to a shard once, with
-    its hashes for that shard packed together: in a small scope it crosses the shuffle once instead
-    of once per hash. `rows` is read twice, the second time only for its scope columns.
+    `signatures` is an array of 64-bit hashes. The result also has the signature's `place` in that
+    array, from 0, and its number of `sharers`: the result rows with that scope and signature.
+
+    Each scope is cut by hash into one shard per `rows_per_shard` rows, so no task's load grows with
+    the scope. A row goes to a shard once, with its hashes for that shard packed together: in a
+    small scope it crosses the shuffle once instead of once per hash. `rows` is read twice, the
+    second time only for its scope columns.
     """
     sizes = rows.groupBy(*scope).agg(divide_up(F.count("*"), rows_per_shard).alias("_shards"))
     # Large scopes are few. Once written, their size is known, and within Spark's broadcast limit
@@ -35,23 +38,30 @@ def shared_signatures(
     def shard_of(signature: Column) -> Column:
         return F.pmod(signature, F.coalesce("_shards", F.lit(1)))
 
+    def place_in_shard(signature: Column, place: Column) -> Column:
+        return F.when(shard_of(signature) == F.col("_shard"), place)
+
     dealt = (
         join_on_keys(rows, large, scope, "left")
         .withColumn("_hashes", signatures)
         .withColumn("_shard", F.explode(F.array_distinct(F.transform("_hashes", shard_of))))
-        .withColumn("_hashes", F.filter("_hashes", lambda one: shard_of(one) == F.col("_shard")))
+        .withColumn("_places", F.array_compact(F.transform("_hashes", place_in_shard)))
+        .withColumn("_hashes", F.transform("_places", lambda place: F.col("_hashes")[place]))
         .drop("_shards")
     )
     carried = rows.columns
-    schema = StructType(list(rows.schema)).add("signature", "long").add("sharers", "long")
+    added = StructType.fromDDL("signature bigint, place int, sharers bigint")
+    schema = StructType([*rows.schema, *added])
     arrow_schema = to_arrow_schema(schema)
 
     def keep_shared(shard: pa.Table) -> pa.Table:
         hashes = pc.list_flatten(shard["_hashes"]).to_numpy()
-        _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(counts[kinds] > 1)
-        owners = shard.select(carried).take(pc.list_parent_indices(shard["_hashes"]).take(shared))
-        columns = [*owners.columns, hashes[shared], counts[kinds[shared]]]
-        return pa.table(columns, schema=arrow_schema)
+        places = pc.list_flatten(shard["_places"]).to_numpy()
+        owners = pc.list_parent_indices(shard["_hashes"]).to_numpy()
+        _, firsts, kinds, counts = np.unique_all(hashes)
+        shared = np.bincount(kinds, weights=owners != owners[firsts][kinds])[kinds] > 0
+        columns = shard.select(carried).take(owners[shared]).columns
+        found = [values[shared] for values in (hashes, places, counts[kinds])]
+        return pa.table([*columns, *found], schema=arrow_schema)
 
     return dealt.groupBy(*scope, "_shard").applyInArrow(keep_shared, schema)

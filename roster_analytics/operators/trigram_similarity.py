@@ -7,20 +7,17 @@ Containment of Documents", 1997).
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pandas.util import hash_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roster_analytics.operators.joins import salted_join
+from roster_analytics.functions.fingerprints import minhash_bands, trigram_set
+from roster_analytics.operators.joins import join_on_keys, salted_join
 from roster_analytics.operators.signatures import shared_signatures
 from roster_analytics.sources.scratch import materialize
 
 _HASHES_PER_BAND = 5
-_SEED = 1
 
 
 def similar_pairs(
@@ -29,6 +26,7 @@ def similar_pairs(
     scope: Sequence[str],
     threshold: float,
     miss_rate: float = 0.01,
+    crowded_above: int = 200,
 ) -> DataFrame:
     """`text_a` < `text_b` of one scope whose Jaccard `similarity` is at least `threshold`.
 
@@ -39,9 +37,14 @@ def similar_pairs(
     """
     text = F.col("text")
     texts = texts.select(*scope, F.col(column).alias("text")).where(F.length(text) >= 3)
-    bands = _band_hashes(text, bands_needed(threshold, miss_rate))
-    members = shared_signatures(texts, scope, bands).withColumn("trigrams", _trigram_sets(text))
-    members = materialize(members, "band-members")
+    bands = minhash_bands(text, bands_needed(threshold, miss_rate), _HASHES_PER_BAND)
+    members = shared_signatures(texts, scope, bands).drop("place")
+    members = materialize(members.withColumn("trigrams", trigram_set(text)), "band-members")
+
+    is_crowded = F.col("sharers") > crowded_above
+    if not members.where(is_crowded).isEmpty():
+        split = _split_crowded(members.where(is_crowded), scope, threshold)
+        members = members.where(~is_crowded).unionByName(materialize(split, "split-bands"))
 
     side_a, side_b = (
         members.withColumnsRenamed({"text": f"text_{side}", "trigrams": f"trigrams_{side}"})
@@ -72,36 +75,27 @@ def bands_needed(threshold: float, miss_rate: float) -> int:
     return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**_HASHES_PER_BAND)))
 
 
-def _trigram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All trigrams of the texts, as three 21-bit code points each, and where each text's begin."""
-    points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4").astype(np.int64)
-    counts = pc.utf8_length(texts).to_numpy() - 2
-    starts = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(texts)), counts)
-    codes = points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2]
-    return codes, np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-
-
-def _trigram_sets(text: Column) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def trigrams(texts: pa.Array) -> pa.Array:
-        codes, offsets = _trigram_codes(texts)
-        return pa.ListArray.from_arrays(offsets, codes)
-
-    return F.array_distinct(trigrams(text))
-
+def _split_crowded(members: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
+    """Replace crowded bands by one smaller group per rare trigram, without losing a similar pair.
 
-def _band_hashes(text: Column, bands: int) -> Column:
-    # Multiplying by an odd number permutes the 64-bit values.
-    multipliers = np.random.default_rng(_SEED).integers(2**63, size=(bands, _HASHES_PER_BAND)) | 1
-
-    @F.arrow_udf("array<bigint>")
-    def band_hashes(texts: pa.Array) -> pa.Array:
-        codes, offsets = _trigram_codes(texts)
-        hashes = hash_array(codes).view(np.int64)
-        combined = np.zeros((bands, len(texts)), np.int64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            combined[band] += np.minimum.reduceat(hashes * multiplier, offsets[:-1])
-        ends = np.arange(len(texts) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(ends, combined.T.ravel())
-
-    return band_hashes(text)
+    A band gets crowded when many texts have a long part in common, such as a first name. Put each
+    text's trigrams in order of their frequency in the band, and two similar texts must share one
+    of their first few (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
+    """
+    group = [*scope, "signature", "trigram"]
+    trigrams = members.select(*scope, "signature", "text", F.explode("trigrams").alias("trigram"))
+    frequencies = trigrams.groupBy(*group).agg(F.count("*").alias("sharers"))
+    ordered = (
+        join_on_keys(trigrams, frequencies.hint("merge"), group)
+        .groupBy(*scope, "signature", "text")
+        .agg(F.sort_array(F.collect_list(F.struct("sharers", "trigram"))).alias("by_rarity"))
+    )
+    may_lack = F.floor(F.size("by_rarity") * (1 - Decimal(str(threshold)))).cast("int")
+    rare = ordered.select("*", F.inline(F.slice("by_rarity", 1, may_lack + 1)))
+    return rare.where(F.col("sharers") > 1).select(
+        *scope,
+        "text",
+        F.xxhash64("signature", "trigram").alias("signature"),
+        "sharers",
+        F.col("by_rarity")["trigram"].alias("trigrams"),
+    )

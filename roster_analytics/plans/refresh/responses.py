@@ -69,21 +69,30 @@ def tallied_responses(log: DataFrame) -> DataFrame:
 
     The counting happens within a response's own row, so its records never reach a shuffle.
     """
-    women = F.filter("records", lambda record: is_woman(record["jenis_kelamin"]))
-    parties = {"candidates": F.col("records")["partai"], "women": women["partai"]}
 
-    def occurrences(party: Column, name: str) -> Column:
-        others = F.array_remove(name, party)
-        return (F.array_size(name) - F.array_size(others)).cast("long").alias(name)
+    def mark(record: Column) -> Column:
+        party, woman = upper_case(record["partai"]), is_woman(record["jenis_kelamin"])
+        return F.struct(party.alias("partai"), woman.alias("is_woman"))
 
-    def tally(party: Column) -> Column:
-        return F.struct(party.alias("partai"), *(occurrences(party, name) for name in parties))
+    def party_at(place: Column) -> Column:
+        return F.get("by_party", place)["partai"]
 
+    def tally(start: Column, end: Column) -> Column:
+        women = F.filter(F.slice("by_party", start + 1, end - start), lambda row: row["is_woman"])
+        return F.struct(
+            party_at(start).alias("partai"),
+            (end - start).cast("long").alias("candidates"),
+            F.size(women).cast("long").alias("women"),
+        )
+
+    places = F.sequence(F.lit(0), F.size("by_party"))
+    borders = F.filter(places, lambda place: ~party_at(place).eqNullSafe(party_at(place - 1)))
+    starts, ends = (F.slice("borders", first, F.size("borders") - 1) for first in (1, 2))
     return (
         sound_responses(log, keep=("partai", "jenis_kelamin"))
-        .withColumns({name: F.transform(rows, upper_case) for name, rows in parties.items()})
-        .withColumn("lists", F.transform(F.array_distinct("candidates"), tally))
-        .drop("records", *parties)
+        .withColumn("by_party", F.sort_array(F.transform("records", mark)))
+        .withColumn("borders", borders)
+        .select("fetch_id", "data_id", "fetched_at", F.zip_with(starts, ends, tally).alias("lists"))
     )
 
 

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,15 +14,19 @@ def test_sharding_a_scope_loses_no_shared_signature(spark, configure, rows_per_s
     chance = random.Random(1)
     scopes = ["hot"] * 60 + ["cold", "cold", None, None]
     rows = [
-        (scope, number, chance.sample(range(-80, 80), chance.randrange(12)))
+        (scope, number, chance.choices(range(-80, 80), k=chance.randrange(12)))
         for number, scope in enumerate(scopes)
     ]
-    sharers = Counter((scope, value) for scope, _, values in rows for value in values)
+    rows.append(("cold", 99, [500, 500]))
+    owners = defaultdict(list)
+    for scope, number, values in rows:
+        for value in values:
+            owners[scope, value].append(number)
     expected = [
-        (scope, number, value, sharers[scope, value])
+        (scope, number, value, place, len(owners[scope, value]))
         for scope, number, values in rows
-        for value in values
-        if sharers[scope, value] > 1
+        for place, value in enumerate(values)
+        if set(owners[scope, value]) != {number}
     ]
     frame = spark.createDataFrame(rows, "scope string, number int, hashes array<bigint>")
     shared = shared_signatures(frame, ["scope"], F.col("hashes"), rows_per_shard)
