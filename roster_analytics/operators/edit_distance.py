@@ -10,9 +10,9 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roster_analytics.functions.fingerprints import deletion_hashes
 from roster_analytics.functions.numbers import divide_down
 from roster_analytics.operators.components import connected_components
+from roster_analytics.operators.fingerprints import deletion_hashes
 from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.operators.signatures import shared_signatures
 
@@ -46,7 +46,7 @@ def _single_edit_links(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
     least of them. Only one text per place and character of the alphabet can leave a given rest.
     """
     text, place = F.col("text"), F.col("place")
-    rests = shared_signatures(texts, scope, deletion_hashes(text)).select(
+    rests = shared_signatures(texts, scope, "text", deletion_hashes).select(
         *scope,
         place,
         _short_form(text).alias("node"),

@@ -1,11 +1,11 @@
 """Finding the rows that have a hash in common, when each row has dozens and few are shared."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,54 +14,75 @@ from roster_analytics.functions.numbers import divide_up
 from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.sources.scratch import materialize
 
-ROWS_PER_SHARD = 50_000
+ROWS_PER_SHARD = 100_000
+
+_PARCEL = "_shard bigint, _hashes array<bigint>, _places array<int>"
+_SHARED = "signature bigint, place int, sharers bigint"
 
 
 def shared_signatures(
-    rows: DataFrame, scope: Sequence[str], signatures: Column, rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame,
+    scope: Sequence[str],
+    column: str,
+    signatures: Callable[[pa.Array], pa.ListArray],
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """One row for each row and `signature` that another row of its scope has too.
 
-    `signatures` is an array of 64-bit hashes. The result also has the signature's `place` in that
-    array, from 0, and its number of `sharers`: the result rows with that scope and signature.
+    `signatures` turns each value of `column` into a list of 64-bit hashes. The result also has the
+    signature's `place` in that list, from 0, and its number of `sharers`: the result rows with
+    that scope and signature.
 
     Each scope is cut by hash into one shard per `rows_per_shard` rows, so no task's load grows with
     the scope. A row goes to a shard once, with its hashes for that shard packed together: in a
     small scope it crosses the shuffle once instead of once per hash. `rows` is read twice, the
     second time only for its scope columns.
     """
-    sizes = rows.groupBy(*scope).agg(divide_up(F.count("*"), rows_per_shard).alias("_shards"))
+    carried = rows.columns
+    parcel_schema = StructType([*rows.schema, *StructType.fromDDL(_PARCEL)])
+    result_schema = StructType([*rows.schema, *StructType.fromDDL(_SHARED)])
+    parcel_names, arrow_schema = parcel_schema.names, to_arrow_schema(result_schema)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, *parcels = _parcels(signatures(batch[column]), batch["_shards"].to_numpy())
+            columns = batch.select(carried).take(owners).columns
+            yield pa.record_batch(columns + parcels, parcel_names)
+
+    def keep_shared(shard: pa.Table) -> pa.Table:
+        owners, *found = _shared(shard["_hashes"], shard["_places"])
+        return pa.table(shard.select(carried).take(owners).columns + found, schema=arrow_schema)
+
     # Large scopes are few. Once written, their size is known, and within Spark's broadcast limit
     # the rows needn't be shuffled to meet them.
+    sizes = rows.groupBy(*scope).agg(divide_up(F.count("*"), rows_per_shard).alias("_shards"))
     large = materialize(sizes.where(F.col("_shards") > 1), "large-scopes")
+    return (
+        join_on_keys(rows, large, scope, "left")
+        .fillna({"_shards": 1})
+        .mapInArrow(deal, parcel_schema)
+        .groupBy("_shard", *scope)
+        .applyInArrow(keep_shared, result_schema)
+    )
 
-    def shard_of(signature: Column) -> Column:
-        return F.pmod(signature, F.coalesce("_shards", F.lit(1)))
 
-    def place_in_shard(signature: Column, place: Column) -> Column:
-        return F.when(shard_of(signature) == F.col("_shard"), place)
+def _parcels(lists: pa.ListArray, shard_counts: np.ndarray) -> list:
+    """Split each list by shard. Gives each parcel's list number, shard, hashes and their places."""
+    hashes, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    places = np.arange(len(hashes)) - np.searchsorted(owners, owners)
+    shards = hashes % shard_counts[owners]
+    order = np.lexsort([shards, owners])
+    shards = shards[order]
+    starts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(shards, prepend=-1))
+    offsets = np.append(starts, len(hashes)).astype(np.int32)
+    packed = (hashes[order], places[order].astype(np.int32))
+    return [owners[starts], shards[starts], *(pa.ListArray.from_arrays(offsets, x) for x in packed)]
 
-    dealt = (
-        join_on_keys(rows, large, scope, "left")
-        .withColumn("_hashes", signatures)
-        .withColumn("_shard", F.explode(F.array_distinct(F.transform("_hashes", shard_of))))
-        .withColumn("_places", F.array_compact(F.transform("_hashes", place_in_shard)))
-        .withColumn("_hashes", F.transform("_places", lambda place: F.col("_hashes")[place]))
-        .drop("_shards")
-    )
-    carried = rows.columns
-    added = StructType.fromDDL("signature bigint, place int, sharers bigint")
-    schema = StructType([*rows.schema, *added])
-    arrow_schema = to_arrow_schema(schema)
 
-    def keep_shared(shard: pa.Table) -> pa.Table:
-        hashes = pc.list_flatten(shard["_hashes"]).to_numpy()
-        places = pc.list_flatten(shard["_places"]).to_numpy()
-        owners = pc.list_parent_indices(shard["_hashes"]).to_numpy()
-        _, firsts, kinds, counts = np.unique_all(hashes)
-        shared = np.bincount(kinds, weights=owners != owners[firsts][kinds])[kinds] > 0
-        columns = shard.select(carried).take(owners[shared]).columns
-        found = [values[shared] for values in (hashes, places, counts[kinds])]
-        return pa.table([*columns, *found], schema=arrow_schema)
-
-    return dealt.groupBy(*scope, "_shard").applyInArrow(keep_shared, schema)
+def _shared(hash_lists: pa.ChunkedArray, place_lists: pa.ChunkedArray) -> list:
+    """The hashes that stand in several lists, each with its list number, place and count."""
+    hashes, places = pc.list_flatten(hash_lists).to_numpy(), pc.list_flatten(place_lists).to_numpy()
+    owners = pc.list_parent_indices(hash_lists).to_numpy()
+    _, firsts, kinds, counts = np.unique_all(hashes)
+    is_shared = np.bincount(kinds, weights=owners != owners[firsts][kinds])[kinds] > 0
+    return [values[is_shared] for values in (owners, hashes, places, counts[kinds])]

@@ -8,11 +8,12 @@ Containment of Documents", 1997).
 import math
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roster_analytics.functions.fingerprints import minhash_bands, trigram_set
+from roster_analytics.operators import fingerprints
 from roster_analytics.operators.joins import join_on_keys, salted_join
 from roster_analytics.operators.signatures import shared_signatures
 from roster_analytics.sources.scratch import materialize
@@ -37,9 +38,11 @@ def similar_pairs(
     """
     text = F.col("text")
     texts = texts.select(*scope, F.col(column).alias("text")).where(F.length(text) >= 3)
-    bands = minhash_bands(text, bands_needed(threshold, miss_rate), _HASHES_PER_BAND)
-    members = shared_signatures(texts, scope, bands).drop("place")
-    members = materialize(members.withColumn("trigrams", trigram_set(text)), "band-members")
+    bands = bands_needed(threshold, miss_rate)
+    signatures = partial(fingerprints.minhash_bands, bands=bands, hashes_per_band=_HASHES_PER_BAND)
+    trigrams = F.array_distinct(F.arrow_udf(fingerprints.trigrams, "array<bigint>")(text))
+    members = shared_signatures(texts, scope, "text", signatures).drop("place")
+    members = materialize(members.withColumn("trigrams", trigrams), "band-members")
 
     is_crowded = F.col("sharers") > crowded_above
     if not members.where(is_crowded).isEmpty():

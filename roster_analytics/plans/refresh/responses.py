@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_analytics.functions.candidates import is_woman
-from roster_analytics.functions.text import upper_case
+from roster_analytics.plans.lists import party
 from roster_analytics.sources.payloads import Field, decode_payloads
 from roster_analytics.sources.publishing import Publisher
 from roster_analytics.sources.sites import HTTP_OK
@@ -21,6 +21,7 @@ CANDIDATE_FIELDS = (
     Field("jenis_kelamin", cell=5, node=0),
 )
 FIELD_NAMES = tuple(field.name for field in CANDIDATE_FIELDS)
+TALLIED_FIELDS = ("partai", "jenis_kelamin")
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 MALFORMED_OUTCOMES = ("no_data", "malformed")
 
@@ -64,38 +65,6 @@ def sound_responses(log: DataFrame, keep: Sequence[str] = FIELD_NAMES) -> DataFr
     return decoded.select("fetch_id", "data_id", "fetched_at", "records")
 
 
-def tallied_responses(log: DataFrame) -> DataFrame:
-    """Like `sound_responses`, but with `lists`: each party's number of `candidates` and `women`.
-
-    The counting happens within a response's own row, so its records never reach a shuffle.
-    """
-
-    def mark(record: Column) -> Column:
-        party, woman = upper_case(record["partai"]), is_woman(record["jenis_kelamin"])
-        return F.struct(party.alias("partai"), woman.alias("is_woman"))
-
-    def party_at(place: Column) -> Column:
-        return F.get("by_party", place)["partai"]
-
-    def tally(start: Column, end: Column) -> Column:
-        women = F.filter(F.slice("by_party", start + 1, end - start), lambda row: row["is_woman"])
-        return F.struct(
-            party_at(start).alias("partai"),
-            (end - start).cast("long").alias("candidates"),
-            F.size(women).cast("long").alias("women"),
-        )
-
-    places = F.sequence(F.lit(0), F.size("by_party"))
-    borders = F.filter(places, lambda place: ~party_at(place).eqNullSafe(party_at(place - 1)))
-    starts, ends = (F.slice("borders", first, F.size("borders") - 1) for first in (1, 2))
-    return (
-        sound_responses(log, keep=("partai", "jenis_kelamin"))
-        .withColumn("by_party", F.sort_array(F.transform("records", mark)))
-        .withColumn("borders", borders)
-        .select("fetch_id", "data_id", "fetched_at", F.zip_with(starts, ends, tally).alias("lists"))
-    )
-
-
 def of_last_fetch(value: Column | str) -> Column:
     """The aggregate that takes `value` from the group's last fetch. It combines map-side."""
     return F.max_by(value, F.struct(*FETCH_ORDER))
@@ -114,6 +83,21 @@ def explode_records(responses: DataFrame) -> DataFrame:
     return rows.select("fetch_id", row_no.alias("row_no"), "data_id", "fetched_at", "col.*")
 
 
+def response_lists(responses: DataFrame) -> DataFrame:
+    """Replace the `records` of distinct responses by each party's `candidates` and `women`.
+
+    The records need only the `TALLIED_FIELDS`. Responses that are partitioned by any of their
+    other columns, as they are after `last_fetches`, are counted without a shuffle.
+    """
+    response = responses.drop("records").columns
+    women = F.count_if(is_woman(F.col("jenis_kelamin")))
+    return (
+        responses.select(*response, F.inline("records"))
+        .groupBy(*response, party())
+        .agg(F.count("*").alias("candidates"), women.alias("women"))
+    )
+
+
 def malformed_responses(decoded: DataFrame) -> DataFrame:
     """The responses that are valid JSON of an unexpected shape.
 

@@ -18,11 +18,12 @@ from roster_analytics.plans.lists import list_totals
 from roster_analytics.plans.refresh.candidates import clean_records
 from roster_analytics.plans.refresh.responses import (
     FETCH_ORDER,
+    TALLIED_FIELDS,
     answered,
     last_fetches,
     read_fetch_log,
+    response_lists,
     sound_responses,
-    tallied_responses,
 )
 from roster_analytics.sources.publishing import Publisher
 from roster_analytics.sources.scratch import materialize
@@ -135,14 +136,15 @@ def compliance_by_day(log: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
     no list is repeated for each day.
     """
     day = utc_date(F.col("fetched_at")).alias("day")
+    responses = sound_responses(log, TALLIED_FIELDS).select("*", day)
+    standing = last_fetches(responses, ["data_id", "day"])
     # With one row per district and day left, this window is bounded by the length of the crawl.
     by_day = Window.partitionBy("data_id").orderBy("day")
-    standing = last_fetches(tallied_responses(log).select("*", day), ["data_id", "day"])
     standing = standing.withColumn("replaced_on", F.lead("day").over(by_day))
 
     period = ["day", "replaced_on"]
     totals = (
-        standing.select(*period, F.inline("lists"))
+        response_lists(standing)
         .withColumn("complies", meets_quota(F.col("candidates"), F.col("women"), share))
         .groupBy(*period, "partai")
         .agg(*list_totals())

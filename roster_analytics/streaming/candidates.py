@@ -8,10 +8,12 @@ from roster_analytics.functions.quota import Share, meets_quota, women_required
 from roster_analytics.plans.refresh.candidates import CANDIDATE_COLUMNS, clean_records
 from roster_analytics.plans.refresh.responses import (
     MALFORMED_OUTCOMES,
+    TALLIED_FIELDS,
     answered,
     decode_responses,
     last_fetches,
-    tallied_responses,
+    response_lists,
+    sound_responses,
 )
 from roster_analytics.sources import filesystem
 from roster_analytics.streaming.log_stream import LogStream
@@ -34,9 +36,9 @@ def candidates_and_rejects(decoded: DataFrame) -> DataFrame:
 
 
 def list_verdicts(responses: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
-    """The counts and the verdict of each list in each of the `tallied_responses`."""
+    """The counts and the verdict of each list in each decoded response."""
     candidates, women = F.col("candidates"), F.col("women")
-    return responses.select("*", F.inline("lists")).select(
+    return response_lists(responses).select(
         "data_id",
         "partai",
         "fetch_id",
@@ -79,12 +81,12 @@ def stream_quota_monitor(
 ) -> DataFrame:
     """Keep a live table of every party list's quota verdict as revised responses arrive.
 
-    The state is the tally of each district's last sound response, which neither a copy nor a late
-    older fetch can change. In the table `quota_monitor/verdicts` a district's rows are replaced
-    together, so withdrawn lists disappear. Another share calls for a new output folder.
+    The state is the parties and genders of each district's last sound response, which neither a
+    copy nor a late older fetch can change. In the table `quota_monitor/verdicts` a district's rows
+    are replaced together, so withdrawn lists disappear. Another share needs a new output folder.
     """
     stream = LogStream(spark, "quota_monitor", data_dir, output_dir, poll_seconds)
-    current = last_fetches(tallied_responses(stream.log))
+    current = last_fetches(sound_responses(stream.log, TALLIED_FIELDS))
     verdicts = stream.table("verdicts", ["data_id"], list_verdicts(current, share).schema)
     stream.apply_changes(current, lambda changed: verdicts.replace(list_verdicts(changed, share)))
     return verdicts.read()

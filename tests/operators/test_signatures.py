@@ -2,7 +2,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from roster_analytics.operators.signatures import shared_signatures
 from tests.support.tables import assert_same_rows
@@ -29,5 +28,5 @@ def test_sharding_a_scope_loses_no_shared_signature(spark, configure, rows_per_s
         if set(owners[scope, value]) != {number}
     ]
     frame = spark.createDataFrame(rows, "scope string, number int, hashes array<bigint>")
-    shared = shared_signatures(frame, ["scope"], F.col("hashes"), rows_per_shard)
+    shared = shared_signatures(frame, ["scope"], "hashes", lambda hashes: hashes, rows_per_shard)
     assert_same_rows(shared.drop("hashes"), expected)
