@@ -6,21 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roster_analytics.operators.joins import join_on_keys
+from roster_analytics.sources.scratch import materialize
 
 
 def number_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Column, value: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
     """Add `run_no`, which starts at 1 for each key and rises whenever the non-null `value` changes.
 
-    `band` cuts a key's sequence into stretches, and must never fall as `order` rises. Changes are
-    counted within each band; then one summary row per band settles where its numbers start.
-    `rows` is read twice, so materialize it first if it is costly.
+    The sorted rows are cut into bands of about equal size, so a hot key spans many. Changes are
+    counted within each band; then one summary row per key and band settles where its numbers start.
     """
+    # Range bounds come from a sample, so the bands are written down before they are used twice.
+    banded = rows.repartitionByRange(*keys, *order).withColumn("_band", F.spark_partition_id())
     band_keys = [*keys, "_band"]
     within = Window.partitionBy(*band_keys).orderBy(*order)
     counted = (
-        rows.withColumn("_band", band)
+        materialize(banded, "bands")
         .withColumn("_changed", F.lag(value).over(within) != F.col(value))
         .withColumn("_changes", F.count_if("_changed").over(within))
     )

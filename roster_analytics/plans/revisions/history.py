@@ -4,15 +4,13 @@ A district that is polled all the time can hold a large part of the log, so noth
 of one district's fetches in one task.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster_analytics.election import WOMEN_SHARE
 from roster_analytics.functions.numbers import divide_down
 from roster_analytics.functions.quota import Share, meets_quota
-from roster_analytics.functions.times import period_start, utc_date
+from roster_analytics.functions.times import utc_date
 from roster_analytics.operators.runs import merge_adjoining, number_runs
 from roster_analytics.plans.lists import list_totals
 from roster_analytics.plans.refresh.candidates import clean_records
@@ -29,19 +27,15 @@ from roster_analytics.sources.publishing import Publisher
 from roster_analytics.sources.scratch import materialize
 from roster_analytics.sources.tables import read_table
 
-# The longest stretch of one district's fetches that is sorted in one piece.
-_STRETCH = timedelta(minutes=5)
-
 _SLOT = ["data_id", "partai", "no_urut"]
 _HOLDER = ["nama", "jenis_kelamin"]
 
 
 def _versions(fetches: DataFrame) -> DataFrame:
     """Collapse each district's consecutive distinct fetches with an equal `digest` into one row."""
-    stretch = period_start(F.col("fetched_at"), _STRETCH)
-    narrow = fetches.select("data_id", *FETCH_ORDER, "digest")
+    narrow = fetches.select("data_id", *FETCH_ORDER, "digest").distinct()
     return (
-        number_runs(narrow, ["data_id"], FETCH_ORDER, stretch, "digest")
+        number_runs(narrow, ["data_id"], FETCH_ORDER, "digest")
         .groupBy("data_id", F.col("run_no").alias("version_no"))
         .agg(
             F.min_by("fetch_id", F.struct(*FETCH_ORDER)).alias("first_fetch_id"),
@@ -65,8 +59,7 @@ def compact_log(log: DataFrame) -> DataFrame:
     Bodies are compared by their SHA-256, so they take no part in finding the stretches.
     """
     bodies = answered(log).where(F.col("body").isNotNull())
-    digests = bodies.select("data_id", *FETCH_ORDER, F.sha2("body", 256).alias("digest"))
-    versions = _versions(materialize(digests.distinct(), "digests"))
+    versions = _versions(bodies.withColumn("digest", F.sha2("body", 256)))
     return (
         _with_first_fetch(versions, bodies, "body")
         .select(*versions.columns, F.octet_length("body").cast("long").alias("body_bytes"), "body")
@@ -79,7 +72,7 @@ def _list_versions(log: DataFrame) -> DataFrame:
     snapshots = sound_responses(log, keep=("partai", "no_urut", *_HOLDER))
     snapshots = materialize(snapshots.withColumn("digest", F.xxhash64("records")), "snapshots")
 
-    versions = materialize(_versions(snapshots.drop("records").distinct()), "versions")
+    versions = materialize(_versions(snapshots), "versions")
     successors = versions.select(
         "data_id",
         (F.col("version_no") - 1).alias("version_no"),

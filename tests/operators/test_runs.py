@@ -8,9 +8,15 @@ from roster_analytics.operators.runs import merge_adjoining, number_runs
 from tests.support.tables import assert_same_rows
 
 
-@pytest.mark.parametrize("band_width", [1, 7, 1000])
-def test_run_numbers_do_not_depend_on_the_bands(spark, band_width):
-    chance = random.Random(band_width)
+@pytest.mark.parametrize("bands", [1, 7, 60])
+def test_run_numbers_do_not_depend_on_the_bands(spark, configure, bands):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": str(bands),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    chance = random.Random(bands)
     rows, expected = [], []
     for key, length in [("hot", 90), (None, 9), ("single", 1)]:
         steps = sorted(chance.sample(range(200), length))
@@ -20,8 +26,7 @@ def test_run_numbers_do_not_depend_on_the_bands(spark, band_width):
             expected += [(*row, number) for row in run]
     chance.shuffle(rows)
     frame = spark.createDataFrame(rows, "key string, step int, value string")
-    band = F.floor(F.col("step") / band_width)
-    assert_same_rows(number_runs(frame, ["key"], ["step"], band, "value"), expected)
+    assert_same_rows(number_runs(frame, ["key"], ["step"], "value"), expected)
 
 
 def test_spans_merge_only_without_a_gap(spark):
