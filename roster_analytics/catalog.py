@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from roster_analytics.plans.analysis import compliance, contests, estimates, placement
 from roster_analytics.plans.audits import downloads, lists, reconciliation
-from roster_analytics.plans.matching import names, spellings
+from roster_analytics.plans.matching import corrections, names, spellings
 from roster_analytics.plans.models import anomalies, district_types, effects, gender, risk
 from roster_analytics.plans.refresh import (
     candidates,
@@ -31,83 +31,86 @@ Job = Callable[..., DataFrame]
 
 JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     "refresh": (
-        candidates.clean_candidates,
+        chain.full_refresh,
         chain.seats_from_documents,
         chain.candidates_from_sources,
-        chain.full_refresh,
         chain.refresh_from_rows,
-        crawling.fetch_responses,
-        crawling.download_sources,
-        crawling.retry_queue,
+        report.report_from_published,
+        report.representation_report,
+        seats.district_seats,
+        candidates.clean_candidates,
+        responses.extract_candidates,
         districts.district_routes,
         districts.request_ids,
+        crawling.fetch_responses,
+        crawling.download_sources,
         documents.read_district_workbooks,
         documents.read_regency_workbooks,
         documents.read_seat_pages,
         documents.html_text_nodes,
         monitoring.profile_tables,
-        monitoring.profile_inputs,
-        monitoring.preview_inputs,
         monitoring.preview_candidates,
         monitoring.coverage_check,
-        report.representation_report,
-        report.report_from_published,
-        responses.extract_candidates,
-        seats.district_seats,
+        crawling.retry_queue,
+        monitoring.profile_inputs,
+        monitoring.preview_inputs,
     ),
     "audits": (
         downloads.response_outcomes,
         downloads.source_header_audit,
         downloads.cell_layout_drift,
         downloads.seat_cell_rejects,
+        reconciliation.ambiguous_seat_keys,
+        reconciliation.unmatched_districts,
+        reconciliation.coverage_by_request,
         lists.ballot_number_audit,
         lists.pooled_verdict_errors,
         lists.uncertain_verdicts,
         lists.audit_sample,
-        reconciliation.ambiguous_seat_keys,
-        reconciliation.unmatched_districts,
-        reconciliation.coverage_by_request,
+        downloads.district_sheet_faults,
+        downloads.site_outages,
     ),
     "analysis": (
+        contests.regency_report_by_code,
         compliance.party_compliance_rollup,
         compliance.province_representation,
         compliance.quota_shortfall,
         compliance.quota_rule_sweep,
-        compliance.worst_lists_per_party,
-        contests.regency_report_by_code,
+        placement.women_placement_check,
+        placement.women_by_ballot_position,
         contests.list_fill_by_district_size,
         contests.district_competition,
         contests.uncontested_districts,
+        compliance.worst_lists_per_party,
         estimates.approx_distinct_coverage,
         estimates.approx_women_share_quantiles,
-        placement.women_placement_check,
-        placement.women_by_ballot_position,
     ),
     "revisions": (
-        changes.candidate_changes,
-        changes.verdict_changes,
-        history.compact_fetch_log,
-        history.ballot_slot_history,
-        history.daily_compliance_trend,
         merging.dedupe_candidates,
         merging.upsert_candidate_lists,
         merging.upsert_district_seats,
         merging.incremental_report_refresh,
+        changes.candidate_changes,
+        changes.verdict_changes,
+        history.ballot_slot_history,
+        history.daily_compliance_trend,
+        history.compact_fetch_log,
     ),
     "matching": (
+        spellings.district_name_repair,
         names.frequent_candidate_names,
         names.multiple_candidacies,
         names.similar_candidate_names,
         names.candidate_identity_clusters,
         spellings.party_alias_clusters,
-        spellings.district_name_repair,
+        corrections.corrected_verdicts,
     ),
     "models": (
-        anomalies.suspicious_responses,
-        district_types.district_profile_clusters,
         effects.party_province_effects,
         gender.infer_missing_gender,
         risk.quota_risk_model,
+        district_types.district_profile_clusters,
+        anomalies.suspicious_responses,
     ),
     "streaming": (
         live_candidates.stream_candidate_ingest,

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roster_analytics.catalog import JOBS, Job
+from roster_analytics.catalog import JOBS, JOBS_BY_AREA, Job
 from roster_analytics.session import build_session
 from roster_analytics.sources.publishing import Publisher
 from roster_analytics.sources.sites import LiveSite, Site
@@ -32,17 +32,28 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     elif convert is LiveSite:
         command.add_argument(flag, type=convert, metavar="BASE_URL", help="ask this live site")
     else:
-        command.add_argument(flag, type=convert, default=option.default, help="(%(default)s)")
+        hint = "default: %(default)s" if option.default else None
+        command.add_argument(flag, type=convert, default=option.default, help=hint)
+
+
+def _job_listing() -> str:
+    lines = []
+    for area, jobs in JOBS_BY_AREA.items():
+        lines.append(f"\n{area}:")
+        lines += [f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
+    return "\n".join(lines)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="roster_analytics")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    as_written = argparse.RawDescriptionHelpFormatter
+    parser = argparse.ArgumentParser(
+        prog="roster_analytics", epilog=_job_listing(), formatter_class=as_written
+    )
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="see below")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
-        summary = text.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=text)
+        command = commands.add_parser(name, description=text, formatter_class=as_written)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--output", help="the folder to keep the results in")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")

@@ -12,6 +12,12 @@ def clean_gender(gender: Column) -> Column:
     return F.coalesce(map_values(gender, GENDER_RESPELLINGS), gender)
 
 
+def interpret_gender(gender: Column) -> Column:
+    """Read a gender in any case or spacing, or by its initial; null if it is neither of the two."""
+    readings = {form: full for full in (MAN, WOMAN) for form in (full.replace("-", ""), full[0])}
+    return map_values(F.regexp_replace(upper_case(gender), r"\P{L}", ""), readings)
+
+
 def is_man(gender: Column) -> Column:
     """Whether a raw or cleaned gender is a man's; never null."""
     return clean_gender(gender).eqNullSafe(MAN)

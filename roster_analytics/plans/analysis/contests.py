@@ -15,6 +15,7 @@ from roster_analytics.plans.refresh.districts import with_province
 from roster_analytics.plans.refresh.report import report_groups
 from roster_analytics.plans.refresh.seats import (
     SEAT_KEY,
+    agreed_seats,
     read_seats,
     regency_sheet_cells,
     summarise_seat_keys,
@@ -25,12 +26,7 @@ from roster_analytics.sources.tables import read_table
 
 def report_by_code(lists: DataFrame, regency_cells: DataFrame) -> DataFrame:
     """Regency-tier lists with the seats of their district code; null where the sheet disagrees."""
-    least, most = F.min("jumlah_kursi"), F.max("jumlah_kursi")
-    seats = (
-        regency_cells.where(F.col("reason").isNull())
-        .groupBy("kode_dapil")
-        .agg(F.when(least == most, least).alias("jumlah_kursi"))
-    )
+    seats = agreed_seats(regency_cells, ["kode_dapil"])
     prefix = REQUEST_PREFIXES[REGENCY]
     coded = lists.where(F.col("data_id").startswith(prefix)).select(
         F.substr("data_id", F.lit(len(prefix) + 1)).alias("kode_dapil"),

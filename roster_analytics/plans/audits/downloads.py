@@ -1,12 +1,16 @@
 """Audits of what was downloaded: responses, documents and seat cells."""
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster_analytics.election import SHEET_FOOTER
-from roster_analytics.functions.times import utc_date
+from roster_analytics.election import ROUTES, SHEET_FOOTER
+from roster_analytics.functions.text import collapse_whitespace, upper_case
+from roster_analytics.functions.times import period_start, utc_date
+from roster_analytics.operators.joins import join_on_keys
+from roster_analytics.operators.runs import number_runs
 from roster_analytics.plans.refresh.crawling import fetch_outcomes
 from roster_analytics.plans.refresh.documents import (
     DISTRICT_WORKBOOKS,
@@ -18,6 +22,8 @@ from roster_analytics.plans.refresh.responses import CANDIDATE_FIELDS, answered,
 from roster_analytics.plans.refresh.seats import read_seat_cells, rejected_cells
 from roster_analytics.sources.documents import header_verdicts
 from roster_analytics.sources.payloads import count_cell_nodes
+from roster_analytics.sources.sites import HTTP_OK
+from roster_analytics.sources.tables import read_table
 
 
 def audit_headers(source: DocumentSource, documents: DataFrame) -> DataFrame:
@@ -43,6 +49,77 @@ def daily_node_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def find_sheet_faults(district_codes: DataFrame) -> DataFrame:
+    """The distinct rows of the district sheet that should give a request and don't, with why.
+
+    A district usually has several rows. It `is_lost` only if no sound row has its name and as much
+    of its code and tier as is known. Tiers that the site doesn't serve are left out.
+    """
+    code, written_tier, tier = F.col("kode_dapil"), F.col("jenis_dapil"), F.col("tier")
+    problem = (
+        F.when(tier.isNull(), "no_tier")
+        .when(code.isNull(), "no_code")
+        .when(written_tier != tier, "misspelled_tier")
+    )
+    rows = (
+        district_codes.groupBy(code, written_tier, "nama_dapil")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("tier", collapse_whitespace(upper_case(written_tier)))
+        .where(tier.isNull() | tier.isin(*ROUTES))
+    )
+    # A sound row also answers for itself with the code, the tier or both unknown.
+    covered = (
+        rows.where(problem.isNull())
+        .withColumn("kode_dapil", F.explode(F.array(code, F.lit(None))))
+        .withColumn("tier", F.explode(F.array(tier, F.lit(None))))
+        .groupBy(code, tier, "nama_dapil")
+        .count()
+    )
+    faulty = rows.where(problem.isNotNull())
+    return join_on_keys(faulty, covered, ["kode_dapil", "tier", "nama_dapil"], "left").select(
+        code,
+        written_tier,
+        "nama_dapil",
+        problem.alias("problem"),
+        "row_count",
+        F.isnull("count").alias("is_lost"),
+    )
+
+
+def find_outages(log: DataFrame, period: timedelta, min_districts: int) -> DataFrame:
+    """The stretches of periods in which most of the districts that were tried got no answer.
+
+    Districts are counted rather than requests, so one that is polled or retried all the time can
+    neither cause nor hide an outage. Periods without requests don't end one. In at least one of
+    its periods `min_districts` must have failed.
+    """
+    fetches = log.select("fetch_id", "data_id", "fetched_at", "http_status").distinct()
+    start = period_start(F.col("fetched_at"), period).alias("period")
+    failed = F.count_if(F.col("http_status") == HTTP_OK) == 0
+    districts = fetches.groupBy(start, "data_id").agg(
+        F.when(failed, F.min("fetched_at")).alias("started_at"),
+        F.when(failed, F.max("fetched_at")).alias("ended_at"),
+        F.when(failed, F.count("*")).alias("failures"),
+    )
+    extent = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("failures").alias("failures"),
+    ]
+    failing = F.count("failures")
+    periods = districts.groupBy("period").agg(
+        *extent, failing.alias("failing"), (failing * 2 > F.count("*")).alias("is_down")
+    )
+    return (
+        number_runs(periods, [], ["period"], "is_down")
+        .where("is_down")
+        .groupBy("run_no")
+        .agg(*extent, F.max("failing").alias("peak_districts"))
+        .where(F.col("peak_districts") >= min_districts)
+        .drop("run_no")
+    )
+
+
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every fetch one outcome, so that each lost response has a stated reason."""
     return fetch_outcomes(read_fetch_log(spark, data_dir)).drop("fetched_at")
@@ -67,3 +144,16 @@ def seat_cell_rejects(
 ) -> DataFrame:
     """List every filled seat cell that doesn't reach the seat table, with the reason."""
     return rejected_cells(read_seat_cells(spark, data_dir, footer))
+
+
+def district_sheet_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find rows of the district sheet whose missing code or bad tier keeps them from the crawl."""
+    return find_sheet_faults(read_table(spark, data_dir, "district_codes"))
+
+
+def site_outages(
+    spark: SparkSession, data_dir: str, *, period_minutes: int = 15, min_districts: int = 3
+) -> DataFrame:
+    """Find the times when the site as a whole was down, as opposed to single districts failing."""
+    log = read_table(spark, data_dir, "fetch_log")
+    return find_outages(log, timedelta(minutes=period_minutes), min_districts)

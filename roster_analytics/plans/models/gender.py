@@ -5,8 +5,6 @@ the share among all names and is refined by ever longer endings, each of which w
 it has been seen. The counts stay a table, so the number of names isn't limited.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from roster_analytics.sources.publishing import Publisher
 from roster_analytics.sources.scratch import materialize
 from roster_analytics.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
+SUGGESTIONS = "gender_suggestions"
 
 _LONGEST_ENDING = 6
 # The estimate from the shorter endings counts as much as this many names with the next longer one.
@@ -81,6 +79,7 @@ def infer_missing_gender(
 ) -> DataFrame:
     """Learn gender from names and suggest it where the record is missing or unrecognised."""
     names = label_names(read_table(spark, data_dir, "candidate_records"))
-    suggestions = Publisher(spark, output_dir).publish("gender_suggestions", suggest_genders(names))
-    logger.info("accuracy on the test names: %s", held_out_accuracy(suggestions))
+    publisher = Publisher(spark, output_dir)
+    suggestions = publisher.publish(SUGGESTIONS, suggest_genders(names))
+    publisher.record_metrics(SUGGESTIONS, {"test_accuracy": held_out_accuracy(suggestions)})
     return suggestions

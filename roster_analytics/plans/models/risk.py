@@ -5,8 +5,6 @@ log-odds of failing by its weight of evidence. The weights stay tables that are
 lists, so the numbers of parties and provinces aren't limited.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from roster_analytics.sources.publishing import Publisher
 from roster_analytics.sources.scratch import materialize
 from roster_analytics.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
+RISKS = "quota_risks"
 
 _FACTORS = (["partai"], ["provinsi"], ["jenis_dapil", "candidates"])
 # Each level's failure rate is drawn towards the overall one as if by this many further lists.
@@ -63,7 +61,9 @@ def quota_risk_model(
     """Estimate each list's chance of missing the quota from party, tier, province and length."""
     lists = read_party_lists(spark, data_dir, share)
     risks = score_lists(lists, read_table(spark, data_dir, "district_codes"))
-    risks = Publisher(spark, output_dir).publish("quota_risks", risks)
+    publisher = Publisher(spark, output_dir)
+    risks = publisher.publish(RISKS, risks)
     areas = area_under_roc(risks, "fails", "risk")
-    logger.info("area under the ROC curve: test %s, train %s", *map(areas.get, ("test", "train")))
+    metrics = {f"{split}_area_under_roc": areas.get(split) for split in ("test", "train")}
+    publisher.record_metrics(RISKS, metrics)
     return risks

@@ -112,6 +112,13 @@ def summarise_seat_keys(seats: DataFrame) -> DataFrame:
     )
 
 
+def agreed_seats(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's `jumlah_kursi` by its accepted cells; null where they disagree."""
+    least, most = F.min("jumlah_kursi"), F.max("jumlah_kursi")
+    accepted = cells.where(F.col("reason").isNull())
+    return accepted.groupBy(*keys).agg(F.when(least == most, least).alias("jumlah_kursi"))
+
+
 def read_seat_cells(spark: SparkSession, data_dir: str, footer: str = SHEET_FOOTER) -> DataFrame:
     """The seat cells of the three stored tables."""
     names = ("national_seats", "provincial_seats", "regency_seats")

@@ -16,6 +16,7 @@ from roster_analytics.sources.tables import table_path
 logger = logging.getLogger(__name__)
 
 PROFILE_FILE = "_profile.json"
+METRICS_FILE = "_metrics.json"
 PREVIEW_ROWS = 5
 _LONGEST_SHOWN_VALUE = 200
 
@@ -28,7 +29,7 @@ class Publisher:
     that was finished under the same key is read instead of computed, which lets a stopped job
     resume; a half-written table has no profile and is written again.
 
-    Only earlier output is ever replaced. An empty `_published-<name>` file marks a name as such,
+    Only earlier output is ever replaced. An empty `_published/<name>` file marks a name as such,
     and anything else that is in the way, an input table for instance, is an error.
     """
 
@@ -64,6 +65,12 @@ class Publisher:
         writes = (partial(self.publish, name, table) for name, table in tables.items())
         return side_by_side(self.spark, *writes)
 
+    def record_metrics(self, name: str, metrics: Mapping[str, float | None]) -> None:
+        """Log figures about a table that was just published, and keep them beside its data."""
+        path = filesystem.join(table_path(self.folder, name), METRICS_FILE)
+        filesystem.write_text(self.spark, path, json.dumps(metrics, indent=2))
+        logger.info("%s: %s", name, metrics)
+
     def read(self, name: str) -> DataFrame:
         """A table published earlier. One that is absent or half-written is an error."""
         if self.profile(name) is None:
@@ -78,7 +85,7 @@ class Publisher:
         return json.loads(filesystem.read_text(self.spark, path))
 
     def _claim(self, name: str) -> None:
-        claim = filesystem.join(self.folder, f"_published-{name.replace('/', '-')}")
+        claim = filesystem.join(self.folder, "_published", name)
         if filesystem.exists(self.spark, claim):
             return
         path = table_path(self.folder, name)

@@ -155,6 +155,8 @@ def crawl(
     pending = requests.select("data_id").distinct()
     if filesystem.exists(spark, folder):
         pending = pending.join(reader.parquet(folder), "data_id", "left_anti")
+        if pending.isEmpty():
+            return reader.parquet(folder)
     for wave in _waves(pending, site.requests_per_save):
         outcomes = site.answer(wave, max_open_requests).withColumn("body", body)
         outcomes.write.mode("append").parquet(folder)

@@ -1,6 +1,6 @@
 """The models, by their held-out accuracy or against the same arithmetic in pandas."""
 
-import logging
+import json
 import zlib
 
 import numpy as np
@@ -20,8 +20,9 @@ def split_of(key):
     return "train" if zlib.crc32(key.encode()) % 5 else "test"
 
 
-def logged_figure(caplog):
-    return caplog.records[-1].args[0]
+def recorded_metrics(folder):
+    (file,) = folder.glob("*/_metrics.json")
+    return json.loads(file.read_text())
 
 
 def test_effects_match_alternating_means(spark, data_dir):
@@ -60,12 +61,12 @@ def test_every_name_gets_its_label_split_and_a_suggestion(spark, awkward_dir):
     assert all(row.suggested_gender == (WOMAN if row.p_woman >= 0.5 else MAN) for row in rows)
 
 
-def test_held_out_names_mostly_get_their_gender(spark, sample_dir, caplog):
-    caplog.set_level(logging.INFO, "roster_analytics")
-    held_out = gender.infer_missing_gender(spark, sample_dir).where("split = 'test'").toPandas()
+def test_held_out_names_mostly_get_their_gender(spark, sample_dir, tmp_path):
+    suggestions = gender.infer_missing_gender(spark, sample_dir, tmp_path)
+    held_out = suggestions.where("split = 'test'").toPandas()
     accuracy = (held_out.suggested_gender == held_out.known_gender).mean()
     assert len(held_out) > 1000 and accuracy > 0.9
-    assert logged_figure(caplog) == pytest.approx(accuracy)
+    assert recorded_metrics(tmp_path)["test_accuracy"] == pytest.approx(accuracy)
 
 
 def test_only_training_names_teach_and_titles_are_passed_over(spark):
@@ -76,14 +77,13 @@ def test_only_training_names_teach_and_titles_are_passed_over(spark):
     assert {row.suggested_gender for row in held_out.collect()} == {WOMAN}
 
 
-def test_risk_ranks_held_out_lists(spark, sample_dir, caplog):
-    caplog.set_level(logging.INFO, "roster_analytics")
-    held_out = risk.quota_risk_model(spark, sample_dir).where("split = 'test'").toPandas()
+def test_risk_ranks_held_out_lists(spark, sample_dir, tmp_path):
+    held_out = risk.quota_risk_model(spark, sample_dir, tmp_path).where("split = 'test'").toPandas()
     scores = held_out.risk.to_numpy()
     margins = np.subtract.outer(scores[held_out.fails], scores[~held_out.fails])
     area = (np.sign(margins).mean() + 1) / 2
     assert area > 0.68
-    assert logged_figure(caplog) == pytest.approx(area)
+    assert recorded_metrics(tmp_path)["test_area_under_roc"] == pytest.approx(area)
 
 
 def test_every_list_gets_a_risk_that_ignores_the_test_districts(spark, awkward_dir):

@@ -139,4 +139,9 @@ def _fetches(chance):
         status = chance.choice([200] * (0 if data_id == IDS[5] else 7) + [204, 503, None])
         error = "timed out" if status is None else None
         rows.append((fetch_id, data_id, time, status, content, error, chance.choice([5, 80, None])))
-    return rows
+    minutes = [0, 1, 2, 20, 50, 61, 62, 80, 81, 82]
+    outages = [
+        (2000 + minute, data_id, at(3, minutes=minute), 200 if minute == 61 else 503)
+        for data_id, minute in zip(ids, minutes)
+    ]
+    return rows + outages
