@@ -19,6 +19,8 @@ from roster_analytics.operators.signatures import shared_signatures
 from roster_analytics.sources.scratch import materialize
 
 _HASHES_PER_BAND = 5
+# A trigram is rare in a band if at most one in this many of the band's texts has it.
+_RARE_ONE_IN = 16
 
 
 def similar_pairs(
@@ -83,22 +85,31 @@ def _split_crowded(members: DataFrame, scope: Sequence[str], threshold: float) -
 
     A band gets crowded when many texts have a long part in common, such as a first name. Put each
     text's trigrams in order of their frequency in the band, and two similar texts must share one
-    of their first few (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
+    of their first few (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Trigrams
+    that aren't rare form a single group, so that a crowd of true look-alikes is compared only once.
     """
-    group = [*scope, "signature", "trigram"]
-    trigrams = members.select(*scope, "signature", "text", F.explode("trigrams").alias("trigram"))
-    frequencies = trigrams.groupBy(*group).agg(F.count("*").alias("sharers"))
+    member, group = [*scope, "signature", "text"], [*scope, "signature", "trigram"]
+    trigrams = members.select(*member, "sharers", F.explode("trigrams").alias("trigram"))
+    frequencies = trigrams.groupBy(*group).count()
+
+    is_rare = F.col("count") * _RARE_ONE_IN <= F.col("sharers")
+    subgroup = F.struct(
+        F.when(is_rare, F.col("count")).otherwise(F.col("sharers")).alias("sharers"),
+        F.when(is_rare, F.col("trigram")).alias("trigram"),
+    )
     ordered = (
         join_on_keys(trigrams, frequencies.hint("merge"), group)
-        .groupBy(*scope, "signature", "text")
-        .agg(F.sort_array(F.collect_list(F.struct("sharers", "trigram"))).alias("by_rarity"))
+        .groupBy(*member)
+        .agg(
+            F.collect_list("trigram").alias("trigrams"),
+            F.sort_array(F.collect_list(subgroup)).alias("by_rarity"),
+        )
     )
-    may_lack = F.floor(F.size("by_rarity") * (1 - Decimal(str(threshold)))).cast("int")
-    rare = ordered.select("*", F.inline(F.slice("by_rarity", 1, may_lack + 1)))
-    return rare.where(F.col("sharers") > 1).select(
-        *scope,
-        "text",
-        F.xxhash64("signature", "trigram").alias("signature"),
-        "sharers",
-        F.col("by_rarity")["trigram"].alias("trigrams"),
+    may_lack = F.floor(F.size("trigrams") * (1 - Decimal(str(threshold)))).cast("int")
+    first_few = F.array_distinct(F.slice("by_rarity", 1, may_lack + 1))
+    return (
+        ordered.select(*member, "trigrams", F.inline(first_few))
+        .where(F.col("sharers") > 1)
+        .withColumn("signature", F.xxhash64("signature", "trigram"))
+        .drop("trigram")
     )

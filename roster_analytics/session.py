@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Responses with inline photos approach a megabyte, so scans read fewer rows at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A refresh generates several hundred classes, and streams reuse theirs in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """Reading the fetch log as a stream, and running a query on it."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -15,6 +16,7 @@ from roster_analytics.sources.tables import SCHEMAS
 # A backlog is worked off in batches of this size, so that a stop loses only a bounded amount.
 BYTES_PER_BATCH = 256 << 30
 
+_ONE_START_AT_A_TIME = threading.Lock()
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAM_DEFAULTS = {
     # Without a watermark the state only grows, so it is kept on disk rather than on the heap.
@@ -71,7 +73,7 @@ class LogStream:
         else:
             writer = writer.trigger(availableNow=True)
 
-        with _stream_settings(self.spark):
+        with _ONE_START_AT_A_TIME, _stream_settings(self.spark):
             query = writer.start()
         try:
             query.awaitTermination()

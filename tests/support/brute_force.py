@@ -127,6 +127,8 @@ def table_rows(grid, required, optional=()):
 
 def edits(a, b, limit):
     """The Levenshtein distance, or `limit + 1` if it is greater than `limit`."""
+    if abs(len(a) - len(b)) > limit:
+        return limit + 1
     same = next((place for place, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
     a, b = a[same:], b[same:]
     if not a or not b:

@@ -1,8 +1,12 @@
 """Before the first crawl every table is empty, and no job may fail on that."""
 
+from functools import partial
+
 import pytest
 
-from roster_analytics.catalog import JOBS
+from roster_analytics.catalog import JOBS_BY_AREA
+from roster_analytics.operators.concurrency import side_by_side
+from roster_analytics.plans.refresh.report import report_from_published
 from tests.support.tables import write_tables
 
 ROWS_WITHOUT_INPUT = {"coverage_check": 1, "profile_tables": 24, "profile_inputs": 45}
@@ -13,6 +17,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "report_from_published"])
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("area", JOBS_BY_AREA)
+def test_jobs_run_on_empty_tables_and_at_the_same_time(spark, empty_dir, area):
+    jobs = [job for job in JOBS_BY_AREA[area] if job is not report_from_published]
+
+    def count_rows(job):
+        return job.__name__, len(job(spark, empty_dir).collect())
+
+    counts = dict(side_by_side(spark, *(partial(count_rows, job) for job in jobs)))
+    assert counts == {name: ROWS_WITHOUT_INPUT.get(name, 0) for name in counts}
