@@ -28,12 +28,12 @@ from roster_analytics.plans.refresh.monitoring import (
 )
 from roster_analytics.plans.refresh.report import report_from_published
 from roster_analytics.plans.refresh.responses import (
-    DECODED_RESPONSES,
     RESPONSE_QUARANTINE,
     decode_responses,
     explode_records,
     malformed_responses,
     read_fetch_log,
+    stage_responses,
 )
 from roster_analytics.plans.refresh.seats import district_seats, publish_seats, seat_cells
 from roster_analytics.sources import filesystem
@@ -44,7 +44,12 @@ from roster_analytics.sources.tables import table_path
 
 
 def seats_from_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, footer: str = SHEET_FOOTER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    footer: str = SHEET_FOOTER,
+    strict: bool = False,
 ) -> DataFrame:
     """Build and publish the seat table straight from downloaded seat pages and workbooks."""
     inputs = [table_path(data_dir, name) for name in ("seat_pages", "workbooks")]
@@ -56,7 +61,8 @@ def seats_from_documents(
     pages, regency = side_by_side(spark, *reads)
     national = pages.where(F.col("kind") == "national")
     provincial = pages.where(F.col("kind") == "provincial")
-    return publish_seats(publisher, seat_cells(national, provincial, regency, footer, ["doc_id"]))
+    cells = seat_cells(national, provincial, regency, footer, carry=["doc_id"])
+    return publish_seats(publisher, cells, strict)
 
 
 def candidates_from_sources(
@@ -67,6 +73,7 @@ def candidates_from_sources(
     site: Site | None = None,
     crawl_name: str = "",
     max_open_requests: int = MAX_OPEN_REQUESTS,
+    strict: bool = False,
 ) -> DataFrame:
     """Build and publish the candidate table: form request ids, fetch each once, extract, clean.
 
@@ -88,8 +95,7 @@ def candidates_from_sources(
     site = site or recorded_candidate_site(spark, data_dir)
     crawl(requests, site, table_path(crawl_dir, "fetch_log"), max_open_requests)
 
-    decoded = decode_responses(read_fetch_log(spark, crawl_dir))
-    decoded = publisher.publish(DECODED_RESPONSES, decoded)
+    decoded = stage_responses(publisher, decode_responses(read_fetch_log(spark, crawl_dir)), strict)
     records = explode_records(decoded)
     candidates, coverage, _ = publisher.publish_all(
         {
@@ -112,13 +118,15 @@ def full_refresh(
     max_open_requests: int = MAX_OPEN_REQUESTS,
     share: Share = WOMEN_SHARE,
     footer: str = SHEET_FOOTER,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn downloaded documents and responses into the seat table, candidate table and report.
 
     Failed requests, unreadable documents and bad cells are set aside and don't stop the run.
+    With `strict`, an invalid seat cell or a malformed response does.
     """
     folder = output_folder(spark, output_dir)
-    seats = partial(seats_from_documents, spark, data_dir, folder, footer=footer)
+    seats = partial(seats_from_documents, spark, data_dir, folder, footer=footer, strict=strict)
     candidates = partial(
         candidates_from_sources,
         spark,
@@ -127,6 +135,7 @@ def full_refresh(
         site=site,
         crawl_name=crawl_name,
         max_open_requests=max_open_requests,
+        strict=strict,
     )
     side_by_side(spark, seats, candidates)
     return report_from_published(spark, folder, folder, share=share)

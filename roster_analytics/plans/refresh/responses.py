@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roster_analytics.functions.candidates import is_woman
 from roster_analytics.plans.lists import party
 from roster_analytics.sources.payloads import Field, decode_payloads
-from roster_analytics.sources.publishing import Publisher
+from roster_analytics.sources.publishing import Publisher, refuse_any
 from roster_analytics.sources.sites import HTTP_OK
 from roster_analytics.sources.tables import read_for_decoding
 
@@ -25,7 +25,6 @@ TALLIED_FIELDS = ("partai", "jenis_kelamin")
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 MALFORMED_OUTCOMES = ("no_data", "malformed")
 
-DECODED_RESPONSES = "decoded_responses"
 RESPONSE_QUARANTINE = "quarantine/responses"
 
 
@@ -108,18 +107,29 @@ def malformed_responses(decoded: DataFrame) -> DataFrame:
     return suspect.select("fetch_id", "data_id", "fetched_at", "outcome", "reason")
 
 
+def stage_responses(publisher: Publisher, decoded: DataFrame, strict: bool = False) -> DataFrame:
+    """Save decoded responses for the tables that derive from them, so that they're decoded once.
+
+    With `strict`, a malformed response stops the run before any of those tables is replaced.
+    """
+    staged = publisher.publish("decoded_responses", decoded)
+    if strict:
+        refuse_any(malformed_responses(staged), "malformed response")
+    return staged
+
+
 def read_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fetch log, ready to have its bodies decoded."""
     return read_for_decoding(spark, data_dir, "fetch_log")
 
 
 def extract_candidates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Turn saved responses into one record per candidate, skipping failed and incomplete ones."""
     decoded = decode_responses(answered(read_fetch_log(spark, data_dir)))
     publisher = Publisher(spark, output_dir)
-    decoded = publisher.publish(DECODED_RESPONSES, decoded.dropDuplicates(["fetch_id"]))
+    decoded = stage_responses(publisher, decoded.dropDuplicates(["fetch_id"]), strict)
     records, _ = publisher.publish_all(
         {
             "extracted_candidates": explode_records(decoded),

@@ -9,7 +9,7 @@ from roster_analytics.election import NATIONAL, PROVINCIAL, REGENCY, SHEET_DISTR
 from roster_analytics.functions.districts import regency_district
 from roster_analytics.functions.numbers import parse_rounded_int
 from roster_analytics.functions.text import trim_spaces
-from roster_analytics.sources.publishing import Publisher
+from roster_analytics.sources.publishing import Publisher, refuse_any
 from roster_analytics.sources.tables import read_table
 
 SEATS = "seats"
@@ -130,15 +130,26 @@ def read_seats(spark: SparkSession, data_dir: str, footer: str = SHEET_FOOTER) -
     return accepted_seats(read_seat_cells(spark, data_dir, footer))
 
 
-def publish_seats(publisher: Publisher, cells: DataFrame) -> DataFrame:
-    """Publish the seat table and quarantine the cells that don't reach it."""
+def publish_seats(publisher: Publisher, cells: DataFrame, strict: bool = False) -> DataFrame:
+    """Publish the seat table and quarantine the cells that don't reach it.
+
+    With `strict`, a cell that is no number stops the run before the earlier table is replaced.
+    """
+    if strict:
+        refuse_any(rejected_cells(cells).where(F.col("reason") == "invalid"), "invalid seat cell")
     tables = {SEATS: accepted_seats(cells), "quarantine/seat_cells": rejected_cells(cells)}
     seats, _ = publisher.publish_all(tables)
     return seats
 
 
 def district_seats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, footer: str = SHEET_FOOTER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    footer: str = SHEET_FOOTER,
+    strict: bool = False,
 ) -> DataFrame:
     """Merge the stored national, provincial and regency seats into the published seat table."""
-    return publish_seats(Publisher(spark, output_dir), read_seat_cells(spark, data_dir, footer))
+    cells = read_seat_cells(spark, data_dir, footer)
+    return publish_seats(Publisher(spark, output_dir), cells, strict)

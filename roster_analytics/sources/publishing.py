@@ -21,6 +21,10 @@ PREVIEW_ROWS = 5
 _LONGEST_SHOWN_VALUE = 200
 
 
+class RejectedInput(ValueError):
+    """A strict run met input that an ordinary run would have quarantined."""
+
+
 class Publisher:
     """Writes named Parquet tables into one output folder, replacing earlier output.
 
@@ -112,6 +116,12 @@ def run_key(spark: SparkSession, inputs: Sequence[str], *settings: object) -> st
     return hashlib.sha256(json.dumps([stamp, *map(str, settings)]).encode()).hexdigest()[:16]
 
 
+def refuse_any(rejects: DataFrame, description: str) -> None:
+    """Stop a strict run, naming one example, if there are any rejects."""
+    if example := rejects.first():
+        raise RejectedInput(f"{description}: {example.asDict()}")
+
+
 def _preview(table: DataFrame) -> list[dict]:
     return [
         {name: _shown(value) for name, value in row.asDict().items()}

@@ -5,7 +5,8 @@ import pytest
 from roster_analytics.election import NATIONAL
 from roster_analytics.plans.refresh.chain import candidates_from_sources, full_refresh
 from roster_analytics.plans.refresh.crawling import download_sources, fetch_responses
-from roster_analytics.sources.publishing import PROFILE_FILE, Publisher
+from roster_analytics.plans.refresh.responses import extract_candidates
+from roster_analytics.sources.publishing import PROFILE_FILE, Publisher, RejectedInput
 from roster_analytics.sources.sites import LiveSite
 from tests.support.awkward import awkward_tables
 from tests.support.decoded import write_as_row_tables
@@ -76,6 +77,18 @@ def test_a_stopped_refresh_resumes(spark, awkward_dir, tmp_path, monkeypatch, st
     assert_published(output, awkward_dir, tmp_path / "expected")
 
 
+@pytest.mark.parametrize(
+    ("job", "complaint"),
+    [(full_refresh, "invalid seat cell.*doc_id"), (extract_candidates, "malformed.*kode_dapil=")],
+)
+def test_a_strict_run_names_bad_input_and_publishes_nothing(
+    spark, awkward_dir, tmp_path, job, complaint
+):
+    with pytest.raises(RejectedInput, match=complaint):
+        job(spark, awkward_dir, tmp_path, strict=True)
+    assert not any(map(Publisher(spark, tmp_path).profile, [*DEFINITIONS, "extracted_candidates"]))
+
+
 def test_a_new_document_redoes_only_what_depends_on_it(spark, tmp_path):
     source, output = write_tables(tmp_path / "source", **awkward_tables()), tmp_path / "output"
     full_refresh(spark, source, output)
