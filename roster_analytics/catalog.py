@@ -127,7 +127,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         report_traces.genders_by_tier,
         report_traces.counted_groups,
         report_traces.seated_groups,
-        report_traces.judged_lists,
+        report_traces.measured_lists,
         report_traces.fill_ratios,
         report_traces.quota_targets,
         report_traces.quota_minimums,

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roster_analytics.catalog import JOBS, JOBS_BY_AREA, Job
-from roster_analytics.session import build_session
+from roster_analytics.session import build_session, size_shuffles
 from roster_analytics.sources.publishing import Publisher
 from roster_analytics.sources.sites import LiveSite, Site
 
@@ -81,4 +81,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roster_analytics").setLevel(logging.INFO)
     with build_session(arguments.master) as spark:
+        size_shuffles(spark, arguments.data_dir)
         run_job(spark, arguments).show(arguments.show, truncate=40)

@@ -32,9 +32,9 @@ MAN = "LAKI-LAKI"
 WOMAN = "PEREMPUAN"
 GENDER_RESPELLINGS = {"LAKI - LAKI": MAN}
 
-# Regular expressions for the "regency" or "city" marker in seat sheets and in candidate lists.
+# The "regency" or "city" marker: a regular expression for seat sheets, exact texts for lists.
 SHEET_AREA_MARKER = "KAB. |KOTA "
-LIST_AREA_MARKER = "KOTA |KAB "
+LIST_AREA_MARKERS = ("KOTA ", "KAB ")
 
 # The regency seat sheet: the pagination line that ends it, and the districts it has columns for.
 SHEET_FOOTER = "Menampilkan 1 sampai 508 dari 508 entri"

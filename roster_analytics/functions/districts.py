@@ -29,7 +29,13 @@ def tier_of_request(data_id: Column) -> Column:
 
 def seat_district(listed_name: Column) -> Column:
     """The name under which a district, as candidate lists print it, is sought in the seat table."""
-    return remove_first_match(listed_name, election.LIST_AREA_MARKER)
+    markers = election.LIST_AREA_MARKERS
+    # This runs for every candidate. Most names begin with their marker and need no search for it.
+    usual_cases = (
+        F.when(listed_name.startswith(marker), F.substr(listed_name, F.lit(len(marker) + 1)))
+        for marker in markers
+    )
+    return F.coalesce(*usual_cases, remove_first_match(listed_name, "|".join(markers)))
 
 
 def regency_district(area_name: Column, number: Column) -> Column:

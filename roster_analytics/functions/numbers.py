@@ -21,6 +21,15 @@ def divide_up(amount: Column, divisor: int) -> Column:
     return divide_down(amount, divisor) + (amount % divisor > 0).cast("long")
 
 
+def count_distinct_remainders(number: Column, modulus: int) -> Column:
+    """An aggregate: how many remainders by `modulus`, at most 64, the non-negative numbers leave.
+
+    It keeps one bit per remainder, so unlike `count_distinct` it combines before the shuffle.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (number % modulus).cast("int"))
+    return F.zeroifnull(F.bit_count(F.bit_or(bit)))
+
+
 def parse_rounded_int(text: Column) -> Column:
     """Read a plain decimal number, rounded half to even; null if it is none or exceeds 32 bits."""
     number = strip_whitespace(text)

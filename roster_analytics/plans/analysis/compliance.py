@@ -50,7 +50,7 @@ def rank_provinces(lists: DataFrame, district_codes: DataFrame) -> DataFrame:
 
 
 def remedies(lists: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
-    """For each failing list, three ways to comply. `lists` must be judged by the same share."""
+    """For each failing list, three ways to comply. `lists` must be made with the same share."""
     candidates, women = F.col("candidates"), F.col("women")
     return lists.where(~F.col("complies")).select(
         "data_id",

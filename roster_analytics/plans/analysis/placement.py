@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roster_analytics.election import WOMEN_SHARE
 from roster_analytics.functions.candidates import is_woman
-from roster_analytics.functions.numbers import divide_up, ratio
+from roster_analytics.functions.numbers import count_distinct_remainders, divide_up, ratio
 from roster_analytics.functions.quota import Share, meets_quota
 from roster_analytics.operators.ranking import running_totals
 from roster_analytics.plans.lists import head_counts, party
@@ -18,12 +18,10 @@ BLOCK_LENGTH = 3
 def check_placement(records: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
     """For each list, its full blocks of three ballot numbers and those of them without a woman."""
     number = F.when(F.col("no_urut") >= 1, F.col("no_urut"))
-    # One bit for each place in a block, so that no distinct count is needed to see it is full.
-    place_bit = F.call_function("shiftleft", F.lit(1), (number % BLOCK_LENGTH).cast("int"))
     block = divide_up(number, BLOCK_LENGTH).alias("block")
     blocks = records.groupBy("data_id", party(), block).agg(
         *head_counts(),
-        (F.bit_count(F.bit_or(place_bit)) == BLOCK_LENGTH).alias("is_full"),
+        (count_distinct_remainders(number, BLOCK_LENGTH) == BLOCK_LENGTH).alias("is_full"),
         F.min(F.when(is_woman(F.col("jenis_kelamin")), number)).alias("first_woman"),
     )
     fails = F.col("is_full") & F.col("first_woman").isNull()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_analytics.election import WOMEN_SHARE
+from roster_analytics.functions.numbers import count_distinct_remainders, divide_down
 from roster_analytics.functions.quota import Share, meets_quota
 from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.operators.ranking import first_per_group
@@ -17,16 +18,25 @@ def find_misnumbered(records: DataFrame) -> DataFrame:
     """The lists, each collection on its own, whose numbers aren't 1 to their length, each once."""
     number = F.col("no_urut")
     proper = F.when(number >= 1, number)
-    distinct_numbers = F.count_distinct(proper)
+    # The numbers are noted as bits, 64 to a word, so a normal list is one row in the shuffle.
+    words = records.groupBy("data_id", "fetched_at", party(), divide_down(proper, 64)).agg(
+        F.count("*").alias("records"),
+        F.count_if(number.isNull()).alias("unnumbered"),
+        F.count_if(number < 1).alias("below_one"),
+        F.count(proper).alias("proper"),
+        F.zeroifnull(F.max(proper)).alias("greatest"),
+        count_distinct_remainders(proper, 64).alias("different"),
+    )
     faults = {
-        "unnumbered": F.count_if(number.isNull()),
-        "below_one": F.count_if(number < 1),
-        "repeated": F.count(proper) - distinct_numbers,
-        "skipped": F.zeroifnull(F.max(proper)) - distinct_numbers,
+        "unnumbered": F.sum("unnumbered"),
+        "below_one": F.sum("below_one"),
+        "repeated": F.sum("proper") - F.sum("different"),
+        "skipped": F.max("greatest") - F.sum("different"),
     }
+    totals = (total.alias(name) for name, total in faults.items())
     return (
-        records.groupBy("data_id", "fetched_at", party())
-        .agg(F.count("*").alias("records"), *(count.alias(name) for name, count in faults.items()))
+        words.groupBy("data_id", "fetched_at", "partai")
+        .agg(F.sum("records").alias("records"), *totals)
         .where(F.greatest(*faults) > 0)
     )
 

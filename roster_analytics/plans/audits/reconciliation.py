@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.plans.refresh.candidates import clean_records, read_candidates
 from roster_analytics.plans.refresh.districts import expected_requests
-from roster_analytics.plans.refresh.report import under_seat_names
+from roster_analytics.plans.refresh.report import GROUP_KEY, under_seat_names
 from roster_analytics.plans.refresh.seats import SEAT_KEY, read_seats, summarise_seat_keys
 from roster_analytics.sources.tables import read_table
 
@@ -13,8 +14,9 @@ from roster_analytics.sources.tables import read_table
 def find_ambiguous_keys(records: DataFrame, seats: DataFrame) -> DataFrame:
     """District names with several seat rows, with the requests they pool and the rows they add."""
     ambiguous = summarise_seat_keys(seats.dropna(subset="dapil")).where(F.col("seat_rows") > 1)
+    lists = under_seat_names(clean_records(records)).select("data_id", *GROUP_KEY).distinct()
     pooled = (
-        under_seat_names(clean_records(records))
+        join_on_keys(lists, ambiguous, SEAT_KEY, "left_semi")
         .groupBy(*SEAT_KEY)
         .agg(
             F.count_distinct("data_id").alias("pooled_requests"),

@@ -1,4 +1,4 @@
-"""Which lists are likely to miss the quota, judged without looking at names or genders.
+"""Which lists are likely to miss the quota, told without looking at names or genders.
 
 The model is a scorecard. Each party, each province and each length of list in a tier moves the
 log-odds of failing by its weight of evidence. The weights stay tables that are joined to the

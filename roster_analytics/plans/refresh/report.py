@@ -45,7 +45,7 @@ def attach_seats(groups: DataFrame, seats: DataFrame) -> DataFrame:
     return join_on_keys(groups, named, SEAT_KEY, "left")
 
 
-def judge_groups(groups: DataFrame, seats: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
+def measure_groups(groups: DataFrame, seats: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
     """Attach seats to counted groups and derive the report's measures.
 
     `persentase_calon` is candidates per seat, as a ratio. `keterwakilan_perempuan` is the quota
@@ -70,7 +70,7 @@ def judge_groups(groups: DataFrame, seats: DataFrame, share: Share = WOMEN_SHARE
 
 def build_report(candidates: DataFrame, seats: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
     """The report of a candidate table and a seat table. Candidates are counted before the join."""
-    return judge_groups(report_groups(candidates), seats, share)
+    return measure_groups(report_groups(candidates), seats, share)
 
 
 def representation_report(

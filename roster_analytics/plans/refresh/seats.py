@@ -13,6 +13,7 @@ from roster_analytics.sources.publishing import Publisher, refuse_any
 from roster_analytics.sources.tables import read_table
 
 SEATS = "seats"
+SEAT_SOURCES = ("national_seats", "provincial_seats", "regency_seats")
 SEAT_KEY = ["jenis_dapil", "dapil"]
 
 
@@ -121,8 +122,7 @@ def agreed_seats(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def read_seat_cells(spark: SparkSession, data_dir: str, footer: str = SHEET_FOOTER) -> DataFrame:
     """The seat cells of the three stored tables."""
-    names = ("national_seats", "provincial_seats", "regency_seats")
-    return seat_cells(*(read_table(spark, data_dir, name) for name in names), footer=footer)
+    return seat_cells(*(read_table(spark, data_dir, name) for name in SEAT_SOURCES), footer=footer)
 
 
 def read_seats(spark: SparkSession, data_dir: str, footer: str = SHEET_FOOTER) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_analytics.election import WOMEN_SHARE
-from roster_analytics.functions.candidates import is_woman
 from roster_analytics.functions.ordering import nulls_last
 from roster_analytics.functions.quota import Share, meets_quota
+from roster_analytics.plans.lists import head_counts, party
 from roster_analytics.plans.refresh.candidates import clean_records
 from roster_analytics.plans.refresh.responses import (
+    TALLIED_FIELDS,
     explode_records,
     read_fetch_log,
+    response_lists,
     sound_responses,
 )
 from roster_analytics.plans.revisions.merging import collected_then, newer_responses
@@ -20,13 +22,15 @@ from roster_analytics.sources.scratch import materialize
 from roster_analytics.sources.tables import read_table
 
 
-def _old_and_new(records: DataFrame, log: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The clean rows, by `side`, of the districts that are stored and have a newer response."""
+def _revisions(records: DataFrame, log: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The newer response of each district that is stored, with the time of its stored rows."""
     revised = newer_responses(records, sound_responses(log, fields)).dropna(subset="collected_at")
-    revised = materialize(revised, "revised-responses")
-    old = collected_then(records, revised).select(F.lit("old").alias("side"), "data_id", *fields)
-    new = explode_records(revised).select(F.lit("new").alias("side"), "data_id", *fields)
-    return clean_records(old.unionByName(new))
+    return materialize(revised, "revised-responses")
+
+
+def _by_side(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    old, new = old.withColumn("side", F.lit("old")), new.withColumn("side", F.lit("new"))
+    return old.select("side", *columns).union(new.select("side", *columns))
 
 
 def compare_candidates(records: DataFrame, log: DataFrame) -> DataFrame:
@@ -35,8 +39,12 @@ def compare_candidates(records: DataFrame, log: DataFrame) -> DataFrame:
     Of several rows for one person, that with the least ballot number and gender counts.
     """
     person = ["data_id", "partai", "nama"]
-    rows = _old_and_new(records, log, ["partai", "no_urut", "nama", "jenis_kelamin"])
-    entry = nulls_last(["no_urut", "jenis_kelamin"])
+    details = ["no_urut", "jenis_kelamin"]
+    revised = _revisions(records, log, ["partai", "nama", *details])
+    stored, fetched = collected_then(records, revised), explode_records(revised)
+    rows = clean_records(_by_side(stored, fetched, [*person, *details]))
+
+    entry = nulls_last(details)
     entries = (F.min(F.when(F.col("side") == side, entry)).alias(side) for side in ("old", "new"))
     people = rows.dropna(subset=person).groupBy(*person).agg(*entries)
 
@@ -59,8 +67,8 @@ def compare_candidates(records: DataFrame, log: DataFrame) -> DataFrame:
 
 def _standing(side: str, share: Share) -> list[Column]:
     on_side = F.col("side") == side
-    candidates = F.count_if(on_side & F.isnotnull("no_urut"))
-    women = F.count_if(on_side & is_woman(F.col("jenis_kelamin")))
+    candidates = F.zeroifnull(F.sum(F.when(on_side, F.col("candidates"))))
+    women = F.zeroifnull(F.sum(F.when(on_side, F.col("women"))))
     verdict = (
         F.when(candidates == 0, "absent")
         .when(meets_quota(candidates, women, share), "complies")
@@ -75,8 +83,11 @@ def _standing(side: str, share: Share) -> list[Column]:
 
 def compare_verdicts(records: DataFrame, log: DataFrame, share: Share = WOMEN_SHARE) -> DataFrame:
     """The lists that went from one of 'absent', 'complies' and 'fails' to another."""
+    revised = _revisions(records, log, TALLIED_FIELDS)
+    collected = records.groupBy("data_id", "fetched_at", party()).agg(*head_counts())
+    stored, fetched = collected_then(collected, revised), response_lists(revised)
     return (
-        _old_and_new(records, log, ["partai", "no_urut", "jenis_kelamin"])
+        _by_side(stored, fetched, ["data_id", "partai", "candidates", "women"])
         .groupBy("data_id", "partai")
         .agg(*_standing("old", share), *_standing("new", share))
         .where(F.col("old_verdict") != F.col("new_verdict"))

@@ -15,7 +15,7 @@ from roster_analytics.plans.refresh.chain import seats_from_documents
 from roster_analytics.plans.refresh.report import (
     GROUP_KEY,
     group_counts,
-    judge_groups,
+    measure_groups,
     under_seat_names,
 )
 from roster_analytics.plans.refresh.responses import (
@@ -25,11 +25,12 @@ from roster_analytics.plans.refresh.responses import (
     read_fetch_log,
     sound_responses,
 )
-from roster_analytics.plans.refresh.seats import SEAT_KEY, read_seats
+from roster_analytics.plans.refresh.seats import SEAT_KEY, SEAT_SOURCES, read_seats
 from roster_analytics.sources import filesystem
 from roster_analytics.sources.keyed_table import KeyedTable
+from roster_analytics.sources.publishing import pin_settings, run_key
 from roster_analytics.sources.scratch import materialize, output_folder
-from roster_analytics.sources.tables import read_table
+from roster_analytics.sources.tables import read_table, table_path
 
 
 def collection_times(records: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def request_tallies(records: DataFrame) -> DataFrame:
 def report_from_tallies(tallies: DataFrame, seats: DataFrame, share: Share) -> DataFrame:
     """The report rows of the groups in `tallies`."""
     sums = (F.sum(name).alias(name) for name in ("candidates", "women", "men"))
-    return judge_groups(tallies.groupBy(*GROUP_KEY).agg(*sums), seats, share)
+    return measure_groups(tallies.groupBy(*GROUP_KEY).agg(*sums), seats, share)
 
 
 def refresh_report(
@@ -164,6 +165,9 @@ def incremental_report_refresh(
     Other seats or another share would alter every row, so they call for a new output folder.
     """
     folder, seats = output_folder(spark, output_dir), read_seats(spark, data_dir)
+    seat_files = run_key(spark, [table_path(data_dir, name) for name in SEAT_SOURCES])
+    pin_settings(spark, filesystem.join(folder, "stored", "report"), share=share, seats=seat_files)
+
     first_tallies = request_tallies(read_table(spark, data_dir, "candidate_records"))
     tallies = _stored_table(folder, "report_tallies", first_tallies, ["data_id"])
     first_report = report_from_tallies(tallies.read(), seats, share)

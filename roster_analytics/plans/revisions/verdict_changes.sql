@@ -1,6 +1,6 @@
 -- The lists whose verdict differs between the old and the new rows.
 -- uses: compared_rows
-WITH judged AS (
+WITH verdicts AS (
     SELECT
         side,
         data_id,
@@ -21,6 +21,6 @@ SELECT
     coalesce(min(n) FILTER (side = 'new'), 0) AS new_candidates,
     coalesce(min(w) FILTER (side = 'new'), 0) AS new_women,
     coalesce(min(verdict) FILTER (side = 'new'), 'absent') AS new_verdict
-FROM judged
+FROM verdicts
 GROUP BY data_id, partai
 HAVING old_verdict <> new_verdict

@@ -54,7 +54,7 @@ def seated_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_seats(counted_groups(spark, data_dir), read_seats(spark, data_dir))
 
 
-def judged_lists(spark: SparkSession, data_dir: str, *, share: Share = WOMEN_SHARE) -> DataFrame:
+def measured_lists(spark: SparkSession, data_dir: str, *, share: Share = WOMEN_SHARE) -> DataFrame:
     """Show every party list with the counts and derived measures that the analyses start from."""
     return read_party_lists(spark, data_dir, share)
 

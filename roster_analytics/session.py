@@ -4,6 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from roster_analytics.sources import filesystem
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 1 << 30
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +34,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Raise the number of shuffle partitions to suit a large input, unless it was set on purpose.
+
+    Adaptive execution merges partitions that turn out small, but never makes more of them.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        needed = filesystem.total_bytes(spark, data_dir) // _INPUT_BYTES_PER_PARTITION
+        spark.conf.set(SHUFFLE_PARTITIONS, max(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))))

@@ -19,7 +19,7 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 TOKEN = re.compile(
     rf"""
       (?P<text>(?:[^<]++|<(?![a-z/!?]))++)
-    | <!--(?P<comment>.*?)(?:--!?>|\Z)
+    | <!--(?P<comment>.*?)(?:--!?>|(?<=<!--)-?>|\Z)
     | <(?P<element>script|style)(?=[\s/>]){_ATTRIBUTES}>(?P<code>.*?)(?=</(?P=element)[\s/>]|\Z)
     | <(?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
     | <[^>]*+>?

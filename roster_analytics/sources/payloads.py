@@ -97,8 +97,8 @@ def decode_payloads(
         try:
             rows = _data_rows(body)
             row_count = len(rows)
-            _check_shape(rows)
-            values = {field: _field_values(rows, field, memo) for field, memo in cells.items()}
+            columns = _cell_columns(rows)
+            values = {field: _field_values(columns, field, memo) for field, memo in cells.items()}
             records = list(zip(*(values[field] for field in kept)))
         except _Unusable as problem:
             outcome, reason = problem.args
@@ -182,18 +182,18 @@ def _data_rows(body: bytes | None) -> list:
     return rows
 
 
-def _check_shape(rows: list) -> None:
+def _cell_columns(rows: list) -> list[tuple]:
+    """The cells by position, as far as the shortest row reaches."""
     if not rows:
         raise _Unusable("empty", "the list has no rows")
     if None in rows or [] in rows:
         raise _Unusable("incomplete", "a row is null or empty")
     if set(map(type, rows)) != {list}:
         raise _Unusable("malformed", "a row is not an array")
+    return list(zip(*rows))
 
 
-def _field_values(rows: list[list], field: Field, memo: _Memo) -> list:
-    place = field.cell
-    cells = [row[place] for row in rows if place < len(row)]
-    if len(cells) < len(rows) or set(map(type, cells)) != {str}:
-        raise _Unusable("malformed", f"{field.name}: cell {place} is absent or not text")
-    return list(map(memo.__getitem__, cells))
+def _field_values(columns: list[tuple], field: Field, memo: _Memo) -> list:
+    if field.cell >= len(columns) or set(map(type, columns[field.cell])) != {str}:
+        raise _Unusable("malformed", f"{field.name}: cell {field.cell} is absent or not text")
+    return list(map(memo.__getitem__, columns[field.cell]))

@@ -116,6 +116,19 @@ def run_key(spark: SparkSession, inputs: Sequence[str], *settings: object) -> st
     return hashlib.sha256(json.dumps([stamp, *map(str, settings)]).encode()).hexdigest()[:16]
 
 
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Record the settings that a folder's tables are built with, and refuse to go on with others.
+
+    A table that is updated in parts would otherwise end up with rows made under different rules.
+    """
+    path = filesystem.join(folder, "_settings.json")
+    wanted = {name: str(value) for name, value in settings.items()}
+    if not filesystem.exists(spark, path):
+        filesystem.write_text(spark, path, json.dumps(wanted))
+    elif (pinned := json.loads(filesystem.read_text(spark, path))) != wanted:
+        raise ValueError(f"{folder} was built with {pinned}, not {wanted}; use a new output folder")
+
+
 def refuse_any(rejects: DataFrame, description: str) -> None:
     """Stop a strict run, naming one example, if there are any rejects."""
     if example := rejects.first():
@@ -123,17 +136,15 @@ def refuse_any(rejects: DataFrame, description: str) -> None:
 
 
 def _preview(table: DataFrame) -> list[dict]:
-    return [
-        {name: _shown(value) for name, value in row.asDict().items()}
-        for row in table.take(PREVIEW_ROWS)
-    ]
+    as_json = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
+    rows = (json.loads(text) for (text,) in table.select(as_json).take(PREVIEW_ROWS))
+    return [{name: _shown(value) for name, value in row.items()} for row in rows]
 
 
 def _shown(value: object) -> object:
     """A value as the preview shows it. Bodies and nested records are described, not copied."""
-    if value is None or isinstance(value, int | float):
-        return value
     if isinstance(value, list):
         return f"<{len(value)} items>"
-    text = str(value)
-    return text if len(text) <= _LONGEST_SHOWN_VALUE else f"<{len(text)} characters>"
+    if isinstance(value, str) and len(value) > _LONGEST_SHOWN_VALUE:
+        return f"<{len(value)} characters>"
+    return value

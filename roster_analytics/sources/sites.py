@@ -10,7 +10,7 @@ from http.client import HTTPException
 from itertools import batched
 from typing import Protocol
 from urllib.error import HTTPError
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -101,6 +101,9 @@ class LiveSite:
         reply = {"data_id": data_id, "fetched_at": datetime.now(UTC)}
         started = time.monotonic()
         try:
+            # An address that comes wholly from a table mustn't reach the executor's own files.
+            if not self.base_url and urlsplit(data_id).scheme not in ("http", "https"):
+                raise ValueError("not a web address")
             status, body = self.transport(self.base_url + data_id, self.timeout_seconds)
             reply.update(http_status=status, body=body)
         except (OSError, HTTPException, ValueError) as error:

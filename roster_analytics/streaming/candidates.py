@@ -16,6 +16,7 @@ from roster_analytics.plans.refresh.responses import (
     sound_responses,
 )
 from roster_analytics.sources import filesystem
+from roster_analytics.sources.publishing import pin_settings
 from roster_analytics.streaming.log_stream import LogStream
 
 
@@ -86,6 +87,7 @@ def stream_quota_monitor(
     are replaced together, so withdrawn lists disappear. Another share needs a new output folder.
     """
     stream = LogStream(spark, "quota_monitor", data_dir, output_dir, poll_seconds)
+    pin_settings(spark, stream.folder, share=share)
     current = last_fetches(sound_responses(stream.log, TALLIED_FIELDS))
     verdicts = stream.table("verdicts", ["data_id"], list_verdicts(current, share).schema)
     stream.apply_changes(current, lambda changed: verdicts.replace(list_verdicts(changed, share)))

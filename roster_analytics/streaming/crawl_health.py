@@ -10,6 +10,7 @@ from roster_analytics.functions.times import microseconds, period_start
 from roster_analytics.operators.copies import distinct_in_stream
 from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.plans.refresh.districts import expected_requests
+from roster_analytics.sources.publishing import pin_settings
 from roster_analytics.sources.sites import HTTP_OK
 from roster_analytics.sources.tables import read_table
 from roster_analytics.streaming.log_stream import LogStream
@@ -150,10 +151,10 @@ def stream_failure_bursts(
 ) -> DataFrame:
     """Detect bursts of failed requests for a district, those still going on included.
 
-    Each batch rewrites the bursts of the districts that failed in it, in the table
-    `failure_bursts_<gap>m/bursts`.
+    Each batch rewrites the bursts of its failed districts in the table `failure_bursts/bursts`.
     """
-    stream = LogStream(spark, f"failure_bursts_{gap_minutes}m", data_dir, output_dir, poll_seconds)
+    stream = LogStream(spark, "failure_bursts", data_dir, output_dir, poll_seconds)
+    pin_settings(spark, stream.folder, gap_minutes=gap_minutes)
     gap = timedelta(minutes=gap_minutes)
     totals = failures_by_period(stream.log, gap)
     periods = stream.table("periods", ["data_id", "period"], totals.schema)

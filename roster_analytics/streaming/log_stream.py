@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from roster_analytics.session import SHUFFLE_PARTITIONS
 from roster_analytics.sources import filesystem
 from roster_analytics.sources.keyed_table import KeyedTable
 from roster_analytics.sources.scratch import is_single_machine, output_folder
@@ -17,7 +18,6 @@ from roster_analytics.sources.tables import SCHEMAS
 BYTES_PER_BATCH = 256 << 30
 
 _ONE_START_AT_A_TIME = threading.Lock()
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAM_DEFAULTS = {
     # Without a watermark the state only grows, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -89,7 +89,7 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
     if is_single_machine(spark):
         # State partitions are never coalesced, and one machine gains nothing from more than cores.
         cores = spark.sparkContext.defaultParallelism
-        settings[_PARTITIONS] = str(min(cores, int(conf.get(_PARTITIONS))))
+        settings[SHUFFLE_PARTITIONS] = str(min(cores, int(conf.get(SHUFFLE_PARTITIONS))))
 
     earlier = {name: conf.get(name, None) for name in settings}
     for name, value in settings.items():

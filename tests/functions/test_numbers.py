@@ -1,7 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roster_analytics.functions.numbers import divide_up, parse_rounded_int, ratio
+from roster_analytics.functions.numbers import (
+    count_distinct_remainders,
+    divide_up,
+    parse_rounded_int,
+    ratio,
+)
 from tests.support.tables import evaluate
 
 READINGS = {
@@ -39,3 +44,8 @@ def test_rounding_up_is_exact_to_the_end_of_the_range(spark):
     numbers = [0, 1, 3, 4, 2**63 - 1]
     actual = evaluate(spark, lambda number: divide_up(number, 3), numbers, "bigint")
     assert actual == [-(-number // 3) for number in numbers]
+
+
+@pytest.mark.parametrize(("end", "expected"), [(0, 0), (33, 33), (200, 64)])
+def test_distinct_remainders_use_all_64_bits(spark, end, expected):
+    assert spark.range(end).agg(count_distinct_remainders(F.col("id"), 64)).first()[0] == expected

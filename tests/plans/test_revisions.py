@@ -51,12 +51,18 @@ def test_merging_again_adds_only_what_is_new(spark, revised, tmp_path, job):
     assert_same_rows(job(spark, revised, tmp_path), defined(job.__name__, revised))
 
 
-def test_a_refresh_rewrites_only_the_touched_districts(spark, revised, tmp_path):
+def test_a_refresh_rewrites_only_touched_districts_under_the_same_rules(spark, revised, tmp_path):
     report = merging.incremental_report_refresh(spark, revised, tmp_path)
     assert_same_rows(report.select("dapil", "jumlah_calon"), [("NEW", 2), *zip("XYZ", [1, 1, 1])])
     change = pq.read_table(tmp_path / "stored" / "report" / "000000002-change")
     assert set(change["dapil"].to_pylist()) == {"NEW", "X", None}
 
+    with pytest.raises(ValueError, match="new output folder"):
+        merging.incremental_report_refresh(spark, revised, tmp_path, share="0.4")
+    append_rows(revised, "national_seats", [("Y", "3")])
+    with pytest.raises(ValueError, match="new output folder"):
+        merging.incremental_report_refresh(spark, revised, tmp_path)
+
 
 @pytest.mark.parametrize("table", ["report", "report_tallies"])
 def test_a_stopped_refresh_can_be_run_again(spark, revised, tmp_path, monkeypatch, table):

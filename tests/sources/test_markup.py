@@ -25,6 +25,7 @@ def test_nodes_agree_with_the_standard_librarys_parser(markup):
     [
         ("<i>Dapil</i> <b>ACEH 1</b>", ["Dapil", " ", "ACEH 1"]),
         ("<script></script>a<!---->b", ["a", "", "b"]),
+        ("a<!-->b<!--->c<!--d--!>e", ["a", "", "b", "", "c", "d", "e"]),
         ("<script>never closed <b>", ["never closed <b>"]),
         ("<scripted>a<b>c", ["a", "c"]),
         ("a<b title='cut off", ["a"]),

@@ -25,6 +25,13 @@ def test_files_are_fetched_whole_and_a_missing_one_is_recorded(spark, tmp_path):
     assert "No such file" in missing.error_text
 
 
+def test_a_stored_address_cannot_name_a_local_file(spark, tmp_path):
+    (tmp_path / "local").write_text("not for download")
+    addresses = requests(spark, [(tmp_path / "local").as_uri()])
+    saved = crawl(addresses, LiveSite(), f"{tmp_path}/saved")
+    assert_same_rows(saved.select("body", "error_text"), [(None, "not a web address")])
+
+
 def test_failures_and_timeouts_do_not_stop_a_crawl(spark, tmp_path):
     def transport(url, timeout_seconds):
         if url.endswith("slow"):
@@ -58,7 +65,8 @@ def test_the_limit_on_open_requests_holds_across_all_tasks(spark, tmp_path, limi
         time.sleep(0.1)
         return 200, f"{opened} {time.time()}".encode()
 
-    saved = crawl(requests(spark, range(50)), LiveSite(transport=transport), f"{tmp_path}/s", limit)
+    site = LiveSite("https://site.example/", transport=transport)
+    saved = crawl(requests(spark, range(50)), site, f"{tmp_path}/saved", limit)
     periods = [tuple(map(float, row.body.split())) for row in saved.collect()]
     most_open = max(sum(start <= now < end for start, end in periods) for now, _ in periods)
     assert len(periods) == 50
@@ -69,11 +77,12 @@ def test_a_restart_requests_only_what_was_not_saved(spark, tmp_path):
     diary, folder = str(tmp_path / "diary"), f"{tmp_path}/saved"
 
     def transport(url, timeout_seconds):
+        data_id = url.rpartition("/")[2]
         with open(diary, "a") as lines:
-            lines.write(url + "\n")
-        return 200, url.encode()
+            lines.write(data_id + "\n")
+        return 200, data_id.encode()
 
-    site = LiveSite(requests_per_save=10, transport=transport)
+    site = LiveSite("https://site.example/", requests_per_save=10, transport=transport)
 
     class StoppingSite:
         requests_per_save = site.requests_per_save
