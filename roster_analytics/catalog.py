@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from roster_analytics.plans.analysis import compliance, contests, estimates, placement
-from roster_analytics.plans.audits import downloads, lists, reconciliation
+from roster_analytics.plans.audits import fetches, lists, reconciliation, source_files
 from roster_analytics.plans.matching import corrections, names, spellings
 from roster_analytics.plans.models import anomalies, district_types, effects, gender, risk
 from roster_analytics.plans.refresh import (
@@ -56,10 +56,10 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         monitoring.preview_inputs,
     ),
     "audits": (
-        downloads.response_outcomes,
-        downloads.source_header_audit,
-        downloads.cell_layout_drift,
-        downloads.seat_cell_rejects,
+        fetches.response_outcomes,
+        source_files.source_header_audit,
+        fetches.cell_layout_drift,
+        source_files.seat_cell_rejects,
         reconciliation.ambiguous_seat_keys,
         reconciliation.unmatched_districts,
         reconciliation.coverage_by_request,
@@ -67,8 +67,8 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         lists.pooled_verdict_errors,
         lists.uncertain_verdicts,
         lists.audit_sample,
-        downloads.district_sheet_faults,
-        downloads.site_outages,
+        source_files.district_sheet_faults,
+        fetches.site_outages,
     ),
     "analysis": (
         contests.regency_report_by_code,

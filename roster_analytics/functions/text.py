@@ -10,6 +10,12 @@ SPACES = "".join(map(chr, [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0
 WHITE_SPACE = SPACES + "\t\n\v\f\r\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
+def decode_text(content: Column) -> Column:
+    """Read downloaded bytes as UTF-8, or else as Latin-1, which loses none of them."""
+    content = content.cast("binary")
+    return F.coalesce(F.try_validate_utf8(content.cast("string")), F.decode(content, "ISO-8859-1"))
+
+
 def trim_spaces(text: Column) -> Column:
     """Remove spaces of every width, no-break ones included, from both ends. Tabs stay."""
     return F.btrim(text, F.lit(SPACES))

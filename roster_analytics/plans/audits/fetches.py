@@ -1,42 +1,19 @@
-"""Audits of what was downloaded: responses, documents and seat cells."""
+"""Audits of the fetch log: how requests ended, when the site was down, and changes of markup."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster_analytics.election import ROUTES, SHEET_FOOTER
-from roster_analytics.functions.text import collapse_whitespace, upper_case
 from roster_analytics.functions.times import period_start, utc_date
-from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.operators.runs import number_runs
 from roster_analytics.plans.refresh.crawling import fetch_outcomes
-from roster_analytics.plans.refresh.documents import (
-    DISTRICT_WORKBOOKS,
-    REGENCY_WORKBOOKS,
-    SEAT_PAGES,
-    DocumentSource,
-)
 from roster_analytics.plans.refresh.responses import CANDIDATE_FIELDS, answered, read_fetch_log
-from roster_analytics.plans.refresh.seats import read_seat_cells, rejected_cells
-from roster_analytics.sources.documents import header_verdicts
 from roster_analytics.sources.payloads import count_cell_nodes
 from roster_analytics.sources.sites import HTTP_OK
 from roster_analytics.sources.tables import read_table
 
 
-def audit_headers(source: DocumentSource, documents: DataFrame) -> DataFrame:
-    """Each document's verdict, with the required headers that it lacks and the others it has."""
-    return header_verdicts(source.decode(documents), source.layout).select(
-        F.lit(source.table).alias("source_table"),
-        "doc_id",
-        "verdict",
-        "missing_headers",
-        "other_headers",
-    )
-
-
 def daily_node_counts(log: DataFrame) -> DataFrame:
     """For each day, used cell and number of text nodes: how many `cells` of how many `fetches`."""
     fetch_date = utc_date(F.col("fetched_at")).alias("fetch_date")
@@ -49,43 +26,6 @@ def daily_node_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def find_sheet_faults(district_codes: DataFrame) -> DataFrame:
-    """The distinct rows of the district sheet that should give a request and don't, with why.
-
-    A district usually has several rows. It `is_lost` only if no sound row has its name and as much
-    of its code and tier as is known. Tiers that the site doesn't serve are left out.
-    """
-    code, written_tier, tier = F.col("kode_dapil"), F.col("jenis_dapil"), F.col("tier")
-    problem = (
-        F.when(tier.isNull(), "no_tier")
-        .when(code.isNull(), "no_code")
-        .when(written_tier != tier, "misspelled_tier")
-    )
-    rows = (
-        district_codes.groupBy(code, written_tier, "nama_dapil")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("tier", collapse_whitespace(upper_case(written_tier)))
-        .where(tier.isNull() | tier.isin(*ROUTES))
-    )
-    # A sound row also answers for itself with the code, the tier or both unknown.
-    covered = (
-        rows.where(problem.isNull())
-        .withColumn("kode_dapil", F.explode(F.array(code, F.lit(None))))
-        .withColumn("tier", F.explode(F.array(tier, F.lit(None))))
-        .groupBy(code, tier, "nama_dapil")
-        .count()
-    )
-    faulty = rows.where(problem.isNotNull())
-    return join_on_keys(faulty, covered, ["kode_dapil", "tier", "nama_dapil"], "left").select(
-        code,
-        written_tier,
-        "nama_dapil",
-        problem.alias("problem"),
-        "row_count",
-        F.isnull("count").alias("is_lost"),
-    )
-
-
 def find_outages(log: DataFrame, period: timedelta, min_districts: int) -> DataFrame:
     """The stretches of periods in which most of the districts that were tried got no answer.
 
@@ -125,32 +65,11 @@ def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_outcomes(read_fetch_log(spark, data_dir)).drop("fetched_at")
 
 
-def source_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find documents that are unreadable, lack required columns or carry unused ones."""
-    audits = (
-        audit_headers(source, source.load(spark, data_dir))
-        for source in (SEAT_PAGES, DISTRICT_WORKBOOKS, REGENCY_WORKBOOKS)
-    )
-    return reduce(DataFrame.unionByName, audits)
-
-
 def cell_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each response cell's text nodes per day, since new markup silently shifts fields."""
     return daily_node_counts(read_fetch_log(spark, data_dir))
 
 
-def seat_cell_rejects(
-    spark: SparkSession, data_dir: str, *, footer: str = SHEET_FOOTER
-) -> DataFrame:
-    """List every filled seat cell that doesn't reach the seat table, with the reason."""
-    return rejected_cells(read_seat_cells(spark, data_dir, footer))
-
-
-def district_sheet_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rows of the district sheet whose missing code or bad tier keeps them from the crawl."""
-    return find_sheet_faults(read_table(spark, data_dir, "district_codes"))
-
-
 def site_outages(
     spark: SparkSession, data_dir: str, *, period_minutes: int = 15, min_districts: int = 3
 ) -> DataFrame:

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from roster_analytics.functions.candidates import is_unrecognised
 from roster_analytics.functions.districts import tier_of_request
 from roster_analytics.operators.joins import join_on_keys
-from roster_analytics.plans.refresh.responses import answered, decode_responses, read_fetch_log
+from roster_analytics.plans.refresh.responses import (
+    FETCH_ORDER,
+    answered,
+    decode_responses,
+    read_fetch_log,
+)
 from roster_analytics.sources.scratch import materialize
 
 FAULTS = ("blank_fields", "unrecognised_genders", "misnumbered")
@@ -21,7 +26,7 @@ FAULTS = ("blank_fields", "unrecognised_genders", "misnumbered")
 _LEAST_SPREAD = 0.08
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
-# The score of a list that names another district than its request id usually does.
+# The score of a list that seems to be another district's, by its name or by its very rows.
 _OTHER_DISTRICT_SCORE = 10.0
 
 
@@ -51,6 +56,7 @@ def measure_responses(log: DataFrame) -> DataFrame:
         "fetched_at",
         "payload_rows",
         majority_district.alias("dapil"),
+        F.xxhash64(records).alias("digest"),
         rows_where(has_blank).alias("blank_fields"),
         rows_where(lambda row: is_unrecognised(row["jenis_kelamin"])).alias("unrecognised_genders"),
         rows_where(breaks_numbering).alias("misnumbered"),
@@ -61,51 +67,67 @@ def _median(value: Column | str) -> Column:
     return F.percentile_approx(value, 0.5)
 
 
-def score_responses(measures: DataFrame, threshold: float) -> DataFrame:
-    """Score measured responses by their worst signal, in standard deviations from the norm.
-
-    A response is `suspicious` if any signal exceeds `threshold`; `reasons` names those that do.
-    """
+def _with_norms(measures: DataFrame) -> DataFrame:
+    """Add what is usual for each response's district and tier, and who first gave its rows."""
     rows = F.col("payload_rows")
-    size = F.log1p(rows)
-    measures = materialize(measures, "response-measures")
-    measures = measures.withColumn("jenis_dapil", tier_of_request(F.col("data_id")))
-
-    districts = measures.where(rows > 0).groupBy("data_id", "jenis_dapil")
-    districts = districts.agg(
+    filled = measures.where(rows > 0)
+    districts = filled.groupBy("data_id", "jenis_dapil").agg(
         # The upper median, so that of two responses the fuller one sets the norm.
         (-_median(-rows)).alias("usual_rows"),
         F.mode("dapil", deterministic=True).alias("usual_dapil"),
-        F.stddev(size).alias("own_spread"),
+        F.stddev(F.log1p(rows)).alias("own_spread"),
         *((F.sum(fault) / F.sum(rows)).alias(fault) for fault in FAULTS),
     )
-    usual_size = F.log1p("usual_rows")
-    quartiles = F.percentile_approx(usual_size, [0.25, 0.5, 0.75])
+    quartiles = F.percentile_approx(F.log1p("usual_rows"), [0.25, 0.5, 0.75])
     tiers = districts.groupBy("jenis_dapil").agg(
         quartiles[1].alias("tier_size"),
         ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE).alias("tier_spread"),
         _median("own_spread").alias("own_spread"),
         *(F.avg(fault).alias(f"{fault}_rate") for fault in FAULTS),
     )
+    first_giver = F.min_by("data_id", F.struct(*FETCH_ORDER)).alias("first_giver")
+    for key, norms in {
+        "digest": filled.groupBy("digest").agg(first_giver),
+        "data_id": districts.select("data_id", "usual_rows", "usual_dapil"),
+        "jenis_dapil": tiers,
+    }.items():
+        measures = join_on_keys(measures, norms, [key], "left")
+    return measures
+
+
+def _signals() -> dict[str, Column]:
+    """How far a response lies from its norms in each respect; null where there is no telling."""
+    rows = F.col("payload_rows")
 
     def shortness(norm: Column, spread: str) -> Column:
-        return (norm - size) / F.greatest(spread, F.lit(_LEAST_SPREAD))
+        return (norm - F.log1p(rows)) / F.greatest(spread, F.lit(_LEAST_SPREAD))
+
+    def mismatch(column: str, norm: str) -> Column:
+        return F.when(F.col(column) != F.col(norm), _OTHER_DISTRICT_SCORE)
 
     def excess(fault: str) -> Column:
         expected = rows * F.col(f"{fault}_rate")
         return (F.col(fault) - expected) / F.sqrt(expected + 1)
 
-    signals = {
-        "shorter_than_usual": shortness(usual_size, "own_spread"),
+    return {
+        "shorter_than_usual": shortness(F.log1p("usual_rows"), "own_spread"),
         "short_for_its_tier": shortness(F.col("tier_size"), "tier_spread"),
-        "other_district": F.when(F.col("dapil") != F.col("usual_dapil"), _OTHER_DISTRICT_SCORE),
+        "other_district": mismatch("dapil", "usual_dapil"),
+        "copied_list": mismatch("data_id", "first_giver"),
         **{fault: excess(fault) for fault in FAULTS},
     }
+
+
+def score_responses(measures: DataFrame, threshold: float) -> DataFrame:
+    """Score measured responses by their worst signal, in standard deviations from the norm.
+
+    A response is `suspicious` if any signal exceeds `threshold`; `reasons` names those that do.
+    """
+    measures = measures.withColumn("jenis_dapil", tier_of_request(F.col("data_id")))
+    signals = _signals()
     score = F.greatest(F.lit(0.0), *signals.values())
     reasons = (F.when(signal > threshold, name) for name, signal in signals.items())
-    usual = districts.select("data_id", "usual_rows", "usual_dapil")
-    compared = join_on_keys(measures, usual, ["data_id"], "left")
-    return join_on_keys(compared, tiers, ["jenis_dapil"], "left").select(
+    return _with_norms(materialize(measures, "response-measures")).select(
         "fetch_id",
         "data_id",
         "fetched_at",

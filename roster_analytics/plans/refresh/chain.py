@@ -13,7 +13,7 @@ from roster_analytics.election import SHEET_FOOTER, WOMEN_SHARE
 from roster_analytics.functions.quota import Share
 from roster_analytics.operators.concurrency import side_by_side
 from roster_analytics.plans.refresh.candidates import CANDIDATES, candidate_table, clean_candidates
-from roster_analytics.plans.refresh.crawling import recorded_candidate_site
+from roster_analytics.plans.refresh.crawling import recorded_candidate_site, summarise_outcomes
 from roster_analytics.plans.refresh.districts import expected_requests
 from roster_analytics.plans.refresh.documents import (
     DISTRICT_WORKBOOKS,
@@ -93,15 +93,16 @@ def candidates_from_sources(
 
     crawl_dir = filesystem.join(publisher.folder, "crawls", key)
     site = site or recorded_candidate_site(spark, data_dir)
-    crawl(requests, site, table_path(crawl_dir, "fetch_log"), max_open_requests)
+    saved = crawl(requests, site, table_path(crawl_dir, "fetch_log"), max_open_requests)
 
     decoded = stage_responses(publisher, decode_responses(read_fetch_log(spark, crawl_dir)), strict)
     records = explode_records(decoded)
-    candidates, coverage, _ = publisher.publish_all(
+    candidates, coverage, *_ = publisher.publish_all(
         {
             CANDIDATES: candidate_table(records),
             COVERAGE: coverage_figures(records, requests),
             RESPONSE_QUARANTINE: malformed_responses(decoded),
+            "request_outcomes": summarise_outcomes(saved),
         }
     )
     warn_about_coverage(coverage)

@@ -6,6 +6,7 @@ These jobs play stored answers back unless they are given a live site.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.text import decode_text
 from roster_analytics.plans.refresh.districts import expected_requests
 from roster_analytics.plans.refresh.responses import decode_responses, of_last_fetch, read_fetch_log
 from roster_analytics.sources.publishing import Publisher
@@ -94,10 +95,9 @@ def download_documents(
     documents = addresses.join(saved.hint("merge"), "data_id")
     content = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     doc_id, url = F.xxhash64("kind", "data_id"), F.col("data_id").alias("url")
-    text = F.make_valid_utf8(content.cast("string"))
     tables = {
         "workbooks": [doc_id.alias("file_id"), "kind", url, content.alias("file_bytes")],
-        "seat_pages": [doc_id.alias("page_id"), "kind", url, text.alias("html")],
+        "seat_pages": [doc_id.alias("page_id"), "kind", url, decode_text(content).alias("html")],
     }
     for name, columns in tables.items():
         publisher.publish(name, documents.where(F.col("source_table") == name).select(*columns))

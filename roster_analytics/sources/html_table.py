@@ -27,7 +27,10 @@ class _Cell:
 
 def first_table_rows(content: bytes) -> list[TableRow]:
     """The rows of a page's first table, numbered from 0, with spanning cells repeated."""
-    tokens = TOKEN.finditer(content.decode(errors="replace"))
+    try:
+        tokens = TOKEN.finditer(content.decode())
+    except UnicodeDecodeError:
+        tokens = TOKEN.finditer(content.decode("latin-1"))
     for token in tokens:
         if (token["tag"] or "").lower() == "table":
             return list(enumerate(_fill_spans(_written_rows(tokens))))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from roster_analytics.functions.text import decode_text
 from roster_analytics.sources import filesystem, scratch
 
 HTTP_OK = 200
@@ -146,14 +147,13 @@ def crawl(
 
     Returns everything saved there, with the columns of the fetch log. Saving before anything is
     parsed means that neither a later action nor a lost executor repeats a saved request, and that
-    a restart asks only for the rest. Bodies are UTF-8 text, or bytes unless `as_text`.
+    a restart asks only for the rest. Bodies are text, or bytes unless `as_text`.
     """
     if max_open_requests < 1:
         raise ValueError("at least one request must be allowed to be open")
     spark = requests.sparkSession
     reader = spark.read.schema(_SAVED_SCHEMA.format(body_type="string" if as_text else "binary"))
-    body = F.col("body")
-    body = F.make_valid_utf8(body.cast("string")) if as_text else body.cast("binary")
+    body = decode_text(F.col("body")) if as_text else F.col("body").cast("binary")
 
     pending = requests.select("data_id").distinct()
     if filesystem.exists(spark, folder):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from roster_analytics.plans.audits.downloads import source_header_audit
+from roster_analytics.plans.audits.source_files import source_header_audit
 from roster_analytics.plans.refresh import documents
 from roster_analytics.plans.refresh.responses import extract_candidates
 from tests.support import brute_force, decoded

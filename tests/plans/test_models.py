@@ -142,6 +142,7 @@ def test_planted_faults_are_flagged_with_their_reason(spark, tmp_path):
         "shorter_than_usual|short_for_its_tier": response(20, 0),
         "short_for_its_tier": response(99, 2),
         "other_district": response(21, district="D7"),
+        "copied_list": (national_id(98), at(1), *normal[50][2:]),
         "blank_fields": response(22, name=""),
         "unrecognised_genders": response(23, gender="cek"),
         "misnumbered": response(24, number=4),

@@ -22,6 +22,11 @@ def test_cell_text_loses_markup_and_extra_white_space():
     assert cells(markup) == [["Jumlah Kursi", None, "a & b"]]
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "latin-1"])
+def test_both_common_encodings_are_read(encoding):
+    assert first_table_rows("<table><td>\xa0É".encode(encoding)) == [(0, ["É"])]
+
+
 def test_only_the_first_real_table_counts():
     decoys = "<!-- <table><td>x --><script>'<table><td>y'</script>"
     assert cells(decoys + "<table><caption>c</caption><td>a</table><table><td>z</table>") == [["a"]]

@@ -36,14 +36,14 @@ def test_failures_and_timeouts_do_not_stop_a_crawl(spark, tmp_path):
     def transport(url, timeout_seconds):
         if url.endswith("slow"):
             raise TimeoutError(f"timed out after {timeout_seconds}")
-        return (503, b"busy") if url.endswith("busy") else (200, b"caf\xc3\xa9 \xff")
+        return (503, "occupé".encode("latin-1")) if url.endswith("busy") else (200, "é".encode())
 
     site = LiveSite("https://site.example/", timeout_seconds=2, transport=transport)
     saved = crawl(requests(spark, ["ok", "slow", "busy"]), site, f"{tmp_path}/saved")
     expected = [
-        ("ok", 200, "café \N{REPLACEMENT CHARACTER}", None),
+        ("ok", 200, "é", None),
         ("slow", None, None, "timed out after 2"),
-        ("busy", 503, "busy", None),
+        ("busy", 503, "occupé", None),
     ]
     assert_same_rows(saved.select("data_id", "http_status", "body", "error_text"), expected)
     timed = saved.dropna(subset=["fetched_at", "elapsed_ms"])
