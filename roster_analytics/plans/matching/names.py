@@ -27,8 +27,9 @@ def named_records(records: DataFrame) -> DataFrame:
 
 def names_by_province(records: DataFrame, district_codes: DataFrame) -> DataFrame:
     """Each distinct `provinsi` and `name_key`, with its number of `records`."""
-    placed = with_province(named_records(records).select("data_id", "name_key"), district_codes)
-    return placed.groupBy("provinsi", "name_key").agg(F.count("*").alias("records"))
+    in_districts = named_records(records).groupBy("data_id", "name_key").count()
+    placed = with_province(in_districts, district_codes)
+    return placed.groupBy("provinsi", "name_key").agg(F.sum("count").alias("records"))
 
 
 def find_frequent_names(records: DataFrame, one_in: int) -> DataFrame:
@@ -61,19 +62,19 @@ def find_frequent_names(records: DataFrame, one_in: int) -> DataFrame:
 
 def find_repeated_names(records: DataFrame) -> DataFrame:
     """The name keys that stand on several lists, with how widely they are spread."""
-    named = named_records(records)
-    # Most names occur once. Dropping those first keeps them out of the three distinct counts.
-    repeated = named.groupBy("name_key").count().where(F.col("count") > 1)
     gender = F.col("jenis_kelamin")
+    genders = [is_man(gender).alias("man"), is_woman(gender).alias("woman")]
+    candidacies = named_records(records).select("name_key", "data_id", party(), *genders).distinct()
+    # Most names occur once. Dropping those first keeps them out of the three distinct counts.
+    repeated = candidacies.groupBy("name_key").count().where(F.col("count") > 1)
     return (
-        join_on_keys(named, repeated, ["name_key"], "left_semi")
-        .withColumn("partai", party())
+        join_on_keys(candidacies, repeated, ["name_key"])
         .groupBy("name_key")
         .agg(
             F.count_distinct(F.struct("data_id", "partai")).alias("lists"),
             F.count_distinct("data_id").alias("districts"),
             F.count_distinct("partai").alias("parties"),
-            (F.bool_or(is_man(gender)) & F.bool_or(is_woman(gender))).alias("gender_conflict"),
+            (F.bool_or("man") & F.bool_or("woman")).alias("gender_conflict"),
         )
         .where(F.col("lists") > 1)
     )
