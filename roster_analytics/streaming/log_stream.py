@@ -12,7 +12,7 @@ from roster_analytics.session import SHUFFLE_PARTITIONS
 from roster_analytics.sources import filesystem
 from roster_analytics.sources.keyed_table import KeyedTable
 from roster_analytics.sources.scratch import is_single_machine, output_folder
-from roster_analytics.sources.tables import SCHEMAS
+from roster_analytics.sources.tables import SCHEMAS, table_path
 
 # A backlog is worked off in batches of this size, so that a stop loses only a bounded amount.
 BYTES_PER_BATCH = 256 << 30
@@ -44,6 +44,8 @@ class LogStream:
         output_dir: str | None,
         poll_seconds: int | None,
     ):
+        if not poll_seconds and not filesystem.exists(spark, table_path(data_dir, "fetch_log")):
+            raise FileNotFoundError(f"{data_dir} holds no fetch log")
         self.spark = spark
         self.folder = filesystem.join(output_folder(spark, output_dir), name)
         self.poll_seconds = poll_seconds

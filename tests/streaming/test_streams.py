@@ -7,8 +7,13 @@ import time
 import pytest
 
 from roster_analytics.catalog import JOBS_BY_AREA
+from roster_analytics.election import NATIONAL
 from roster_analytics.streaming.candidates import stream_candidate_ingest, stream_quota_monitor
-from roster_analytics.streaming.crawl_health import stream_failure_bursts, stream_fetch_health
+from roster_analytics.streaming.crawl_health import (
+    stream_coverage_progress,
+    stream_failure_bursts,
+    stream_fetch_health,
+)
 from tests.support.awkward import awkward_tables
 from tests.support.documents import body, payload_row
 from tests.support.tables import append_rows, assert_same_rows, at, defined, write_tables
@@ -64,6 +69,14 @@ def test_a_malformed_response_is_quarantined_once(spark, tmp_path):
     assert_same_rows(quarantine.select("data_id", "reason"), [("a", "no_urut: not a whole number")])
 
 
+def test_a_missing_log_is_an_error_but_one_without_files_is_not(spark, tmp_path):
+    append_rows(tmp_path, "district_codes", [("1", NATIONAL)])
+    with pytest.raises(FileNotFoundError):
+        stream_coverage_progress(spark, tmp_path)
+    (tmp_path / "fetch_log.parquet").mkdir()
+    assert_same_rows(stream_coverage_progress(spark, tmp_path), [(NATIONAL, 1, 0, 0, None)])
+
+
 def test_a_polling_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     source = write_tables(tmp_path / "source", fetch_log=[(1, "a", at(), 200)])
     settings, results = spark.conf.getAll, []
