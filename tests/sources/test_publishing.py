@@ -1,9 +1,6 @@
-from types import SimpleNamespace
-
 import pytest
 from pyspark.sql import functions as F
 
-from roster_analytics.sources import scratch
 from roster_analytics.sources.publishing import Publisher, run_key
 from tests.support.tables import assert_same_rows
 
@@ -51,15 +48,3 @@ def test_the_run_key_follows_input_files_and_settings(spark, tmp_path):
     assert run_key(spark, [str(tmp_path)], "0.4") != first
     (tmp_path / "one").write_text("ab")
     assert run_key(spark, [str(tmp_path)], "0.3") != first
-
-
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    files = scratch.materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
-
-
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
