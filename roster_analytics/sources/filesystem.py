@@ -27,6 +27,15 @@ def total_bytes(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def row_groups(spark: SparkSession, location: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share it."""
+    _, path = _resolve(spark, location)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, path = _resolve(spark, folder)

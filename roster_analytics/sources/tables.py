@@ -1,5 +1,7 @@
 """The stored input tables. Each is `<name>.parquet`, a file or a folder, in one data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roster_analytics.election import SHEET_DISTRICTS
@@ -33,6 +35,7 @@ SCHEMAS = {
 # Spark gives a scan task at least 4 MiB of a file, while decoding repays a task from 128 KiB on.
 _LEAST_SCAN_BYTES = 4 << 20
 _LEAST_DECODE_BYTES = 128 << 10
+_MOST_ROW_GROUP_BYTES = 2 << 30
 
 
 def table_path(folder: str, name: str) -> str:
@@ -48,11 +51,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of documents or responses so that decoding them keeps every core busy.
 
-    Only a table that is too small to give each core a scan task is shuffled. A large one is
-    decoded where it is read.
+    Only a table with too few bytes or row groups to give each core a scan task is shuffled. A large
+    one is decoded where it is read.
     """
     table = read_table(spark, data_dir, name)
     size = filesystem.total_bytes(spark, table_path(data_dir, name))
     wanted_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_DECODE_BYTES)
-    scan_tasks = 1 + size // _LEAST_SCAN_BYTES
-    return table.repartition(wanted_tasks) if wanted_tasks >= 2 * scan_tasks else table
+    enough = wanted_tasks // 2 + 1
+    return table if _fills_scan_tasks(table, size, enough) else table.repartition(wanted_tasks)
+
+
+def _fills_scan_tasks(table: DataFrame, size: int, tasks: int) -> bool:
+    """Whether scanning a table of `size` bytes gives at least this many tasks some rows."""
+    if 1 + size // _LEAST_SCAN_BYTES < tasks:
+        return False
+    if 1 + size // _MOST_ROW_GROUP_BYTES >= tasks or len(files := table.inputFiles()) >= tasks:
+        return True
+    return sum(filesystem.row_groups(table.sparkSession, unquote(file)) for file in files) >= tasks

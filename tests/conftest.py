@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.crossJoin.enabled": "false",
             # An offset of 5:45 exposes any day or hour that isn't taken in UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
