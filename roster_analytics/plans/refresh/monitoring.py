@@ -11,7 +11,7 @@ from roster_analytics.functions.ordering import nulls_last
 from roster_analytics.plans.refresh.candidates import read_candidates
 from roster_analytics.plans.refresh.districts import expected_requests, route_districts
 from roster_analytics.plans.refresh.report import build_report
-from roster_analytics.plans.refresh.seats import read_seats
+from roster_analytics.plans.refresh.seats import SEAT_SOURCES, read_seats
 from roster_analytics.sources.publishing import PREVIEW_ROWS, Publisher
 from roster_analytics.sources.tables import read_table
 
@@ -19,13 +19,7 @@ logger = logging.getLogger(__name__)
 
 COVERAGE = "coverage"
 
-_ROW_TABLES = (
-    "district_codes",
-    "national_seats",
-    "provincial_seats",
-    "regency_seats",
-    "candidate_records",
-)
+_ROW_TABLES = ("district_codes", *SEAT_SOURCES, "candidate_records")
 
 
 def profile_columns(table: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roster_analytics.functions.text import decode_text
 from roster_analytics.sources import filesystem, scratch
+from roster_analytics.sources.tables import SCHEMAS
 
 HTTP_OK = 200
 MAX_OPEN_REQUESTS = 10
@@ -41,10 +42,6 @@ _REPLY_SCHEMA = pa.schema(
         "elapsed_ms": pa.int32(),
     }
 )
-_SAVED_SCHEMA = (
-    "fetch_id bigint, data_id string, fetched_at timestamp, http_status int, body {body_type}, "
-    "error_text string, elapsed_ms int"
-)
 
 
 class Site(Protocol):
@@ -152,7 +149,8 @@ def crawl(
     if max_open_requests < 1:
         raise ValueError("at least one request must be allowed to be open")
     spark = requests.sparkSession
-    reader = spark.read.schema(_SAVED_SCHEMA.format(body_type="string" if as_text else "binary"))
+    schema = SCHEMAS["fetch_log"]
+    reader = spark.read.schema(schema if as_text else schema.replace("body string", "body binary"))
     body = decode_text(F.col("body")) if as_text else F.col("body").cast("binary")
 
     pending = requests.select("data_id").distinct()
