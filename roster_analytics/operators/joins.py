@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roster_analytics.functions.numbers import divide_up
+from roster_analytics.session import shuffle_partitions
 
 
 def join_on_keys(
@@ -43,8 +44,7 @@ def salted_join(
     """
     salts = ("_left_salt", "_right_salt")
     parts = {salt: divide_up(F.col(size), rows_per_salt) for salt, size in zip(salts, sizes)}
-    # A fixed partition count keeps the small inputs from being coalesced into a single task.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
 
     def deal(side: DataFrame, own: str, opposite: str) -> DataFrame:
         every_part = F.sequence(F.lit(0).cast("long"), parts[opposite] - 1)

@@ -36,6 +36,14 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in `repartition` keeps a small input with much work per row from becoming one task.
+    """
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def size_shuffles(spark: SparkSession, data_dir: str) -> None:
     """Raise the number of shuffle partitions to suit a large input, unless it was set on purpose.
 
@@ -43,4 +51,4 @@ def size_shuffles(spark: SparkSession, data_dir: str) -> None:
     """
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         needed = filesystem.total_bytes(spark, data_dir) // _INPUT_BYTES_PER_PARTITION
-        spark.conf.set(SHUFFLE_PARTITIONS, max(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+        spark.conf.set(SHUFFLE_PARTITIONS, max(needed, shuffle_partitions(spark)))

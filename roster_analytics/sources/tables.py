@@ -49,13 +49,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of documents or responses so that decoding them keeps every core busy.
+    """Read a table of documents or responses so that decoding them keeps every core busy."""
+    return spread_over_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread_over_cores(table: DataFrame, location: str) -> DataFrame:
+    """Give every core a share of a table that was just read from `location`.
 
     Only a table with too few bytes or row groups to give each core a scan task is shuffled. A large
-    one is decoded where it is read.
+    one is worked on where it is read.
     """
-    table = read_table(spark, data_dir, name)
-    size = filesystem.total_bytes(spark, table_path(data_dir, name))
+    spark = table.sparkSession
+    size = filesystem.total_bytes(spark, location)
     wanted_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_DECODE_BYTES)
     enough = wanted_tasks // 2 + 1
     return table if _fills_scan_tasks(table, size, enough) else table.repartition(wanted_tasks)
