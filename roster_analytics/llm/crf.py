@@ -10,8 +10,8 @@ import numpy as np
 
 from roster_analytics.llm.batches import offsets_of
 
-_STEP_SIZE = 0.3
-_MOMENTUM, _VARIANCE_DECAY = 0.8, 0.99
+_FIRST_STEP_SIZE = 0.15
+_MOMENTUM, _VARIANCE_DECAY = 0.7, 0.7
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -75,13 +75,14 @@ def fit(
     means, squares = ([np.zeros_like(each) for each in parameters] for _ in range(2))
     for step in range(1, iterations + 1):
         marginals, pairs = expected_counts(emit(weights), transitions, lengths)
+        step_size = _FIRST_STEP_SIZE * (1 - (step - 1) / iterations)
         gradients = attribute(truth - marginals), seen_pairs - pairs
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):
             gradient -= penalty * values
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _VARIANCE_DECAY) * (gradient**2 - square)
             spread = np.sqrt(square / (1 - _VARIANCE_DECAY**step)) + 1e-8
-            values += _STEP_SIZE * mean / (1 - _MOMENTUM**step) / spread
+            values += step_size * mean / (1 - _MOMENTUM**step) / spread
     return weights, transitions
 
 

@@ -42,8 +42,8 @@ class SpanTagger:
         cls,
         texts: Sequence[str],
         spans: Sequence[Iterable[Span]],
-        penalty: float = 0.05,
-        iterations: int = 60,
+        penalty: float = 0.02,
+        iterations: int = 80,
     ) -> "SpanTagger":
         """Learn from texts in which all spans are marked. A token belongs to where it starts."""
         tokens = _Tokens(texts, character_classes())
