@@ -66,9 +66,10 @@ def near_duplicate_components(
     sketches = materialize(_sketches(texts, matcher), "sketches")
     representatives = materialize(_representatives(sketches), "representatives")
     members = _crowds(_prefix_postings(representatives, collisions), block_shingles)
-    components = _components(members, texts, matcher, block_shingles)
-
     firsts = representatives.select("fingerprint", F.col("doc_id").alias("node"))
+    known_links = _links_through_shared_ids(sketches, firsts)
+    components = _components(members, texts, known_links, matcher, block_shingles)
+
     classes = firsts.join(components, "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return join_on_keys(sketches, classes, ["fingerprint"], "left").select(
@@ -173,6 +174,14 @@ def _representatives(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _links_through_shared_ids(sketches: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Link an id that has several different texts to the representative of each."""
+    several = (F.min(F.xxhash64("fingerprint")) != F.max(F.xxhash64("fingerprint"))).alias("several")
+    shared_ids = materialize(sketches.groupBy("doc_id").agg(several).where("several"), "shared-ids")
+    texts = sketches.join(shared_ids, "doc_id", "left_semi").select("doc_id", "fingerprint")
+    return texts.distinct().join(firsts, "fingerprint").select("node", F.col("doc_id").alias("other"))
+
+
 def _prefix_postings(representatives: DataFrame, collisions: int) -> DataFrame:
     """Each document under those of its shared keys that remain once the commonest are skipped."""
     postings = representatives.select("doc_id", F.explode("signature").alias("key"))
@@ -204,25 +213,27 @@ def _crowds(postings: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _components(
-    members: DataFrame, texts: DataFrame, matcher: _Matcher, block_weight: int
+    members: DataFrame, texts: DataFrame, links: DataFrame, matcher: _Matcher, block_weight: int
 ) -> DataFrame:
     wanted = texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct()
     texts = materialize(wanted.where(F.col("text").rlike(r"\S")), "crowd-texts")
-
-    def links(tiles: DataFrame) -> DataFrame:
-        return (
-            tiles.join(texts, "doc_id")
-            .select("crowd", F.explode("tiles").alias("tile"), "component", "keys", "text")
-            .repartition(shuffle_partitions(texts.sparkSession), "crowd", "tile")
-            .groupBy("crowd", "tile")
-            .applyInArrow(lambda tile: matcher.link(tile), "node long, other long")
-        )
-
-    components = connected_components(links(_overlapping_blocks(members)))
+    links = links.union(_tile_links(_overlapping_blocks(members), texts, matcher))
+    components = connected_components(links)
     remaining = materialize(_remaining_tiles(members, components, block_weight), "tiles")
     if remaining.isEmpty():
         return components
-    return connected_components(components.toDF("node", "other").union(links(remaining)))
+    links = components.toDF("node", "other").union(_tile_links(remaining, texts, matcher))
+    return connected_components(links)
+
+
+def _tile_links(tiles: DataFrame, texts: DataFrame, matcher: _Matcher) -> DataFrame:
+    return (
+        tiles.join(texts, "doc_id")
+        .select("crowd", F.explode("tiles").alias("tile"), "component", "keys", "text")
+        .repartition(shuffle_partitions(texts.sparkSession), "crowd", "tile")
+        .groupBy("crowd", "tile")
+        .applyInArrow(lambda tile: matcher.link(tile), "node long, other long")
+    )
 
 
 def _block(blocks: Column, deal: int) -> Column:
