@@ -1,7 +1,8 @@
 """Language identification by compression.
 
 Each language has a zstandard raw-content dictionary, which is simply text in that language. A
-document shrinks most under the dictionary that holds most of its words and syllables.
+document shrinks most under the dictionary that holds most of its words and syllables. Letter
+frequencies alone count for nothing, so strings of random letters get an arbitrary language.
 """
 
 import string

@@ -160,3 +160,20 @@ def _tokenizer_file(folder: str | None, name: str) -> str:
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
         raise ValueError(f"give tokenizer_dir, or set TOKENIZER_DIR, to the folder that has {name}")
     return os.path.join(folder, name)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        near_duplicates,
+        benchmark_leaks,
+        personal_data,
+        document_licenses,
+        token_counts,
+        length_batches,
+        nearest_vectors,
+        warc_round_trip,
+        token_file_round_trip,
+    )
+}
