@@ -1,6 +1,7 @@
 """Small operations on any file system that Spark can reach, for markers and listings."""
 
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,11 +68,40 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         raise OSError(f"could not create {location}")
 
 
+def write_hint(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small file in place. Its readers must do without it while it is empty."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a name that is free, creating the folders above it."""
+    system, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, location: str) -> Iterator[Callable[[], None]]:
+    """Create a new folder that goes away after the block, unless the yielded function is called."""
+    system, path = _create_folder(spark, location)
+    with ExitStack() as cleanup:
+        cleanup.callback(system.delete, path, True)
+        yield cleanup.pop_all
+
+
 def make_transient_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a new folder that goes away when the Spark application ends."""
     location = join(parent, name)
+    system, path = _create_folder(spark, location)
+    system.deleteOnExit(path)
+    return location
+
+
+def _create_folder(spark: SparkSession, location: str):
     system, path = _resolve(spark, location)
     if system.exists(path) or not system.mkdirs(path):
         raise OSError(f"could not create {location} as a new folder")
-    system.deleteOnExit(path)
-    return location
+    return system, path

@@ -3,10 +3,12 @@
 import hashlib
 import json
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roster_analytics.operators.concurrency import side_by_side
@@ -18,7 +20,8 @@ logger = logging.getLogger(__name__)
 PROFILE_FILE = "_profile.json"
 METRICS_FILE = "_metrics.json"
 PREVIEW_ROWS = 5
-_LONGEST_SHOWN_VALUE = 200
+# The text columns that hold whole responses or pages.
+_DOCUMENT_COLUMNS = ("body", "html")
 
 
 class RejectedInput(ValueError):
@@ -29,9 +32,13 @@ class Publisher:
     """Writes named Parquet tables into one output folder, replacing earlier output.
 
     Beside its data, each table gets a `_profile.json` with its row count, schema and a preview.
-    That file is written last, so it also marks the table as finished. With a `run_key`, a table
-    that was finished under the same key is read instead of computed, which lets a stopped job
-    resume; a half-written table has no profile and is written again.
+    With a `run_key`, a table that was finished under the same key is read instead of computed,
+    which lets a stopped job resume.
+
+    A table is written under `_staged` and takes its place only once data and profile are complete,
+    so a failed write leaves the earlier table as it was. The switch is two renames, and a run that
+    stops between them is completed by the next. The earlier table moves to `_superseded`, where it
+    is left to a retention policy.
 
     Only earlier output is ever replaced. An empty `_published/<name>` file marks a name as such,
     and anything else that is in the way, an input table for instance, is an error.
@@ -44,25 +51,14 @@ class Publisher:
 
     def publish(self, name: str, table: DataFrame) -> DataFrame:
         """Write `table` unless this run has already finished it, and return it as written."""
-        path = table_path(self.folder, name)
-        reader = self.spark.read.schema(table.schema)
+        self._switch(name)
         if self._is_finished(name):
             logger.info("%s: reusing the finished table", name)
-            return reader.parquet(path)
-
-        self._claim(name)
-        tally = Observation()
-        table.observe(tally, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
-        written = reader.parquet(path)
-        profile = {
-            "run_key": self.run_key,
-            "row_count": tally.get["rows"],
-            "schema": dict(written.dtypes),
-            "preview": _preview(written),
-        }
-        filesystem.write_text(self.spark, self._profile_path(name), json.dumps(profile, indent=2))
-        logger.info("%s: wrote %d rows to %s", name, profile["row_count"], path)
-        return written
+        else:
+            self._claim(name)
+            self._stage(name, table)
+            self._switch(name)
+        return self.spark.read.schema(table.schema).parquet(table_path(self.folder, name))
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Publish independent tables side by side, and return them in the order given."""
@@ -79,11 +75,11 @@ class Publisher:
         """A table published earlier. One that is absent or half-written is an error."""
         if self.profile(name) is None:
             raise FileNotFoundError(f"{self.folder} holds no finished table {name!r}")
-        return self.spark.read.parquet(table_path(self.folder, name))
+        return self.spark.read.parquet(self._location(name))
 
     def profile(self, name: str) -> dict | None:
         """The recorded row count, schema and preview of a table, if it is finished."""
-        path = self._profile_path(name)
+        path = filesystem.join(self._location(name), PROFILE_FILE)
         if not filesystem.exists(self.spark, path):
             return None
         return json.loads(filesystem.read_text(self.spark, path))
@@ -97,8 +93,39 @@ class Publisher:
             raise FileExistsError(f"{path} is not earlier output, so it won't be replaced")
         filesystem.write_text(self.spark, claim, "")
 
-    def _profile_path(self, name: str) -> str:
-        return filesystem.join(table_path(self.folder, name), PROFILE_FILE)
+    def _staged(self, name: str, state: str = "complete") -> str:
+        return filesystem.join(self.folder, "_staged", name, state)
+
+    def _location(self, name: str) -> str:
+        """Where a table can be read, even in the middle of a switch."""
+        path = table_path(self.folder, name)
+        return path if filesystem.exists(self.spark, path) else self._staged(name)
+
+    def _stage(self, name: str, table: DataFrame) -> None:
+        draft, tally = self._staged(name, _unique_name()), Observation()
+        with filesystem.draft_folder(self.spark, draft):
+            table.observe(tally, F.count("*").alias("rows")).write.mode("append").parquet(draft)
+            profile = {
+                "run_key": self.run_key,
+                "row_count": tally.get["rows"],
+                "schema": dict(table.dtypes),
+                "preview": _preview(self.spark.read.schema(table.schema).parquet(draft)),
+            }
+            profile_file = filesystem.join(draft, PROFILE_FILE)
+            filesystem.write_text(self.spark, profile_file, json.dumps(profile, indent=2))
+            filesystem.move(self.spark, draft, self._staged(name))
+        logger.info("%s: wrote %d rows", name, profile["row_count"])
+
+    def _switch(self, name: str) -> None:
+        """Put a completely staged table in its place, if there is one."""
+        if not filesystem.exists(self.spark, self._staged(name)):
+            return
+        path = table_path(self.folder, name)
+        if filesystem.exists(self.spark, path):
+            retired = filesystem.join(self.folder, "_superseded", name, _unique_name())
+            filesystem.move(self.spark, path, retired)
+        filesystem.move(self.spark, self._staged(name), path)
+        self.spark.catalog.refreshByPath(path)
 
     def _is_finished(self, name: str) -> bool:
         profile = self.profile(name) if self.run_key else None
@@ -113,7 +140,12 @@ def run_key(spark: SparkSession, inputs: Sequence[str], *settings: object) -> st
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(inputs))
     stamp = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha256(json.dumps([stamp, *map(str, settings)]).encode()).hexdigest()[:16]
+    return settings_key(stamp, *settings)
+
+
+def settings_key(*settings: object) -> str:
+    """A short name that stands for some settings."""
+    return hashlib.sha256(json.dumps(list(map(str, settings))).encode()).hexdigest()[:16]
 
 
 def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
@@ -135,16 +167,21 @@ def refuse_any(rejects: DataFrame, description: str) -> None:
         raise RejectedInput(f"{description}: {example.asDict()}")
 
 
+def _unique_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+
+
 def _preview(table: DataFrame) -> list[dict]:
-    as_json = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
-    rows = (json.loads(text) for (text,) in table.select(as_json).take(PREVIEW_ROWS))
-    return [{name: _shown(value) for name, value in row.items()} for row in rows]
-
-
-def _shown(value: object) -> object:
-    """A value as the preview shows it. Bodies and nested records are described, not copied."""
-    if isinstance(value, list):
-        return f"<{len(value)} items>"
-    if isinstance(value, str) and len(value) > _LONGEST_SHOWN_VALUE:
-        return f"<{len(value)} characters>"
-    return value
+    shown = F.struct(*(_shown(name, kind).alias(name) for name, kind in table.dtypes))
+    as_json = F.to_json(shown, {"timeZone": "UTC", "ignoreNullFields": "false"})
+    return [json.loads(text) for (text,) in table.select(as_json).take(PREVIEW_ROWS)]
+
+
+def _shown(name: str, kind: str) -> Column:
+    """A column as the preview shows it. Documents and nested records are described, not copied."""
+    column = F.col(f"`{name}`")
+    if kind.startswith("array"):
+        return F.concat(F.lit("<"), F.array_size(column), F.lit(" items>"))
+    if kind == "binary" or name in _DOCUMENT_COLUMNS:
+        return F.concat(F.lit("<"), F.octet_length(column), F.lit(" bytes>"))
+    return column

@@ -1,20 +1,21 @@
 import pytest
 from pyspark.sql import functions as F
 
+from roster_analytics.sources import filesystem
 from roster_analytics.sources.publishing import Publisher, run_key
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, stored_rows
 
 
 def test_a_table_replaces_earlier_output_and_gets_a_profile(spark, tmp_path):
     publisher = Publisher(spark, tmp_path)
     publisher.publish("numbers", spark.range(100))
-    table = spark.range(7).select(F.lit("é").alias("short"), F.lit("x" * 999).alias("long"))
+    table = spark.range(7).select(F.lit("é").alias("body"), F.lit("x" * 999).alias("nama"))
     assert_same_rows(publisher.publish("numbers", table), table)
     assert publisher.profile("numbers") == {
         "run_key": None,
         "row_count": 7,
-        "schema": {"short": "string", "long": "string"},
-        "preview": [{"short": "é", "long": "<999 characters>"}] * 5,
+        "schema": {"body": "string", "nama": "string"},
+        "preview": [{"body": "<2 bytes>", "nama": "x" * 999}] * 5,
     }
 
 
@@ -48,3 +49,35 @@ def test_the_run_key_follows_input_files_and_settings(spark, tmp_path):
     assert run_key(spark, [str(tmp_path)], "0.4") != first
     (tmp_path / "one").write_text("ab")
     assert run_key(spark, [str(tmp_path)], "0.3") != first
+
+
+def test_a_failed_write_leaves_the_earlier_table_and_profile(spark, tmp_path):
+    publisher = Publisher(spark, tmp_path)
+    publisher.publish("numbers", spark.range(3))
+    profile = publisher.profile("numbers")
+    failing = spark.range(8).where(F.assert_true(F.col("id") < 7, "stopped").isNull())
+    with pytest.raises(Exception, match="stopped"):
+        publisher.publish("numbers", failing)
+    assert sorted(row["id"] for row in stored_rows(tmp_path, "numbers")) == [0, 1, 2]
+    assert publisher.profile("numbers") == profile
+
+
+@pytest.mark.parametrize(("stop_at", "rows_until"), [("_superseded", 3), ("numbers.parquet", 5)])
+def test_a_stopped_switch_is_readable_and_completed_on_restart(
+    spark, tmp_path, monkeypatch, stop_at, rows_until
+):
+    def move(spark, source, target, original=filesystem.move):
+        if stop_at in target.removeprefix(str(tmp_path)):
+            raise InterruptedError
+        original(spark, source, target)
+
+    Publisher(spark, tmp_path, "monday").publish("numbers", spark.range(3))
+    publisher = Publisher(spark, tmp_path, "tuesday")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "move", move)
+        publisher.publish("numbers", spark.range(5))
+    assert publisher.read("numbers").count() == rows_until
+    assert publisher.profile("numbers")["row_count"] == rows_until
+
+    publisher.publish("numbers", spark.range(99))
+    assert len(stored_rows(tmp_path, "numbers")) == 5
