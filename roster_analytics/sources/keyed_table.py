@@ -1,28 +1,36 @@
 """Replacing all rows of some keys in a Parquet table, in one step and without rewriting it."""
 
+import json
 import re
 from collections.abc import Sequence
+from contextlib import suppress
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.sources import filesystem
 
-_SNAPSHOT = "snapshot"
-_CHANGE = "change"
-_WRITE_NAME = re.compile(f"[0-9]{{9}}-({_SNAPSHOT}|{_CHANGE})")
+_KINDS = _SNAPSHOT, _CHANGE, _SUMMARY = "snapshot", "change", "summary"
+_WRITE_NAME = re.compile(f"[0-9]{{9}}-({'|'.join(_KINDS)})")
+_FINISHED = "_SUCCESS"
+_LAST_FOLD = "_last_fold.json"
 
 
 class KeyedTable:
     """A folder of numbered Parquet writes: a snapshot, followed by changes to it.
 
-    A key's rows are those of the last write that mentions it. A write counts only once Spark has
-    marked it with `_SUCCESS`, so a stop never leaves a key half replaced. No write is ever altered
-    or removed, so a DataFrame read before a change still shows the earlier state. After
-    `max_changes` changes the table is folded into a new snapshot; the folders before that one are
-    no longer read and can be left to a retention policy. There must be one writer at a time.
+    A key's rows are those of the last write that mentions it. A write counts only once it is
+    marked with `_SUCCESS`, so a stop never leaves a key half replaced. No such write is ever
+    altered or removed, so a DataFrame read before a change still shows the earlier state. There
+    must be one writer at a time.
+
+    After `max_changes` changes they are folded: into a new snapshot if they have half the bytes of
+    the old one, and else into one summary of themselves. The cost of folding thus follows the bytes
+    changed. Readers start from the last fold, so older writes can be left to a retention policy.
 
     `schema` is needed only to write to the table, or to read one that may have no writes yet.
     """
@@ -43,58 +51,106 @@ class KeyedTable:
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with `rows`, unless an earlier run has started it."""
-        if not self._live_writes():
-            self._write(_SNAPSHOT, rows)
+        if not self.version():
+            self._write(_SNAPSHOT, self._marked(rows))
 
     def replace(self, rows: DataFrame, cleared_keys: DataFrame | None = None) -> None:
-        """Replace all rows of each key in `rows`. Further keys in `cleared_keys` lose theirs."""
-        self._write(_CHANGE, rows, cleared_keys)
-        if len(self._live_writes()) > self.max_changes:
-            self._write(_SNAPSHOT, self.read())
+        """Replace all rows of each key in `rows`. Further keys in `cleared_keys` lose theirs.
+
+        A change without any key leaves no trace.
+        """
+        self._write(_CHANGE, self._marked(rows, cleared_keys))
+        (base, *changes), _ = self._state()
+        if len(changes) < self.max_changes:
+            return
+        if 2 * sum(map(self._bytes, changes)) >= self._bytes(base):
+            self._write(_SNAPSHOT, self._marked(self.read()))
+        else:
+            self._write(_SUMMARY, self._latest(changes))
+        filesystem.write_hint(self.spark, self._path(_LAST_FOLD), json.dumps(self._state()[0]))
 
     def read(self) -> DataFrame:
         """The current rows. Null is a key like any other."""
-        writes = self._live_writes()
+        writes, _ = self._state()
         if not writes and self.schema is None:
             raise FileNotFoundError(f"{self.folder} holds no finished write")
         if not writes:
             return self.spark.createDataFrame([], self.schema)
-        rows = self._scan(writes).where(~F.col("_cleared"))
-        if len(writes) > 1:
-            last = self._scan(writes[1:]).groupBy(*self.keys).agg(F.max("_write").alias("_last"))
-            rows = join_on_keys(rows, last, self.keys, "left").where(
-                F.col("_last").isNull() | (F.col("_write") == F.col("_last"))
-            )
-        return rows.drop("_cleared", "_write", "_last")
+        return self._latest(writes).where(~F.col("_cleared")).drop("_cleared")
 
-    def _all_writes(self) -> list[str]:
-        return list(filter(_WRITE_NAME.fullmatch, filesystem.child_names(self.spark, self.folder)))
+    def version(self) -> int:
+        """A number that grows with every finished write, and is 0 before the first."""
+        return max(map(_number, self._state()[0]), default=0)
+
+    def _path(self, *names: str) -> str:
+        return filesystem.join(self.folder, *names)
+
+    def _exists(self, *names: str) -> bool:
+        return filesystem.exists(self.spark, self._path(*names))
+
+    def _bytes(self, write: str) -> int:
+        return filesystem.total_bytes(self.spark, self._path(write))
 
-    def _live_writes(self) -> list[str]:
-        """The finished writes from the last snapshot on, oldest first."""
+    def _state(self) -> tuple[list[str], int]:
+        """The writes that make up the table, oldest first, and the next free number."""
+        names = self._known_writes()
+        for number in count(max(map(_number, names), default=0) + 1):
+            later = list(filter(self._exists, (f"{number:09d}-{kind}" for kind in _KINDS)))
+            if not later:
+                break
+            names += later
         live = []
-        for name in reversed(self._all_writes()):
-            if filesystem.exists(self.spark, filesystem.join(self.folder, name, "_SUCCESS")):
-                live.append(name)
-                if name.endswith(_SNAPSHOT):
-                    break
-        return live[::-1]
+        for name in names:
+            if self._exists(name, _FINISHED):
+                staying = {_SNAPSHOT: 0, _SUMMARY: 1, _CHANGE: len(live)}[name.partition("-")[2]]
+                live[staying:] = [name]
+        return live, number
+
+    def _known_writes(self) -> list[str]:
+        """The writes as of the last fold. Only without that record is the folder listed."""
+        if self._exists(_LAST_FOLD):
+            with suppress(json.JSONDecodeError, Py4JJavaError):
+                return json.loads(filesystem.read_text(self.spark, self._path(_LAST_FOLD)))
+        return list(filter(_WRITE_NAME.fullmatch, filesystem.child_names(self.spark, self.folder)))
 
     def _scan(self, writes: Sequence[str]) -> DataFrame:
         reader = self.spark.read
         if self.schema is not None:
             stored = StructType(list(self.schema)).add("_cleared", "boolean").add("_write", "long")
             reader = reader.schema(stored)
-        return reader.parquet(*(filesystem.join(self.folder, name) for name in writes))
+        return reader.parquet(*map(self._path, writes))
+
+    def _latest(self, writes: Sequence[str]) -> DataFrame:
+        """Each key's rows and clearing marks from the last of these writes that has the key."""
+        rows = self._scan(writes)
+        if len(writes) > 1:
+            last = self._scan(writes[1:]).groupBy(*self.keys).agg(F.max("_write").alias("_last"))
+            rows = join_on_keys(rows, last, self.keys, "left").where(
+                F.col("_last").isNull() | (F.col("_write") == F.col("_last"))
+            )
+        return rows.drop("_write", "_last")
 
-    def _write(self, kind: str, rows: DataFrame, cleared_keys: DataFrame | None = None) -> None:
-        number = 1 + max((int(name.partition("-")[0]) for name in self._all_writes()), default=0)
+    def _marked(self, rows: DataFrame, cleared_keys: DataFrame | None = None) -> DataFrame:
         stored = rows.select(*self.schema.names, F.lit(False).alias("_cleared"))
-        if cleared_keys is not None:
-            markers = cleared_keys.select(*self.keys, F.lit(True).alias("_cleared"))
-            stored = stored.unionByName(markers, allowMissingColumns=True)
-        (
-            stored.withColumn("_write", F.lit(number).cast("long"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(filesystem.join(self.folder, f"{number:09d}-{kind}"))
-        )
+        if cleared_keys is None:
+            return stored
+        markers = cleared_keys.select(*self.keys, F.lit(True).alias("_cleared"))
+        return stored.unionByName(markers, allowMissingColumns=True)
+
+    def _write(self, kind: str, marked: DataFrame) -> None:
+        (live, number), tally = self._state(), Observation()
+        name = f"{number:09d}-{kind}"
+        with filesystem.draft_folder(self.spark, self._path(name)) as keep:
+            (
+                marked.withColumn("_write", F.lit(number).cast("long"))
+                .observe(tally, F.count("*").alias("rows"))
+                .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+                .parquet(self._path(name), mode="append")
+            )
+            if kind != _CHANGE or not live or tally.get["rows"]:
+                keep()
+                filesystem.write_text(self.spark, self._path(name, _FINISHED), "")
+
+
+def _number(write: str) -> int:
+    return int(write.partition("-")[0])

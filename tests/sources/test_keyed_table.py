@@ -1,5 +1,6 @@
 import pytest
 
+from roster_analytics.sources import filesystem
 from roster_analytics.sources.keyed_table import KeyedTable
 from tests.support.tables import assert_same_rows
 
@@ -54,3 +55,28 @@ def test_changes_are_folded_into_a_snapshot(table, rows):
     assert all("000000005-snapshot" in file for file in table.read().inputFiles())
     table.replace(rows(("b", 6)))
     assert_same_rows(table.read(), [("a", 1), ("a", 1), ("b", 6), (None, 5)])
+
+
+def test_an_empty_change_leaves_no_trace(table, rows, tmp_path):
+    before = sorted(tmp_path.rglob("*"))
+    table.replace(rows(), cleared_keys=rows())
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_small_changes_neither_rewrite_a_large_table_nor_list_its_history(
+    spark, tmp_path, rows, monkeypatch
+):
+    table = KeyedTable(spark, str(tmp_path), ["key"], rows().schema, max_changes=2)
+    table.create_if_absent(spark.range(50_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    table.replace(rows(("0", 1)), cleared_keys=rows(("1", 0)))
+    table.replace(rows(("0", 2)))
+
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "child_names")
+        table.replace(rows(("new", 3)))
+        writes = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert writes == {"000000001-snapshot", "000000006-summary"}
+
+    # The record of the last fold is damaged on purpose.
+    (tmp_path / "_last_fold.json").write_text("[")
+    assert_same_rows(table.read().where("key IN ('0', '1', 'new')"), [("0", 2), ("new", 3)])
