@@ -14,17 +14,19 @@ from roster_analytics.plans.refresh.responses import (
     TALLIED_FIELDS,
     explode_records,
     read_fetch_log,
+    last_fetches,
     response_lists,
     sound_responses,
 )
-from roster_analytics.plans.revisions.merging import collected_then, newer_responses
+from roster_analytics.plans.revisions.merging import collected_then, collection_times
 from roster_analytics.sources.scratch import materialize
 from roster_analytics.sources.tables import read_table
 
 
 def _revisions(records: DataFrame, log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The newer response of each district that is stored, with the time of its stored rows."""
-    revised = newer_responses(records, sound_responses(log, fields)).dropna(subset="collected_at")
+    current = last_fetches(sound_responses(log, fields)).join(collection_times(records), "data_id")
+    revised = current.where(F.col("fetched_at") > F.col("collected_at"))
     return materialize(revised, "revised-responses")
 
 

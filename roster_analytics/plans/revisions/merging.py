@@ -4,6 +4,9 @@ The stored tables are `KeyedTable`s in the output folder. The first run starts t
 folder; every run then writes only the keys that change, all in one step.
 """
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +23,9 @@ from roster_analytics.plans.refresh.report import (
 )
 from roster_analytics.plans.refresh.responses import (
     FIELD_NAMES,
+    answered,
     explode_records,
     last_fetches,
-    read_fetch_log,
     sound_responses,
 )
 from roster_analytics.plans.refresh.seats import SEAT_KEY, SEAT_SOURCES, read_seats
@@ -30,7 +33,7 @@ from roster_analytics.sources import filesystem
 from roster_analytics.sources.keyed_table import KeyedTable
 from roster_analytics.sources.publishing import pin_settings, run_key
 from roster_analytics.sources.scratch import materialize, output_folder
-from roster_analytics.sources.tables import read_table, table_path
+from roster_analytics.sources.tables import SCHEMAS, read_table, spread_over_cores, table_path
 
 
 def collection_times(records: DataFrame) -> DataFrame:
@@ -50,19 +53,29 @@ def latest_distinct_records(records: DataFrame) -> DataFrame:
     return collected_then(equal_rows.agg(F.count("*").alias("copies")), collection_times(records))
 
 
-def newer_responses(stored: DataFrame, responses: DataFrame) -> DataFrame:
+def unmerged_responses(
+    stored: DataFrame, data_dir: str, keep: Sequence[str] = FIELD_NAMES
+) -> DataFrame:
     """Each district's last sound response, if it is later than all of the district's stored rows.
 
-    `collected_at` is the time of those rows, and null for a district that has none. A response's
-    records stay packed in its one row, so that the join moves responses rather than candidates.
+    The log's narrow columns tell which fetches are later. Only their bodies are decoded, and only
+    the files that hold any are opened for that.
     """
-    current = last_fetches(responses).join(collection_times(stored), "data_id", "left")
-    return current.where(F.isnull("collected_at") | (F.col("fetched_at") > F.col("collected_at")))
+    spark, file = stored.sparkSession, F.col("_metadata.file_path")
+    fetches = answered(read_table(spark, data_dir, "fetch_log")).withColumn("file", file)
+    is_later = F.isnull("collected_at") | (F.col("fetched_at") > F.col("collected_at"))
+    later = join_on_keys(fetches, collection_times(stored), ["data_id"], "left").where(is_later)
+    later = materialize(later.select("fetch_id", "file"), "later-fetches")
+
+    files = [unquote(name) for (name,) in later.select("file").distinct().collect()]
+    log = spark.read.schema(SCHEMAS["fetch_log"]).parquet(*files)
+    log = spread_over_cores(log, table_path(data_dir, "fetch_log"))
+    return last_fetches(sound_responses(log.join(later, "fetch_id", "left_semi"), keep))
 
 
-def merge_responses(records: KeyedTable, log: DataFrame) -> None:
-    """Replace each district's stored records by those of a newer response that has any."""
-    records.replace(explode_records(newer_responses(records.read(), sound_responses(log))))
+def merge_responses(records: KeyedTable, data_dir: str) -> None:
+    """Replace each district's stored records by those of a newer logged response that has any."""
+    records.replace(explode_records(unmerged_responses(records.read(), data_dir)))
 
 
 def merge_seats(seats: KeyedTable, revised: DataFrame) -> DataFrame:
@@ -103,22 +116,28 @@ def report_from_tallies(tallies: DataFrame, seats: DataFrame, share: Share) -> D
 
 
 def refresh_report(
-    report: KeyedTable, tallies: KeyedTable, seats: DataFrame, log: DataFrame, share: Share
+    report: KeyedTable, tallies: KeyedTable, seats: DataFrame, data_dir: str, share: Share
 ) -> None:
     """Recompute the districts that newer responses take candidates from or add candidates to.
 
-    The tallies, which decide what counts as newer, are written last. After a stop in between, the
-    next run finds the same responses and writes the same report rows again.
+    The tallies, which decide what counts as newer, are written last. The touched districts are
+    noted first, under the tallies' version. A run that follows a stop therefore also redoes what
+    the stopped run wrote, even if still newer responses have moved those candidates on.
     """
     stored = tallies.read()
-    responses = sound_responses(log, keep=("partai", "dapil", "no_urut", "jenis_kelamin"))
-    incoming = request_tallies(explode_records(newer_responses(stored, responses)))
-    incoming = materialize(incoming, "incoming-tallies")
+    fields = ("partai", "dapil", "no_urut", "jenis_kelamin")
+    responses = unmerged_responses(stored, data_dir, fields)
+    incoming = materialize(request_tallies(explode_records(responses)), "incoming-tallies")
+    if incoming.isEmpty():
+        return
 
     replaced_ids = incoming.select("data_id").distinct()
     outgoing = join_on_keys(stored, replaced_ids, ["data_id"], "left_semi")
     staying = join_on_keys(stored, replaced_ids, ["data_id"], "left_anti")
-    touched = outgoing.unionByName(incoming).select(*SEAT_KEY).distinct()
+    notes = filesystem.join(report.folder, "touched", f"{tallies.version():09d}")
+    districts = outgoing.unionByName(incoming).select(*SEAT_KEY).distinct()
+    districts.write.mode("append").parquet(notes)
+    touched = stored.sparkSession.read.schema(districts.schema).parquet(notes)
     affected = join_on_keys(staying, touched, SEAT_KEY, "left_semi").unionByName(incoming)
 
     report.replace(report_from_tallies(affected, seats, share), cleared_keys=touched)
@@ -143,7 +162,7 @@ def upsert_candidate_lists(
     """Merge newer responses into the stored candidate records, one whole district at a time."""
     first_rows = read_table(spark, data_dir, "candidate_records")
     records = _stored_table(output_folder(spark, output_dir), "records", first_rows, ["data_id"])
-    merge_responses(records, read_fetch_log(spark, data_dir))
+    merge_responses(records, data_dir)
     return records.read()
 
 
@@ -172,5 +191,5 @@ def incremental_report_refresh(
     tallies = _stored_table(folder, "report_tallies", first_tallies, ["data_id"])
     first_report = report_from_tallies(tallies.read(), seats, share)
     report = _stored_table(folder, "report", first_report, SEAT_KEY)
-    refresh_report(report, tallies, seats, read_fetch_log(spark, data_dir), share)
+    refresh_report(report, tallies, seats, data_dir, share)
     return report.read()

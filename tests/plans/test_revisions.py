@@ -1,4 +1,5 @@
 from collections import defaultdict
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,6 +81,51 @@ def test_a_stopped_refresh_can_be_run_again(spark, revised, tmp_path, monkeypatc
     assert_same_rows(report, defined("incremental_report_refresh", revised))
 
 
+@pytest.mark.parametrize("writes_before_the_stop", [0, 1, 2])
+def test_the_log_may_grow_between_a_stop_and_the_restart(
+    spark, tmp_path, monkeypatch, writes_before_the_stop
+):
+    def fetch(number, district):
+        return number, national_id(1), at(number), 200, body(payload_row(district=district))
+
+    stored = [(national_id(1), "A", "OLD", 1, "Calon", "PEREMPUAN", at())]
+    source = write_tables(tmp_path / "source", candidate_records=stored)
+    append_rows(source, "fetch_log", [fetch(1, "TYPO")])
+    allowed = iter([KeyedTable.replace] * writes_before_the_stop)
+
+    with monkeypatch.context() as patch, suppress(StopIteration):
+        patch.setattr(KeyedTable, "replace", lambda *rows, **keys: next(allowed)(*rows, **keys))
+        merging.incremental_report_refresh(spark, source, tmp_path)
+    append_rows(source, "fetch_log", [fetch(2, "OLD")])
+    report = merging.incremental_report_refresh(spark, source, tmp_path)
+    assert_same_rows(report.select("dapil", "jumlah_calon"), [("OLD", 1)])
+
+
+@pytest.mark.parametrize(
+    "job", [merging.upsert_candidate_lists, merging.incremental_report_refresh]
+)
+def test_a_repeated_merge_decodes_and_writes_nothing_old(spark, tmp_path, monkeypatch, job):
+    def fetch(number, code, day):
+        return number, national_id(code), at(day), 200, body(payload_row(f"P{number}"))
+
+    def decode(log, keep, original=merging.sound_responses):
+        opened = sum("fetch_log" in file for file in log.inputFiles())
+        decoded.append((sorted(row.fetch_id for row in log.collect()), opened))
+        return original(log, keep)
+
+    decoded, output = [], tmp_path / "output"
+    monkeypatch.setattr(merging, "sound_responses", decode)
+    source = write_tables(tmp_path / "the source", fetch_log=[fetch(1, 1, 5), fetch(2, 2, 5)])
+    job(spark, source, output)
+    files = sorted(output.rglob("*"))
+    job(spark, source, output)
+    assert sorted(output.rglob("*")) == files
+
+    append_rows(source, "fetch_log", [fetch(3, 1, 4), fetch(4, 2, 6), fetch(5, 3, 1)])
+    assert_same_rows(job(spark, source, output).select("partai"), [("P1",), ("P4",), ("P5",)])
+    assert decoded == [([1, 2], 1), ([], 0), ([4, 5], 1)]
+
+
 def test_merged_seats_match_brute_force(spark, data_dir, tmp_path):
     stored = list(bag(defined("district_seats", data_dir)).elements())
     documents = bag(defined("district_seats", write_as_row_tables(data_dir, tmp_path)))
