@@ -10,11 +10,19 @@ from roster_analytics.functions.times import microseconds, period_start
 from roster_analytics.operators.copies import distinct_in_stream
 from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.plans.refresh.districts import expected_requests
-from roster_analytics.sources.publishing import pin_settings
+from roster_analytics.sources.publishing import Publisher, pin_settings, run_key
 from roster_analytics.sources.sites import HTTP_OK
-from roster_analytics.sources.tables import read_table
+from roster_analytics.sources.tables import read_table, table_path
 from roster_analytics.streaming.log_stream import LogStream
 
+_PROGRESS_BUCKETS = 1024
+
+
+def _with_bucket(requests: DataFrame) -> DataFrame:
+    """Add a hash of the id, by which stored rows are ordered so that a scan can skip the rest."""
+    bucket = F.pmod(F.hash("data_id"), F.lit(_PROGRESS_BUCKETS))
+    return requests.withColumn("bucket", bucket).sortWithinPartitions("bucket")
+
 
 def first_answers(log: DataFrame) -> DataFrame:
     """Each tried `data_id` with `answered_at`, the time of its first status 200 if it had one."""
@@ -22,11 +30,12 @@ def first_answers(log: DataFrame) -> DataFrame:
     return log.groupBy("data_id").agg(F.min(answer_time).alias("answered_at"))
 
 
-def progress_by_tier(requests: DataFrame, tried: DataFrame) -> DataFrame:
-    """How many of each tier's expected requests are among the `first_answers`, and answered."""
+def progress_by_bucket(requests: DataFrame, tried: DataFrame) -> DataFrame:
+    """Per bucket and tier, the expected requests that are in `first_answers`, and answered."""
+    answers = tried.select("data_id", "answered_at", F.lit(True).alias("was_tried"))
     return (
-        requests.join(tried.withColumn("was_tried", F.lit(True)), "data_id", "left")
-        .groupBy(tier_of_request(F.col("data_id")).alias("jenis_dapil"))
+        requests.join(answers, "data_id", "left")
+        .groupBy("bucket", tier_of_request(F.col("data_id")).alias("jenis_dapil"))
         .agg(
             F.count("*").alias("expected"),
             F.count("was_tried").alias("tried"),
@@ -36,6 +45,13 @@ def progress_by_tier(requests: DataFrame, tried: DataFrame) -> DataFrame:
     )
 
 
+def progress_by_tier(buckets: DataFrame) -> DataFrame:
+    """Add up the subtotals of `progress_by_bucket`."""
+    sums = (F.sum(name).alias(name) for name in ("expected", "tried", "answered"))
+    latest = F.max("last_progress_at").alias("last_progress_at")
+    return buckets.groupBy("jenis_dapil").agg(*sums, latest)
+
+
 def _distinct_fetches(log: DataFrame) -> DataFrame:
     return distinct_in_stream(log.drop("body", "error_text"), "fetch_id")
 
@@ -104,22 +120,35 @@ def stream_coverage_progress(
 ) -> DataFrame:
     """Follow a crawl: how many expected districts of each tier were tried and have answered.
 
-    The state is one time per district, which copies and late rows can't spoil. The table
-    `coverage_progress/tiers` is brought up to date after every batch.
+    The state is one time per district, which copies and late rows can't spoil. The expected ids are
+    stored once, in buckets. A batch recounts only the buckets that it touches, and then brings the
+    table `coverage_progress/tiers` up to date from the buckets' subtotals.
     """
     stream = LogStream(spark, "coverage_progress", data_dir, output_dir, poll_seconds)
-    requests = expected_requests(read_table(spark, data_dir, "district_codes"))
+    sheet_key = run_key(spark, [table_path(data_dir, "district_codes")])
+    requests = _with_bucket(expected_requests(read_table(spark, data_dir, "district_codes")))
+    requests = Publisher(spark, stream.folder, sheet_key).publish("expected", requests)
+
     answers = first_answers(stream.log)
-    tried = stream.table("tried", ["data_id"], answers.schema)
-    tiers = stream.table("tiers", ["jenis_dapil"], progress_by_tier(requests, tried.read()).schema)
+    tried = stream.table("tried", ["bucket", "data_id"], _with_bucket(answers).schema)
+    all_buckets = progress_by_bucket(requests, tried.read())
+    buckets = stream.table(f"buckets/{sheet_key}", ["bucket"], all_buckets.schema)
+    tiers = stream.table("tiers", ["jenis_dapil"], progress_by_tier(all_buckets).schema)
+    if not buckets.version():
+        tiers.replace(progress_by_tier(all_buckets), cleared_keys=tiers.read())
+        buckets.create_if_absent(all_buckets)
 
     def update(changed: DataFrame) -> None:
-        tried.replace(changed)
-        tiers.replace(progress_by_tier(requests, tried.read()))
+        changed = _with_bucket(changed).persist()
+        try:
+            tried.replace(changed)
+            touched = F.col("bucket").isin(changed.select(F.collect_set("bucket")).first()[0])
+        finally:
+            changed.unpersist()
+        buckets.replace(progress_by_bucket(requests.where(touched), tried.read().where(touched)))
+        tiers.replace(progress_by_tier(buckets.read()))
 
     stream.apply_changes(answers, update)
-    # Before the log's first file there is no batch, yet the expected districts are known.
-    tiers.create_if_absent(progress_by_tier(requests, tried.read()))
     return tiers.read()
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from roster_analytics.catalog import JOBS_BY_AREA
 from roster_analytics.election import NATIONAL
+from roster_analytics.sources.keyed_table import KeyedTable
 from roster_analytics.streaming.candidates import stream_candidate_ingest, stream_quota_monitor
 from roster_analytics.streaming.crawl_health import (
     stream_coverage_progress,
@@ -15,7 +16,7 @@ from roster_analytics.streaming.crawl_health import (
     stream_fetch_health,
 )
 from tests.support.awkward import awkward_tables
-from tests.support.documents import body, payload_row
+from tests.support.documents import body, national_id, payload_row
 from tests.support.tables import append_rows, assert_same_rows, at, defined, write_tables
 
 
@@ -96,3 +97,26 @@ def test_a_polling_stream_picks_up_new_files_and_leaves_the_session_as_it_was(sp
         follower.join()
     assert_same_rows(results[0].select("fetches", "answered"), [(2, 1)])
     assert spark.conf.getAll == settings
+
+
+def test_a_progress_batch_recounts_only_its_buckets_without_the_sheet(spark, tmp_path, monkeypatch):
+    def replace(table, rows, original=KeyedTable.replace):
+        scanned.extend(rows.inputFiles())
+        written[table.keys[-1]] = rows.count()
+        original(table, rows)
+
+    codes = [(str(code), NATIONAL) for code in range(300)]
+    source = write_tables(tmp_path / "source", district_codes=codes)
+    stream_coverage_progress(spark, source, tmp_path)
+    append_rows(source, "fetch_log", [(1, national_id(7), at(), 200)])
+    scanned, written = [], {}
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "replace", replace)
+        progress = stream_coverage_progress(spark, source, tmp_path)
+    assert_same_rows(progress, [(NATIONAL, 300, 1, 1, at())])
+    assert written == {"data_id": 1, "bucket": 1, "jenis_dapil": 1}
+    assert scanned and not any("district_codes" in file for file in scanned)
+
+    append_rows(source, "district_codes", [("300", NATIONAL)])
+    progress = stream_coverage_progress(spark, source, tmp_path)
+    assert_same_rows(progress, [(NATIONAL, 301, 1, 1, at())])
