@@ -5,7 +5,8 @@ parts; nothing is compared with everything, and no match is missed.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 from roster_analytics.functions.numbers import divide_down
 from roster_analytics.operators.components import connected_components
 from roster_analytics.operators.fingerprints import deletion_hashes
-from roster_analytics.operators.joins import join_on_keys
+from roster_analytics.operators.joins import join_on_keys, salted_join
 from roster_analytics.operators.signatures import shared_signatures
+from roster_analytics.sources.scratch import materialize
 
 _DIGEST_LENGTH = 64
 _SEGMENTS = 6
+# The two segments that edits may hit, and by how many characters each may have grown.
+_EDITED = list(combinations(range(_SEGMENTS), 2))
+_GROWTHS = list(product([-1, 0, 1], repeat=2))
 
 
 def cluster_by_single_edits(texts: DataFrame, column: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -59,43 +64,91 @@ def _single_edit_links(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def within_two_edits(probes: DataFrame, options: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All distinct `probe`, `option` and `distance` with equal `keys` and a distance up to 2.
+    """All distinct `probe`, `option` and `distance` with equal `keys` and a distance up to 2."""
+    groups, is_probe = meeting_groups(probes, options, keys), F.col("is_probe")
+    sought = groups.where(is_probe).withColumnRenamed("text", "probe").drop("is_probe")
+    filed = groups.where(~is_probe).withColumnRenamed("text", "option").drop("is_probe")
+    return (
+        salted_join(sought, filed, [*keys, "parts"], sizes=("probes", "options"))
+        .select(*keys, "probe", "option", F.levenshtein("probe", "option", 2).alias("distance"))
+        .where(F.col("distance") >= 0)
+        .distinct()
+    )
+
+
+def meeting_groups(probes: DataFrame, options: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Small groups, by `keys` and `parts`, in which all probes and options within two edits meet.
 
     An option is cut into six segments, of which two edits spare at least four. It is filed under
-    each choice of four, and a probe looks up each choice at every shift that the edits allow. The
-    number of lookups is the same for any length of text.
+    each choice of four, and a probe looks up each choice at every shift that the edits allow. Texts
+    that differ only in the other two segments crowd into one group. As long as cutting such a group
+    makes fewer rows than pairing it, it is cut again in the same way, on just the differing rest.
+
+    A row has a `text`, whether it `is_probe`, and its group's numbers of `probes` and `options`.
     """
-    filed = _spared_parts(options.select(*keys, "option"), keys, "option", [0])
-    sought = _spared_parts(probes.select(*keys, "probe"), keys, "probe", [-1, 0, 1])
-    met = sought.join(filed.hint("merge"), [*keys, "parts"]).drop("parts").distinct()
-    distance = F.levenshtein("probe", "option", 2)
-    return met.withColumn("distance", distance).where(F.col("distance") >= 0)
-
-
-def _spared_parts(
-    texts: DataFrame, keys: Sequence[str], column: str, growths: Sequence[int]
-) -> DataFrame:
-    """Add `parts`: a hash of the text around two segments, each grown by one of `growths`."""
-    choices = [
-        [*edited, *grown]
-        for edited in combinations(range(_SEGMENTS), 2)
-        for grown in product(growths, repeat=2)
-    ]
+    sides = (
+        probes.select(*keys, F.col("probe").alias("text"), F.lit(True).alias("is_probe")),
+        options.select(*keys, "option", F.lit(False)),
+    )
+    texts = sides[0].union(sides[1]).dropna().distinct()
+    crowded = texts.withColumns({"parts": F.lit(0), "rest": F.col("text")})
+    sought, filed = F.col("probes"), F.col("options")
+    cutting_cost = len(_EDITED) * (sought * len(_GROWTHS) + filed)
+    worth_cutting = F.col("can_shrink") & (sought * filed > cutting_cost)
+    settled = []
+    while True:
+        groups = materialize(_counted(_cut(crowded, keys), keys), "edit-groups")
+        settled.append(groups.where(~worth_cutting).drop("rest", "can_shrink"))
+        if (crowded := groups.where(worth_cutting)).isEmpty():
+            return reduce(lambda some, more: some.union(more), settled)
+
+
+def _cut(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each two segments of `rest` that edits may have hit, hash all else into `parts`."""
+
+    def choices(growths: Sequence[tuple[int, int]]) -> Column:
+        listed = [[*edited, *grown] for edited in _EDITED for grown in growths]
+        return F.from_json(F.lit(str(listed)), "array<array<int>>")
+
     first, second, first_growth, second_growth = (F.col("choice")[index] for index in range(4))
-    text = F.col(column)
-    length = F.length(text) - first_growth - second_growth
+    rest = F.col("rest")
+    length = F.length(rest) - first_growth - second_growth
 
     def start(segment: Column) -> Column:
         return divide_down(segment * length, _SEGMENTS).cast("int")
 
-    before = F.left(text, start(first))
-    resumes = start(first + 1)
-    between = F.substring(text, resumes + first_growth + 1, start(second) - resumes)
-    after = F.right(text, length - start(second + 1))
-    parts = F.xxhash64(length, first, second, before, between, after)
-    all_choices = F.from_json(F.lit(str(choices)), "array<array<int>>")
+    bounds = [
+        F.lit(0),
+        start(first),
+        start(first + 1) + first_growth,
+        start(second) + first_growth,
+        start(second + 1) + first_growth + second_growth,
+        F.length(rest),
+    ]
+    before, one, between, other, after = (
+        F.substring(rest, begin + 1, end - begin) for begin, end in pairwise(bounds)
+    )
+    own_choices = F.when(F.col("is_probe"), choices(_GROWTHS)).otherwise(choices([(0, 0)]))
     return (
-        texts.withColumn("choice", F.explode(all_choices))
-        .where(length >= 0)
-        .select(*keys, column, parts.alias("parts"))
+        texts.withColumn("choice", F.explode(own_choices))
+        .where((length >= 0) & (bounds[1] <= bounds[2]) & (bounds[3] <= bounds[4]))
+        .select(
+            *keys,
+            "text",
+            "is_probe",
+            F.xxhash64("parts", length, first, second, before, between, after).alias("parts"),
+            F.concat(one, other).alias("rest"),
+        )
+        .distinct()
+    )
+
+
+def _counted(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the groups that have both a probe and an option, and add their sizes."""
+    is_probe = F.col("is_probe")
+    sizes = members.groupBy(*keys, "parts").agg(
+        F.count_if(is_probe).alias("probes"),
+        F.count_if(~is_probe).alias("options"),
+        F.bool_or(~is_probe & (F.length("rest") > 2)).alias("can_shrink"),
     )
+    return join_on_keys(members, sizes.where(F.least("probes", "options") > 0), [*keys, "parts"])

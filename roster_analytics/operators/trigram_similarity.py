@@ -1,35 +1,35 @@
 """Pairs of texts with similar sets of trigrams, found by MinHash banding and then measured exactly.
 
-Texts meet only if they agree in all five minimum hashes of a band, which dissimilar texts hardly
-ever do, however many of them share a scope or a common trigram (Broder, "On the Resemblance and
-Containment of Documents", 1997).
+Texts meet only if they pass two filters at once. They must agree in all five minimum hashes of a
+band, which dissimilar texts hardly ever do (Broder, "On the Resemblance and Containment of
+Documents", 1997). And with their trigrams in order of rarity, they must share one so early that
+enough are left to reach the threshold (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection", 2008). The second filter loses no pair, and keeps texts apart that merely have a long
+part in common, such as a first name.
 """
 
 import math
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.numbers import divide_down, divide_up
 from roster_analytics.operators import fingerprints
 from roster_analytics.operators.joins import join_on_keys, salted_join
 from roster_analytics.operators.signatures import shared_signatures
 from roster_analytics.sources.scratch import materialize
 
-_HASHES_PER_BAND = 5
-# A trigram is rare in a band if at most one in this many of the band's texts has it.
-_RARE_ONE_IN = 16
+HASHES_PER_BAND = 5
+
+# The texts of a bucket share a band and a trigram, and may meet exactly the same others.
+_BUCKET = ["group", "size", "largest_partner"]
 
 
 def similar_pairs(
-    texts: DataFrame,
-    column: str,
-    scope: Sequence[str],
-    threshold: float,
-    miss_rate: float = 0.01,
-    crowded_above: int = 200,
+    texts: DataFrame, column: str, scope: Sequence[str], threshold: float, miss_rate: float = 0.01
 ) -> DataFrame:
     """`text_a` < `text_b` of one scope whose Jaccard `similarity` is at least `threshold`.
 
@@ -38,38 +38,34 @@ def similar_pairs(
     match nothing. `texts` has one row per non-null scope and text; it is read twice, so
     materialize it first if it is costly.
     """
-    text = F.col("text")
-    texts = texts.select(*scope, F.col(column).alias("text")).where(F.length(text) >= 3)
+    pairs = candidate_pairs(texts, column, scope, threshold, miss_rate).distinct()
+    one, other = _trigrams("text_a"), _trigrams("text_b")
+    similarity = F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
+    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+
+
+def candidate_pairs(
+    texts: DataFrame, column: str, scope: Sequence[str], threshold: float, miss_rate: float = 0.01
+) -> DataFrame:
+    """The pairs that pass both filters, once for each band and trigram that they meet in."""
+    texts = texts.select(*scope, F.col(column).alias("text")).where(F.length("text") >= 3)
     bands = bands_needed(threshold, miss_rate)
-    signatures = partial(fingerprints.minhash_bands, bands=bands, hashes_per_band=_HASHES_PER_BAND)
-    trigrams = F.array_distinct(F.arrow_udf(fingerprints.trigrams, "array<bigint>")(text))
-    members = shared_signatures(texts, scope, "text", signatures).drop("place")
-    members = materialize(members.withColumn("trigrams", trigrams), "band-members")
-
-    is_crowded = F.col("sharers") > crowded_above
-    if not members.where(is_crowded).isEmpty():
-        split = _split_crowded(members.where(is_crowded), scope, threshold)
-        members = members.where(~is_crowded).unionByName(materialize(split, "split-bands"))
-
-    side_a, side_b = (
-        members.withColumnsRenamed({"text": f"text_{side}", "trigrams": f"trigrams_{side}"})
-        for side in "ab"
-    )
-    size_a, size_b = F.size("trigrams_a"), F.size("trigrams_b")
-    common = F.size(F.array_intersect("trigrams_a", "trigrams_b"))
-    similarity = common / (size_a + size_b - common)
-    # Ordered by cost: most pairs fail before their trigrams are intersected even twice.
-    is_match = (
-        (F.col("text_a") < F.col("text_b"))
-        & (F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold)
-        & (common / F.greatest(size_a, size_b) >= threshold)
-        & (similarity >= threshold)
-    )
+    signatures = partial(fingerprints.minhash_bands, bands=bands, hashes_per_band=HASHES_PER_BAND)
+    members = _distinct_bands(shared_signatures(texts, scope, "text", signatures), scope)
+    postings = materialize(_postings(members, scope, Fraction(str(threshold))), "trigram-postings")
+    meetings = materialize(_compatible_buckets(postings), "bucket-pairs")
+
+    def side(name: str) -> DataFrame:
+        own = meetings.select("*", *(f"{name}.{field}" for field in _BUCKET))
+        return join_on_keys(postings, own, _BUCKET).select(
+            *scope, *meetings.columns, F.col("text").alias(f"text_{name}")
+        )
+
+    ends = F.col("text_one"), F.col("text_other")
     return (
-        salted_join(side_a, side_b, ["signature", *scope], sizes=("sharers", "sharers"))
-        .where(is_match)
-        .select(*scope, "text_a", "text_b", similarity.alias("similarity"))
-        .distinct()
+        salted_join(side("one"), side("other"), ["one", "other", *scope], ("n_one", "n_other"))
+        .where((F.col("one") != F.col("other")) | (ends[0] < ends[1]))
+        .select(*scope, F.least(*ends).alias("text_a"), F.greatest(*ends).alias("text_b"))
     )
 
 
@@ -77,39 +73,67 @@ def bands_needed(threshold: float, miss_rate: float) -> int:
     """How many bands it takes for a pair at the threshold to be missed only at `miss_rate`."""
     if not (0.5 <= threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold must lie in [0.5, 1) and the miss rate in (0, 1)")
-    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**_HASHES_PER_BAND)))
+    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**HASHES_PER_BAND)))
+
+
+def _trigrams(text: str) -> Column:
+    return F.array_distinct(F.arrow_udf(fingerprints.trigrams, "array<bigint>")(text))
 
 
-def _split_crowded(members: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
-    """Replace crowded bands by one smaller group per rare trigram, without losing a similar pair.
+def _distinct_bands(members: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each text with its shared `bands`, of which those with the very same texts count as one."""
+    members, band = materialize(members, "band-members"), [*scope, "signature"]
+    contents = members.groupBy(*band).agg(F.bit_xor(F.xxhash64("text")).alias("content"))
+    texts = join_on_keys(members, contents, band).groupBy(*scope, "text")
+    return materialize(texts.agg(F.collect_set("content").alias("bands")), "banded-texts")
 
-    A band gets crowded when many texts have a long part in common, such as a first name. Put each
-    text's trigrams in order of their frequency in the band, and two similar texts must share one
-    of their first few (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Trigrams
-    that aren't rare form a single group, so that a crowd of true look-alikes is compared only once.
+
+def _postings(members: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
+    """Each text in one bucket per shared band and trigram that could be a similar pair's rarest.
+
+    Texts of sizes a and b are similar only if they share at least t / (1 + t) * (a + b) trigrams.
+    The number that is left from a trigram on thus limits the size of a partner that it brings.
     """
-    member, group = [*scope, "signature", "text"], [*scope, "signature", "trigram"]
-    trigrams = members.select(*member, "sharers", F.explode("trigrams").alias("trigram"))
-    frequencies = trigrams.groupBy(*group).count()
-
-    is_rare = F.col("count") * _RARE_ONE_IN <= F.col("sharers")
-    subgroup = F.struct(
-        F.when(is_rare, F.col("count")).otherwise(F.col("sharers")).alias("sharers"),
-        F.when(is_rare, F.col("trigram")).alias("trigram"),
-    )
+    trigrams = members.select(*scope, "text", F.explode(_trigrams("text")).alias("trigram"))
+    frequencies = trigrams.groupBy(*scope, "trigram").count()
     ordered = (
-        join_on_keys(trigrams, frequencies.hint("merge"), group)
-        .groupBy(*member)
-        .agg(
-            F.collect_list("trigram").alias("trigrams"),
-            F.sort_array(F.collect_list(subgroup)).alias("by_rarity"),
+        join_on_keys(trigrams, frequencies, [*scope, "trigram"])
+        .groupBy(*scope, "text")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "trigram"))).alias("by_rarity"))
+    )
+    size, (share, whole) = F.size("by_rarity").cast("long"), threshold.as_integer_ratio()
+    first_few = F.slice("by_rarity", 1, (size - divide_up(size * share, whole) + 1).cast("int"))
+    largest_partner = divide_down((size - F.col("place")) * (share + whole), share) - size
+    return (
+        ordered.join(members, [*scope, "text"])
+        .select("*", F.posexplode(first_few).alias("place", "entry"))
+        .where(F.col("entry.count") > 1)
+        .withColumn("band", F.explode("bands"))
+        .select(
+            *scope,
+            "text",
+            F.xxhash64(*scope, "band", "entry.trigram").alias("group"),
+            size.alias("size"),
+            largest_partner.alias("largest_partner"),
         )
     )
-    may_lack = F.floor(F.size("trigrams") * (1 - Decimal(str(threshold)))).cast("int")
-    first_few = F.array_distinct(F.slice("by_rarity", 1, may_lack + 1))
+
+
+def _compatible_buckets(postings: DataFrame) -> DataFrame:
+    """The buckets `one` and `other` whose sizes allow a similar pair, with their numbers of texts.
+
+    The lengths of the texts bound a group's buckets, however many texts it has.
+    """
+    buckets = postings.groupBy(*_BUCKET).count()
+    left, right = (
+        buckets.select("group", F.struct(*_BUCKET).alias(name), F.col("count").alias(f"n_{name}"))
+        for name in ("one", "other")
+    )
+    one, other = F.col("one"), F.col("other")
     return (
-        ordered.select(*member, "trigrams", F.inline(first_few))
-        .where(F.col("sharers") > 1)
-        .withColumn("signature", F.xxhash64("signature", "trigram"))
-        .drop("trigram")
+        left.join(right, "group")
+        .where((one < other) | ((one == other) & (F.col("n_one") > 1)))
+        .where(one["size"] <= other["largest_partner"])
+        .where(other["size"] <= one["largest_partner"])
+        .drop("group")
     )
