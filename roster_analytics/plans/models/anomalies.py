@@ -2,6 +2,9 @@
 
 What is normal is learnt twice over: for each district from its own responses, and for each tier
 from its districts. Every district counts once in the tier's norms, however often it was polled.
+
+Most districts answer only once. The site prints the parties in one order everywhere, so such a list
+is judged by whether it starts or ends at a party where other districts' lists hardly ever do.
 """
 
 from collections.abc import Callable
@@ -11,7 +14,9 @@ from pyspark.sql import functions as F
 
 from roster_analytics.functions.candidates import is_unrecognised
 from roster_analytics.functions.districts import tier_of_request
+from roster_analytics.functions.text import upper_case
 from roster_analytics.operators.joins import join_on_keys
+from roster_analytics.operators.ranking import running_totals
 from roster_analytics.plans.refresh.responses import (
     FETCH_ORDER,
     answered,
@@ -28,10 +33,12 @@ _LEAST_SPREAD = 0.08
 _QUARTILE_RANGE = 1.349
 # The score of a list that seems to be another district's, by its name or by its very rows.
 _OTHER_DISTRICT_SCORE = 10.0
+# What the parties' shares predict about a list's ends weighs as much as this many districts seen.
+_PRIOR_DISTRICTS = 5
 
 
 def measure_responses(log: DataFrame) -> DataFrame:
-    """Each distinct well-formed response with its rows, the `dapil` it names and its `FAULTS`.
+    """Each distinct well-formed response with its rows, `parties`, `dapil` and `FAULTS`.
 
     A response is measured within its own row, so no record is shuffled.
     """
@@ -57,6 +64,7 @@ def measure_responses(log: DataFrame) -> DataFrame:
         "payload_rows",
         majority_district.alias("dapil"),
         F.xxhash64(records).alias("digest"),
+        F.array_distinct(F.transform(records["partai"], upper_case)).alias("parties"),
         rows_where(has_blank).alias("blank_fields"),
         rows_where(lambda row: is_unrecognised(row["jenis_kelamin"])).alias("unrecognised_genders"),
         rows_where(breaks_numbering).alias("misnumbered"),
@@ -67,6 +75,43 @@ def _median(value: Column | str) -> Column:
     return F.percentile_approx(value, 0.5)
 
 
+def _party_norms(districts: DataFrame) -> DataFrame:
+    """Per tier and `party`, how surprising it is that a list starts, or ends, with that party.
+
+    A surprise is the negative logarithm of a chance. The chance is taken from the other districts
+    where the party runs, and for a rare party from how many districts the parties beyond it reach.
+    """
+    place, count, tier = F.col("place"), F.size("parties"), "jenis_dapil"
+    parties = (
+        districts.select(tier, "parties", F.posexplode("parties").alias("place", "party"))
+        .groupBy(tier, "party")
+        .agg(
+            F.count("*").alias("runs"),
+            F.round(F.avg((place + 0.5) / count), 6).alias("position"),
+            F.count_if(place == 0).alias("starts"),
+            F.count_if(place == count - 1).alias("ends"),
+        )
+    )
+    absence = -F.log1p(-F.col("runs") / (F.col("count") + 1))
+    parties = join_on_keys(parties, districts.groupBy(tier).count(), [tier])
+    parties = materialize(parties.withColumn("absence", absence), "party-order")
+    positions = parties.groupBy(tier, "position").agg(F.sum("absence").alias("own"))
+    totals = positions.groupBy(tier).agg(F.sum("own").alias("total"))
+    reached = running_totals(positions, [tier], F.col("position"), {"reached": "own"})
+
+    def surprise(seen: str, predicted: Column) -> Column:
+        by_others = F.greatest(F.col(seen) - 1, F.lit(0))
+        prior = _PRIOR_DISTRICTS * F.exp(-F.least(predicted, F.lit(_OTHER_DISTRICT_SCORE)))
+        return -F.log((by_others + prior) / (F.col("runs") - 1 + _PRIOR_DISTRICTS))
+
+    return join_on_keys(parties, join_on_keys(reached, totals, [tier]), [tier, "position"]).select(
+        tier,
+        "party",
+        surprise("starts", F.col("reached") - F.col("own")).alias("start_surprise"),
+        surprise("ends", F.col("total") - F.col("reached")).alias("end_surprise"),
+    )
+
+
 def _with_norms(measures: DataFrame) -> DataFrame:
     """Add what is usual for each response's district and tier, and who first gave its rows."""
     rows = F.col("payload_rows")
@@ -76,8 +121,11 @@ def _with_norms(measures: DataFrame) -> DataFrame:
         (-_median(-rows)).alias("usual_rows"),
         F.mode("dapil", deterministic=True).alias("usual_dapil"),
         F.stddev(F.log1p(rows)).alias("own_spread"),
+        F.count("*").alias("responses"),
+        F.max_by("parties", F.struct(rows, *FETCH_ORDER)).alias("parties"),
         *((F.sum(fault) / F.sum(rows)).alias(fault) for fault in FAULTS),
     )
+    districts = materialize(districts, "district-norms")
     quartiles = F.percentile_approx(F.log1p("usual_rows"), [0.25, 0.5, 0.75])
     tiers = districts.groupBy("jenis_dapil").agg(
         quartiles[1].alias("tier_size"),
@@ -88,10 +136,15 @@ def _with_norms(measures: DataFrame) -> DataFrame:
     first_giver = F.min_by("data_id", F.struct(*FETCH_ORDER)).alias("first_giver")
     for key, norms in {
         "digest": filled.groupBy("digest").agg(first_giver),
-        "data_id": districts.select("data_id", "usual_rows", "usual_dapil"),
+        "data_id": districts.select("data_id", "usual_rows", "usual_dapil", "responses"),
         "jenis_dapil": tiers,
     }.items():
         measures = join_on_keys(measures, norms, [key], "left")
+
+    parties, keys = materialize(_party_norms(districts), "party-norms"), ["jenis_dapil", "party"]
+    for surprise, place in {"start_surprise": 1, "end_surprise": -1}.items():
+        outermost = measures.withColumn("party", F.try_element_at("parties", F.lit(place)))
+        measures = join_on_keys(outermost, parties.select(*keys, surprise), keys, "left")
     return measures
 
 
@@ -112,6 +165,8 @@ def _signals() -> dict[str, Column]:
     return {
         "shorter_than_usual": shortness(F.log1p("usual_rows"), "own_spread"),
         "short_for_its_tier": shortness(F.col("tier_size"), "tier_spread"),
+        "starts_late": F.when(F.col("responses") == 1, F.col("start_surprise")),
+        "ends_early": F.when(F.col("responses") == 1, F.col("end_surprise")),
         "other_district": mismatch("dapil", "usual_dapil"),
         "copied_list": mismatch("data_id", "first_giver"),
         **{fault: excess(fault) for fault in FAULTS},
@@ -119,7 +174,7 @@ def _signals() -> dict[str, Column]:
 
 
 def score_responses(measures: DataFrame, threshold: float) -> DataFrame:
-    """Score measured responses by their worst signal, in standard deviations from the norm.
+    """Score measured responses by their worst signal: a surprise, or standard deviations.
 
     A response is `suspicious` if any signal exceeds `threshold`; `reasons` names those that do.
     """

@@ -2,6 +2,7 @@
 
 import json
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from roster_analytics.plans.models import anomalies, district_types, effects, ge
 from roster_analytics.plans.models.evaluation import train_or_test
 from roster_analytics.sources.tables import read_table
 from tests.support.documents import body, national_id, payload_row
-from tests.support.tables import assert_same_rows, at, defined, write_tables
+from tests.support.tables import assert_same_rows, at, defined, stored_rows, write_tables
 
 
 def split_of(key):
@@ -140,7 +141,7 @@ def test_planted_faults_are_flagged_with_their_reason(spark, tmp_path):
     planted = {
         "shorter_than_usual": response(30, 35),
         "shorter_than_usual|short_for_its_tier": response(20, 0),
-        "short_for_its_tier": response(99, 2),
+        "short_for_its_tier|ends_early": response(99, 2),
         "other_district": response(21, district="D7"),
         "copied_list": (national_id(98), at(1), *normal[50][2:]),
         "blank_fields": response(22, name=""),
@@ -165,3 +166,23 @@ def test_every_well_formed_response_is_scored(spark, awkward_dir):
     expected = [(row["fetch_id"],) for row in outcomes if row["outcome"] in ("ok", "empty")]
     scores = anomalies.suspicious_responses(spark, awkward_dir)
     assert_same_rows(scores.where("score >= 0").select("fetch_id"), expected)
+
+
+def test_halved_lists_are_found_in_districts_without_history(spark, sample_dir, tmp_path):
+    outcomes = defined("response_outcomes", sample_dir).to_pylist()
+    sound = {row["fetch_id"]: row["data_id"] for row in outcomes if row["outcome"] == "ok"}
+    responses = Counter(sound.values())
+    halved = [fetch_id for fetch_id in sorted(sound) if responses[sound[fetch_id]] == 1][::7]
+
+    # Every other chosen list loses its first half on purpose, and the rest their second.
+    log = stored_rows(sample_dir, "fetch_log")
+    for fetch in (fetch for fetch in log if fetch["fetch_id"] in halved):
+        rows = json.loads(fetch["body"])["data"]
+        halves = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+        fetch["body"] = body(*halves[halved.index(fetch["fetch_id"]) % 2])
+    folder = write_tables(tmp_path, fetch_log=[tuple(fetch.values()) for fetch in log])
+
+    flags = anomalies.suspicious_responses(spark, folder).select("fetch_id", "suspicious").collect()
+    assert len(halved) >= 20
+    assert np.mean([flag for fetch_id, flag in flags if fetch_id in halved]) >= 0.7
+    assert np.mean([flag for fetch_id, flag in flags if fetch_id not in halved]) <= 0.05
