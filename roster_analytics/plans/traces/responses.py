@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roster_analytics.plans.refresh.crawling import fetch_outcomes
 from roster_analytics.plans.refresh.responses import CANDIDATE_FIELDS, answered, read_fetch_log
 from roster_analytics.plans.traces.rules import trace_rule
-from roster_analytics.sources.payloads import read_data_arrays, read_field
+from roster_analytics.sources.payloads import read_cells, read_data_arrays, read_field
 
 
 def json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,10 @@ def response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _field_readings(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     (field,) = (field for field in CANDIDATE_FIELDS if field.name == name)
-    cells = response_rows(spark, data_dir).select(F.get("cells", field.cell).alias("markup"))
-    return read_field(trace_rule(cells.dropna(), ["markup"]), "markup", field)
+    bodies = answered(read_fetch_log(spark, data_dir)).select("fetch_id", "body")
+    responses = read_cells(bodies, "body", field.cell, copy_key="fetch_id").distinct()
+    cells = responses.select(F.explode("cells").alias("markup"))
+    return read_field(trace_rule(cells, ["markup"]), "markup", field)
 
 
 def district_readings(spark: SparkSession, data_dir: str) -> DataFrame:

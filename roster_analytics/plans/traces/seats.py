@@ -76,8 +76,9 @@ def seat_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trimmed_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each name of the seat sources before and after trimming."""
-    trimmed = trim_spaces(F.col("area_name"))
-    return trace_rule(read_seat_cells(spark, data_dir), ["area_name"], trimmed=trimmed)
+    areas = read_table(spark, data_dir, "regency_seats").select("nama_kabko")
+    names = seat_lines(spark, data_dir).select("dapil").union(areas).toDF("area_name")
+    return trace_rule(names, ["area_name"], trimmed=trim_spaces(F.col("area_name")))
 
 
 def seat_readings(spark: SparkSession, data_dir: str) -> DataFrame:

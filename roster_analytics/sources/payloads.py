@@ -22,6 +22,9 @@ _WHOLE_NUMBER = re.compile("([+-]?)0*([0-9]{1,19})")
 _BIGINT = range(-(2**63), 2**63)
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 _MEMO_CHARACTERS = 1_000_000
+# A string, even an unclosed one; a bracket; or a run of anything else.
+_JSON_PART = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]|[^][{}"]++', re.DOTALL)
+_LEVELS_AT_ONCE = 200
 
 
 class _Unusable(Exception):
@@ -147,6 +150,17 @@ def read_data_arrays(responses: DataFrame, column: str) -> DataFrame:
     return decode_column(responses, column, decode, "data array<array<string>>")
 
 
+def read_cells(responses: DataFrame, column: str, cell_no: int, copy_key: str) -> DataFrame:
+    """Replace each body that has a data array by `cells`, its rows' texts at one position."""
+
+    def decode(body: bytes | None) -> Iterator[tuple]:
+        with suppress(_Unusable):
+            rows = (row for row in _data_rows(body) if isinstance(row, list) and cell_no < len(row))
+            yield ([_storable(row[cell_no]) for row in rows if isinstance(row[cell_no], str)],)
+
+    return decode_column(responses, column, decode, "cells array<string>", copy_key)
+
+
 def read_field(cells: DataFrame, column: str, field: Field) -> DataFrame:
     """Add to non-null cells the `node_text` that `field` picks and its value, or else null."""
 
@@ -169,12 +183,41 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _loads(text: str) -> object:
+    # Numbers are never used, and `float` takes any number of digits where `int` doesn't.
+    return json.loads(text, parse_int=float, parse_constant=_refuse_constant)
+
+
+def _flattened(text: str) -> str:
+    """Check the deeply nested parts of a JSON text from the inside out, and put `[]` for each."""
+    layers, depth = [[]], 0
+    for part in _JSON_PART.findall(text):
+        if part in ("[", "{"):
+            depth += 1
+            if depth == len(layers) * _LEVELS_AT_ONCE:
+                layers.append([])
+        layers[-1].append(part)
+        if part in ("]", "}"):
+            if len(layers) > 1 and depth == (len(layers) - 1) * _LEVELS_AT_ONCE:
+                _loads("".join(layers.pop()))
+                layers[-1].append("[]")
+            depth -= 1
+    if len(layers) > 1:
+        raise ValueError("a bracket is never closed")
+    return "".join(layers[0])
+
+
+def _parsed(text: str) -> object:
+    try:
+        return _loads(text)
+    except RecursionError:
+        return _loads(_flattened(text))
+
+
 def _data_rows(body: bytes | None) -> list:
-    text = (body or b"").decode(errors="replace")
     try:
-        # Numbers are never used, and `float` takes any number of digits where `int` doesn't.
-        payload = json.loads(text, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError) as error:
+        payload = _parsed((body or b"").decode(errors="replace"))
+    except ValueError as error:
         raise _Unusable("bad_json", str(error)) from None
     rows = payload.get("data") if isinstance(payload, dict) else None
     if not isinstance(rows, list):

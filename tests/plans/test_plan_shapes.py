@@ -57,3 +57,11 @@ def test_records_are_scanned_once_and_never_meet_in_one_task(spark, small_dir, n
     plan = final_plan(JOBS[name](spark, small_dir))
     assert len(scans_of_records(plan)) == 1
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("name", ["district_readings", "name_readings", "ballot_readings"])
+def test_field_traces_shuffle_no_body_of_a_large_log(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(filesystem, "total_bytes", lambda *_: 1 << 40)
+    above, _, below = final_plan(JOBS[name](spark, small_dir)).rpartition("MapInArrow")
+    assert "Exchange" in above and "body" not in above
+    assert "Exchange" not in below and "body" in below

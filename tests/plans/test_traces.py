@@ -83,3 +83,20 @@ def test_input_previews_are_each_tables_least_rows(spark, awkward_dir):
     stored.sort(key=lambda row: [(value is None, value or "") for value in row.values()])
     shown = [json.loads(row.content) for row in previews if row.stage == "national_seats"]
     assert [dict.fromkeys(stored[0]) | row for row in shown] == stored[:3]
+
+
+def test_every_source_name_is_shown_with_its_own_number_of_rows(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        national_seats=[(" HEADING ", None), ("A", "3"), (None, "3")],
+        provincial_seats=[("A", "-")],
+        regency_seats=[("P", "1", "KAB. X\xa0", "3", "4", "5"), (None, None, "\tY ")],
+    )
+    expected = [
+        (" HEADING ", 1, "HEADING"),
+        ("A", 2, "A"),
+        (None, 1, None),
+        ("KAB. X\xa0", 1, "KAB. X"),
+        ("\tY ", 1, "\tY"),
+    ]
+    assert_same_rows(seats.trimmed_area_names(spark, folder), expected)

@@ -67,3 +67,13 @@ def test_data_arrays_show_rows_and_cells_of_a_wrong_type_as_null(spark):
 def test_a_single_field_shows_its_node_and_its_value(spark):
     readings = read_field(frame(spark, ["No<b> 7", "No<b>x", "7"]), "text", NUMBER).drop("text")
     assert_same_rows(readings, [(0, " 7", 7), (1, "x", None), (2, None, None)])
+
+
+def test_json_of_any_depth_is_read_and_still_checked_strictly(spark):
+    def nested(core, opening='[{"k]\\"": ', closing="}]"):
+        return f'{body(GOOD)[:-1]}, "unused": {opening * 20_000}{core}{closing * 20_000}}}'
+
+    texts = [nested('"[{"'), nested("01"), nested("1", closing="]}"), nested("1") + "]"]
+    rows = decode_payloads(frame(spark, texts), "text", [NAME], ["name"]).collect()
+    assert [row.outcome for row in rows] == ["ok", "bad_json", "bad_json", "bad_json"]
+    assert rows[0].records == [("A & B",)]
