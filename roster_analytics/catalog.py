@@ -31,6 +31,7 @@ Job = Callable[..., DataFrame]
 
 JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     "refresh": (
+        chain.refresh_from_addresses,
         chain.full_refresh,
         chain.seats_from_documents,
         chain.candidates_from_sources,

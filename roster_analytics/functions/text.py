@@ -1,6 +1,7 @@
 """Text rules for which Spark's obvious function gives a subtly different answer."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,11 +10,7 @@ from pyspark.sql import functions as F
 SPACES = "".join(map(chr, [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000]))
 WHITE_SPACE = SPACES + "\t\n\v\f\r\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
-
-def decode_text(content: Column) -> Column:
-    """Read downloaded bytes as UTF-8, or else as Latin-1, which loses none of them."""
-    content = content.cast("binary")
-    return F.coalesce(F.try_validate_utf8(content.cast("string")), F.decode(content, "ISO-8859-1"))
+_END_OF_CASED_LETTERS = 0x20000
 
 
 def trim_spaces(text: Column) -> Column:
@@ -32,8 +29,20 @@ def collapse_whitespace(text: Column) -> Column:
 
 
 def upper_case(text: Column) -> Column:
-    """Upper-case a text. `ß` becomes `ẞ`, so that it stays distinct from `SS`."""
-    return F.upper(F.replace(text, F.lit("ß"), F.lit("ẞ")))
+    """Upper-case a text letter by letter. None expands: `ß` becomes `ẞ`, and `ﬁ` stays."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.upper(text)).otherwise(F.translate(text, *_simple_upper_case()))
+
+
+@cache
+def _simple_upper_case() -> tuple[str, str]:
+    """The letters that Unicode's one-to-one mapping changes, and their capitals."""
+    capitals = {"ß": "ẞ"}
+    for letter in map(chr, range(_END_OF_CASED_LETTERS)):
+        capital = letter.upper() if len(letter.upper()) == 1 else letter.title()
+        if len(capital) == 1 and capital != letter:
+            capitals[letter] = capital
+    return "".join(capitals), "".join(capitals.values())
 
 
 def remove_first_match(text: Column, pattern: str) -> Column:

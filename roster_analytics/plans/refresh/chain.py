@@ -4,6 +4,7 @@ Every stage is a table in the output folder. Started again with the same inputs
 job reuses the stages that it finished and redoes the rest; otherwise it replaces them all.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,19 @@ from roster_analytics.election import SHEET_FOOTER, WOMEN_SHARE
 from roster_analytics.functions.quota import Share
 from roster_analytics.operators.concurrency import side_by_side
 from roster_analytics.plans.refresh.candidates import CANDIDATES, candidate_table, clean_candidates
-from roster_analytics.plans.refresh.crawling import recorded_candidate_site, summarise_outcomes
+from roster_analytics.plans.refresh.crawling import (
+    download_documents,
+    read_addresses,
+    recorded_candidate_site,
+    recorded_document_site,
+    summarise_outcomes,
+)
 from roster_analytics.plans.refresh.districts import expected_requests
 from roster_analytics.plans.refresh.documents import (
     DISTRICT_WORKBOOKS,
     REGENCY_WORKBOOKS,
     SEAT_PAGES,
+    DocumentSource,
     publish_document_rows,
 )
 from roster_analytics.plans.refresh.monitoring import (
@@ -37,27 +45,45 @@ from roster_analytics.plans.refresh.responses import (
 )
 from roster_analytics.plans.refresh.seats import district_seats, publish_seats, seat_cells
 from roster_analytics.sources import filesystem
-from roster_analytics.sources.publishing import Publisher, run_key
+from roster_analytics.sources.publishing import Publisher, run_key, settings_key
 from roster_analytics.sources.scratch import output_folder
-from roster_analytics.sources.sites import MAX_OPEN_REQUESTS, Site, crawl
+from roster_analytics.sources.sites import MAX_OPEN_REQUESTS, LiveSite, RecordedSite, Site, crawl
 from roster_analytics.sources.tables import table_path
 
 
+def _logged_site(spark: SparkSession, data_dir: str) -> Site:
+    """The fetch log as a site, which counts as another one whenever the log changes."""
+    state = run_key(spark, [table_path(data_dir, "fetch_log")])
+    return replace(recorded_candidate_site(spark, data_dir), name=f"recorded {state}")
+
+
+def _require_crawl_name(crawl_name: str, *sites: Site) -> None:
+    if not crawl_name and not all(isinstance(site, RecordedSite) for site in sites):
+        raise ValueError("name the crawl, so that a restart can be told from a new visit")
+
+
+def _source_rows(
+    publisher: Publisher, source: DocumentSource, data_dir: str, from_files: bool
+) -> DataFrame:
+    folder = source.location(data_dir, from_files) if from_files else data_dir
+    documents = source.load(publisher.spark, folder, from_files)
+    return publish_document_rows(publisher, source, documents)
+
+
 def seats_from_documents(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     footer: str = SHEET_FOOTER,
+    from_files: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Build and publish the seat table straight from downloaded seat pages and workbooks."""
-    inputs = [table_path(data_dir, name) for name in ("seat_pages", "workbooks")]
+    sources = SEAT_PAGES, REGENCY_WORKBOOKS
+    inputs = [source.location(data_dir, from_files) for source in sources]
     publisher = Publisher(spark, output_dir, run_key(spark, inputs, footer))
-    reads = (
-        partial(publish_document_rows, publisher, source, source.load(spark, data_dir))
-        for source in (SEAT_PAGES, REGENCY_WORKBOOKS)
-    )
+    reads = (partial(_source_rows, publisher, source, data_dir, from_files) for source in sources)
     pages, regency = side_by_side(spark, *reads)
     national = pages.where(F.col("kind") == "national")
     provincial = pages.where(F.col("kind") == "provincial")
@@ -73,26 +99,24 @@ def candidates_from_sources(
     site: Site | None = None,
     crawl_name: str = "",
     max_open_requests: int = MAX_OPEN_REQUESTS,
+    from_files: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Build and publish the candidate table: form request ids, fetch each once, extract, clean.
 
     Without `site`, the stored fetch log answers the requests. Nothing in the data folder shows
     that a live site has changed, so each new visit to one needs a new `crawl_name`, such as the
-    date; a restart under the same name asks only for what it hasn't saved.
+    date; a restart under the same name asks the same site only for what it hasn't saved.
     """
-    if site is not None and not crawl_name:
-        raise ValueError("name the crawl, so that a restart can be told from a new visit")
-    names = ["workbooks"] if site else ["workbooks", "fetch_log"]
-    key = run_key(spark, [table_path(data_dir, name) for name in names], crawl_name)
+    site = site or _logged_site(spark, data_dir)
+    _require_crawl_name(crawl_name, site)
+    key = run_key(spark, [DISTRICT_WORKBOOKS.location(data_dir, from_files)], site.name, crawl_name)
     publisher = Publisher(spark, output_dir, key)
 
-    workbooks = DISTRICT_WORKBOOKS.load(spark, data_dir)
-    district_codes = publish_document_rows(publisher, DISTRICT_WORKBOOKS, workbooks)
+    district_codes = _source_rows(publisher, DISTRICT_WORKBOOKS, data_dir, from_files)
     requests = publisher.publish("request_ids", expected_requests(district_codes))
 
     crawl_dir = filesystem.join(publisher.folder, "crawls", key)
-    site = site or recorded_candidate_site(spark, data_dir)
     saved = crawl(requests, site, table_path(crawl_dir, "fetch_log"), max_open_requests)
 
     decoded = stage_responses(publisher, decode_responses(read_fetch_log(spark, crawl_dir)), strict)
@@ -119,15 +143,18 @@ def full_refresh(
     max_open_requests: int = MAX_OPEN_REQUESTS,
     share: Share = WOMEN_SHARE,
     footer: str = SHEET_FOOTER,
+    from_files: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Turn downloaded documents and responses into the seat table, candidate table and report.
 
     Failed requests, unreadable documents and bad cells are set aside and don't stop the run.
-    With `strict`, an invalid seat cell or a malformed response does.
+    With `strict`, an invalid seat cell or a malformed response does. With `from_files`, the
+    documents are files in the folders `districts`, `regency`, `national` and `provincial`.
     """
     folder = output_folder(spark, output_dir)
-    seats = partial(seats_from_documents, spark, data_dir, folder, footer=footer, strict=strict)
+    shared = {"from_files": from_files, "strict": strict}
+    seats = partial(seats_from_documents, spark, data_dir, folder, footer=footer, **shared)
     candidates = partial(
         candidates_from_sources,
         spark,
@@ -136,12 +163,55 @@ def full_refresh(
         site=site,
         crawl_name=crawl_name,
         max_open_requests=max_open_requests,
-        strict=strict,
+        **shared,
     )
     side_by_side(spark, seats, candidates)
     return report_from_published(spark, folder, folder, share=share)
 
 
+def refresh_from_addresses(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    addresses: str | None = None,
+    site: Site | None = None,
+    document_site: Site | None = None,
+    crawl_name: str = "",
+    max_open_requests: int = MAX_OPEN_REQUESTS,
+    share: Share = WOMEN_SHARE,
+    footer: str = SHEET_FOOTER,
+    strict: bool = False,
+) -> DataFrame:
+    """A first run: download the source documents, crawl the candidates, publish the three tables.
+
+    `addresses` is a CSV file of `source_table`, `kind` and `url`, and `site` serves the candidate
+    lists. Given both, nothing is read from `data_dir`; otherwise its stored documents or fetch log
+    stand in for what is missing. Each address is downloaded once, into `sources/` of the output
+    folder, and a failed download is quarantined. The rest is `full_refresh`.
+    """
+    if document_site is None:
+        document_site = LiveSite() if addresses else recorded_document_site(spark, data_dir)
+    site = site or _logged_site(spark, data_dir)
+    _require_crawl_name(crawl_name, site, document_site)
+
+    folder, wanted = output_folder(spark, output_dir), read_addresses(spark, data_dir, addresses)
+    sources = filesystem.join(folder, "sources", settings_key(document_site.name, crawl_name))
+    key = settings_key(wanted.agg(F.bit_xor(F.xxhash64("*"))).first()[0])
+    download_documents(Publisher(spark, sources, key), wanted, document_site, max_open_requests)
+    return full_refresh(
+        spark,
+        sources,
+        folder,
+        site=site,
+        crawl_name=crawl_name,
+        max_open_requests=max_open_requests,
+        share=share,
+        footer=footer,
+        strict=strict,
+    )
+
+
 def refresh_from_rows(
     spark: SparkSession,
     data_dir: str,

@@ -6,14 +6,24 @@ These jobs play stored answers back unless they are given a live site.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster_analytics.functions.text import decode_text
 from roster_analytics.plans.refresh.districts import expected_requests
 from roster_analytics.plans.refresh.responses import decode_responses, of_last_fetch, read_fetch_log
-from roster_analytics.sources.publishing import Publisher
+from roster_analytics.sources import filesystem
+from roster_analytics.sources.charsets import decode_text
+from roster_analytics.sources.publishing import Publisher, pin_settings, refuse_any, run_key
 from roster_analytics.sources.scratch import output_folder
-from roster_analytics.sources.sites import HTTP_OK, MAX_OPEN_REQUESTS, RecordedSite, Site, crawl
+from roster_analytics.sources.sites import (
+    HTTP_OK,
+    MAX_OPEN_REQUESTS,
+    LiveSite,
+    RecordedSite,
+    Site,
+    crawl,
+)
 from roster_analytics.sources.tables import read_table, table_path
 
+ADDRESS_COLUMNS = ["source_table", "kind", "url"]
+
 
 def recorded_candidate_site(spark: SparkSession, data_dir: str) -> Site:
     """The stored fetch log, standing in for the candidate site."""
@@ -42,16 +52,17 @@ def fetch_responses(
     """Request every district's candidate list once and save each outcome with its body.
 
     The outcomes form the table `fetch_log` in `output_dir`. Running again with the same folder
-    requests only the ids that have no outcome there yet.
+    requests only the ids that have no outcome there yet; another site needs another folder.
     """
     requests = expected_requests(read_table(spark, data_dir, "district_codes"))
-    store = table_path(output_folder(spark, output_dir), "fetch_log")
+    folder = output_folder(spark, output_dir)
     site = site or recorded_candidate_site(spark, data_dir)
-    saved = crawl(requests, site, store, max_open_requests)
+    pin_settings(spark, filesystem.join(folder, "crawls", "fetch_log"), site=site.name)
+    saved = crawl(requests, site, table_path(folder, "fetch_log"), max_open_requests)
     return summarise_outcomes(saved).join(requests, "data_id", "left_semi")
 
 
-def _stored_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tables of documents as `source_table`, `doc_id`, `kind`, `url` and `content`."""
     workbooks = read_table(spark, data_dir, "workbooks").select(
         F.lit("workbooks"), "file_id", "kind", "url", "file_bytes"
@@ -62,19 +73,32 @@ def _stored_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.union(pages).toDF("source_table", "doc_id", "kind", "url", "content")
 
 
-def _recorded_document_site(downloads: DataFrame) -> Site:
+def recorded_document_site(spark: SparkSession, data_dir: str) -> Site:
     """Play downloads back: an address gives what its download with the highest id gave."""
     arrived = F.col("content").isNotNull()
-    log = downloads.select(
+    log = stored_downloads(spark, data_dir).select(
         F.col("doc_id").alias("fetch_id"),
         F.col("url").alias("data_id"),
         F.lit(None).cast("timestamp").alias("fetched_at"),
         F.when(arrived, HTTP_OK).alias("http_status"),
         F.col("content").alias("body"),
+        F.lit("utf-8").alias("charset"),
         F.when(~arrived, "no content was recorded").alias("error_text"),
         F.lit(None).cast("int").alias("elapsed_ms"),
     )
-    return RecordedSite(log)
+    files = [table_path(data_dir, name) for name in ("workbooks", "seat_pages")]
+    return RecordedSite(log, name=f"recorded {run_key(spark, files)}")
+
+
+def read_addresses(spark: SparkSession, data_dir: str, address_file: str | None) -> DataFrame:
+    """The distinct `ADDRESS_COLUMNS` of a CSV file with that header, or of the stored documents."""
+    if address_file is None:
+        return stored_downloads(spark, data_dir).select(*ADDRESS_COLUMNS).distinct()
+    addresses = spark.read.csv(address_file, header=True).select(*ADDRESS_COLUMNS)
+    known_table = F.col("source_table").isin("workbooks", "seat_pages")
+    usable = known_table & F.col("kind").isNotNull() & F.col("url").isNotNull()
+    refuse_any(addresses.where(~usable.eqNullSafe(True)), "unusable address")
+    return addresses.distinct()
 
 
 def download_documents(
@@ -95,9 +119,10 @@ def download_documents(
     documents = addresses.join(saved.hint("merge"), "data_id")
     content = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     doc_id, url = F.xxhash64("kind", "data_id"), F.col("data_id").alias("url")
+    html = decode_text(content, "charset").alias("html")
     tables = {
         "workbooks": [doc_id.alias("file_id"), "kind", url, content.alias("file_bytes")],
-        "seat_pages": [doc_id.alias("page_id"), "kind", url, decode_text(content).alias("html")],
+        "seat_pages": [doc_id.alias("page_id"), "kind", url, html],
     }
     for name, columns in tables.items():
         publisher.publish(name, documents.where(F.col("source_table") == name).select(*columns))
@@ -109,17 +134,19 @@ def download_sources(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    addresses: str | None = None,
     site: Site | None = None,
     max_open_requests: int = MAX_OPEN_REQUESTS,
 ) -> DataFrame:
     """Download the workbooks and seat pages from their addresses and store them raw.
 
-    The addresses are the `kind` and `url` of the stored `workbooks` and `seat_pages`. Afterwards
-    `output_dir` can serve as the data folder of a refresh. A restart downloads only what is left.
+    `addresses` is a CSV file of `source_table`, `kind` and `url`; without it, the addresses of the
+    stored documents are used. Afterwards `output_dir` can serve as the data folder of a refresh. A
+    restart downloads only what is left.
     """
-    downloads = _stored_downloads(spark, data_dir)
-    site = site or _recorded_document_site(downloads)
-    return download_documents(Publisher(spark, output_dir), downloads, site, max_open_requests)
+    wanted = read_addresses(spark, data_dir, addresses)
+    site = site or (LiveSite() if addresses else recorded_document_site(spark, data_dir))
+    return download_documents(Publisher(spark, output_dir), wanted, site, max_open_requests)
 
 
 def fetch_outcomes(log: DataFrame) -> DataFrame:

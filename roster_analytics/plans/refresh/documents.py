@@ -1,11 +1,13 @@
 """Reading downloaded workbooks and seat pages into text rows."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_analytics.election import SHEET_DISTRICTS
+from roster_analytics.sources import filesystem
 from roster_analytics.sources.documents import (
     TableDecoder,
     TableLayout,
@@ -17,7 +19,7 @@ from roster_analytics.sources.documents import (
 from roster_analytics.sources.html_table import first_table_rows
 from roster_analytics.sources.markup import explode_text_nodes
 from roster_analytics.sources.publishing import Publisher
-from roster_analytics.sources.tables import read_for_decoding
+from roster_analytics.sources.tables import read_for_decoding, table_path
 from roster_analytics.sources.workbook import first_sheet_rows
 
 
@@ -30,6 +32,7 @@ class DocumentSource:
     id_column: str
     content_column: str
     kind: str | None
+    folders: str
     read_rows: TableDecoder
     layout: TableLayout
 
@@ -50,6 +53,12 @@ class DocumentSource:
                 documents = documents.where(F.col("kind") == self.kind)
         return documents.select("doc_id", "kind", "url", "content")
 
+    def location(self, data_dir: str, from_files: bool) -> str:
+        """The stored table, or this source's `folders` among the files of all sources."""
+        if from_files:
+            return filesystem.join(data_dir, self.folders)
+        return table_path(data_dir, self.table)
+
     def decode(self, documents: DataFrame) -> DataFrame:
         """The documents' rows in blocks. See `decode_documents`."""
         return decode_documents(documents, "content", self.read_rows)
@@ -62,6 +71,7 @@ DISTRICT_WORKBOOKS = DocumentSource(
     id_column="file_id",
     content_column="file_bytes",
     kind="districts",
+    folders="districts",
     read_rows=first_sheet_rows,
     layout=TableLayout(
         required={"kode_dapil": "kode dapil", "jenis_dapil": "jenis dapil"},
@@ -74,6 +84,7 @@ REGENCY_WORKBOOKS = DocumentSource(
     id_column="file_id",
     content_column="file_bytes",
     kind="regency",
+    folders="regency",
     read_rows=first_sheet_rows,
     layout=TableLayout(
         required={
@@ -90,7 +101,8 @@ SEAT_PAGES = DocumentSource(
     id_column="page_id",
     content_column="html",
     kind=None,
-    read_rows=first_table_rows,
+    folders="{national,provincial}",
+    read_rows=partial(first_table_rows, compact=True),
     layout=TableLayout(
         required={"dapil": "DAPIL", "jumlah_kursi": "JUMLAH KURSI"},
         optional={"provinsi": "PROVINSI"},

@@ -1,39 +1,43 @@
 """The cells of the first table of an HTML page."""
 
+import math
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from roster_analytics.functions.text import WHITE_SPACE
 from roster_analytics.sources.documents import TableRow, UnreadableDocument
 from roster_analytics.sources.markup import TOKEN, decode_entities
 
-# The greatest spans that HTML allows.
-_MAX_ROWSPAN = 65534
-_MAX_COLSPAN = 1000
-
 _ROW_ENDS = {"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_SPAN = re.compile(r"""["']?\s*\+?0*([0-9]{1,6})""")
+_SPAN = re.compile(r"""["']?\s*\+?([0-9]+)""")
 _BLANKS = re.compile(f"[{WHITE_SPACE}]+")
 
 
 @dataclass
 class _Cell:
-    rows: int
+    rows: float
     columns: int
+    start: int = 0
     pieces: list[str] = field(default_factory=list)
 
 
-def first_table_rows(content: bytes) -> list[TableRow]:
-    """The rows of a page's first table, numbered from 0, with spanning cells repeated."""
+def first_table_rows(content: bytes, compact: bool = False) -> list[TableRow]:
+    """The rows of a page's first table, numbered from 0, with spanning cells repeated.
+
+    Spans may have any size. A `compact` table has only the columns in which some cell begins. That
+    loses nothing for a reader who goes by headers, and makes a wide span cost no more than a cell.
+    """
     try:
         tokens = TOKEN.finditer(content.decode())
     except UnicodeDecodeError:
         tokens = TOKEN.finditer(content.decode("latin-1"))
     for token in tokens:
         if (token["tag"] or "").lower() == "table":
-            return list(enumerate(_fill_spans(_written_rows(tokens))))
+            return list(enumerate(_fill_spans(_written_rows(tokens), compact)))
     raise UnreadableDocument("the page has no table")
 
 
@@ -68,24 +72,35 @@ def _open_cell(attributes: str) -> _Cell:
     spans: dict[str, int] = {}
     for name, value in _ATTRIBUTE.findall(attributes):
         if number := _SPAN.match(value):
-            spans.setdefault(name.lower(), int(number[1]))
+            spans.setdefault(name.lower(), int(Decimal(number[1])))
     # A row span of 0 reaches to the last row.
-    return _Cell(
-        rows=min(spans.get("rowspan", 1) or _MAX_ROWSPAN, _MAX_ROWSPAN),
-        columns=min(spans.get("colspan", 1) or 1, _MAX_COLSPAN),
-    )
+    return _Cell(rows=spans.get("rowspan", 1) or math.inf, columns=spans.get("colspan", 1) or 1)
 
 
-def _fill_spans(rows: Iterable[list[_Cell]]) -> Iterator[list[str | None]]:
-    texts: dict[int, str | None] = {}
-    free_from: dict[int, int] = {}
+def _place_cells(rows: list[list[_Cell]]) -> Iterator[list[_Cell]]:
+    """Set the column at which each cell starts, and give the cells that cover each row."""
+    covering: list[tuple[float, _Cell]] = []
     for row_no, row in enumerate(rows):
-        texts = {place: text for place, text in texts.items() if free_from[place] > row_no}
-        start = 0
+        covering = [(end_row, cell) for end_row, cell in covering if end_row > row_no]
+        ahead = sorted(((cell.start, cell.columns) for _, cell in covering), reverse=True)
+        free = 0
         for cell in row:
-            while start in texts:
-                start += 1
+            while ahead and ahead[-1][0] <= free:
+                free = max(free, sum(ahead.pop()))
+            cell.start, free = free, free + cell.columns
+            covering.append((row_no + cell.rows, cell))
+        yield [cell for _, cell in covering]
+
+
+def _fill_spans(rows: list[list[_Cell]], compact: bool) -> Iterator[list[str | None]]:
+    covered_rows = list(_place_cells(rows))
+    starts = sorted({cell.start for row in rows for cell in row})
+    for cells in covered_rows:
+        texts: dict[int, str | None] = {}
+        for cell in cells:
+            ends = cell.start, cell.start + cell.columns
+            if compact:
+                ends = [bisect_left(starts, end) for end in ends]
             text = _BLANKS.sub(" ", "".join(cell.pieces)).strip(" ") or None
-            for place in range(start, start + cell.columns):
-                texts[place], free_from[place] = text, row_no + cell.rows
+            texts |= dict.fromkeys(range(*ends), text)
         yield [texts.get(place) for place in range(max(texts, default=-1) + 1)]

@@ -1,14 +1,15 @@
 """Requesting a table of addresses from a site, live or recorded, and saving every outcome."""
 
 import math
+import threading
 import time
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
-from itertools import batched
-from typing import Protocol
+from http.client import HTTPException, IncompleteRead
+from itertools import batched, takewhile
+from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 from urllib.request import urlopen
@@ -19,60 +20,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from roster_analytics.functions.text import decode_text
 from roster_analytics.sources import filesystem, scratch
+from roster_analytics.sources.charsets import decode_text
 from roster_analytics.sources.tables import SCHEMAS
 
 HTTP_OK = 200
 MAX_OPEN_REQUESTS = 10
 NOT_RECORDED = "not recorded"
 
-Transport = Callable[[str, float], tuple[int, bytes]]
+# A function of an address and a timeout that gives the fields of a `Reply`.
+Transport = Callable[[str, float], tuple]
 
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _LOTS = 1 << 40
 _REPLIES_PER_BATCH = 100
+_READ_BYTES = 1 << 16
+_DOWNLOAD_SCHEMA = SCHEMAS["fetch_log"].replace("body string", "body binary, charset string")
 _REPLY_SCHEMA = pa.schema(
     {
         "data_id": pa.string(),
         "fetched_at": pa.timestamp("us", "UTC"),
         "http_status": pa.int32(),
         "body": pa.binary(),
+        "charset": pa.string(),
         "error_text": pa.string(),
         "elapsed_ms": pa.int32(),
     }
 )
 
 
+class Reply(NamedTuple):
+    """A site's answer. The body may still be arriving, piece by piece."""
+
+    status: int
+    body: bytes | Iterable[bytes]
+    charset: str | None = None
+
+
 class Site(Protocol):
     """Something that answers requests."""
 
+    # What tells this site from others, whose saved answers must never be taken for its own.
+    name: str
     # About how many requests to make between two saves; None to save only at the end.
     requests_per_save: int | None
 
     def answer(self, requests: DataFrame, max_open_requests: int) -> DataFrame:
-        """One row with the columns of the fetch log for each `data_id`, failures included."""
+        """One row with the columns of the fetch log for each `data_id`, failures included.
 
+        The `body` is either text, or bytes with their declared `charset` beside them.
+        """
 
-def http_get(url: str, timeout_seconds: float) -> tuple[int, bytes]:
-    """The status and body at an address. Certificates are verified; a `file:` address gives 200."""
+
+def http_get(url: str, timeout_seconds: float) -> Reply:
+    """Open an address. Certificates are verified; a `file:` address gives status 200."""
     try:
-        with urlopen(quote(url, safe=_URL_PUNCTUATION), timeout=timeout_seconds) as reply:
-            return reply.status or HTTP_OK, reply.read()
+        reply = urlopen(quote(url, safe=_URL_PUNCTUATION), timeout=timeout_seconds)
     except HTTPError as refusal:
-        with refusal:
-            return refusal.code, refusal.read()
+        reply = refusal
+
+    def pieces() -> Iterator[bytes]:
+        with reply:
+            while piece := reply.read1(_READ_BYTES):
+                yield piece
+            if missing := getattr(reply, "length", None):
+                raise IncompleteRead(b"", missing)
+
+    charset = reply.headers.get_content_charset() if reply.headers else None
+    return Reply(reply.status or HTTP_OK, pieces(), charset)
 
 
 @dataclass(frozen=True)
 class LiveSite:
-    """A web site, which the executors ask for `base_url` followed by each id, without retries."""
+    """A web site, which the executors ask for `base_url` followed by each id, without retries.
+
+    A request times out when the site is silent for `timeout_seconds`, and in any case after
+    `deadline_seconds`, even while bytes still arrive.
+    """
 
     base_url: str = ""
     timeout_seconds: float = 60
+    deadline_seconds: float = 300
     requests_per_save: int | None = 5_000
     transport: Transport = http_get
 
+    @property
+    def name(self) -> str:
+        """See `Site`."""
+        return f"live {self.base_url}"
+
     def answer(self, requests: DataFrame, max_open_requests: int) -> DataFrame:
         """Share the limit out among a few tasks, each of which opens its part with threads."""
         spark = requests.sparkSession
@@ -102,18 +138,43 @@ class LiveSite:
             # An address that comes wholly from a table mustn't reach the executor's own files.
             if not self.base_url and urlsplit(data_id).scheme not in ("http", "https"):
                 raise ValueError("not a web address")
-            status, body = self.transport(self.base_url + data_id, self.timeout_seconds)
-            reply.update(http_status=status, body=body)
+            status, body, charset = self._whole_reply(self.base_url + data_id)
+            reply.update(http_status=status, body=body, charset=charset)
         except (OSError, HTTPException, ValueError) as error:
             reply["error_text"] = str(error) or type(error).__name__
         return {**reply, "elapsed_ms": round((time.monotonic() - started) * 1000)}
 
+    def _whole_reply(self, url: str) -> Reply:
+        """Receive in another thread, so that the deadline holds wherever the transport blocks."""
+        outcome, abandoned = Future(), threading.Event()
+        patience = min(self.timeout_seconds, self.deadline_seconds)
+
+        def receive() -> None:
+            try:
+                reply = Reply(*self.transport(url, patience))
+                pieces = [reply.body] if isinstance(reply.body, bytes) else reply.body
+                body = b"".join(takewhile(lambda _: not abandoned.is_set(), pieces))
+                outcome.set_result(reply._replace(body=body))
+            except Exception as error:
+                outcome.set_exception(error)
+
+        receiver = threading.Thread(target=receive, daemon=True)
+        receiver.start()
+        receiver.join(self.deadline_seconds)
+        if receiver.is_alive():
+            abandoned.set()
+            # The request still counts as open until the receiver notices, at its next piece.
+            receiver.join(patience)
+            raise TimeoutError(f"timed out: no whole reply within {self.deadline_seconds} s")
+        return outcome.result()
+
 
 @dataclass(frozen=True)
 class RecordedSite:
     """A fetch log played back: each id gets its last logged answer, successful or not."""
 
     log: DataFrame
+    name: str = "recorded"
     requests_per_save: int | None = None
 
     def answer(self, requests: DataFrame, max_open_requests: int) -> DataFrame:
@@ -144,14 +205,13 @@ def crawl(
 
     Returns everything saved there, with the columns of the fetch log. Saving before anything is
     parsed means that neither a later action nor a lost executor repeats a saved request, and that
-    a restart asks only for the rest. Bodies are text, or bytes unless `as_text`.
+    a restart asks only for the rest. Bodies are text, read by their declared charset; without
+    `as_text` they stay bytes, with that `charset` beside them.
     """
     if max_open_requests < 1:
         raise ValueError("at least one request must be allowed to be open")
     spark = requests.sparkSession
-    schema = SCHEMAS["fetch_log"]
-    reader = spark.read.schema(schema if as_text else schema.replace("body string", "body binary"))
-    body = decode_text(F.col("body")) if as_text else F.col("body").cast("binary")
+    reader = spark.read.schema(SCHEMAS["fetch_log"] if as_text else _DOWNLOAD_SCHEMA)
 
     pending = requests.select("data_id").distinct()
     if filesystem.exists(spark, folder):
@@ -159,7 +219,9 @@ def crawl(
         if pending.isEmpty():
             return reader.parquet(folder)
     for wave in _waves(pending, site.requests_per_save):
-        outcomes = site.answer(wave, max_open_requests).withColumn("body", body)
+        outcomes = site.answer(wave, max_open_requests)
+        if as_text and "charset" in outcomes.columns:
+            outcomes = outcomes.withColumn("body", decode_text("body", "charset")).drop("charset")
         outcomes.write.mode("append").parquet(folder)
     return reader.parquet(folder)
 

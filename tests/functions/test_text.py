@@ -19,6 +19,7 @@ def test_spaces_are_exactly_unicodes_space_separators():
         (text.strip_whitespace, {"\xa0\t a\tb\r\n\x85": "a\tb", "\x1fa": "\x1fa", None: None}),
         (text.collapse_whitespace, {"\n a \xa0\tb  c ": "a b c", "\t": "", None: None}),
         (text.upper_case, {"straße é ": "STRAẞE É ", "": "", None: None}),
+        (text.upper_case, {"aﬁ ᾳᾼ ŉǆǅ ıςµ": "Aﬁ ᾼᾼ ŉǄǄ IΣΜ", "plain": "PLAIN", "𐐨": "𐐀"}),
     ],
 )
 def test_cleaning(spark, function, expected):

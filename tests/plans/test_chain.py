@@ -3,7 +3,11 @@
 import pytest
 
 from roster_analytics.election import NATIONAL
-from roster_analytics.plans.refresh.chain import candidates_from_sources, full_refresh
+from roster_analytics.plans.refresh.chain import (
+    candidates_from_sources,
+    full_refresh,
+    refresh_from_addresses,
+)
 from roster_analytics.plans.refresh.crawling import download_sources, fetch_responses
 from roster_analytics.plans.refresh.responses import extract_candidates
 from roster_analytics.sources.publishing import PROFILE_FILE, Publisher, RejectedInput
@@ -147,3 +151,66 @@ def test_downloads_are_stored_byte_for_byte(spark, data_dir, tmp_path):
         assert_same_rows(copies, [(*address, content) for address, content in latest.items()])
         expected += [(table, *address, content is not None) for address, content in latest.items()]
     assert_same_rows(outcomes.select("source_table", "kind", "url", "succeeded"), expected)
+
+
+def test_a_first_run_needs_only_addresses_and_never_reuses_another_site(spark, tmp_path):
+    page = seat_page(["DAPIL", "JUMLAH KURSI"], ["MA’RUF", "4"])
+    answers = {
+        "https://files.example/d": (200, workbook(DISTRICT_HEADER, [1, NATIONAL]), "utf-8"),
+        "https://files.example/n": (200, page.encode("cp1252"), "windows-1252"),
+        "right/" + national_id(1): (200, body(payload_row(district="MA’RUF")).encode()),
+    }
+    (tmp_path / "addresses.csv").write_text(
+        "source_table,kind,url\n"
+        "workbooks,districts,https://files.example/d\n"
+        "workbooks,regency,https://files.example/gone\n"
+        "seat_pages,national,https://files.example/n\n"
+        "seat_pages,national,https://files.example/n\n"
+    )
+
+    def refresh(base_url, served):
+        def transport(url, timeout_seconds):
+            return served.get(url, (404, b""))
+
+        report = refresh_from_addresses(
+            spark,
+            tmp_path / "nothing",
+            tmp_path / "output",
+            addresses=str(tmp_path / "addresses.csv"),
+            site=LiveSite(base_url, transport=transport),
+            document_site=LiveSite(transport=transport),
+            crawl_name="monday",
+        )
+        return report.select("partai", "dapil", "jumlah_calon", "jumlah_kursi").collect()
+
+    assert refresh("wrong/", answers) == []
+    assert refresh("right/", answers) == [("A", "MA’RUF", 1, 4)]
+    candidates = data_files(tmp_path / "output" / "candidates.parquet")
+    assert refresh("right/", {}) == [("A", "MA’RUF", 1, 4)]
+    assert data_files(tmp_path / "output" / "candidates.parquet") == candidates
+    (failed,) = stored_rows(tmp_path / "output", "quarantine/regency_workbooks")
+    assert failed["url"] == "https://files.example/gone"
+
+
+def test_a_first_run_uses_only_the_last_document_of_each_address(spark, sample_dir, tmp_path):
+    tables = {"fetch_log": [tuple(row.values()) for row in stored_rows(sample_dir, "fetch_log")]}
+    for name in ("workbooks", "seat_pages"):
+        downloads = sorted(tuple(row.values()) for row in stored_rows(sample_dir, name))
+        tables[name] = list({row[1:3]: row for row in downloads}.values())
+    refresh_from_addresses(spark, sample_dir, tmp_path / "output")
+    latest = write_tables(tmp_path / "latest", **tables)
+    assert_published(tmp_path / "output", latest, tmp_path / "expected")
+
+
+def test_a_refresh_reads_documents_from_folders_of_files(spark, tmp_path):
+    files = {
+        "districts/d.xlsx": workbook(DISTRICT_HEADER, [1, NATIONAL]),
+        "regency/r.xlsx": workbook(["no known header"]),
+        "national/n.html": seat_page(["DAPIL", "JUMLAH KURSI"], ["ACEH I", "4"]).encode(),
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(content)
+    append_rows(tmp_path, "fetch_log", [(1, national_id(1), at(), 200, body(payload_row()))])
+    report = full_refresh(spark, tmp_path, tmp_path / "output", from_files=True)
+    assert report.select("dapil", "jumlah_calon", "jumlah_kursi").collect() == [("ACEH I", 1, 4)]

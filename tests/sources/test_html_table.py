@@ -4,8 +4,8 @@ from roster_analytics.sources.documents import UnreadableDocument
 from roster_analytics.sources.html_table import first_table_rows
 
 
-def cells(markup):
-    return [row for _, row in first_table_rows(markup.encode())]
+def cells(markup, compact=False):
+    return [row for _, row in first_table_rows(markup.encode(), compact)]
 
 
 def test_spanning_cells_fill_every_place_they_cover():
@@ -44,3 +44,18 @@ def test_empty_rows_keep_their_numbers():
 def test_a_page_without_a_table_is_unreadable():
     with pytest.raises(UnreadableDocument):
         first_table_rows(b"<p>later<!-- <table> -->")
+
+
+@pytest.mark.parametrize("width", [1001, 10**7, 10**30])
+def test_a_span_of_any_width_keeps_cells_under_their_headers(width):
+    markup = f"<table><td colspan={width}>a<td>b<tr><td colspan={width - 1}>c<td>d<td>e"
+    assert cells(markup, compact=True) == [["a", "a", "b"], ["c", "d", "e"]]
+
+
+def test_a_wide_span_fills_every_place():
+    assert cells("<table><td colspan=1001>a<td>b") == [["a"] * 1001 + ["b"]]
+
+
+def test_a_span_of_any_height_is_filled_to_its_end():
+    rows = cells("<table><td rowspan=70000>a" + "<tr><td>b" * 70_000)
+    assert rows[-2:] == [["a", "b"], ["b"]]

@@ -1,5 +1,6 @@
 import io
 import time
+from email import message_from_string
 from pathlib import Path
 from urllib.error import HTTPError
 
@@ -52,10 +53,12 @@ def test_failures_and_timeouts_do_not_stop_a_crawl(spark, tmp_path):
 
 def test_an_error_status_is_an_answer(monkeypatch):
     def refuse(url, timeout):
-        raise HTTPError(url, 429, "Too Many Requests", None, io.BytesIO(b"later"))
+        headers = message_from_string("Content-Type: text/plain; charset=KOI8-R")
+        raise HTTPError(url, 429, "Too Many Requests", headers, io.BytesIO(b"later"))
 
     monkeypatch.setattr(sites, "urlopen", refuse)
-    assert sites.http_get("https://site.example/", 1) == (429, b"later")
+    status, pieces, charset = sites.http_get("https://site.example/", 1)
+    assert (status, b"".join(pieces), charset) == (429, b"later", "koi8-r")
 
 
 @pytest.mark.parametrize("limit", [3, 10])
@@ -99,3 +102,34 @@ def test_a_restart_requests_only_what_was_not_saved(spark, tmp_path):
     saved = crawl(requests(spark, range(30)), site, folder)
     assert_same_rows(saved.select("body"), requests(spark, range(30)))
     assert sorted(map(int, Path(diary).read_text().split())) == list(range(30))
+
+
+def test_a_dripping_or_stuck_reply_is_a_timeout(spark, tmp_path):
+    def drip():
+        while True:
+            time.sleep(0.02)
+            yield b"x"
+
+    def transport(url, timeout_seconds):
+        time.sleep(600 if url.endswith("stuck") else 0)
+        return 200, drip() if url.endswith("drip") else iter([b"wh", b"ole"])
+
+    site = LiveSite("https://site.example/", deadline_seconds=1, transport=transport)
+    saved = crawl(requests(spark, ["drip", "stuck", "ok"]), site, f"{tmp_path}/saved")
+    late = (None, None, "timed out: no whole reply within 1 s")
+    expected = [("drip", *late), ("stuck", *late), ("ok", 200, "whole", None)]
+    assert_same_rows(saved.select("data_id", "http_status", "body", "error_text"), expected)
+
+
+def test_a_declared_charset_is_honoured(spark, tmp_path):
+    page = "<html><META charset='windows-1252'>Ma’ruf"
+    replies = {
+        "header": (200, "Ma’ruf".encode("cp1252"), "windows-1252"),
+        "meta": (200, page.encode("cp1252")),
+        "header wins": (200, page.encode(), "utf-8"),
+        "unknown": (200, "Ma’ruf".encode(), "no-such-charset"),
+    }
+    site = LiveSite("site/", transport=lambda url, _: replies[url.removeprefix("site/")])
+    saved = crawl(requests(spark, replies), site, f"{tmp_path}/saved")
+    expected = zip(replies, ["Ma’ruf", page, page, "Ma’ruf"])
+    assert_same_rows(saved.select("data_id", "body"), expected)
