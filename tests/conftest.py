@@ -27,16 +27,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def supplied_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables for ten provinces."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """The supplied tables for one province."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
