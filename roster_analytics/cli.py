@@ -6,15 +6,18 @@ A job's options are its keyword-only parameters.
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roster_analytics.catalog import JOBS, JOBS_BY_AREA, Job
+from roster_analytics.catalog import JOBS_BY_AREA, Job
 from roster_analytics.session import build_session, size_shuffles
 from roster_analytics.sources.publishing import Publisher
 from roster_analytics.sources.sites import LiveSite, Site
 
+Areas = Mapping[str, Sequence[Job]]
+
 # How an option's text becomes a value, by the parameter's annotation. Other options stay text.
 _CONVERTERS = {int: int, int | None: int, float: float, Site | None: LiveSite}
 
@@ -36,24 +39,25 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument(flag, type=convert, default=option.default, help=hint)
 
 
-def _job_listing() -> str:
+def _job_listing(areas: Areas) -> str:
     lines = []
-    for area, jobs in JOBS_BY_AREA.items():
+    for area, jobs in areas.items():
         lines.append(f"\n{area}:")
         lines += [f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
     return "\n".join(lines)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Areas = JOBS_BY_AREA) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     as_written = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(
-        prog="roster_analytics", epilog=_job_listing(), formatter_class=as_written
+        prog="roster_analytics", epilog=_job_listing(areas), formatter_class=as_written
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="see below")
-    for name, job in JOBS.items():
+    for job in chain.from_iterable(areas.values()):
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, description=text, formatter_class=as_written)
+        command = commands.add_parser(job.__name__, description=text, formatter_class=as_written)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--output", help="the folder to keep the results in")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -65,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. One that writes nothing itself has its result published by name."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, arguments.data_dir, arguments.output, **options)
@@ -75,9 +79,9 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, areas: Areas = JOBS_BY_AREA) -> None:
     """Run one job and print the first rows of its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(areas).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roster_analytics").setLevel(logging.INFO)
     with build_session(arguments.master) as spark:
