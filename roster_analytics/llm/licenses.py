@@ -2,9 +2,9 @@
 
 Each text's word shingles are covered by overlapping windows, and each window is hashed into bands
 that are looked up among the templates' bands. A window is much shorter than many templates, so a
-band is a single minimum. If a text holds s of a template's t shingles, a band retrieves the template
-whenever one of the s hashes lowest both in the template and in its window of w shingles, which has
-a probability of at least s / (t + w - 1). That bound sets the number of bands.
+band is a single minimum. If a text holds s of a template's t shingles, a band retrieves the
+template whenever one of the s is lowest both in the template and in its window of w shingles. That
+has a probability of at least s / (t + w - 1), and this bound sets the number of bands.
 
 Texts are scanned where they are read and never shuffled.
 """
@@ -45,19 +45,19 @@ def find_licenses(
     Texts and templates that are null or shorter than a shingle match nothing. Repeated rows count
     once, and rows that share an id, or lack one, share their findings.
     """
-    own_shingles = F.array_distinct(_shingles(_words("text"), shingle_words))
+    shingles = F.array_distinct(_shingles(_words("text"), shingle_words)).alias("shingles")
     templates = (
-        templates.select("license", own_shingles.alias("shingles"), F.size(_words("text")).alias("n"))
+        templates.select("license", shingles, (2 * F.size(_words("text"))).alias("reach"))
         .where(F.size("shingles") > 0)
         .distinct()
-        .withColumn("template", F.xxhash64("license", "shingles", "n"))
+        .withColumn("template", F.xxhash64("license", "shingles", "reach"))
     )
     multipliers = _multipliers(templates, min_containment, miss_rate)
     index = _template_bands(templates, multipliers)
 
     words = documents.select(F.col(doc_id).alias("doc_id"), _words(text).alias("words"))
-    first = F.greatest(F.col("start") - 2 * F.col("n"), F.lit(0))
-    length = F.col("start") - first + _WINDOW + 2 * F.col("n") + shingle_words - 1
+    first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
+    length = F.col("start") - first + _WINDOW + F.col("reach") + shingle_words - 1
     candidates = (
         _window_bands(words, shingle_words, multipliers)
         .join(F.broadcast(index), "key")

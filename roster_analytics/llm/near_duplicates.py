@@ -146,7 +146,8 @@ class _FullSets:
         self._marked = np.zeros(len(distinct), bool)
 
     def similar(self, one: int, others: np.ndarray) -> np.ndarray:
-        others = others[self._enough(np.minimum(self._sizes[others], self._sizes[one]), one, others)]
+        at_most = np.minimum(self._sizes[others], self._sizes[one])
+        others = others[self._enough(at_most, one, others)]
         if not len(others):
             return others
         self._marked[self._sets[one]] = True
@@ -176,10 +177,11 @@ def _representatives(sketches: DataFrame) -> DataFrame:
 
 def _links_through_shared_ids(sketches: DataFrame, firsts: DataFrame) -> DataFrame:
     """Link an id that has several different texts to the representative of each."""
-    several = (F.min(F.xxhash64("fingerprint")) != F.max(F.xxhash64("fingerprint"))).alias("several")
+    content = F.xxhash64("fingerprint")
+    several = (F.min(content) != F.max(content)).alias("several")
     shared_ids = materialize(sketches.groupBy("doc_id").agg(several).where("several"), "shared-ids")
     texts = sketches.join(shared_ids, "doc_id", "left_semi").select("doc_id", "fingerprint")
-    return texts.distinct().join(firsts, "fingerprint").select("node", F.col("doc_id").alias("other"))
+    return texts.distinct().join(firsts, "fingerprint").drop("fingerprint").toDF("node", "other")
 
 
 def _prefix_postings(representatives: DataFrame, collisions: int) -> DataFrame:

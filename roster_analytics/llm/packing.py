@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roster_analytics.functions.numbers import divide_down, divide_up
@@ -121,16 +121,16 @@ def _shuffled_places(sequences: DataFrame, rows: int, seed: int) -> DataFrame:
         .withColumn("stripe", F.shiftright("draw", 64 - stripes.bit_length()))
     )
 
-    def before(amount: Column, window) -> Column:
+    def before(amount: Column, window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
     by_stripe = Window.partitionBy("bucket").orderBy("stripe")
     in_stripe = Window.partitionBy("bucket", "stripe").orderBy("draw", *identity)
-    carried = drawn.groupBy("bucket", "stripe").agg(before(F.sum("copies"), by_stripe).alias("base"))
-    first = F.col("first")
+    base = before(F.sum("copies"), by_stripe).alias("base")
+    first = F.zeroifnull("base") + before(F.col("copies"), in_stripe)
+    places = F.sequence("first", F.col("first") + F.col("copies") - 1)
     return (
-        drawn.join(carried, ["bucket", "stripe"], "left")
-        .withColumn("first", F.zeroifnull("base") + before(F.col("copies"), in_stripe))
-        .withColumn("first", F.explode(F.sequence(first, first + F.col("copies") - 1)))
-        .withColumnRenamed("first", "place")
+        drawn.join(drawn.groupBy("bucket", "stripe").agg(base), ["bucket", "stripe"], "left")
+        .withColumn("first", first)
+        .withColumn("place", F.explode(places))
     )

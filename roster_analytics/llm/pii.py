@@ -1,7 +1,7 @@
 """Finding and redacting personal data: fixed patterns, and a trained tagger for all other forms."""
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
 
@@ -74,7 +74,7 @@ def redact_personal_data(documents: DataFrame, tagger: SpanTagger, text: str = "
     return documents.withColumn(text, F.coalesce(apply_to_texts(text, load, "string"), text))
 
 
-def _finder(tagger: SpanTagger):
+def _finder(tagger: SpanTagger) -> Callable[[pa.Array], list[list[tuple]]]:
     tag = partial(tagger.find, classes=character_classes())
     kinds = [*PATTERN_KINDS, *tagger.kinds]
 
@@ -99,7 +99,7 @@ def _finder(tagger: SpanTagger):
 
 
 def _pieces(text: str) -> Iterator[tuple[int, range, str]]:
-    """Overlapping pieces of bounded size: where each starts, which span starts it owns, its text."""
+    """Overlapping pieces of bounded size: where each starts, the span starts it owns, its text."""
     for start in range(0, max(len(text), 1), _PIECE_CHARS):
         origin, stop = max(start - _OVERLAP_CHARS, 0), start + _PIECE_CHARS
         yield origin, range(start, stop), text[origin : stop + _OVERLAP_CHARS]

@@ -99,6 +99,7 @@ _DECOYS = (
 # Words of the forms above that mostly stand in ordinary text.
 _COMMON_WORDS = ("at", "at", "at", "At", "is", "Is", "by", "By", "no", "No", "my", "a", "A")
 _SEPARATORS = (" ",) * 12 + (", ", ". ", "; ", " - ", "? ")
+_MARKED = re.compile(r"([^\[]*)(?:\[(\w+):(.*)\](.*))?")
 _NOISE = string.punctuation.replace("@", "")
 
 
@@ -116,7 +117,7 @@ def _example(draw: random.Random) -> dict:
     shouted, noisy = draw.random() < 0.05, draw.random() < 0.1
     text, spans = "", []
     for part in [*parts, *_filler(draw)]:
-        before, kind, value, after = re.fullmatch(r"([^\[]*)(?:\[(\w+):(.*)\](.*))?", part).groups("")
+        before, kind, value, after = _MARKED.fullmatch(part).groups("")
         text += _filled(before, draw)
         start = len(text)
         text += _filled(value, draw)
@@ -128,7 +129,8 @@ def _example(draw: random.Random) -> dict:
 
 
 def _filler(draw: random.Random) -> list[str]:
-    words = draw.choices(["{w}", "{W}", draw.choice(_COMMON_WORDS)], [5, 2, 2], k=draw.randint(0, 4))
+    forms = ["{w}", "{W}", draw.choice(_COMMON_WORDS)]
+    words = draw.choices(forms, [5, 2, 2], k=draw.randint(0, 4))
     # Headings and keyword lists repeat one shape at length, and must not pass for one long span.
     return words[:1] * 12 if draw.random() < 0.04 else words
 

@@ -117,7 +117,7 @@ class _Tokens:
         self.starts = np.flatnonzero(edge & visible)
         self.ends = np.flatnonzero(edge[1:] & visible[:-1]) + 1
         self.origins = offsets_of([len(text) + 1 for text in texts]) + 1
-        self.rows = np.repeat(np.arange(len(texts)), np.diff(self.starts.searchsorted(self.origins)))
+        self.rows = np.arange(len(texts)).repeat(np.diff(self.starts.searchsorted(self.origins)))
 
         begins_line = np.zeros(len(self.starts) + 1, bool)
         begins_line[self.starts.searchsorted(np.flatnonzero(classes == _LINE_BREAK))] = True

@@ -114,7 +114,8 @@ def _count_pieces(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         # The tokenizer puts the first space back, except for a lone one, which is one piece.
         shortened = pc.utf8_slice_codeunits(batch["pre_token"], 1).to_numpy(zero_copy_only=False)
         encoded = tokenizer.encode(shortened.tolist(), num_threads=1)
-        yield batch.append_column("pieces", pa.array([len(ids) or 1 for ids in encoded], pa.int64()))
+        pieces = pa.array([len(ids) or 1 for ids in encoded], pa.int64())
+        yield batch.append_column("pieces", pieces)
 
 
 def _repeated_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -104,10 +104,8 @@ def read_archives(
 def _record_head() -> Column:
     """All bytes of a record that precede its payload."""
     http_head = F.coalesce("http_head", F.lit(b""))
-    own = {
-        "WARC-Record-ID": F.col("record_id"),
-        "Content-Length": (F.octet_length(http_head) + F.zeroifnull("payload_bytes")).cast("string"),
-    }
+    length = F.octet_length(http_head) + F.zeroifnull("payload_bytes")
+    own = {"WARC-Record-ID": F.col("record_id"), "Content-Length": length.cast("string")}
 
     def is_given(name: Column, value: Column) -> Column:
         return value.isNotNull() & ~F.lower(name).isin([each.lower() for each in own])
@@ -131,7 +129,7 @@ def _write_partition(
 ) -> Iterator[pa.RecordBatch]:
     parts = (batch[rows] for batch in batches for rows in text_slices(batch["data"]))
     rows = chain.from_iterable(part.to_pylist() for part in parts)
-    distinct = (next(copies) for _, copies in groupby(rows, itemgetter("record_id", "chunk_number")))
+    distinct = (next(same) for _, same in groupby(rows, itemgetter("record_id", "chunk_number")))
     groups = ((next(group), group) for _, group in groupby(distinct, itemgetter("record_id")))
     records = ((head, chunks) for head, chunks in groups if head["chunk_number"] == -1)
     for number, first in enumerate(records):
@@ -154,7 +152,8 @@ def _record_parts(head: dict, chunks: Iterable[dict]) -> Iterator[bytes]:
             digest.update(data)
             size += len(data)
             yield data
-        if size != head["payload_bytes"] or head["payload_digest"] not in (None, digest.hexdigest()):
+        digest_agrees = head["payload_digest"] in (None, digest.hexdigest())
+        if size != head["payload_bytes"] or not digest_agrees:
             raise ValueError(f"the chunks of {head['record_id']} are not its stated payload")
     yield _END_OF_RECORD
 
@@ -190,9 +189,9 @@ def _archive_chunks(stream: io.BufferedReader, address: str, chunk_bytes: int) -
         is_whole = field("warc-type") != "revisit" and not field("warc-truncated")
         stated = field("warc-payload-digest", "") if is_whole else ""
         record = dict(archive=address, record_id=record_id, headers=headers, http_head=http_head)
+        chunks = _payload_chunks(stream, length - len(http_head or b""), chunk_bytes, stated)
         try:
-            for chunk in _payload_chunks(stream, length - len(http_head or b""), chunk_bytes, stated):
-                yield record | chunk
+            yield from (record | chunk for chunk in chunks)
         except ValueError as error:
             raise ValueError(f"{record_id} in {address}: {error}") from error
 

@@ -37,9 +37,9 @@ ODD_TEXTS = [
 ]
 
 
-def in_language(letters, seed, words):
-    """Random words of the invented language that is written with these letters."""
-    return " ".join(random.Random(seed).choices(prose(letters, 300, letters).split(), k=words))
+def in_language(name, seed, words):
+    """Random words of an invented language. All such languages have the same letters."""
+    return " ".join(random.Random(seed).choices(prose(name, 300).split(), k=words))
 
 
 def prose(seed, words, letters=string.ascii_lowercase):

@@ -7,13 +7,11 @@ from roster_analytics.llm.queries import document_languages
 from tests.llm.corpus import documents_frame, in_language, prose, texts_frame, write_corpus
 from tests.support.tables import assert_same_rows, stored_rows
 
-LETTERS = {"aa": "abcde", "bb": "vwxyz"}
-
 
 @pytest.fixture(scope="module")
 def labelled(spark):
     names = ["bb"] * 30 + ["aa"] * 20
-    rows = [(n, in_language(LETTERS[name], n, 200), name) for n, name in enumerate(names)]
+    rows = [(n, in_language(name, n, 200), name) for n, name in enumerate(names)]
     rows += [(None, "no label", None), (90, None, "cc"), (91, "123", "cc"), rows[0]]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string")
 
@@ -48,8 +46,8 @@ def test_training_ignores_partitioning_and_unusable_rows(labelled, dictionaries)
 
 
 def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, dictionaries):
-    late_majority = in_language(LETTERS["bb"], 1, 3000) + in_language(LETTERS["aa"], 2, 300_000)
-    texts = [late_majority, in_language(LETTERS["bb"], 3, 40).upper(), "q", None, "", "12 + 3!"]
+    late_majority = in_language("bb", 1, 3000) + in_language("aa", 2, 300_000)
+    texts = [late_majority, in_language("bb", 3, 40).upper(), "q", None, "", "12 + 3!"]
     rows = identify_language(texts_frame(spark, texts), dictionaries).orderBy("doc_id").collect()
     assert [row.lang_pred for row in rows] == ["aa", "bb", "bb", "und", "und", "und"]
     assert [row.rejected for row in rows] == [False, False, True, True, True, True]
@@ -57,7 +55,7 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, dictionar
 
 
 def test_clashing_columns_repeats_and_no_dictionaries(spark, dictionaries):
-    rows = [(None, in_language(LETTERS["aa"], 4, 50))] * 2 + [(1, "")]
+    rows = [(None, in_language("aa", 4, 50))] * 2 + [(1, "")]
     table = documents_frame(spark, rows, score="mine")
     assert dict(identify_language(table, dictionaries).dtypes)["score"] == "double"
     assert_same_rows(drop_unidentified(table, dictionaries), table.where("doc_id IS NULL"))

@@ -38,7 +38,8 @@ def test_every_template_is_retrieved_at_every_offset_and_verified_exactly(spark)
 
 
 def test_the_job_equals_brute_force_and_runs_no_python(spark, corpus_dir):
-    found = {row["doc_id"]: brute_force(row["text"]) for row in stored_rows(corpus_dir, "documents")}
+    documents = stored_rows(corpus_dir, "documents")
+    found = {row["doc_id"]: brute_force(row["text"]) for row in documents}
     expected = [
         (doc_id, len(best), ",".join(sorted(best)), max(best.values(), default=0))
         for doc_id, best in found.items()

@@ -10,6 +10,7 @@ from roster_analytics.llm.packing import optimal_boundaries, pack_into_batches
 from tests.support.tables import assert_same_rows
 
 LENGTHS = "doc_id long, n_tokens long"
+HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 9), min_size=1, max_size=9)
 
 
 def padded(histogram, boundaries):
@@ -17,7 +18,7 @@ def padded(histogram, boundaries):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 9), min_size=1, max_size=9), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = (cuts for size in range(buckets) for cuts in combinations(shorter, size))

@@ -52,8 +52,8 @@ def test_the_linear_patterns_equal_the_plain_ones(parts):
 
 
 def test_long_runs_take_linear_time():
-    started = time.process_time()
-    for text in ("a" * 300_000 + "@", "1" * 300_000, "0" * 300_000 + "1.2.3.4", "+1" + " " * 300_000):
+    started, run = time.process_time(), 300_000
+    for text in ("a" * run + "@", "1" * run, "0" * run + "1.2.3.4", "+1" + " " * run):
         pattern_spans(text)
     assert time.process_time() - started < 5
 
@@ -102,7 +102,8 @@ def test_a_very_long_text_is_searched_whole(spark, tagger):
     text = f"{before} (202) 555-0100 {prose(1, 250_000)} 202-555-0101"
     table = documents_frame(spark, [(None, text)] * 2, spans="mine")
     for row in find_personal_data(table, tagger).collect():
-        assert [text[span.start : span.end] for span in row.spans] == ["(202) 555-0100", "202-555-0101"]
+        found = [text[span.start : span.end] for span in row.spans]
+        assert found == ["(202) 555-0100", "202-555-0101"]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), ("a b", None), ("c", [(None, 0, 1), None])]])

@@ -8,12 +8,13 @@ from tests.llm.corpus import in_language, write_corpus
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     def text(seed, words=200):
-        return in_language("bcdef" if seed % 2 else "vwxyz", seed, words)
+        return in_language("ab"[seed % 2], seed, words)
 
     leak = text(101, 30)
     texts = {number: text(number) for number in range(20)}
+    texts |= {20: "12345", 22: f"{text(2)} more", 23: f"{text(23)} {leak}"}
     # The address is made up.
-    texts |= {20: "12345", 22: f"{text(2)} more", 23: f"{text(23)} {leak}", 24: f"{text(24)} a@b.org"}
+    texts[24] = f"{text(24)} a@b.org"
     rows = [(key, own, "ab"[key % 2], "source", len(own)) for key, own in texts.items()]
     folder = write_corpus(tmp_path, documents=rows, benchmark=[(0, leak)])
 
@@ -27,7 +28,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     expected = {number: texts[number] for number in range(20)} | {24: f"{text(24)} [EMAIL]"}
     assert {row.doc_id: row.text for row in docs.collect()} == expected
     assert docs.where("n_chars != length(text)").isEmpty()
-    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == list(expected)
+    plan = corpus_pipeline.run(spark, folder)
+    assert sorted(row.doc_id for row in plan.collect()) == list(expected)
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

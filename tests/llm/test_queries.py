@@ -1,5 +1,8 @@
+import threading
+
 import pytest
 
+from roster_analytics.cli import build_parser, run_job
 from roster_analytics.llm import queries
 from tests.llm.corpus import defined, write_corpus
 from tests.support.tables import assert_same_rows, stored_rows
@@ -9,7 +12,8 @@ from tests.support.tables import assert_same_rows, stored_rows
 def test_job_matches_its_definition(spark, corpus_dir, name):
     actual, expected = queries.JOBS[name](spark, corpus_dir).toArrow(), defined(name, corpus_dir)
     assert expected.num_rows > 0
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
@@ -25,3 +29,30 @@ def test_batches_hold_every_word_and_an_end_token_per_document(spark, corpus_dir
 @pytest.mark.parametrize("name", queries.JOBS)
 def test_empty_tables_give_empty_results(spark, tmp_path, name):
     assert queries.JOBS[name](spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", ["near_duplicates", "warc_round_trip"])
+def test_lost_shuffle_output_is_computed_again(spark, sample_dir, name):
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose_executor():
+        # Spark gives up on a stage after four attempts.
+        for _ in range(3):
+            if not finished.wait(0.6):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    losses = threading.Thread(target=lose_executor)
+    losses.start()
+    try:
+        rows = queries.JOBS[name](spark, sample_dir).toArrow()
+    finally:
+        finished.set()
+        losses.join()
+    assert_same_rows(rows, defined(name, sample_dir))
+
+
+def test_the_command_line_keeps_the_files_that_a_job_writes(spark, small_dir, tmp_path):
+    parser = build_parser({"corpus": list(queries.JOBS.values())})
+    arguments = parser.parse_args(["warc_round_trip", small_dir, f"--output={tmp_path}"])
+    assert run_job(spark, arguments).count() == len(stored_rows(small_dir, "pages"))
+    assert list(tmp_path.glob("*.warc.gz"))

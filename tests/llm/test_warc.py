@@ -30,10 +30,11 @@ def test_chunks_carry_running_digests_and_can_be_archived_again(spark, tmp_path)
     write_archives(chunks.where("is_last"), chunks, str(tmp_path / "with space"))
 
     again = read_archives(spark, str(tmp_path / "with space"), chunk_bytes=1000)
-    payload = b""
-    for number, row in enumerate(again.where("headers['Page-ID'] = 1").sort("chunk_number").collect()):
+    payload, rows = b"", again.where("headers['Page-ID'] = 1").sort("chunk_number").collect()
+    for number, row in enumerate(rows):
         payload += row.data
-        assert len(row.data) <= 1000 and (row.chunk_number, row.payload_bytes) == (number, len(payload))
+        assert len(row.data) <= 1000
+        assert (row.chunk_number, row.payload_bytes) == (number, len(payload))
         assert row.payload_digest == hashlib.sha256(payload).hexdigest()
         assert row.is_last == (payload == html.encode())
     assert payload == html.encode()
@@ -41,8 +42,8 @@ def test_chunks_carry_running_digests_and_can_be_archived_again(spark, tmp_path)
 
 
 def test_files_follow_the_standard_and_hold_a_repeated_payload_once(spark, tmp_path):
-    pages = spark.createDataFrame([(n, f"https://example.org/{n}", "p" * 100) for n in (2, 1)], PAGES)
-    when = datetime(2025, 9, 1, tzinfo=UTC)
+    rows = [(number, f"https://example.org/{number}", "p" * 100) for number in (2, 1)]
+    pages, when = spark.createDataFrame(rows, PAGES), datetime(2025, 9, 1, tzinfo=UTC)
     manifest = archive_pages(pages, str(tmp_path), captured_at=when).collect()
     assert [(tmp_path / row.name).stat().st_size for row in manifest] == [r.bytes for r in manifest]
     content = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
@@ -92,9 +93,9 @@ def test_large_partitions_roll_over_and_missing_chunks_are_noticed(spark, tmp_pa
 def test_archives_of_other_tools_are_read(spark, tmp_path):
     digest = base64.b32encode(hashlib.sha1(b"body").digest()).decode()
     http = "Content-Type: application/http; msgtype=response"
-    content = record(b"notes", "WARC-Record-ID: <a>", "Note: one", " two", "Note: three") + record(
-        b"HTTP/1.0 200 OK\n\nbody", "WARC-Record-ID: <b>", http, f"WARC-Payload-Digest: sha1:{digest}"
-    )
+    content = record(b"notes", "WARC-Record-ID: <a>", "Note: one", " two", "Note: three")
+    stated = f"WARC-Payload-Digest: sha1:{digest}"
+    content += record(b"HTTP/1.0 200 OK\n\nbody", "WARC-Record-ID: <b>", http, stated)
     (tmp_path / "plain.warc").write_bytes(content)
     found = read_archives(spark, str(tmp_path)).selectExpr("record_id", "headers.Note", "data")
     assert_same_rows(found, [("<a>", "one two, three", b"notes"), ("<b>", None, b"body")])
