@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -24,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roster-analytics-"))
+    folder = tempfile.mkdtemp(prefix="roster-analytics-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
