@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roster_analytics.llm.batches import TextKernel, apply_to_texts, text_slices
-from roster_analytics.llm.pii_patterns import PATTERN_KINDS, pattern_spans
+from roster_analytics.llm.pii_patterns import PATTERN_KINDS, passes_luhn, pattern_spans
 from roster_analytics.llm.span_tagger import Span, SpanTagger, character_classes
 
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
@@ -49,9 +49,9 @@ def find_personal_data(documents: DataFrame, tagger: SpanTagger, text: str = "te
     """Add or replace `spans`, the personal data in each row's whole text; see `SPANS_TYPE`.
 
     All matches of `pattern_spans` are there, marked `by_pattern`, and the tagger adds those of its
-    spans that touch none of them. Positions count code points, and `end` is exclusive. Spans are
-    ordered by kind, with `PATTERN_KINDS` first and then by name, and within a kind by start. A null
-    or empty text has no spans.
+    spans that touch none of them; its cards too must pass the Luhn check. Positions count code
+    points, and `end` is exclusive. Spans are ordered by kind, with `PATTERN_KINDS` first and then
+    by name, and within a kind by start. A null or empty text has no spans.
     """
 
     def load() -> TextKernel:
@@ -82,11 +82,14 @@ def _finder(tagger: SpanTagger) -> Callable[[pa.Array], list[list[tuple]]]:
         strings = texts.to_pylist()
         tagged = [[] for _ in strings]
         pieces = [(row, *piece) for row, text in enumerate(strings) for piece in _pieces(text)]
-        for some in text_slices(pa.array([piece[-1] for piece in pieces])):
-            rows, origins, owned, contents = zip(*pieces[some])
-            for row, origin, own, spans in zip(rows, origins, owned, tag(contents)):
-                moved = ((kind, origin + start, origin + end) for kind, start, end in spans)
-                tagged[row] += [span for span in moved if span[1] in own]
+        contents = [piece for *_, piece in pieces]
+        for some in text_slices(pa.array(contents)):
+            for (row, origin, own, piece), spans in zip(pieces[some], tag(contents[some])):
+                tagged[row] += [
+                    (kind, origin + start, origin + end)
+                    for kind, start, end in spans
+                    if origin + start in own and (kind != "card" or passes_luhn(piece[start:end]))
+                ]
 
         may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
         matched = (pattern_spans(text) if may else [] for text, may in zip(strings, may_match))

@@ -12,6 +12,8 @@ import string
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from roster_analytics.llm.pii_patterns import passes_luhn
+
 LABELLED_SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 # Forms that say by themselves what they are.
@@ -120,7 +122,7 @@ def _example(draw: random.Random) -> dict:
         before, kind, value, after = _MARKED.fullmatch(part).groups("")
         text += _filled(before, draw)
         start = len(text)
-        text += _filled(value, draw)
+        text += _card(value, draw) if kind == "card" else _filled(value, draw)
         if kind:
             spans.append({"kind": kind, "start": start, "end": len(text)})
         noise = draw.choice(_NOISE) * draw.randint(2, 3) + " "
@@ -140,6 +142,11 @@ def _form(draw: random.Random) -> str:
     return draw.choices([draw.choice(_PLAIN_FORMS), announced, draw.choice(_DECOYS)], [3, 2, 4])[0]
 
 
+def _card(form: str, draw: random.Random) -> str:
+    stem = _filled(form, draw)[:-1]
+    return next(filter(passes_luhn, (stem + digit for digit in string.digits)))
+
+
 def _filled(form: str, draw: random.Random) -> str:
     def word() -> str:
         return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9)))

@@ -34,6 +34,12 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
+def passes_luhn(number: str) -> bool:
+    """Whether the digits in a text end in the check digit that card numbers have."""
+    digits = _digits(number)[::-1]
+    return (sum(digits[::2]) + sum(_DOUBLED_DIGITS[digit] for digit in digits[1::2])) % 10 == 0
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Start from the at sign, since trying a mailbox at every letter is quadratic in long words."""
     floor = 0
@@ -46,7 +52,7 @@ def _emails(text: str) -> Iterator[Span]:
 
 
 def _digits(number: str) -> list[int]:
-    return [int(character) for character in number if character.isdigit()]
+    return [int(character) for character in number if character.isdecimal()]
 
 
 def _is_address(address: str) -> bool:
@@ -55,9 +61,7 @@ def _is_address(address: str) -> bool:
 
 
 def _is_card(number: str) -> bool:
-    if len(number) < 16 or not 16 <= len(digits := _digits(number)[::-1]) <= 19:
-        return False
-    return (sum(digits[::2]) + sum(_DOUBLED_DIGITS[digit] for digit in digits[1::2])) % 10 == 0
+    return len(number) >= 16 and 16 <= len(_digits(number)) <= 19 and passes_luhn(number)
 
 
 def _is_phone(number: str) -> bool:

@@ -89,6 +89,8 @@ def test_the_tagger_adds_what_no_pattern_matches(spark, tagger):
         "write to jane at example dot com today": "write to [EMAIL] today",
         "ring (202) 555-0100 or +1 202 555 0101": "ring [PHONE] or [PHONE]",
         'set token = "9f86d081884c7d659a2feaa0c55ad015" first': 'set token = "[SECRET]" first',
+        "pay 4111111111111111 10.0.0.1 now": "pay [CARD] [IP] now",
+        "parcel 4111111111111112 is late": "parcel 4111111111111112 is late",
         "\N{ROCKET} 10.0.0.1@example.com!": "\N{ROCKET} [EMAIL]!",
     }
     clean = ["On 2024-05-17, Version 3.1 Cost $1,200.50", "Word " * 200, "at " * 200, "", None]

@@ -31,6 +31,12 @@ def test_empty_tables_give_empty_results(spark, tmp_path, name):
     assert queries.JOBS[name](spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("name", queries.JOBS)
+def test_rows_of_nothing_but_nulls_are_kept_or_take_no_part(spark, tmp_path, name):
+    folder = write_corpus(tmp_path, **dict.fromkeys(queries.CORPUS_SCHEMAS, [(0,), (1,)]))
+    assert len(queries.JOBS[name](spark, folder).collect()) == (name != "nearest_vectors") * 2
+
+
 @pytest.mark.parametrize("name", ["near_duplicates", "warc_round_trip"])
 def test_lost_shuffle_output_is_computed_again(spark, sample_dir, name):
     environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
