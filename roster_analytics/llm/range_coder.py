@@ -5,8 +5,8 @@ usually follows the previous one (order 1), and the id that usually follows the
 2). The weights are learned per situation from how often each guess was right.
 
 Arithmetic coding is serial, so a block is cut into stretches, called lanes, that have a coder each
-and share the model. All lanes advance by one id per step, which makes a step a few array operations.
-The model uses only integers and starts anew in each block, so any machine decodes any block alone.
+and share the model. All lanes advance by one id per step, so a step is a few array operations. The
+model is exact in integers and starts anew in each block, so any machine decodes any block alone.
 """
 
 import struct
@@ -48,23 +48,23 @@ def encode(ids: np.ndarray) -> bytes:
     low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << _WORD_BITS + _KEPT_BITS)
     words, cursor = np.zeros((len(steps) + 1, lanes), np.int64), np.arange(lanes)
     for symbol in steps:
-        symbol = symbol.astype(np.int64)
         start, size = model.interval(symbol)
         unit = width >> model.total_bits
         low += unit * start
         width = unit * size
         full = np.flatnonzero(width <= _KEPT_MASK)
-        words.put(cursor[full], low[full] >> _KEPT_BITS)
-        cursor[full] += lanes
-        low[full] = (low[full] & _KEPT_MASK) << _WORD_BITS
+        places, state = cursor[full], low[full]
+        words.ravel()[places], cursor[full] = state >> _KEPT_BITS, places + lanes
+        low[full] = (state & _KEPT_MASK) << _WORD_BITS
         width[full] <<= _WORD_BITS
         model.learn(symbol)
     words.put(cursor, low + _KEPT_MASK >> _KEPT_BITS)
+    lengths = cursor // lanes + 1
+    words = words[: lengths.max()]
     while (carries := words[1:] > _WORD_MASK).any():
         words &= _WORD_MASK
         words[:-1] += carries
 
-    lengths = cursor // lanes + 1
     stream = words.T[np.arange(len(words)) < lengths[:, None]]
     content = np.concatenate([alphabet, lengths, stream]).astype("<u4")
     return struct.pack(_HEADER, len(ids), len(alphabet), lanes) + content.tobytes()
@@ -107,16 +107,16 @@ class _Successors:
         self._table = np.zeros(contexts, np.int32)
 
     def look_up(self, context: np.ndarray) -> None:
-        self._context, self._entry = context, self._table.take(context)
-        self.guess = (self._entry >> _TRUST_BITS).astype(np.int64)
-        self.trust = self._entry & _FULL_TRUST
+        self._context, entry = context, self._table[context]
+        self.guess, self.trust = entry >> _TRUST_BITS, entry & _FULL_TRUST
 
     def learn(self, symbol: np.ndarray) -> np.ndarray:
-        """Reward or doubt the guesses, replace those without trust, and say which were right."""
-        right = symbol == self.guess
-        trust = np.minimum(self.trust + right * np.int32(3) - 1, _FULL_TRUST)
-        entry = np.where(trust < 0, symbol << _TRUST_BITS, self._entry - self.trust + trust)
-        self._table.put(self._context, entry)
+        """Reward or doubt the guesses, replace those without trust, and mark right ones by 1."""
+        right = (symbol == self.guess).view(np.int8)
+        trust = self.trust + (right * 3 - 1)
+        guess = self.guess + (symbol - self.guess) * (trust < 0)
+        # Of the lanes that share a context, the last one's entry stays.
+        self._table[self._context] = guess << _TRUST_BITS | trust.clip(0, _FULL_TRUST)
         return right
 
 
@@ -137,8 +137,9 @@ class _Model:
 
     def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each symbol's units start, and how many it has."""
-        start = self._starts.take(symbol) * self._base_weight
-        size = self._shares.take(symbol) * self._base_weight
+        place = symbol.astype(np.intp)
+        start = self._starts[place] * self._base_weight
+        size = self._shares[place] * self._base_weight
         for order, bonus in zip(self._orders, self._bonuses):
             start += bonus * (order.guess < symbol)
             size += bonus * (order.guess == symbol)
@@ -153,12 +154,12 @@ class _Model:
         start_two = self._starts.take(two.guess) * self._base_weight + bonus_one * one_first
         passed = np.minimum(np.maximum(unit - start_one, 0), bonus_one)
         passed += np.minimum(np.maximum(unit - start_two, 0), bonus_two)
-        return self._owners.take((unit - passed) // self._base_weight).astype(np.int64)
+        return self._owners[((unit - passed) / self._base_weight).astype(np.intp)]
 
     def learn(self, symbol: np.ndarray) -> None:
         """Take in one symbol per lane, and predict the next."""
-        one, two = (order.learn(symbol).view(np.uint8) for order in self._orders)
-        self._unseen.append((symbol, self._situation * 3 + np.maximum(one, two * np.uint8(2))))
+        one, two = (order.learn(symbol) for order in self._orders)
+        self._unseen.append((symbol, self._situation * 3 + np.maximum(one, two * 2)))
         self._step += 1
         if len(self._unseen) >= min(self._step / 3, _MAX_STEPS_PER_REFRESH):
             symbols, outcomes = map(np.concatenate, zip(*self._unseen))
@@ -170,23 +171,24 @@ class _Model:
 
     def _refresh(self) -> None:
         self._shares = _apportion(self._counts[None], 1 << self._share_bits)[0]
-        self._starts = self._shares.cumsum() - self._shares
+        self._starts = self._shares.cumsum(dtype=np.int32) - self._shares
         self._owners = np.repeat(np.arange(len(self._shares), dtype=np.int32), self._shares)
-        weights = _apportion(self._outcomes, 1 << _WEIGHT_BITS)
-        self._weights = (weights << [0, self._share_bits, self._share_bits]).T.copy()
+        self._weights = _apportion(self._outcomes, 1 << _WEIGHT_BITS).T[1:].copy()
 
     def _predict(self, latest: np.ndarray) -> None:
-        one, two = self._orders
+        (one, two), latest = self._orders, latest.astype(np.intp)
         one.look_up(latest)
         two.look_up(self._previous * _PAIR_MULTIPLIER + latest & _PAIR_MASK)
         self._previous = latest
         trusts = one.trust << _TRUST_BITS | two.trust
-        self._situation = (trusts << 1 | (one.guess == two.guess)).astype(np.int64)
-        self._base_weight, *self._bonuses = (row.take(self._situation) for row in self._weights)
+        self._situation = (trusts << 1 | (one.guess == two.guess)).astype(np.intp)
+        weights = [row[self._situation] for row in self._weights]
+        self._base_weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
+        self._bonuses = [weight << self._share_bits for weight in weights]
 
 
 def _apportion(counts: np.ndarray, total: int) -> np.ndarray:
     """Per row, positive integers in proportion to the counts that sum to exactly `total`."""
     shares = counts * (total - counts.shape[1]) // counts.sum(axis=1, keepdims=True) + 1
     shares[np.arange(len(counts)), counts.argmax(axis=1)] += total - shares.sum(axis=1)
-    return shares
+    return shares.astype(np.int32)

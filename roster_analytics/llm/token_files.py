@@ -15,19 +15,18 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from roster_analytics.llm import range_coder, shard_files
-from roster_analytics.llm.batches import offsets_of, split_words, text_slices
+from roster_analytics.llm.batches import offsets_of, text_slices
+from roster_analytics.llm.text_encoder import TextEncoder
 from roster_analytics.session import shuffle_partitions
 from roster_analytics.sources import filesystem
 
@@ -37,9 +36,6 @@ _HEADER_BYTES, _COUNT_BYTES = struct.calcsize(_HEADER), 4
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("unnamed", "?"), ("n_tokens", "<u4")])
 
 _SLICE_BYTES = 6 << 20
-_MAX_REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 512
-_SEPARABILITY_PROBE = " It's  one\ttest,\n\nof 12 words: é (x)\r\n"
 
 
 def write_token_files(
@@ -94,58 +90,6 @@ def read_token_files(spark: SparkSession, folder: str, *, with_ids: bool = True)
     )
 
 
-class TextEncoder:
-    """Encodes texts as a tokenizer does, with `end_id` after each.
-
-    If the tokenizer treats words between white space apart, each distinct word is encoded once and
-    remembered, within a bounded memory. That is several times faster than encoding every text.
-    """
-
-    def __init__(self, definition: str, end_id: int):
-        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = self._encode([_SEPARABILITY_PROBE, *_SEPARABILITY_PROBE.split()])
-        self._by_word = probe[:1].flatten().equals(probe[1:].flatten())
-        self._words, self._word_ids = pa.array([], pa.string()), probe[:0]
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and how many belong to each text."""
-        if self._by_word:
-            words, rows = split_words(texts)
-            parts = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
-        else:
-            rows = np.arange(len(texts))
-            parts = pa.concat_arrays([self._encode([text]) for text in texts.to_pylist()])
-        lengths = np.bincount(rows, parts.value_lengths(), len(texts)).astype(np.int64)
-        return np.insert(parts.flatten().to_numpy(), lengths.cumsum(), self._end_id), lengths + 1
-
-    def _encode(self, texts: list[str]) -> pa.Array:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return pa.array([encode(text).ids for text in texts], pa.list_(pa.int32()))
-
-    def _encode_words(self, words: tuple[str, ...]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
-            # Common words turn up early, so the older half is the one to keep.
-            kept = len(self._words) // 2
-            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        # Hashing the slice's words and probing with the remembered ones keeps the hash table small.
-        matches = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = map(self._encode_words, batched(new.to_pylist(), _WORDS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
-        return self._word_ids.take(places)
-
-
 def _write_partition(
     folder: str,
     definition: Broadcast,
@@ -176,6 +120,7 @@ def _encoded_slices(
         encode = encode or TextEncoder(definition.value, end_id)
         for rows in text_slices(batch["text"], _SLICE_BYTES):
             ids, lengths = encode(batch["text"][rows].fill_null(""))
+            pa.default_memory_pool().release_unused()
             doc_ids = batch["doc_id"][rows]
             columns = [doc_ids.fill_null(0), doc_ids.is_null(), lengths]
             yield np.rec.fromarrays(columns, _DOCUMENT), ids
@@ -207,7 +152,7 @@ def _read_blocks(address: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             documents = np.frombuffer(body, _DOCUMENT, count, _COUNT_BYTES)
             ids = range_coder.decode(body[_COUNT_BYTES + documents.nbytes :])
             if zlib.crc32(ids) != ids_crc:
-                raise ValueError(f"{address} has a block that decodes to other ids than it was given")
+                raise ValueError(f"{address} has a block whose ids fail their checksum")
             yield documents, ids
 
 

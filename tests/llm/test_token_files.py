@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from roster_analytics.llm import range_coder, token_files
+from roster_analytics.llm import range_coder, text_encoder
 from roster_analytics.llm.queries import token_file_round_trip
-from roster_analytics.llm.token_files import TextEncoder, read_token_files, write_token_files
+from roster_analytics.llm.text_encoder import TextEncoder
+from roster_analytics.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents_frame, prose, texts_frame
 from tests.support.tables import assert_same_rows, stored_rows
 
@@ -57,10 +58,11 @@ def test_ids_out_of_range_are_refused():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(tokenizer_dir, monkeypatch, name):
-    monkeypatch.setattr(token_files, "_MAX_REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(text_encoder, "_MAX_REMEMBERED_BYTES", 20_000)
     encode = TextEncoder((tokenizer_dir / name).read_text(), end_id=1)
     for seed in range(4):
-        texts = [text or "" for text in (*ODD_TEXTS[seed:-1], prose(seed, 900), prose(0, 50))]
+        latin = prose(seed, 900, "".join(map(chr, range(0x130))) + "abAB" * 200 + ".,'" * 30)
+        texts = [text or "" for text in (*ODD_TEXTS[seed:-1], latin, prose(0, 50))]
         ids, lengths = encode(pa.array(texts))
         found = [part.tolist() for part in np.split(ids, lengths.cumsum()[:-1])]
         assert found == encoded_whole(tokenizer_dir / name, texts)
@@ -69,15 +71,16 @@ def test_remembering_words_changes_no_id(tokenizer_dir, monkeypatch, name):
 def test_documents_come_back_in_order_across_blocks_and_files(spark, tmp_path, tokenizer_file):
     rows = [(None, "first"), *[(-5, "twice")] * 2, *((n * 7, prose(n, n)) for n in range(60))]
     table = documents_frame(spark, rows[::-1], start="mine", tie="mine")
-    files = write_token_files(table, str(tmp_path), tokenizer_file, end_id=1, shards=4, block_ids=300)
-    assert files.count() == 4
+    layout = dict(end_id=1, shards=4, block_ids=300)
+    assert write_token_files(table, str(tmp_path), tokenizer_file, **layout).count() == 4
     found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
     assert [row.ids for row in found] == encoded_whole(tokenizer_file, [text for _, text in rows])
 
 
 def test_the_job_equals_encoding_each_text(spark, corpus_dir, tokenizer_file):
-    texts = dict(sorted((row["doc_id"], row["text"]) for row in stored_rows(corpus_dir, "documents")))
+    documents = stored_rows(corpus_dir, "documents")
+    texts = dict(sorted((row["doc_id"], row["text"]) for row in documents))
     expected, start = [], 0
     for doc_id, ids in zip(texts, encoded_whole(tokenizer_file, texts.values())):
         expected.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
