@@ -7,7 +7,7 @@ folder; every run then writes only the keys that change, all in one step.
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roster_analytics.election import SHEET_FOOTER, WOMEN_SHARE
@@ -65,10 +65,10 @@ def unmerged_responses(
     fetches = answered(read_table(spark, data_dir, "fetch_log")).withColumn("file", file)
     is_later = F.isnull("collected_at") | (F.col("fetched_at") > F.col("collected_at"))
     later = join_on_keys(fetches, collection_times(stored), ["data_id"], "left").where(is_later)
-    later = materialize(later.select("fetch_id", "file"), "later-fetches")
+    later = later.observe(seen := Observation(), F.collect_set("file").alias("files"))
+    later = materialize(later.select("fetch_id"), "later-fetches")
 
-    files = [unquote(name) for (name,) in later.select("file").distinct().collect()]
-    log = spark.read.schema(SCHEMAS["fetch_log"]).parquet(*files)
+    log = spark.read.schema(SCHEMAS["fetch_log"]).parquet(*map(unquote, seen.get["files"]))
     log = spread_over_cores(log, table_path(data_dir, "fetch_log"))
     return last_fetches(sound_responses(log.join(later, "fetch_id", "left_semi"), keep))
 

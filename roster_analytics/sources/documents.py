@@ -72,10 +72,10 @@ def decode_documents(documents: DataFrame, column: str, read_rows: TableDecoder)
 def document_rows(blocks: DataFrame, layout: TableLayout) -> DataFrame:
     """`row_no` and the layout's columns, for each row of a document with all required headers."""
     wanted = {**layout.required, **layout.optional}
-    places = [F.array_position("header", upper_case(F.lit(name))) for name in wanted.values()]
+    places = F.transform(_header_names(wanted), lambda name: F.array_position("header", name))
     carried = blocks.drop(*_BLOCK_COLUMNS).columns
     rows = blocks.where(F.array_size(_missing_headers(layout)) == 0).select(
-        *carried, F.array(*places).cast("array<int>").alias("places"), F.inline("rows")
+        *carried, places.cast("array<int>").alias("places"), F.inline("rows")
     )
     cells = (
         F.get("cells", F.col("places")[index] - 1).alias(column)
@@ -105,7 +105,7 @@ def header_verdicts(blocks: DataFrame, layout: TableLayout) -> DataFrame:
     by `|`. The reason is null for a usable document.
     """
     missing = _listed(_missing_headers(layout))
-    others = _listed(F.array_except(F.array_compact("header"), _required_headers(layout)))
+    others = _listed(F.array_except(F.array_compact("header"), _header_names(layout.required)))
     verdict = (
         F.when(F.col("problem").isNotNull(), "unreadable")
         .when(missing != "", "missing_headers")
@@ -121,12 +121,12 @@ def header_verdicts(blocks: DataFrame, layout: TableLayout) -> DataFrame:
     )
 
 
-def _required_headers(layout: TableLayout) -> Column:
-    return F.array(*(upper_case(F.lit(name)) for name in layout.required.values()))
+def _header_names(columns: Mapping[str, str]) -> Column:
+    return F.transform(F.lit(list(columns.values())), upper_case)
 
 
 def _missing_headers(layout: TableLayout) -> Column:
-    return F.array_except(_required_headers(layout), "header")
+    return F.array_except(_header_names(layout.required), "header")
 
 
 def _listed(names: Column) -> Column:
