@@ -6,7 +6,6 @@ frequencies alone count for nothing, so strings of random letters get an arbitra
 """
 
 import string
-from collections import defaultdict
 from functools import partial
 
 import numpy as np
@@ -17,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roster_analytics.llm.batches import TextKernel, apply_to_texts, offsets_of
-from roster_analytics.operators.ranking import first_per_group
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 MIN_MARGIN = 0.02
 
+_DRAWS = 1 << 53
 _LETTER = r"\p{L}"
 _BLANKS = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _NEUTRAL = (string.digits + string.punctuation).encode()
@@ -44,30 +43,35 @@ def train_dictionaries(
     excerpt_chars: int = 384,
     dictionary_bytes: int = 128 << 10,
 ) -> Dictionaries:
-    """One dictionary per language, the language with the most rows first.
+    """One dictionary per language, the commonest language first.
 
     A dictionary is made of distinct excerpts from at most `sample_rows` rows of its language. Rows
     and excerpts are picked by hash, so partitioning doesn't matter. Rows without a label or without
     a letter teach nothing. More than `MAX_LANGUAGES` labels are an error.
     """
-    rows = labelled.select(
-        F.col(label).alias("label"),
-        F.col(text).alias("text"),
-        F.xxhash64(doc_id, text).alias("draw"),
-    ).where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
-    places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    start = F.pmod(F.hash("text"), places) + 1
-    excerpts = rows.select("label", "draw", F.substring("text", start, excerpt_chars).alias("text"))
-    sample = first_per_group(excerpts, ["label"], [F.col("draw")], sample_rows, "place", "rows")
-    drawn = sample.orderBy(F.desc("rows"), "label", "place").limit(MAX_LANGUAGES * sample_rows + 1)
-
-    content = defaultdict(dict)
-    table = drawn.toArrow()
-    for language, excerpt in zip(table["label"].to_pylist(), _letters_only(table["text"])):
-        content[language][excerpt] = None
-    if len(content) > MAX_LANGUAGES:
+    draw = F.pmod(F.xxhash64(doc_id, text), F.lit(_DRAWS)) / _DRAWS
+    rows = labelled.select(label, text, draw).toDF("label", "text", "draw")
+    rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
+    counted = rows.groupBy("label").agg(F.approx_count_distinct("draw").alias("rows"))
+    sizes = dict(counted.orderBy(F.desc("rows"), "label").take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"column {label} holds more than {MAX_LANGUAGES} languages")
-    return {language: b" ".join(parts)[:dictionary_bytes] for language, parts in content.items()}
+
+    # About twice the sample passes this filter, so no language's rows are ever brought together.
+    shares = F.map_from_arrays(
+        F.lit(list(sizes)).cast("array<string>"),
+        F.lit([(2 * sample_rows + 32) / size for size in sizes.values()]).cast("array<double>"),
+    )
+    places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
+    excerpt = F.substring("text", F.pmod(F.hash("text"), places) + 1, excerpt_chars)
+    drawn = rows.where(F.col("draw") < shares[F.col("label")]).withColumn("text", excerpt)
+    sample = drawn.distinct().toArrow().sort_by("draw")
+
+    def dictionary(language: str) -> bytes:
+        excerpts = sample.filter(pc.field("label") == language)["text"][:sample_rows]
+        return b" ".join(dict.fromkeys(_letters_only(excerpts)))[:dictionary_bytes]
+
+    return {language: dictionary(language) for language in sizes}
 
 
 def identify_language(
