@@ -44,7 +44,7 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     words = lists.flatten()
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), lists.value_lengths().fill_null(0))
     filled = pc.binary_length(words).to_numpy() > 0
-    return words.filter(filled).dictionary_encode(), rows[filled]
+    return words.dictionary_encode().filter(filled), rows[filled]
 
 
 def code_points(text: str) -> np.ndarray:

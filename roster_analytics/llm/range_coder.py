@@ -87,7 +87,7 @@ def decode(block: bytes) -> np.ndarray:
     steps, cursor = np.empty((-(-n_ids // lanes), lanes), "<u4"), np.arange(lanes) + 2 * lanes
     for ids in steps:
         unit = width >> model.total_bits
-        symbol = model.symbol_at(code // unit)
+        symbol = model.symbol_at((code // unit).astype(np.int32))
         start, size = model.interval(symbol)
         code -= unit * start
         width = unit * size
@@ -112,11 +112,13 @@ class _Successors:
 
     def learn(self, symbol: np.ndarray) -> np.ndarray:
         """Reward or doubt the guesses, replace those without trust, and mark right ones by 1."""
-        right = (symbol == self.guess).view(np.int8)
-        trust = self.trust + (right * 3 - 1)
-        guess = self.guess + (symbol - self.guess) * (trust < 0)
+        right = (symbol == self.guess).astype(np.int32)
+        trust = np.minimum(self.trust + right * 3 - 1, _FULL_TRUST)
+        # All bits are set where trust has run out, which selects without a branch.
+        lost = trust >> 31
+        guess = self.guess ^ (self.guess ^ symbol) & lost
         # Of the lanes that share a context, the last one's entry stays.
-        self._table[self._context] = guess << _TRUST_BITS | trust.clip(0, _FULL_TRUST)
+        self._table[self._context] = guess << _TRUST_BITS | trust - lost
         return right
 
 
@@ -159,7 +161,7 @@ class _Model:
     def learn(self, symbol: np.ndarray) -> None:
         """Take in one symbol per lane, and predict the next."""
         one, two = (order.learn(symbol) for order in self._orders)
-        self._unseen.append((symbol, self._situation * 3 + np.maximum(one, two * 2)))
+        self._unseen.append((symbol, self._situation * 3 + np.maximum(one, two << 1)))
         self._step += 1
         if len(self._unseen) >= min(self._step / 3, _MAX_STEPS_PER_REFRESH):
             symbols, outcomes = map(np.concatenate, zip(*self._unseen))
@@ -173,7 +175,8 @@ class _Model:
         self._shares = _apportion(self._counts[None], 1 << self._share_bits)[0]
         self._starts = self._shares.cumsum(dtype=np.int32) - self._shares
         self._owners = np.repeat(np.arange(len(self._shares), dtype=np.int32), self._shares)
-        self._weights = _apportion(self._outcomes, 1 << _WEIGHT_BITS).T[1:].copy()
+        _, of_order_one, of_order_two = _apportion(self._outcomes, 1 << _WEIGHT_BITS).T
+        self._weights = of_order_one << _WEIGHT_BITS | of_order_two
 
     def _predict(self, latest: np.ndarray) -> None:
         (one, two), latest = self._orders, latest.astype(np.intp)
@@ -181,8 +184,9 @@ class _Model:
         two.look_up(self._previous * _PAIR_MULTIPLIER + latest & _PAIR_MASK)
         self._previous = latest
         trusts = one.trust << _TRUST_BITS | two.trust
-        self._situation = (trusts << 1 | (one.guess == two.guess)).astype(np.intp)
-        weights = [row[self._situation] for row in self._weights]
+        self._situation = trusts << 1 | (one.guess == two.guess)
+        packed = self._weights.take(self._situation)
+        weights = packed >> _WEIGHT_BITS, packed & (1 << _WEIGHT_BITS) - 1
         self._base_weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
         self._bonuses = [weight << self._share_bits for weight in weights]
 

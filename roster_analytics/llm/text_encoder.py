@@ -1,6 +1,5 @@
 """The ids that the tokenizers library gives texts, with the work on repeated words done once."""
 
-import re
 from itertools import batched
 
 import numpy as np
@@ -15,9 +14,9 @@ _MAX_REMEMBERED_BYTES = 48 << 20
 _WORDS_AT_ONCE = 256
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _ENDINGS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_ENDINGS}]?)")
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{_ENDINGS}]?$"
 _PROBE_TEXT = " It's  one\ttest,\n\nof 12 words: é (x)\r\n"
-_PROBE_WORDS = [_LATIN_LETTERS, "camelCase", *(f"Éclair{ending}" for ending in _ENDINGS)]
+_PROBE_WORDS = [(_LATIN_LETTERS, ""), ("camelCase", ""), *(("Éclair", mark) for mark in _ENDINGS)]
 
 
 class TextEncoder:
@@ -25,7 +24,8 @@ class TextEncoder:
 
     Two shortcuts are taken where probes show that the tokenizer allows them. If it treats the words
     between white space apart, each distinct word is encoded once and remembered, within a bounded
-    memory. If it also prepares Latin letters one by one, a plain word goes straight to its model.
+    memory. If it also folds case and prepares Latin letters one by one, a plain word counts as its
+    lower-cased stem and its final punctuation mark, and the stem goes straight to the model.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -37,17 +37,18 @@ class TextEncoder:
 
         self._tokenize = self._tokenizer.model.tokenize
         self._spellings = [self._prepared(chr(code)) for code in range(0x100)]
-        self._endings = {ending: self._encode(ending) for ending in ["", *_ENDINGS]}
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         hides_tokens = any(set(content) <= set(_LATIN_LETTERS + _ENDINGS) for content in added)
-        agrees = all(self._encode_plainly(word) == self._encode(word) for word in _PROBE_WORDS)
-        self._knows_plain_words = agrees and not hides_tokens
+        self._knows_plain_words = not hides_tokens and all(
+            self._encode_stem(stem.lower()) + self._encode(mark) == self._encode(stem + mark)
+            for stem, mark in _PROBE_WORDS
+        )
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many belong to each text."""
         if self._by_word:
             words, rows = split_words(texts)
-            parts = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
+            parts = self._ids_of_words(words.dictionary.cast(pa.string())).take(words.indices)
         else:
             rows, encoded = np.arange(len(texts)), map(self._encode, texts.to_pylist())
             parts = pa.concat_arrays([pa.array([ids], _IDS) for ids in encoded])
@@ -66,11 +67,22 @@ class TextEncoder:
             text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
         return text
 
-    def _encode_plainly(self, word: str) -> list[int]:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return self._encode(word)
-        tokens = self._tokenize(plain[1].translate(self._spellings))
-        return [token.id for token in tokens] + self._endings[plain[2]]
+    def _encode_stem(self, stem: str) -> list[int]:
+        return [token.id for token in self._tokenize(stem.translate(self._spellings))]
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        return np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._knows_plain_words
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """Look each word up as a stem and an ending. One that isn't plain is all stem."""
+        lowered = pc.ascii_lower(pc.ascii_rtrim(words, _ENDINGS))
+        stems = pc.if_else(self._are_plain(words), lowered, words)
+        shortened = pc.less(pc.binary_length(stems), pc.binary_length(words))
+        endings = pc.if_else(shortened, pc.utf8_slice_codeunits(words, -1), "")
+        parts = pa.concat_arrays([stems, endings]).dictionary_encode()
+        in_pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids = self._look_up(parts.dictionary).take(in_pairs)
+        return pa.ListArray.from_arrays(ids.offsets[::2], ids.values)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
@@ -84,9 +96,9 @@ class TextEncoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        encode = self._encode_plainly if self._knows_plain_words else self._encode
-        groups = batched(new.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
-        encoded = [pa.array(list(map(encode, group)), _IDS) for group in groups]
+        marked = zip(new.to_numpy(zero_copy_only=False), self._are_plain(new).tolist())
+        ids = (self._encode_stem(word) if plain else self._encode(word) for word, plain in marked)
+        encoded = [pa.array(group, _IDS) for group in batched(ids, _WORDS_AT_ONCE)]
         self._words = pa.concat_arrays([self._words, new])
         self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
         return self._word_ids.take(places)

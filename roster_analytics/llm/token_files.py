@@ -35,7 +35,7 @@ _HEADER = "<4sIII"
 _HEADER_BYTES, _COUNT_BYTES = struct.calcsize(_HEADER), 4
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("unnamed", "?"), ("n_tokens", "<u4")])
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 12 << 20
 
 
 def write_token_files(
