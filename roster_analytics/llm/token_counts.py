@@ -20,13 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from roster_analytics.functions.numbers import divide_down
 from roster_analytics.llm.batches import run_starts, text_slices
+from roster_analytics.operators.joins import join_on_keys
+from roster_analytics.sources.scratch import materialize
 
 # SentencePiece writes a space as this character, and reads the character as a space.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _SLICE_BYTES = 4 << 20
 _MAX_COMMON_BYTES = 32
 _MIN_COMMON_USES = 3
+# Rows that share an id are told apart by a hash of their text, which is the same in every attempt.
+_DOCUMENT = ["doc_id", "content"]
 
 
 def count_tokens(
@@ -37,12 +42,12 @@ def count_tokens(
     *,
     common_pre_tokens: int = 1 << 18,
 ) -> DataFrame:
-    """One row per id: `doc_id`, `n_bytes` in UTF-8, and `n_tokens` without begin or end tokens.
+    """One row per input row: `doc_id`, `n_bytes` in UTF-8, and `n_tokens` without begin or end.
 
     `model_file` is a local SentencePiece model that keeps text as it is and starts a piece at every
     word; others are refused. At most `common_pre_tokens` short pre-tokens are broadcast, which
-    affects only the cost. A null text is empty. Rows that share an id, or lack one, are parts of
-    one document and are added up.
+    affects only the cost. A null text is empty. Repeated rows, and rows that share an id or lack
+    one, each get the counts of their own text.
     """
     context = documents.sparkSession.sparkContext
     model = context.broadcast(_checked_model(model_file))
@@ -61,17 +66,22 @@ def count_tokens(
         .limit(common_pre_tokens)
     )
     common = context.broadcast(piece_counts(commonest.select("pre_token")).toArrow())
-    rare = texts.mapInArrow(partial(_rare_pre_tokens, common), "pre_token string").distinct()
-    frequencies = texts.mapInArrow(
+    frequencies = texts.withColumn("content", F.xxhash64("text")).mapInArrow(
         partial(_frequencies, common),
-        "doc_id long, pre_token string, frequency long, common_pieces long, n_bytes long",
+        "doc_id long, content long, pre_token string, frequency long, subtotal long, n_bytes long",
     )
-    pieces = F.col("common_pieces") + F.col("frequency") * F.zeroifnull("pieces")
-    return (
-        frequencies.join(piece_counts(rare), "pre_token", "left")
-        .groupBy("doc_id")
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.sum(pieces).alias("n_tokens"))
+    frequencies = materialize(frequencies, "frequencies")
+    rows = frequencies.where(F.col("n_bytes").isNotNull())
+    rare = frequencies.where(F.col("pre_token").isNotNull())
+    rare_pieces = rare.join(piece_counts(rare.select("pre_token").distinct()), "pre_token").select(
+        *_DOCUMENT, (F.col("frequency") * F.col("pieces")).alias("pieces"), F.lit(0).alias("copies")
     )
+    totals = (
+        rare_pieces.union(rows.select(*_DOCUMENT, "subtotal", F.lit(1)))
+        .groupBy(*_DOCUMENT)
+        .agg(divide_down(F.sum("pieces"), F.sum("copies")).alias("n_tokens"))
+    )
+    return join_on_keys(rows, totals, _DOCUMENT).select("doc_id", "n_bytes", "n_tokens")
 
 
 def split_pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -128,15 +138,6 @@ def _repeated_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield counted.filter(short & (uses >= _MIN_COMMON_USES))
 
 
-def _rare_pre_tokens(
-    common: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for part in _slices(batches):
-        distinct = split_pre_tokens(part["text"])[0].dictionary
-        is_common = pc.is_in(distinct, common.value["pre_token"])
-        yield pa.record_batch({"pre_token": distinct.filter(pc.invert(is_common))})
-
-
 def _frequencies(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document and rare pre-token, and a subtotal per document for the common ones."""
     for part in _slices(batches):
@@ -148,20 +149,19 @@ def _frequencies(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         pairs, frequency = np.unique(rows[rare] << 32 | numbers[rare], return_counts=True)
         yield pa.record_batch(
             {
-                "doc_id": part["doc_id"].take(pairs >> 32),
+                **{name: part[name].take(pairs >> 32) for name in _DOCUMENT},
                 "pre_token": distinct.take(pairs & 0xFFFFFFFF),
                 "frequency": frequency,
-                "common_pieces": np.zeros_like(frequency),
-                "n_bytes": np.zeros_like(frequency),
+                "subtotal": pa.nulls(len(pairs), pa.int64()),
+                "n_bytes": pa.nulls(len(pairs), pa.int64()),
             }
         )
-        # A subtotal gains nothing from the join, so its key only has to spread such rows evenly.
         yield pa.record_batch(
             {
-                "doc_id": part["doc_id"],
-                "pre_token": part["doc_id"].cast(pa.string()),
-                "frequency": np.zeros(len(part), np.int64),
-                "common_pieces": np.bincount(rows, pieces, len(part)).astype(np.int64),
+                **{name: part[name] for name in _DOCUMENT},
+                "pre_token": pa.nulls(len(part), pa.string()),
+                "frequency": pa.nulls(len(part), pa.int64()),
+                "subtotal": np.bincount(rows, pieces, len(part)).astype(np.int64),
                 "n_bytes": pc.binary_length(part["text"]).cast(pa.int64()),
             }
         )

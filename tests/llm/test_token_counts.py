@@ -35,7 +35,9 @@ def test_the_job_marks_long_documents(spark, corpus_dir, model_file):
     assert {row[-1] for row in expected} == {False, True}
 
 
-def test_rows_of_one_id_are_added_up(spark, model_file):
-    rows = [(None, "a"), (None, "a"), (1, "a b"), (1, None)]
-    table = documents_frame(spark, rows, pieces=7, n_tokens=7)
-    assert_same_rows(count_tokens(table, model_file), [(None, 2, 2), (1, 3, 2)])
+@pytest.mark.parametrize("common_pre_tokens", [0, 1 << 18])
+def test_each_row_gets_its_own_count_whatever_its_id(spark, model_file, common_pre_tokens):
+    rows = [(None, "a"), (None, "a"), (None, "b c"), (1, "a b"), (1, None), *[(2, "a qzx")] * 3]
+    table = documents_frame(spark, rows, pieces=7, n_tokens=7, content=7)
+    found = count_tokens(table, model_file, common_pre_tokens=common_pre_tokens)
+    assert_same_rows(found, encoded_whole(model_file, rows))
