@@ -1,15 +1,16 @@
 """Counting SentencePiece tokens without encoding any document.
 
-No piece spans two pre-tokens, so a text's count is the sum of its pre-tokens' counts. Each distinct
-pre-token of the corpus is encoded once and joined to the documents' pre-token frequencies.
+A text is cut into pre-tokens wherever no piece of the vocabulary could span the cut, so its count
+is the sum of theirs. Each distinct pre-token of the corpus is encoded once and joined to the
+documents' pre-token frequencies.
 
 The commonest pre-tokens would be the join's hot keys and most of its rows. A bounded table of them
 is joined inside the scan, and only the long tail is shuffled.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from roster_analytics.functions.numbers import divide_down
-from roster_analytics.llm.batches import run_starts, text_slices
+from roster_analytics.llm.batches import text_slices
 from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.sources.scratch import materialize
 
 # SentencePiece writes a space as this character, and reads the character as a space.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+# Put before a pre-token, this character keeps it apart from the space that the tokenizer adds.
+_GUARD = "\x01"
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _SLICE_BYTES = 4 << 20
 _MAX_COMMON_BYTES = 32
 _MIN_COMMON_USES = 3
@@ -44,13 +48,14 @@ def count_tokens(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes` in UTF-8, and `n_tokens` without begin or end.
 
-    `model_file` is a local SentencePiece model that keeps text as it is and starts a piece at every
-    word; others are refused. At most `common_pre_tokens` short pre-tokens are broadcast, which
-    affects only the cost. A null text is empty. Repeated rows, and rows that share an id or lack
-    one, each get the counts of their own text.
+    `model_file` is a local SentencePiece model that keeps text as it is and spells unknown
+    characters in bytes; others are refused. At most `common_pre_tokens` short pre-tokens are
+    broadcast, which affects only the cost. A null text is empty. Repeated rows, and rows that share
+    an id or lack one, each get the counts of their own text.
     """
     context = documents.sparkSession.sparkContext
-    model = context.broadcast(_checked_model(model_file))
+    model = context.broadcast(Path(model_file).read_bytes())
+    cuts = safe_cuts(SentencePieceProcessor(model_file=model_file))
     texts = documents.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")
     )
@@ -59,7 +64,7 @@ def count_tokens(
         return pre_tokens.mapInArrow(partial(_count_pieces, model), "pre_token string, pieces long")
 
     commonest = (
-        texts.mapInArrow(_repeated_pre_tokens, "pre_token string, uses long")
+        texts.mapInArrow(partial(_repeated_pre_tokens, cuts), "pre_token string, uses long")
         .groupBy("pre_token")
         .agg(F.sum("uses").alias("uses"))
         .orderBy(F.desc("uses"), "pre_token")
@@ -67,7 +72,7 @@ def count_tokens(
     )
     common = context.broadcast(piece_counts(commonest.select("pre_token")).toArrow())
     frequencies = texts.withColumn("content", F.xxhash64("text")).mapInArrow(
-        partial(_frequencies, common),
+        partial(_frequencies, cuts, common),
         "doc_id long, content long, pre_token string, frequency long, subtotal long, n_bytes long",
     )
     frequencies = materialize(frequencies, "frequencies")
@@ -84,64 +89,75 @@ def count_tokens(
     return join_on_keys(rows, totals, _DOCUMENT).select("doc_id", "n_bytes", "n_tokens")
 
 
-def split_pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def safe_cuts(tokenizer: SentencePieceProcessor) -> np.ndarray:
+    """For two adjacent bytes of UTF-8, whether no piece and no character can hold them both."""
+    pieces = tokenizer.id_to_piece(list(range(len(tokenizer))))
+    spellings = (piece.replace(_SPACE_MARK, " ").encode() for piece in pieces)
+    pairs = {pair for spelling in spellings for pair in pairwise(spelling)}
+    cuts = np.ones((256, 256), bool)
+    cuts[tuple(zip(*pairs))] = False
+
+    probe = " A\t\N{LATIN SMALL LIGATURE FI}  b\n "
+    keeps_text = tokenizer.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
+    has_bytes = any(map(tokenizer.is_byte, range(len(tokenizer))))
+    if not (keeps_text and has_bytes and cuts[ord(_GUARD)].all()):
+        raise ValueError("the model must keep text as it is and spell unknown characters in bytes")
+    cuts[:, _CONTINUATION_BYTES] = False
+    return cuts
+
+
+def split_pre_tokens(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All pre-tokens in order, and the row that each belongs to.
 
-    A pre-token is a run of spaces and what follows up to the next space. A text that isn't empty
-    gets one more space in front, as it does in the tokenizer.
+    Texts are split at all `safe_cuts`, which parts words from their punctuation and also works in
+    scripts without spaces. A text that isn't empty gets a space in front, as in the tokenizer.
     """
     spaced = pc.replace_substring(texts, _SPACE_MARK, " ").cast(pa.string())
     prefixed = pc.if_else(pc.equal(spaced, ""), "", pc.binary_join_element_wise("", spaced, " "))
     _, offsets, data = prefixed.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
-    blank = np.frombuffer(data, np.uint8, bounds[-1]) == ord(" ")
-    cut = np.append(blank & run_starts(blank), True)
-    cut[bounds] = True
-    cuts = np.flatnonzero(cut).astype(np.int32)
-    pre_tokens = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, bounds)))
+    content = np.frombuffer(data, np.uint8, bounds[-1])
+    begins = np.ones(len(content) + 1, bool)
+    begins[1:-1] = cuts.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+    begins[bounds] = True
+    starts = np.flatnonzero(begins).astype(np.int32)
+    pre_tokens = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
     return pre_tokens.dictionary_encode(), rows
 
 
-def _checked_model(model_file: str) -> bytes:
-    model = Path(model_file).read_bytes()
-    tokenizer = SentencePieceProcessor(model_proto=model)
-    probe = " A\t\N{LATIN SMALL LIGATURE FI}  b\n "
-    keeps_text = tokenizer.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
-    pieces = tokenizer.id_to_piece(list(range(len(tokenizer))))
-    if not keeps_text or any(map(re.compile(f"[^{_SPACE_MARK}]{_SPACE_MARK}").search, pieces)):
-        raise ValueError(f"{model_file} rewrites text or has pieces that span words")
-    return model
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES))
 
 
 def _count_pieces(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokenizer = SentencePieceProcessor(model_proto=model.value)
+    guard_pieces = len(tokenizer.encode(_GUARD))
     for batch in batches:
-        # The tokenizer puts the first space back, except for a lone one, which is one piece.
-        shortened = pc.utf8_slice_codeunits(batch["pre_token"], 1).to_numpy(zero_copy_only=False)
-        encoded = tokenizer.encode(shortened.tolist(), num_threads=1)
-        pieces = pa.array([len(ids) or 1 for ids in encoded], pa.int64())
+        guarded = [_GUARD + each for each in batch["pre_token"].to_numpy(zero_copy_only=False)]
+        encoded = tokenizer.encode(guarded, num_threads=1)
+        pieces = pa.array([len(ids) - guard_pieces for ids in encoded], pa.int64())
         yield batch.append_column("pieces", pieces)
 
 
-def _repeated_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_pre_tokens(
+    cuts: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Candidates for the common table. A pre-token that is rare in every slice is no hot key."""
     for part in _slices(batches):
-        pre_tokens, _ = split_pre_tokens(part["text"])
+        pre_tokens, _ = split_pre_tokens(part["text"], cuts)
         uses = np.bincount(pre_tokens.indices, minlength=len(pre_tokens.dictionary))
         short = pc.binary_length(pre_tokens.dictionary).to_numpy() <= _MAX_COMMON_BYTES
         counted = pa.record_batch({"pre_token": pre_tokens.dictionary, "uses": uses})
         yield counted.filter(short & (uses >= _MIN_COMMON_USES))
 
 
-def _frequencies(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequencies(
+    cuts: np.ndarray, common: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A row per document and rare pre-token, and a subtotal per document for the common ones."""
     for part in _slices(batches):
-        pre_tokens, rows = split_pre_tokens(part["text"])
+        pre_tokens, rows = split_pre_tokens(part["text"], cuts)
         distinct, numbers = pre_tokens.dictionary, pre_tokens.indices.to_numpy()
         known = common.value["pieces"].take(pc.index_in(distinct, common.value["pre_token"]))
         pieces = known.fill_null(0).to_numpy()[numbers]

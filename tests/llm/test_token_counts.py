@@ -1,10 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from roster_analytics.llm.queries import token_counts
-from roster_analytics.llm.token_counts import count_tokens
+from roster_analytics.llm.token_counts import count_tokens, safe_cuts, split_pre_tokens
 from tests.llm.corpus import ODD_TEXTS, documents_frame, texts_frame
 from tests.support.tables import assert_same_rows, stored_rows
 
@@ -28,6 +29,23 @@ def test_counts_equal_encoding_each_text(spark, model_file, common_pre_tokens):
     assert_same_rows(found, encoded_whole(model_file, enumerate(texts)))
 
 
+def test_counts_hold_for_any_neighbours_from_the_vocabulary(spark, model_file):
+    tokenizer, draw = SentencePieceProcessor(model_file=model_file), random.Random(1)
+    pieces = tokenizer.id_to_piece(list(range(len(tokenizer)))) * 3
+    draw.shuffle(pieces)
+    texts = ["".join(pieces[start : start + 20]) for start in range(0, len(pieces), 20)]
+    found = count_tokens(texts_frame(spark, texts), model_file)
+    assert_same_rows(found, encoded_whole(model_file, enumerate(texts)))
+
+
+def test_punctuation_and_scripts_without_spaces_give_short_pre_tokens(model_file):
+    cuts = safe_cuts(SentencePieceProcessor(model_file=model_file))
+    prose, _ = split_pre_tokens(pa.array(["one, two.\nThree"]), cuts)
+    assert prose.to_pylist() == [" one", ",", " two", ".", "\n", "Three"]
+    unspaced, _ = split_pre_tokens(pa.array(["日本語のテキスト。" * 10_000]), cuts)
+    assert max(map(len, unspaced.dictionary.to_pylist())) < 10
+
+
 def test_the_job_marks_long_documents(spark, corpus_dir, model_file):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(corpus_dir, "documents")]
     expected = [(*row, row[-1] > 4096) for row in encoded_whole(model_file, rows)]
