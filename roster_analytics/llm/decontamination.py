@@ -13,11 +13,13 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roster_analytics.llm.batches import (
     CharacterTable,
+    TextKernel,
+    apply_to_texts,
     code_points,
     offsets_of,
     ranges,
@@ -28,6 +30,7 @@ from roster_analytics.operators.joins import join_on_keys
 from roster_analytics.sources.scratch import materialize
 
 MATCH_SCHEMA = "doc_id long, item_id long, passage long, start long, end long, edits long"
+BLOCK_CHARS = 4 << 20
 
 _BLANK, _BETWEEN_TEXTS = ord(" "), 0
 _REGION_DIAGONALS = 16
@@ -76,7 +79,7 @@ def find_leaks(
     text: str = "text",
     *,
     rule: MatchRule = MatchRule(),
-    block_chars: int = 4 << 20,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """One row per document row and benchmark passage that occurs in it; see `MATCH_SCHEMA`.
 
@@ -89,17 +92,15 @@ def find_leaks(
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
-    blocks = items.select(F.zeroifnull(F.sum(F.length("text")))).first()[0] // block_chars + 1
 
-    def search(block: int) -> DataFrame:
-        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        sent = context.broadcast(own_items.toArrow())
+    def search(items: DataFrame) -> DataFrame:
+        sent = context.broadcast(items.toArrow())
         matches = materialize(texts.mapInArrow(partial(_search, sent, rule), MATCH_SCHEMA), "leaks")
         sent.unpersist()
         return matches
 
-    return reduce(lambda found, more: found.union(more), map(search, range(blocks)))
+    blocks = _item_blocks(benchmark, block_chars)
+    return reduce(lambda found, more: found.union(more), map(search, blocks))
 
 
 def flag_contaminated(
@@ -130,12 +131,39 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **rules
+    documents: DataFrame,
+    benchmark: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    *,
+    rule: MatchRule = MatchRule(),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The rows that `flag_contaminated` would find clean, unchanged."""
-    leaks = find_leaks(documents, benchmark, doc_id, text, **rules)
-    leaking = leaks.select(F.col("doc_id").alias(doc_id)).distinct()
-    return join_on_keys(documents, leaking, [doc_id], "left_anti")
+    """The rows in whose own text `find_leaks` finds nothing, unchanged, whatever their ids are.
+
+    The benchmark's first block filters the scan itself, without a shuffle. Further blocks note the
+    digests of their leaking rows, and one join removes all of those.
+    """
+    first, *further = _item_blocks(benchmark, block_chars)
+    if further:
+        digest = F.sha2(F.to_json(F.struct(doc_id, text)), 256)
+        found = (documents.where(_holds_leak(text, items, rule)) for items in further)
+        noted = (materialize(rows.select(digest.alias("digest")), "leaks") for rows in found)
+        leaking = reduce(lambda some, more: some.union(more), noted)
+        documents = documents.join(leaking, digest == leaking["digest"], "left_anti")
+    return documents.where(~_holds_leak(text, first, rule))
+
+
+def _item_blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
+    blocks = items.select(F.zeroifnull(F.sum(F.length("text")))).first()[0] // block_chars + 1
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == number) for number in range(blocks)]
+
+
+def _holds_leak(text: str, items: DataFrame, rule: MatchRule) -> Column:
+    sent = items.sparkSession.sparkContext.broadcast(items.toArrow())
+    return apply_to_texts(text, partial(_detector, sent, rule), "boolean")
 
 
 def _fold(character: str) -> int:
@@ -258,27 +286,41 @@ class _PassageIndex:
         return np.concatenate([np.empty((0, 4), np.int64), *aligned])
 
 
+def _locate(index: _PassageIndex, fold: CharacterTable, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, passage, start, end and edits of each passage's best occurrence in each text."""
+    characters, places, starts = _normalize(texts.to_pylist(), index.reach, fold)
+    passage, start, end, edits = index.matches(characters).T
+    row = np.searchsorted(starts, places[(start + end) // 2], side="right") - 1
+    pair = row * len(index.lengths) + passage
+    order = np.lexsort([end, start, edits, pair])
+    best = order[run_starts(pair[order])]
+
+    first, length = starts[row], starts[row + 1] - starts[row] - index.reach
+    start = np.maximum(places[start] - first, 0)
+    end = np.minimum(places[end - 1] + 1 - first, length)
+    return row[best], passage[best], start[best], end[best], edits[best]
+
+
+def _detector(items: Broadcast, rule: MatchRule) -> TextKernel:
+    locate = partial(_locate, _PassageIndex(items.value, rule), CharacterTable(_fold, np.uint32))
+    return lambda texts: pa.array(np.bincount(locate(texts)[0], minlength=len(texts)) > 0)
+
+
 def _search(
     items: Broadcast, rule: MatchRule, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     index, fold = _PassageIndex(items.value, rule), CharacterTable(_fold, np.uint32)
     for batch in batches:
         for rows in text_slices(batch["text"]):
-            texts = batch["text"][rows].fill_null("").to_pylist()
-            characters, places, starts = _normalize(texts, index.reach, fold)
-            passage, start, end, edits = index.matches(characters).T
-            row = np.searchsorted(starts, places[(start + end) // 2], side="right") - 1
-            first, length = starts[row], starts[row + 1] - starts[row] - index.reach
-            matches = pa.record_batch(
+            texts = batch["text"][rows].fill_null("")
+            row, passage, start, end, edits = _locate(index, fold, texts)
+            yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows].take(row),
                     "item_id": index.item_ids.take(passage),
                     "passage": index.numbers[passage],
-                    "start": np.maximum(places[start] - first, 0),
-                    "end": np.minimum(places[end - 1] + 1 - first, length),
+                    "start": start,
+                    "end": end,
                     "edits": edits,
                 }
             )
-            pair = row * len(index.lengths) + passage
-            order = np.lexsort([end, start, edits, pair])
-            yield matches.take(order[run_starts(pair[order])])
