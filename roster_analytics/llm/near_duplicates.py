@@ -85,9 +85,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `near_duplicate_components` keeps, with all columns; repeats stay once."""
     components = near_duplicate_components(documents, doc_id, text, **settings)
-    dropped = components.where(~F.col("kept")).select(F.col("doc_id").alias(doc_id))
-    kept = documents.join(dropped, doc_id, "left_anti").dropDuplicates([doc_id, text])
-    return kept.to(documents.schema)
+    verdicts = components.groupBy(F.col("doc_id").alias(doc_id), "kept").count()
+    doubtful = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "doubtful")
+    kept = join_on_keys(documents, doubtful.select(doc_id), [doc_id], "left_anti")
+    # Only the rows of ids that occur several times need their texts compared.
+    if (repeated := doubtful.where("kept")).isEmpty():
+        return kept
+    repeats = join_on_keys(documents, repeated.select(doc_id), [doc_id], "left_semi")
+    return kept.unionByName(repeats.dropDuplicates([doc_id, text]))
 
 
 @dataclass(frozen=True)
@@ -217,7 +222,9 @@ def _crowds(postings: DataFrame, block_weight: int) -> DataFrame:
 def _components(
     members: DataFrame, texts: DataFrame, links: DataFrame, matcher: _Matcher, block_weight: int
 ) -> DataFrame:
-    wanted = texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct()
+    # Stored ids have a known size, so all texts are shuffled only if the ids are too many to send.
+    ids = materialize(members.select("doc_id").distinct(), "crowd-ids")
+    wanted = texts.join(ids, "doc_id", "left_semi").distinct()
     texts = materialize(wanted.where(F.col("text").rlike(r"\S")), "crowd-texts")
     links = links.union(_tile_links(_overlapping_blocks(members), texts, matcher))
     components = connected_components(links)
