@@ -1,17 +1,18 @@
 """Finding benchmark text in documents, even after edits, by q-gram filtering.
 
-By the q-gram lemma, a passage of m characters and a text within k edits of it share at least
+By the q-gram lemma, an excerpt of m characters and a text within k edits of it share at least
 m + 1 - q * (k + 1) runs of q characters, and these lie on at most k + 1 adjacent diagonals
 (Rasmussen, Stoye and Myers, 2006). Only bands of diagonals with that many hits are aligned, so the
 filter loses no match. Documents are searched where they are read; only matches are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +38,10 @@ _REGION_DIAGONALS = 16
 _DIAGONAL_BITS = 40
 _WINDOW_CHARS = 1 << 18
 _MAX_HITS = 1 << 21
-_REGIONS_AT_ONCE = 4096
+_SCREENED_AT_ONCE, _ALIGNED_AT_ONCE = 1024, 64
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# An alignment cell holds its cost above, and the place where its path began below, these bits.
-_ORIGIN_BITS = 12
+# An alignment cell holds the row where its path ends above, and the diagonal below, these bits.
+_BAND_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,11 @@ class MatchRule:
     """What counts as a leak.
 
     Texts are compared in lower case, with every run of characters other than letters and digits
-    as one blank. An item is cut evenly into passages of `passage_chars` up to twice that; a
-    shorter item is one passage, and one under `min_chars` is no evidence and matches nothing. A
-    passage matches within `edit_rate` edits per character, rounded down.
+    as one blank. A text leaks an item if it holds any excerpt of `passage_chars` or more, from any
+    offset, within `edit_rate` edits per character, rounded down. A shorter item is its own only
+    excerpt, and one under `min_chars` is no evidence and matches nothing.
+
+    Excerpts of under twice `passage_chars` decide this, as a longer match has a half that matches.
     """
 
     edit_rate: float = 0.1
@@ -83,8 +86,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document row and benchmark passage that occurs in it; see `MATCH_SCHEMA`.
 
-    `benchmark` has `item_id` and `text`, and `passage` counts an item's passages from 0. `start`
-    and `end` bound the occurrence with the fewest `edits`, the earliest of equals, in code points
+    `benchmark` has `item_id` and `text`. An item's passages overlap: number n, from 0, occurs if an
+    excerpt matches that begins in the item's nth run of `passage_chars`. `start` and `end` bound
+    the occurrence with the fewest `edits`, the longest and then earliest of equals, in code points
     of the original text. Null and empty texts match nothing, and repeated items count once.
 
     The benchmark is indexed in blocks of about `block_chars`, which bounds what is broadcast. Each
@@ -193,34 +197,45 @@ def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+def _in_parts(function: Callable, regions: np.ndarray, size: int) -> np.ndarray:
+    parts = np.split(regions, range(size, len(regions), size))
+    return np.concatenate([function(part) for part in parts])
+
+
 class _PassageIndex:
-    """The passages of some items, and where each hashed q-gram occurs in them."""
+    """The passages of some items, and where each hashed q-gram occurs in the items."""
 
     def __init__(self, items: pa.Table, rule: MatchRule):
-        fold, passages, owners, numbers = CharacterTable(_fold, np.uint32), [], [], []
-        for row, text in enumerate(items["text"].to_pylist()):
-            # The added blank merges with any that ends the text, and is then cut off with it.
-            characters = _normalize([text + " "], 1, fold)[0][1:-2]
-            if len(characters) >= rule.min_chars:
-                count = max(len(characters) // rule.passage_chars, 1)
-                passages += np.array_split(characters, count)
-                owners += [row] * count
-                numbers += range(count)
-        self.q = rule.q
+        fold, stride = CharacterTable(_fold, np.uint32), rule.passage_chars
+        # The added blank merges with any that ends the text, and is then cut off with it.
+        texts = [_normalize([text + " "], 1, fold)[0][1:-2] for text in items["text"].to_pylist()]
+        sizes = np.array([len(text) for text in texts], np.int64)
+        counts = np.where(sizes >= rule.min_chars, np.maximum(sizes // stride, 1), 0)
+        owners = np.repeat(np.arange(len(texts)), counts)
+        self.q, self.short_q, self.stride = rule.q, rule.q // 2 + 1, stride
         self.item_ids = items["item_id"].take(pa.array(owners, pa.int64())).combine_chunks()
-        self.numbers = np.array(numbers, np.int64)
-        self.lengths = np.array([len(passage) for passage in passages], np.int64)
-        self.starts = offsets_of(self.lengths)[:-1]
-        self.characters = np.concatenate([np.empty(0, np.uint32), *passages])
-        self.edits, self.shared_grams = rule.edits(self.lengths), rule.shared_grams(self.lengths)
+        self.numbers = ranges(np.zeros_like(counts), counts)
+        self.starts = offsets_of(sizes)[owners] + self.numbers * stride
+        self.characters = np.concatenate([np.empty(0, np.uint32), *texts])
+        # A passage runs on for two more strides, to hold every excerpt that begins in its first.
+        remaining = sizes[owners] - self.numbers * stride
+        self.lengths = np.minimum(remaining, 3 * stride)
+        self.shortest = np.minimum(remaining, stride)
+        self.edits = rule.edits(np.minimum(remaining, 2 * stride - 1))
+        self.margin = int(self.edits.max(initial=0))
+        # For each number of edits, the least length whose budget covers it.
+        self.affording = np.searchsorted(rule.edits(np.arange(2 * stride)), range(self.margin + 1))
+        fewest = rule.shared_grams(np.arange(stride, 2 * stride)).min()
+        self.shared_grams = np.where(remaining > stride, fewest, rule.shared_grams(self.shortest))
         # No region is longer than this, so none can touch two texts that lie this far apart.
-        self.reach = int(self.lengths.max(initial=0) + 2 * self.edits.max(initial=0))
+        self.reach = min(int(sizes.max(initial=0)), 4 * stride) + 2 * self.margin
         self.reach += _REGION_DIAGONALS
 
-        gram_counts = self.lengths - rule.q + 1
+        # Each q-gram is posted once, under the last passage that holds it.
+        gram_counts = np.where(remaining < 2 * stride, remaining - rule.q + 1, stride)
         places = ranges(self.starts, gram_counts)
         hashes = _gram_hashes(self.characters, rule.q)[places]
-        passage = np.repeat(np.arange(len(passages)), gram_counts)
+        passage = np.repeat(np.arange(len(owners)), gram_counts)
         # Adding a text position to a posting gives the hit's passage and diagonal in one number.
         postings = (passage << _DIAGONAL_BITS) - (places - self.starts[passage])
         slot_bits = min(len(hashes).bit_length() + 3, 23)
@@ -241,7 +256,11 @@ class _PassageIndex:
             halves = self.regions(characters, start, middle), self.regions(characters, middle, stop)
             return np.concatenate(halves)
 
-        hits = np.sort(self.postings[ranges(firsts, counts)] + np.repeat(places + start, counts))
+        hits = self.postings[ranges(firsts, counts)] + np.repeat(places + start, counts)
+        # A hit also counts for the two passages of its item that run on into its own.
+        number, step = self.numbers[hits >> _DIAGONAL_BITS], (1 << _DIAGONAL_BITS) + self.stride
+        hits = np.concatenate([hits, *(hits[number >= back] - back * step for back in (1, 2))])
+        hits.sort()
         # A band begins at every hit; in sorted order it is full if its last needed hit is near.
         passage = hits >> _DIAGONAL_BITS
         last = np.arange(len(hits)) + self.shared_grams[passage] - 1
@@ -249,41 +268,78 @@ class _PassageIndex:
         regions = hits[full] // _REGION_DIAGONALS * _REGION_DIAGONALS
         return regions[run_starts(regions)]
 
+    def screen(self, characters: np.ndarray, regions: np.ndarray) -> np.ndarray:
+        """The regions in whose band some excerpt also meets the lemma's bound for shorter grams.
+
+        A few common words in a row fill a band, but fall far short of this bound.
+        """
+        passage, diagonal = np.divmod(regions, 1 << _DIAGONAL_BITS)
+        rows, lanes = self.lengths.max(initial=self.q), _REGION_DIAGONALS + 2 * self.margin
+        steps = np.arange(rows + lanes)[:, None]
+        text = characters.take(diagonal - self.margin + steps, mode="clip")
+        wanted = self.characters.take(self.starts[passage] + steps[:rows], mode="clip")
+        held = np.zeros((rows - self.short_q + 1, len(regions)), bool)
+        for lane in range(lanes):
+            equal = text[lane : lane + rows] == wanted
+            held |= reduce(np.logical_and, (equal[n : n + len(held)] for n in range(self.short_q)))
+
+        totals = np.cumulative_sum(held, axis=0, dtype=np.int32, include_initial=True)
+        possible = np.zeros(len(regions), bool)
+        for edits, least in enumerate(self.affording):
+            width = min(max(least, self.stride) - self.short_q + 1, len(held))
+            shared = (totals[width:] - totals[:-width]).max(axis=0)
+            needed = np.maximum(self.shortest[passage], least) + 1 - self.short_q * (edits + 1)
+            possible |= (shared >= needed) & (edits <= self.edits[passage])
+        return regions[possible]
+
     def align(self, characters: np.ndarray, regions: np.ndarray) -> np.ndarray:
         """Rows of passage, start, end and edits for the regions that hold a match.
 
-        This is edit distance with a free start and end in the text, within the region's band.
+        Each cell of a region's band holds how far a path from it gets with the edits spent so far
+        (Ukkonen, 1985). One table thus judges the excerpts of all offsets and lengths.
         """
         passage, diagonal = np.divmod(regions, 1 << _DIAGONAL_BITS)
-        lengths, margin, edit = self.lengths[passage], self.edits.max(), 1 << _ORIGIN_BITS
-        band = np.arange(_REGION_DIAGONALS + 2 * margin, dtype=np.int32)[:, None]
-        steps = np.arange(lengths.max() + len(band))[:, None]
-        text = characters.take(diagonal - margin + steps, mode="clip")
-        wanted = self.characters.take(self.starts[passage] + steps, mode="clip")
-
-        cells = np.repeat(band, len(regions), axis=1)
-        final, skipping = np.empty_like(cells), band * np.int32(edit)
-        for row in range(lengths.max()):
-            lacking = cells[1:] + edit
-            cells += (text[row : row + len(band)] != wanted[row]) * np.int32(edit)
-            np.minimum(cells[:-1], lacking, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - skipping) + skipping
-            final[:, lengths == row + 1] = cells[:, lengths == row + 1]
-
-        edits, origin = np.divmod(final.min(axis=0), edit)
-        start, end = diagonal - margin + [origin, lengths + final.argmin(axis=0)]
-        return np.column_stack([passage, start, end, edits])[edits <= self.edits[passage]]
+        first, lengths = diagonal - self.margin, self.lengths[passage, None, None]
+        rows = np.arange(lengths.max(initial=0) + 1, dtype=np.int32)
+        band = np.arange(_REGION_DIAGONALS + 2 * self.margin, dtype=np.int32)[:, None]
+        text = characters.take(first[:, None] + np.arange(len(rows) + len(band) - 1), mode="clip")
+        wanted = self.characters.take(self.starts[passage, None, None] + rows, mode="clip")
+        blocked = (sliding_window_view(text, len(rows), axis=1) != wanted) | (rows >= lengths)
+        # The row to which equal characters carry a path for free.
+        stops = np.where(blocked, rows, rows[-1])
+        stops = np.minimum.accumulate(stops[..., ::-1], axis=2)[..., ::-1]
+        cells, found = stops << _BAND_BITS | band, [np.empty((0, 4), np.int64)]
+
+        for edits, least in enumerate(self.affording):
+            ends = cells[..., : self.stride]
+            covered = (ends >> _BAND_BITS) - rows[: self.stride]
+            matching = covered >= np.maximum(self.shortest[passage, None, None], least)
+            done = matching.any(axis=(1, 2))
+            region, lane, row = np.unravel_index(np.flatnonzero(matching), matching.shape)
+            start = first[region] + lane + row
+            end = first[region] + np.add(*np.divmod(ends[matching], 1 << _BAND_BITS))
+            order = np.lexsort([start, start - end, region])
+            matches = np.column_stack([passage[region], start, end, np.full_like(end, edits)])
+            found.append(matches[order[run_starts(region[order])]])
+
+            if not (going := ~done & (edits < self.edits[passage])).any():
+                break
+            passage, first, stops, cells = passage[going], first[going], stops[going], cells[going]
+            # One more edit replaces a character, or skips one of the passage or one of the text.
+            below = cells[..., 1:] * (rows[:-1] < self.lengths[passage, None, None])
+            cells[:, :-1] = np.maximum(cells[:, :-1], cells[:, 1:])
+            np.maximum(cells[..., :-1], below, out=cells[..., :-1])
+            np.maximum(cells[:, 1:, :-1], below[:, :-1], out=cells[:, 1:, :-1])
+            cells = cells.take(stops + np.arange(0, cells.size, len(rows)).reshape(-1, *band.shape))
+        return np.concatenate(found)
 
     def matches(self, characters: np.ndarray) -> np.ndarray:
         """Rows of passage, start, end and edits for all matches, some of them more than once."""
         windows = range(self.reach, len(characters), _WINDOW_CHARS)
         found = [self.regions(characters, start, start + _WINDOW_CHARS) for start in windows]
         regions = np.concatenate(found)
-        aligned = [
-            self.align(characters, regions[first : first + _REGIONS_AT_ONCE])
-            for first in range(0, len(regions), _REGIONS_AT_ONCE)
-        ]
-        return np.concatenate([np.empty((0, 4), np.int64), *aligned])
+        regions = _in_parts(partial(self.screen, characters), regions, _SCREENED_AT_ONCE)
+        return _in_parts(partial(self.align, characters), regions, _ALIGNED_AT_ONCE)
 
 
 def _locate(index: _PassageIndex, fold: CharacterTable, texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -292,7 +348,7 @@ def _locate(index: _PassageIndex, fold: CharacterTable, texts: pa.Array) -> tupl
     passage, start, end, edits = index.matches(characters).T
     row = np.searchsorted(starts, places[(start + end) // 2], side="right") - 1
     pair = row * len(index.lengths) + passage
-    order = np.lexsort([end, start, edits, pair])
+    order = np.lexsort([start, start - end, edits, pair])
     best = order[run_starts(pair[order])]
 
     first, length = starts[row], starts[row + 1] - starts[row] - index.reach
