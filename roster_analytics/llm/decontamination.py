@@ -6,6 +6,8 @@ m + 1 - q * (k + 1) runs of q characters, and these lie on at most k + 1 adjacen
 filter loses no match. Documents are searched where they are read; only matches are shuffled.
 """
 
+import unicodedata
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -42,6 +44,8 @@ _SCREENED_AT_ONCE, _ALIGNED_AT_ONCE = 1024, 64
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # An alignment cell holds the row where its path ends above, and the diagonal below, these bits.
 _BAND_BITS = 12
+# Words in the Unicode names of the letters of scripts that put no blanks between words.
+_UNSPACED = {"CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR"}
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,8 @@ class MatchRule:
     Texts are compared in lower case, with every run of characters other than letters and digits
     as one blank. A text leaks an item if it holds any excerpt of `passage_chars` or more, from any
     offset, within `edit_rate` edits per character, rounded down. A shorter item is its own only
-    excerpt, and one under `min_chars` is no evidence and matches nothing.
+    excerpt, and one under `min_chars` must occur exactly and as whole words. In scripts without
+    blanks, such as Chinese, a word may end at any character.
 
     Excerpts of under twice `passage_chars` decide this, as a longer match has a half that matches.
     """
@@ -89,7 +94,8 @@ def find_leaks(
     `benchmark` has `item_id` and `text`. An item's passages overlap: number n, from 0, occurs if an
     excerpt matches that begins in the item's nth run of `passage_chars`. `start` and `end` bound
     the occurrence with the fewest `edits`, the longest and then earliest of equals, in code points
-    of the original text. Null and empty texts match nothing, and repeated items count once.
+    of the original text. Null and empty texts match nothing, and repeated items count once. Items
+    without a letter or digit leave nothing to search for; a warning says how many there are.
 
     The benchmark is indexed in blocks of about `block_chars`, which bounds what is broadcast. Each
     block costs one pass over the documents.
@@ -160,7 +166,11 @@ def drop_contaminated(
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
-    blocks = items.select(F.zeroifnull(F.sum(F.length("text")))).first()[0] // block_chars + 1
+    wordless = F.count_if(~F.col("text").rlike(r"[\p{L}\p{N}]"))
+    total, unsearched = items.select(F.zeroifnull(F.sum(F.length("text"))), wordless).first()
+    if unsearched:
+        warnings.warn(f"benchmark items without a letter or digit, not searched: {unsearched}")
+    blocks = total // block_chars + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     return [items.where(block == number) for number in range(blocks)]
 
@@ -174,6 +184,12 @@ def _fold(character: str) -> int:
     return ord(character.lower()[0]) if character.isalnum() else _BLANK
 
 
+def _joins_words(character: str) -> bool:
+    """Whether a compared character makes one word with a neighbour of which this is true too."""
+    name = unicodedata.name(character, "").replace("-", " ")
+    return character.isalnum() and _UNSPACED.isdisjoint(name.split())
+
+
 def _normalize(texts: list[str], gap: int, fold: CharacterTable) -> tuple[np.ndarray, ...]:
     """All texts as one array of compared characters, with `gap` unmatchable ones around each.
 
@@ -202,6 +218,39 @@ def _in_parts(function: Callable, regions: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([function(part) for part in parts])
 
 
+class _ShortPassages:
+    """The passages that are sought exactly and as whole words, by their length and hash."""
+
+    def __init__(self, passages: dict[int, np.ndarray]):
+        self.joins, self.by_length = CharacterTable(_joins_words, bool), {}
+        for length in set(map(len, passages.values())):
+            numbers = np.array([number for number, text in passages.items() if len(text) == length])
+            texts = np.stack([passages[number] for number in numbers])
+            hashes = _gram_hashes(texts.ravel(), length)[::length]
+            order = np.argsort(hashes)
+            self.by_length[length] = hashes[order], numbers[order], texts[order]
+
+    def matches(self, characters: np.ndarray) -> Iterator[np.ndarray]:
+        """Arrays with rows of passage, start, end and edits, for all occurrences."""
+        if not self.by_length:
+            return
+        joins = self.joins(characters)
+        bounds = np.pad(~(joins[:-1] & joins[1:]), 1)
+        hashes = np.zeros(len(characters) + 1, np.uint32)
+        for length in range(1, max(self.by_length) + 1):
+            hashes = (hashes[:-1] + characters[length - 1 :]) * _MULTIPLIER
+            if length not in self.by_length:
+                continue
+            known, numbers, texts = self.by_length[length]
+            start = np.flatnonzero(bounds[:-length] & bounds[length:])
+            low, high = (np.searchsorted(known, hashes[start], side) for side in ("left", "right"))
+            entry, start = ranges(low, high - low), np.repeat(start, high - low)
+            for offset in range(length):
+                equal = characters[start + offset] == texts[entry, offset]
+                entry, start = entry[equal], start[equal]
+            yield np.column_stack([numbers[entry], start, start + length, np.zeros_like(start)])
+
+
 class _PassageIndex:
     """The passages of some items, and where each hashed q-gram occurs in the items."""
 
@@ -210,7 +259,7 @@ class _PassageIndex:
         # The added blank merges with any that ends the text, and is then cut off with it.
         texts = [_normalize([text + " "], 1, fold)[0][1:-2] for text in items["text"].to_pylist()]
         sizes = np.array([len(text) for text in texts], np.int64)
-        counts = np.where(sizes >= rule.min_chars, np.maximum(sizes // stride, 1), 0)
+        counts = np.where(sizes >= rule.min_chars, np.maximum(sizes // stride, 1), sizes > 0)
         owners = np.repeat(np.arange(len(texts)), counts)
         self.q, self.short_q, self.stride = rule.q, rule.q // 2 + 1, stride
         self.item_ids = items["item_id"].take(pa.array(owners, pa.int64())).combine_chunks()
@@ -231,8 +280,12 @@ class _PassageIndex:
         self.reach = min(int(sizes.max(initial=0)), 4 * stride) + 2 * self.margin
         self.reach += _REGION_DIAGONALS
 
+        exact = np.flatnonzero(sizes[owners] < rule.min_chars)
+        self.short = _ShortPassages({passage: texts[owners[passage]] for passage in exact})
+
         # Each q-gram is posted once, under the last passage that holds it.
         gram_counts = np.where(remaining < 2 * stride, remaining - rule.q + 1, stride)
+        gram_counts[exact] = 0
         places = ranges(self.starts, gram_counts)
         hashes = _gram_hashes(self.characters, rule.q)[places]
         passage = np.repeat(np.arange(len(owners)), gram_counts)
@@ -339,7 +392,8 @@ class _PassageIndex:
         found = [self.regions(characters, start, start + _WINDOW_CHARS) for start in windows]
         regions = np.concatenate(found)
         regions = _in_parts(partial(self.screen, characters), regions, _SCREENED_AT_ONCE)
-        return _in_parts(partial(self.align, characters), regions, _ALIGNED_AT_ONCE)
+        aligned = _in_parts(partial(self.align, characters), regions, _ALIGNED_AT_ONCE)
+        return np.concatenate([aligned, *self.short.matches(characters)])
 
 
 def _locate(index: _PassageIndex, fold: CharacterTable, texts: pa.Array) -> tuple[np.ndarray, ...]:
