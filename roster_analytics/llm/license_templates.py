@@ -3,7 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# By SPDX name: the usual ways to name each license, and telling passages of its published text.
+
+def _gpl_notices(version: int) -> dict[str, tuple[str, ...]]:
+    """The notices with and without later versions, each with the phrases that set it apart."""
+    name = "GNU General Public License as"
+    opening = f"{name} published by the Free Software Foundation,"
+    return {
+        f"{opening} either version {version} of the License": (name, f"either version {version}"),
+        f"{opening} version {version}": (name, f"Foundation, version {version}"),
+    }
+
+
+# By wording. The GNU notices differ in a word or a digit, which containment alone would forgive.
+REQUIRED_PHRASES = _gpl_notices(2) | _gpl_notices(3)
+
+# By SPDX name: the usual ways to name each license, and telling passages of its text and notice.
 LICENSE_WORDING = {
     "AGPL-3.0": ("GNU Affero General Public License",),
     "Apache-2.0": (
@@ -24,15 +38,32 @@ LICENSE_WORDING = {
     "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0"),
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    "CC0-1.0": ("CC0 1.0",),
-    "GPL-2.0": ("GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"),
-    "GPL-3.0": ("GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"),
+    "CC0-1.0": (
+        "CC0 1.0",
+        "has waived all copyright and related or neighboring rights to",
+        "dedicated all copyright and related and neighboring rights to this software to the public "
+        "domain worldwide",
+    ),
+    "GPL-2.0": (
+        "GNU General Public License, version 2",
+        "SPDX-License-Identifier: GPL-2.0",
+        *_gpl_notices(2),
+    ),
+    "GPL-3.0": (
+        "GNU General Public License, version 3",
+        "SPDX-License-Identifier: GPL-3.0",
+        *_gpl_notices(3),
+    ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    "LGPL": ("GNU Lesser General Public License", "SPDX-License-Identifier: LGPL"),
+    "LGPL": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "SPDX-License-Identifier: LGPL",
+    ),
     "LicenseRef-Proprietary": ("All rights reserved.",),
     "MIT": (
         "under the MIT License",
@@ -48,9 +79,13 @@ LICENSE_WORDING = {
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """`LICENSE_WORDING` as rows of `license` and `text`."""
+    """`LICENSE_WORDING` as rows of `license`, `text` and its `required` phrases."""
     rows = [
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
+        F.struct(
+            F.lit(name).alias("license"),
+            F.lit(text).alias("text"),
+            F.lit(list(REQUIRED_PHRASES.get(text, ()))).cast("array<string>").alias("required"),
+        )
         for name, texts in LICENSE_WORDING.items()
         for text in texts
     ]

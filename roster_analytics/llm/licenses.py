@@ -42,15 +42,21 @@ def find_licenses(
     its length of a window that retrieved it. A stretch of that length that reaches
     `min_containment` is overlooked with a probability of at most `miss_rate`.
 
+    An optional array column `required` lists phrases of a template that must occur there word for
+    word. They tell apart templates that differ only in a name or a version.
+
     Texts and templates that are null or shorter than a shingle match nothing. Repeated rows count
     once, and rows that share an id, or lack one, share their findings.
     """
     shingles = F.array_distinct(_shingles(_words("text"), shingle_words)).alias("shingles")
+    none = F.array().cast("array<string>")
+    phrases = F.coalesce("required", none) if "required" in templates.columns else none
+    required = F.transform(phrases, lambda phrase: _phrase(_words(phrase))).alias("required")
     templates = (
-        templates.select("license", shingles, (2 * F.size(_words("text"))).alias("reach"))
+        templates.select("license", shingles, required, (2 * F.size(_words("text"))).alias("reach"))
         .where(F.size("shingles") > 0)
         .distinct()
-        .withColumn("template", F.xxhash64("license", "shingles", "reach"))
+        .withColumn("template", F.xxhash64("license", "shingles", "required", "reach"))
     )
     multipliers = _multipliers(templates, min_containment, miss_rate)
     index = _template_bands(templates, multipliers)
@@ -58,16 +64,18 @@ def find_licenses(
     words = documents.select(F.col(doc_id).alias("doc_id"), _words(text).alias("words"))
     first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
     length = F.col("start") - first + _WINDOW + F.col("reach") + shingle_words - 1
+    near = F.slice("words", first + 1, length).alias("near")
     candidates = (
         _window_bands(words, shingle_words, multipliers)
         .join(F.broadcast(index), "key")
         .join(F.broadcast(templates), "template")
-        .select("doc_id", "license", "shingles", F.slice("words", first + 1, length).alias("near"))
+        .select("doc_id", "license", "shingles", "required", near)
     )
     shared = F.array_intersect(_shingles(F.col("near"), shingle_words), "shingles")
+    complete = F.forall("required", lambda phrase: F.contains(_phrase(F.col("near")), phrase))
     return (
         candidates.groupBy("doc_id", "license")
-        .agg(F.max(F.size(shared) / F.size("shingles")).alias("containment"))
+        .agg(F.max(F.when(complete, F.size(shared) / F.size("shingles"))).alias("containment"))
         .where(F.col("containment") >= min_containment)
     )
 
@@ -77,10 +85,14 @@ def bands_needed(collision_probability: float, miss_rate: float) -> int:
     return math.ceil(math.log(miss_rate) / math.log1p(-collision_probability))
 
 
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _phrase(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
 def _spelled(left: Column, right: Column) -> Column:
     return F.concat(left, F.lit(" "), right)
 

@@ -3,7 +3,11 @@ import re
 import pytest
 
 from roster_analytics.llm import licenses
-from roster_analytics.llm.license_templates import LICENSE_WORDING, standard_templates
+from roster_analytics.llm.license_templates import (
+    LICENSE_WORDING,
+    REQUIRED_PHRASES,
+    standard_templates,
+)
 from roster_analytics.llm.licenses import bands_needed, find_licenses
 from roster_analytics.llm.queries import document_licenses
 from tests.llm.corpus import ODD_TEXTS, documents_frame, prose, texts_frame
@@ -17,11 +21,16 @@ def shingles(text):
     return set(zip(words, words[1:], words[2:]))
 
 
+def spaced(text):
+    return re.sub(r"[\W_]+", " ", f" {text or ''} ".lower())
+
+
 def brute_force(text):
     own, best = shingles(text), {}
     for name, wording in TEMPLATES:
         if (share := len(own & shingles(wording)) / len(shingles(wording))) >= 0.8:
-            best[name] = max(share, best.get(name, 0))
+            if all(spaced(phrase) in spaced(text) for phrase in REQUIRED_PHRASES.get(wording, ())):
+                best[name] = max(share, best.get(name, 0))
     return best
 
 
@@ -37,6 +46,36 @@ def test_every_template_is_retrieved_at_every_offset_and_verified_exactly(spark)
     assert any(share < 1 for _, _, share in expected)
 
 
+def test_a_standard_notice_gives_its_own_license_and_no_other(spark):
+    def gnu(kind, version):
+        return (
+            "This program is free software: you can redistribute it and/or modify\n"
+            f" * it under the terms of the GNU {kind} Public License as published by\n"
+            f" * the Free Software Foundation; {version}.\n"
+            " * See the GNU General Public License for more details."
+        )
+
+    later = "either version {} of the License, or (at your option) any later version".format
+    notices = [
+        ("GPL-2.0", gnu("General", later(2))),
+        ("GPL-3.0", gnu("General", later(3))),
+        ("GPL-2.0", gnu("General", "either version 2, or (at your option) any later version")),
+        ("GPL-2.0", gnu("General", "version 2 of the License")),
+        ("GPL-3.0", gnu("General", "version 3")),
+        ("AGPL-3.0", gnu("Affero General", later(3))),
+        ("LGPL", gnu("Lesser General", later(3))),
+        ("LGPL", gnu("Lesser General", later(2.1))),
+        ("LGPL", gnu("Library General", later(2))),
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'),
+        ("MPL-2.0", "is subject to the terms of the Mozilla Public License, v. 2.0. If a copy"),
+        ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+        ("CC0-1.0", "the author has waived all copyright and related or neighboring rights to it"),
+    ]
+    table = texts_frame(spark, [f"{prose(0, 30)} {text} {prose(1, 30)}" for _, text in notices])
+    found = find_licenses(table, standard_templates(spark)).select("doc_id", "license")
+    assert_same_rows(found, [(number, name) for number, (name, _) in enumerate(notices)])
+
+
 def test_the_job_equals_brute_force_and_runs_no_python(spark, corpus_dir):
     documents = stored_rows(corpus_dir, "documents")
     found = {row["doc_id"]: brute_force(row["text"]) for row in documents}
