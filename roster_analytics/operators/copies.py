@@ -13,14 +13,19 @@ def without_copies(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
     return batch if len(firsts) == len(batch) else batch.take(np.sort(firsts))
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per non-null number `key` in each Arrow batch, without a sort or a shuffle."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (without_copies(batch, key) for batch in batches)
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def distinct_in_stream(rows: DataFrame, key: str) -> DataFrame:
     """`dropDuplicates` on a stream, made safe for a row that is delivered a great many times.
 
     On a stream Spark doesn't combine copies before the shuffle, so all of them would go to one
     task. Here each Arrow batch sends at most one.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (without_copies(batch, key) for batch in batches)
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+    return thin_copies(rows, key).dropDuplicates([key])

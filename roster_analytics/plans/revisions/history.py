@@ -4,13 +4,16 @@ A district that is polled all the time can hold a large part of the log, so noth
 of one district's fetches in one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster_analytics.election import WOMEN_SHARE
 from roster_analytics.functions.numbers import divide_down
 from roster_analytics.functions.quota import Share, meets_quota
 from roster_analytics.functions.times import utc_date
+from roster_analytics.operators.copies import thin_copies
 from roster_analytics.operators.runs import merge_adjoining, number_runs
 from roster_analytics.plans.lists import list_totals
 from roster_analytics.plans.refresh.candidates import clean_records
@@ -47,8 +50,12 @@ def _versions(fetches: DataFrame) -> DataFrame:
 
 
 def _with_first_fetch(versions: DataFrame, fetches: DataFrame, column: str) -> DataFrame:
-    """Add a bulky `column` of each version's first fetch. One shuffle drops copies and joins."""
-    contents = fetches.groupBy(F.col("fetch_id").alias("first_fetch_id"))
+    """Add a bulky `column` of each version's first fetch. One shuffle drops copies and joins.
+
+    Grouping ahead of that shuffle would make each scan task sort all that it reads, uncompressed.
+    Floods of copies must therefore be thinned out beforehand, by decoding or by `thin_copies`.
+    """
+    contents = fetches.repartition("fetch_id").groupBy(F.col("fetch_id").alias("first_fetch_id"))
     contents = contents.agg(F.first(column).alias(column))
     return contents.join(versions.hint("merge"), "first_fetch_id")
 
@@ -60,18 +67,24 @@ def compact_log(log: DataFrame) -> DataFrame:
     """
     bodies = answered(log).where(F.col("body").isNotNull())
     versions = _versions(bodies.withColumn("digest", F.sha2("body", 256)))
+    contents = bodies.select("fetch_id", "body").where(F.col("fetch_id").isNotNull())
     return (
-        _with_first_fetch(versions, bodies, "body")
+        _with_first_fetch(versions, thin_copies(contents, "fetch_id"), "body")
         .select(*versions.columns, F.octet_length("body").cast("long").alias("body_bytes"), "body")
         .withColumn("version_no", F.col("version_no").cast("int"))
     )
 
 
-def _list_versions(log: DataFrame) -> DataFrame:
-    """Each district's versions, with their `records` and the time `valid_to` of the next one."""
-    snapshots = sound_responses(log, keep=("partai", "no_urut", *_HOLDER))
+def _snapshots(log: DataFrame) -> tuple[DataFrame, int]:
+    """The fetches that yield `records`, each with their `digest`, and the number of all records."""
+    snapshots, tally = sound_responses(log, keep=("partai", "no_urut", *_HOLDER)), Observation()
+    snapshots = snapshots.observe(tally, F.zeroifnull(F.sum(F.size("records"))).alias("records"))
     snapshots = materialize(snapshots.withColumn("digest", F.xxhash64("records")), "snapshots")
+    return snapshots, tally.get["records"]
+
 
+def _list_versions(snapshots: DataFrame) -> DataFrame:
+    """Each district's versions, with their `records` and the time `valid_to` of the next one."""
     versions = materialize(_versions(snapshots), "versions")
     successors = versions.select(
         "data_id",
@@ -90,17 +103,28 @@ def _slot_holders(versions: DataFrame) -> DataFrame:
     return slots.agg(*(F.min_by(name, "pos").alias(name) for name in _HOLDER))
 
 
-def slot_history(log: DataFrame, versions_per_block: int = 1024) -> DataFrame:
+def slot_history(
+    log: DataFrame, versions_per_block: int = 1024, records_per_task: int = 250_000
+) -> DataFrame:
     """One row per ballot slot and unbroken tenure of one holder, with the period it was valid in.
 
     Consecutive responses with equal records are first collapsed into versions, so an unchanged
     list is taken apart only once. Versions are shuffled while still packed, in blocks, and merged
     into tenures where they land. Of those, only the two that touch the edges of a block are then
     brought together with the slot's other blocks.
+
+    Both merges get a task for every `records_per_task` records, so a longer log makes more tasks
+    and not larger ones. Adaptive execution would size them by compressed bytes, which are a small
+    part of what the lists take up once they are unpacked and sorted.
     """
+    snapshots, records = _snapshots(log)
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(records / records_per_task))
+
     number, first, last = F.col("version_no"), F.col("first_no"), F.col("last_no")
-    versions = _list_versions(log).withColumn("block", divide_down(number, versions_per_block))
-    holders = _slot_holders(versions.repartition("data_id", "block"))
+    block = divide_down(number, versions_per_block)
+    versions = _list_versions(snapshots).withColumn("block", block)
+    holders = _slot_holders(versions.repartition(tasks, "data_id", "block"))
 
     period = [
         F.min_by("first_fetch_id", first).alias("first_fetch_id"),
@@ -112,7 +136,8 @@ def slot_history(log: DataFrame, versions_per_block: int = 1024) -> DataFrame:
     spans = merge_adjoining(spans, [*_HOLDER, *_SLOT, "block"], period)
     at_edge = (first % versions_per_block == 0) | ((last + 1) % versions_per_block == 0)
     spans = spans.withColumn("apart", F.when(~at_edge, first))
-    return merge_adjoining(spans, [*_HOLDER, *_SLOT, "apart"], period).select(
+    tenure = [*_HOLDER, *_SLOT, "apart"]
+    return merge_adjoining(spans.repartition(tasks, *tenure), tenure, period).select(
         *_SLOT,
         "first_fetch_id",
         *_HOLDER,

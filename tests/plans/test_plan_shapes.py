@@ -9,8 +9,9 @@ from roster_analytics.plans.refresh.candidates import read_candidates
 from roster_analytics.plans.refresh.report import build_report
 from roster_analytics.plans.refresh.responses import last_fetches, sound_responses
 from roster_analytics.plans.refresh.seats import read_seats
+from roster_analytics.plans.revisions.history import compact_log
 from roster_analytics.sources import filesystem
-from roster_analytics.sources.tables import read_for_decoding
+from roster_analytics.sources.tables import read_for_decoding, read_table
 from tests.support.tables import final_plan
 
 
@@ -40,6 +41,12 @@ def test_a_large_log_is_decoded_once_where_it_is_read(spark, small_dir, monkeypa
     assert "Exchange" not in below and "EqualTo(http_status,200)" in below
 
 
+def test_compacting_thins_out_copies_without_sorting_bodies_where_they_are_read(spark, small_dir):
+    plan = final_plan(compact_log(read_table(spark, small_dir, "fetch_log")))
+    (below_shuffle,) = re.findall(r"(?s)Exchange hashpartitioning\(fetch_id(.*?)FileScan", plan)
+    assert "Sort" not in below_shuffle and "MapInArrow" in below_shuffle
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -3,8 +3,10 @@ from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from roster_analytics.election import NATIONAL
+from roster_analytics.election import NATIONAL, WOMAN
+from roster_analytics.operators.runs import merge_adjoining
 from roster_analytics.plans.revisions import merging
 from roster_analytics.plans.revisions.history import compact_fetch_log, slot_history
 from roster_analytics.sources.keyed_table import KeyedTable
@@ -163,6 +165,30 @@ def test_tenures_are_joined_across_blocks(spark, awkward_dir, versions_per_block
     assert_same_rows(history, defined("ballot_slot_history", awkward_dir))
 
 
+@pytest.mark.parametrize("districts", [100, 400])
+def test_a_longer_log_gives_no_task_more_tenures_to_merge(spark, tmp_path, monkeypatch, districts):
+    loads = []
+
+    def measured_merge(spans, *arguments):
+        loads.append(max(bag(spans.select(F.spark_partition_id())).values()))
+        return merge_adjoining(spans, *arguments)
+
+    monkeypatch.setattr(f"{slot_history.__module__}.merge_adjoining", measured_merge)
+    codes, numbers = range(districts), range(1, 6)
+    answer = body(*(payload_row(number=number) for number in numbers))
+    fetches = [(code, national_id(code), at(1), 200, answer) for code in codes]
+    log = read_table(spark, write_tables(tmp_path, fetch_log=fetches), "fetch_log")
+
+    expected = [
+        (national_id(code), "A", number, code, "Calon", WOMAN, at(1), None, 1)
+        for code in codes
+        for number in numbers
+    ]
+    assert_same_rows(slot_history(log, records_per_task=50), expected)
+    within_blocks, across_blocks = loads
+    assert within_blocks <= 150 and across_blocks <= 150
+
+
 def test_the_compacted_archive_keeps_each_versions_whole_body(spark, small_dir, tmp_path):
     versions = compact_fetch_log(spark, small_dir, tmp_path)
     bodies = {fetch["fetch_id"]: fetch["body"] for fetch in stored_rows(small_dir, "fetch_log")}
