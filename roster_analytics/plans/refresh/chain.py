@@ -15,11 +15,13 @@ from roster_analytics.functions.quota import Share
 from roster_analytics.operators.concurrency import side_by_side
 from roster_analytics.plans.refresh.candidates import CANDIDATES, candidate_table, clean_candidates
 from roster_analytics.plans.refresh.crawling import (
+    OUTCOME_COLUMNS,
     download_documents,
     read_addresses,
     recorded_candidate_site,
     recorded_document_site,
     summarise_outcomes,
+    with_body_bytes,
 )
 from roster_analytics.plans.refresh.districts import expected_requests
 from roster_analytics.plans.refresh.documents import (
@@ -36,6 +38,7 @@ from roster_analytics.plans.refresh.monitoring import (
 )
 from roster_analytics.plans.refresh.report import report_from_published
 from roster_analytics.plans.refresh.responses import (
+    DECODED_RESPONSES,
     RESPONSE_QUARANTINE,
     decode_responses,
     explode_records,
@@ -119,14 +122,17 @@ def candidates_from_sources(
     crawl_dir = filesystem.join(publisher.folder, "crawls", key)
     saved = crawl(requests, site, table_path(crawl_dir, "fetch_log"), max_open_requests)
 
-    decoded = stage_responses(publisher, decode_responses(read_fetch_log(spark, crawl_dir)), strict)
+    log = with_body_bytes(read_fetch_log(spark, crawl_dir))
+    decoded = stage_responses(publisher, decode_responses(log, carry=OUTCOME_COLUMNS), strict)
     records = explode_records(decoded)
+    # Decoding passes over a repeated fetch id. Only then are the saved bodies read a second time.
+    all_decoded = publisher.row_count(DECODED_RESPONSES) == publisher.row_count("request_ids")
     candidates, coverage, *_ = publisher.publish_all(
         {
             CANDIDATES: candidate_table(records),
             COVERAGE: coverage_figures(records, requests),
             RESPONSE_QUARANTINE: malformed_responses(decoded),
-            "request_outcomes": summarise_outcomes(saved),
+            "request_outcomes": summarise_outcomes(decoded if all_decoded else saved),
         }
     )
     warn_about_coverage(coverage)

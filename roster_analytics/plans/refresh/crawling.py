@@ -23,6 +23,7 @@ from roster_analytics.sources.sites import (
 from roster_analytics.sources.tables import read_table, table_path
 
 ADDRESS_COLUMNS = ["source_table", "kind", "url"]
+OUTCOME_COLUMNS = ["http_status", "error_text", "body_bytes"]
 
 
 def recorded_candidate_site(spark: SparkSession, data_dir: str) -> Site:
@@ -30,15 +31,17 @@ def recorded_candidate_site(spark: SparkSession, data_dir: str) -> Site:
     return RecordedSite(read_table(spark, data_dir, "fetch_log"))
 
 
+def with_body_bytes(saved: DataFrame) -> DataFrame:
+    """Give saved requests `body_bytes`, the size of their body, unless they have it already."""
+    if "body_bytes" in saved.columns:
+        return saved
+    return saved.withColumn("body_bytes", F.octet_length("body").cast("long"))
+
+
 def summarise_outcomes(saved: DataFrame) -> DataFrame:
     """How each saved request went, without its body."""
-    return saved.select(
-        "data_id",
-        "http_status",
-        "error_text",
-        F.octet_length("body").cast("long").alias("body_bytes"),
-        F.col("http_status").eqNullSafe(HTTP_OK).alias("succeeded"),
-    )
+    succeeded = F.col("http_status").eqNullSafe(HTTP_OK).alias("succeeded")
+    return with_body_bytes(saved).select("data_id", *OUTCOME_COLUMNS, succeeded)
 
 
 def fetch_responses(

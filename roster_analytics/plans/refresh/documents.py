@@ -117,12 +117,9 @@ def publish_document_rows(
     blocks = source.decode(documents).persist()
     try:
         unusable = header_verdicts(blocks, source.layout).where(F.col("verdict") != "ok")
-        rows, _ = publisher.publish_all(
-            {
-                f"rows/{source.name}": document_rows(blocks, source.layout),
-                f"quarantine/{source.name}": unusable.select("doc_id", "url", "reason"),
-            }
-        )
+        # One after the other: side by side, both writes would find the cache empty and decode.
+        rows = publisher.publish(f"rows/{source.name}", document_rows(blocks, source.layout))
+        publisher.publish(f"quarantine/{source.name}", unusable.select("doc_id", "url", "reason"))
         return rows
     finally:
         blocks.unpersist()

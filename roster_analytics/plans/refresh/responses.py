@@ -25,23 +25,30 @@ TALLIED_FIELDS = ("partai", "jenis_kelamin")
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 MALFORMED_OUTCOMES = ("no_data", "malformed")
 
+DECODED_RESPONSES = "decoded_responses"
 RESPONSE_QUARANTINE = "quarantine/responses"
 
 
 def decode_responses(
-    log: DataFrame, keep: Sequence[str] = FIELD_NAMES, fields: Sequence[Field] = CANDIDATE_FIELDS
+    log: DataFrame,
+    keep: Sequence[str] = FIELD_NAMES,
+    fields: Sequence[Field] = CANDIDATE_FIELDS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row of a fetch log, batch or streaming, its `outcome` and its `records`.
 
     To the outcomes of `decode_payloads` this adds 'no_reply' and 'bad_status'. Nothing is
-    shuffled, so a fetch that was delivered twice may still have two rows.
+    shuffled, so a fetch that was delivered twice may still have two rows. The log's `carry`
+    columns are taken over.
     """
     status = F.col("http_status")
+    borrowed = [] if "http_status" in carry else ["http_status"]
     bodies = log.select(
         "fetch_id",
         "data_id",
         "fetched_at",
-        "http_status",
+        *carry,
+        *borrowed,
         F.when(status == HTTP_OK, F.col("body")).alias("body"),
     )
     failure = F.when(status.isNull(), "no_reply").when(status != HTTP_OK, "bad_status")
@@ -49,7 +56,7 @@ def decode_responses(
     return (
         decode_payloads(bodies, "body", fields, keep, copy_key="fetch_id")
         .withColumns({"outcome": F.coalesce(failure, "outcome"), "reason": reason})
-        .drop("http_status")
+        .drop(*borrowed)
     )
 
 
@@ -112,7 +119,7 @@ def stage_responses(publisher: Publisher, decoded: DataFrame, strict: bool = Fal
 
     With `strict`, a malformed response stops the run before any of those tables is replaced.
     """
-    staged = publisher.publish("decoded_responses", decoded)
+    staged = publisher.publish(DECODED_RESPONSES, decoded)
     if strict:
         refuse_any(malformed_responses(staged), "malformed response")
     return staged

@@ -32,8 +32,8 @@ class Publisher:
     """Writes named Parquet tables into one output folder, replacing earlier output.
 
     Beside its data, each table gets a `_profile.json` with its row count, schema and a preview.
-    With a `run_key`, a table that was finished under the same key is read instead of computed,
-    which lets a stopped job resume.
+    With a `run_key`, a table that was finished under the same key and with the same columns is read
+    instead of computed, which lets a stopped job resume.
 
     A table is written under `_staged` and takes its place only once data and profile are complete,
     so a failed write leaves the earlier table as it was. The switch is two renames, and a run that
@@ -52,7 +52,7 @@ class Publisher:
     def publish(self, name: str, table: DataFrame) -> DataFrame:
         """Write `table` unless this run has already finished it, and return it as written."""
         self._switch(name)
-        if self._is_finished(name):
+        if self._is_finished(name, table):
             logger.info("%s: reusing the finished table", name)
         else:
             self._claim(name)
@@ -73,9 +73,10 @@ class Publisher:
 
     def read(self, name: str) -> DataFrame:
         """A table published earlier. One that is absent or half-written is an error."""
-        if self.profile(name) is None:
+        if (profile := self.profile(name)) is None:
             raise FileNotFoundError(f"{self.folder} holds no finished table {name!r}")
-        return self.spark.read.parquet(self._location(name))
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in profile["schema"].items())
+        return self.spark.read.schema(schema).parquet(self._location(name))
 
     def profile(self, name: str) -> dict | None:
         """The recorded row count, schema and preview of a table, if it is finished."""
@@ -84,6 +85,10 @@ class Publisher:
             return None
         return json.loads(filesystem.read_text(self.spark, path))
 
+    def row_count(self, name: str) -> int:
+        """The recorded number of rows of a finished table."""
+        return self.profile(name)["row_count"]
+
     def _claim(self, name: str) -> None:
         claim = filesystem.join(self.folder, "_published", name)
         if filesystem.exists(self.spark, claim):
@@ -102,14 +107,14 @@ class Publisher:
         return path if filesystem.exists(self.spark, path) else self._staged(name)
 
     def _stage(self, name: str, table: DataFrame) -> None:
-        draft, tally = self._staged(name, _unique_name()), Observation()
+        draft = self._staged(name, _unique_name())
         with filesystem.draft_folder(self.spark, draft):
-            table.observe(tally, F.count("*").alias("rows")).write.mode("append").parquet(draft)
+            row_count, preview = _write_and_preview(table, draft)
             profile = {
                 "run_key": self.run_key,
-                "row_count": tally.get["rows"],
+                "row_count": row_count,
                 "schema": dict(table.dtypes),
-                "preview": _preview(self.spark.read.schema(table.schema).parquet(draft)),
+                "preview": preview,
             }
             profile_file = filesystem.join(draft, PROFILE_FILE)
             filesystem.write_text(self.spark, profile_file, json.dumps(profile, indent=2))
@@ -127,9 +132,11 @@ class Publisher:
         filesystem.move(self.spark, self._staged(name), path)
         self.spark.catalog.refreshByPath(path)
 
-    def _is_finished(self, name: str) -> bool:
+    def _is_finished(self, name: str, table: DataFrame) -> bool:
         profile = self.profile(name) if self.run_key else None
-        return profile is not None and profile["run_key"] == self.run_key
+        if profile is None:
+            return False
+        return profile["run_key"] == self.run_key and profile["schema"] == dict(table.dtypes)
 
 
 def run_key(spark: SparkSession, inputs: Sequence[str], *settings: object) -> str:
@@ -171,10 +178,34 @@ def _unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
 
+def _write_and_preview(table: DataFrame, folder: str) -> tuple[int, list[dict]]:
+    """Write a table and give its row count and preview, both noted while the rows pass.
+
+    Only the first task contributes to the preview. If it has too few rows, the table is read back.
+    """
+    as_json, tally = _as_json(table), Observation()
+    first_rows = (
+        F.max(F.when(F.monotonically_increasing_id() == place, as_json)).alias(f"row_{place}")
+        for place in range(PREVIEW_ROWS)
+    )
+    observed = table.observe(tally, F.count("*").alias("rows"), *first_rows)
+    observed.write.mode("append").parquet(folder)
+
+    seen = tally.get
+    row_count = seen["rows"]
+    texts = [seen[f"row_{place}"] for place in range(min(row_count, PREVIEW_ROWS))]
+    if all(texts):
+        return row_count, [json.loads(text) for text in texts]
+    return row_count, _preview(table.sparkSession.read.schema(table.schema).parquet(folder))
+
+
 def _preview(table: DataFrame) -> list[dict]:
+    return [json.loads(text) for (text,) in table.select(_as_json(table)).take(PREVIEW_ROWS)]
+
+
+def _as_json(table: DataFrame) -> Column:
     shown = F.struct(*(_shown(name, kind).alias(name) for name, kind in table.dtypes))
-    as_json = F.to_json(shown, {"timeZone": "UTC", "ignoreNullFields": "false"})
-    return [json.loads(text) for (text,) in table.select(as_json).take(PREVIEW_ROWS)]
+    return F.to_json(shown, {"timeZone": "UTC", "ignoreNullFields": "false"})
 
 
 def _shown(name: str, kind: str) -> Column:

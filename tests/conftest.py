@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from roster_analytics.session import build_session
+from roster_analytics.sources.publishing import Publisher
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -72,3 +73,16 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def published_frames(monkeypatch):
+    """The DataFrame from which each table was published during one test, by the table's name."""
+    frames, publish = {}, Publisher.publish
+
+    def note(publisher, name, table):
+        frames[name] = table
+        return publish(publisher, name, table)
+
+    monkeypatch.setattr(Publisher, "publish", note)
+    return frames

@@ -7,6 +7,7 @@ from roster_analytics.plans.refresh.chain import (
     candidates_from_sources,
     full_refresh,
     refresh_from_addresses,
+    seats_from_documents,
 )
 from roster_analytics.plans.refresh.crawling import download_sources, fetch_responses
 from roster_analytics.plans.refresh.responses import extract_candidates
@@ -214,3 +215,44 @@ def test_a_refresh_reads_documents_from_folders_of_files(spark, tmp_path):
     append_rows(tmp_path, "fetch_log", [(1, national_id(1), at(), 200, body(payload_row()))])
     report = full_refresh(spark, tmp_path, tmp_path / "output", from_files=True)
     assert report.select("dapil", "jumlah_calon", "jumlah_kursi").collect() == [("ACEH I", 1, 4)]
+
+
+@pytest.mark.parametrize(("last_fetch_id", "read_from"), [(4, "decoded_responses"), (1, "crawls")])
+def test_every_request_has_an_outcome_and_bodies_are_reread_only_for_repeated_ids(
+    spark, tmp_path, published_frames, last_fetch_id, read_from
+):
+    sheet = workbook(DISTRICT_HEADER, *([code, NATIONAL] for code in range(1, 6)))
+    listed = body(payload_row())
+    log = [
+        (1, national_id(1), at(), 200, listed),
+        (1, national_id(1), at(), 200, listed),
+        (2, national_id(2), at(), 503, "é"),
+        (3, national_id(3), at(), None, None, "timed out"),
+        (last_fetch_id, national_id(4), at(), 200, None),
+    ]
+    source = write_tables(tmp_path / "in", workbooks=[(1, "districts", "d", sheet)], fetch_log=log)
+    candidates_from_sources(spark, source, tmp_path / "out")
+
+    expected = [
+        (national_id(1), 200, None, len(listed.encode()), True),
+        (national_id(2), 503, None, 2, False),
+        (national_id(3), None, "timed out", None, False),
+        (national_id(4), 200, None, None, True),
+        (national_id(5), None, "not recorded", None, False),
+    ]
+    assert_same_rows(Publisher(spark, tmp_path / "out").read("request_outcomes"), expected)
+    (file,) = published_frames["request_outcomes"].inputFiles()
+    assert f"/out/{read_from}" in file
+
+
+def test_documents_are_all_decoded_before_their_second_use(spark, small_dir, tmp_path, monkeypatch):
+    publish, rows_were_finished = Publisher.publish, []
+
+    def note(publisher, name, table):
+        if name in ("quarantine/seat_pages", "quarantine/regency_workbooks"):
+            rows_were_finished.append(bool(publisher.profile(name.replace("quarantine", "rows"))))
+        return publish(publisher, name, table)
+
+    monkeypatch.setattr(Publisher, "publish", note)
+    seats_from_documents(spark, small_dir, tmp_path)
+    assert rows_were_finished == [True, True]

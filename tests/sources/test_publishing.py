@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roster_analytics.sources import filesystem
+from roster_analytics.sources import filesystem, publishing
 from roster_analytics.sources.publishing import Publisher, run_key
 from tests.support.tables import assert_same_rows, stored_rows
 
@@ -81,3 +81,30 @@ def test_a_stopped_switch_is_readable_and_completed_on_restart(
 
     publisher.publish("numbers", spark.range(99))
     assert len(stored_rows(tmp_path, "numbers")) == 5
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(0, 1), (3, 1), (100, 4)])
+def test_a_preview_needs_no_second_look_at_the_table(spark, tmp_path, monkeypatch, rows, tasks):
+    monkeypatch.setattr(publishing, "_preview", lambda _: pytest.fail("the table was read back"))
+    table = spark.range(rows, numPartitions=tasks).selectExpr("nullif(id div 2, 0) AS half")
+    publisher = Publisher(spark, tmp_path)
+    assert_same_rows(publisher.publish("halves", table), table)
+    assert publisher.row_count("halves") == rows
+    expected = [{"half": half} for half in (None, None, 1, 1, 2)]
+    assert publisher.profile("halves")["preview"] == expected[:rows]
+
+
+@pytest.mark.parametrize("least", [23, 50])
+def test_a_preview_is_whole_when_the_first_task_has_too_few_rows(spark, tmp_path, least):
+    publisher = Publisher(spark, tmp_path)
+    publisher.publish("numbers", spark.range(100, numPartitions=4).where(F.col("id") >= least))
+    shown = {row["id"] for row in publisher.profile("numbers")["preview"]}
+    assert len(shown) == 5 and min(shown) >= least
+
+
+def test_a_finished_table_with_other_columns_is_redone(spark, tmp_path):
+    publisher = Publisher(spark, tmp_path, "monday")
+    publisher.publish("numbers", spark.range(2))
+    wider = spark.range(2).withColumn("in a list", F.array(F.struct("id")))
+    publisher.publish("numbers", wider)
+    assert sorted(publisher.read("numbers").collect()) == wider.collect()
