@@ -203,8 +203,8 @@ def refresh_from_addresses(
 
     folder, wanted = output_folder(spark, output_dir), read_addresses(spark, data_dir, addresses)
     sources = filesystem.join(folder, "sources", settings_key(document_site.name, crawl_name))
-    key = settings_key(wanted.agg(F.bit_xor(F.xxhash64("*"))).first()[0])
-    download_documents(Publisher(spark, sources, key), wanted, document_site, max_open_requests)
+    publisher = Publisher(spark, sources)
+    download_documents(publisher, wanted, document_site, max_open_requests, resume=True)
     return full_refresh(
         spark,
         sources,

@@ -3,15 +3,21 @@
 These jobs play stored answers back unless they are given a live site.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roster_analytics.plans.refresh.districts import expected_requests
 from roster_analytics.plans.refresh.responses import decode_responses, of_last_fetch, read_fetch_log
 from roster_analytics.sources import filesystem
 from roster_analytics.sources.charsets import decode_text
-from roster_analytics.sources.publishing import Publisher, pin_settings, refuse_any, run_key
-from roster_analytics.sources.scratch import output_folder
+from roster_analytics.sources.publishing import (
+    Publisher,
+    pin_settings,
+    refuse_any,
+    run_key,
+    settings_key,
+)
+from roster_analytics.sources.scratch import materialize, output_folder
 from roster_analytics.sources.sites import (
     HTTP_OK,
     MAX_OPEN_REQUESTS,
@@ -109,17 +115,25 @@ def download_documents(
     addresses: DataFrame,
     site: Site,
     max_open_requests: int = MAX_OPEN_REQUESTS,
+    *,
+    resume: bool = False,
 ) -> DataFrame:
     """Download each `url` once, publish `workbooks` and `seat_pages`, and say how each one went.
 
     `addresses` has `source_table` ('workbooks' or 'seat_pages'), `kind` and `url`. A failed
-    download keeps its row without content, so the jobs that read documents quarantine it.
+    download keeps its row without content, so the jobs that read documents quarantine it. With
+    `resume`, tables that were finished from the same addresses are kept.
     """
     addresses = addresses.select("source_table", "kind", F.col("url").alias("data_id")).distinct()
+    stamp = F.bit_xor(F.xxhash64(*addresses.columns)).alias("stamp")
+    addresses = materialize(addresses.observe(seen := Observation(), stamp), "addresses")
+    if resume:
+        publisher = Publisher(publisher.spark, publisher.folder, settings_key(seen.get["stamp"]))
     store = table_path(publisher.folder, "downloads")
     saved = crawl(addresses, site, store, max_open_requests, as_text=False)
 
-    documents = addresses.join(saved.hint("merge"), "data_id")
+    # Spark knows the stored list's size, and shuffles no document if it can broadcast the list.
+    documents = addresses.join(saved, "data_id")
     content = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     doc_id, url = F.xxhash64("kind", "data_id"), F.col("data_id").alias("url")
     html = decode_text(content, "charset").alias("html")

@@ -1,6 +1,7 @@
 """The whole refresh: its three tables, its restarts, and the downloads that feed it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from roster_analytics.election import NATIONAL
 from roster_analytics.plans.refresh.chain import (
@@ -9,9 +10,13 @@ from roster_analytics.plans.refresh.chain import (
     refresh_from_addresses,
     seats_from_documents,
 )
-from roster_analytics.plans.refresh.crawling import download_sources, fetch_responses
+from roster_analytics.plans.refresh.crawling import (
+    download_documents,
+    download_sources,
+    fetch_responses,
+)
 from roster_analytics.plans.refresh.responses import extract_candidates
-from roster_analytics.sources.publishing import PROFILE_FILE, Publisher, RejectedInput
+from roster_analytics.sources.publishing import PROFILE_FILE, Publisher, RejectedInput, settings_key
 from roster_analytics.sources.sites import LiveSite
 from tests.support.awkward import awkward_tables
 from tests.support.decoded import write_as_row_tables
@@ -28,6 +33,7 @@ from tests.support.tables import (
     assert_same_rows,
     at,
     defined,
+    final_plan,
     stored_rows,
     write_tables,
 )
@@ -256,3 +262,45 @@ def test_documents_are_all_decoded_before_their_second_use(spark, small_dir, tmp
     monkeypatch.setattr(Publisher, "publish", note)
     seats_from_documents(spark, small_dir, tmp_path)
     assert rows_were_finished == [True, True]
+
+
+def test_addresses_are_derived_once_and_documents_stay_where_they_are_read(
+    spark, small_dir, tmp_path, published_frames
+):
+    download_sources(spark, small_dir, tmp_path)
+    for name in ("workbooks", "seat_pages"):
+        assert not any(small_dir in file for file in published_frames[name].inputFiles())
+        plan = final_plan(published_frames[name])
+        assert "BuildLeft" in plan and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_addresses_are_published_again_only_when_the_list_changes(
+    spark, tmp_path, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    both, gone = "https://files.example/both", "https://files.example/gone"
+    site = LiveSite(transport=lambda url, _: (200, b"x") if url == both else (404, b""))
+    publisher = Publisher(spark, tmp_path)
+
+    def download(rows):
+        addresses = spark.createDataFrame(rows, "source_table string, kind string, url string")
+        download_documents(publisher, addresses, site, resume=True)
+        (stamp,) = addresses.distinct().agg(F.bit_xor(F.xxhash64("*"))).first()
+        assert publisher.profile("workbooks")["run_key"] == settings_key(stamp)
+        return data_files(tmp_path / "workbooks.parquet")
+
+    download([])
+    assert stored_rows(tmp_path, "workbooks") == []
+
+    rows = [
+        ("workbooks", "districts", both),
+        ("workbooks", None, both),
+        ("workbooks", "regency", gone),
+        ("workbooks", "regency", None),
+        ("seat_pages", "national", both),
+    ]
+    assert download(rows * 2) == download(rows)
+    workbooks = [("districts", both, b"x"), (None, both, b"x"), ("regency", gone, None)]
+    assert_same_rows(publisher.read("workbooks").drop("file_id"), workbooks)
+    assert_same_rows(publisher.read("seat_pages").drop("page_id"), [("national", both, "x")])
