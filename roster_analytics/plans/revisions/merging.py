dedupe_candidates: shuffle the records once, by district

Symptom: shuffle grew faster than the data, since whole rows were shuffled to be counted and again to meet collection times too large to broadcast.
Evidence: ten times the rows took the shuffle from 11.7 to 235 MB (power 1.30) and CPU from 1.5 to 14.1 s, with 84 MB in the largest task.
Fix: one sort by district finds the latest collection and its repeats, with a task per 250,000 records; districts above 4,000 rows are still spread over all tasks, which costs one more scan if there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 306 -> 289 s, shuffle 3.18 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 470 -> 75 MB; at 6 GB of input CPU 1404 -> 993 s, shuffle 19.14 -> 5.02 GB, spill 3.99 -> 4.73 GB, read 1.84 -> 1.84 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 342 -> 232 s, shuffle 3.21 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.64 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 470 -> 75 MB.

@@ -4,10 +4,11 @@ The stored tables are `KeyedTable`s in the output folder. The first run starts t
 folder; every run then writes only the keys that change, all in one step.
 """
 
+import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster_analytics.election import SHEET_FOOTER, WOMEN_SHARE
@@ -36,9 +37,9 @@ from roster_analytics.sources.scratch import materialize, output_folder
 from roster_analytics.sources.tables import SCHEMAS, read_table, spread_over_cores, table_path
 
 
-def collection_times(records: DataFrame) -> DataFrame:
-    """Each `data_id` with `collected_at`, the time of its latest collection."""
-    return records.groupBy("data_id").agg(F.max("fetched_at").alias("collected_at"))
+def collection_times(records: DataFrame, *totals: Column) -> DataFrame:
+    """Each `data_id` with `collected_at`, the time of its latest collection, and any `totals`."""
+    return records.groupBy("data_id").agg(F.max("fetched_at").alias("collected_at"), *totals)
 
 
 def collected_then(records: DataFrame, times: DataFrame) -> DataFrame:
@@ -47,10 +48,36 @@ def collected_then(records: DataFrame, times: DataFrame) -> DataFrame:
     return join_on_keys(records, wanted, wanted.columns, "left_semi")
 
 
-def latest_distinct_records(records: DataFrame) -> DataFrame:
-    """The distinct clean rows of each district's latest collection, with their `copies`."""
-    equal_rows = clean_records(records).groupBy("data_id", *FIELD_NAMES, "fetched_at")
-    return collected_then(equal_rows.agg(F.count("*").alias("copies")), collection_times(records))
+def latest_distinct_records(
+    records: DataFrame, crowded_above: int = 4_000, records_per_task: int = 250_000
+) -> DataFrame:
+    """The distinct clean rows of each district's latest collection, with their `copies`.
+
+    Rows are shuffled once, by district, to a task for every `records_per_task` records. A district
+    of more than `crowded_above` rows could swamp its task. Its latest rows are instead picked and
+    counted where they are read, and the counts are summed by all tasks.
+    """
+    districts = collection_times(records, F.count("*").alias("records"))
+    districts = districts.observe(seen := Observation(), F.sum("records").alias("records"))
+    crowded = materialize(districts.where(F.col("records") > crowded_above), "crowded-districts")
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((seen.get["records"] or 0) / records_per_task))
+
+    rows = clean_records(records).select("data_id", *FIELD_NAMES, "fetched_at")
+    ordinary = join_on_keys(rows, crowded.select("data_id"), ["data_id"], "left_anti")
+    counted = collected_then(rows, crowded).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return _latest_distinct_by_sorting(ordinary.repartition(tasks, "data_id")).unionByName(counted)
+
+
+def _latest_distinct_by_sorting(rows: DataFrame) -> DataFrame:
+    """One sort puts each district's latest collection first and equal rows next to each other."""
+    so_far = Window.partitionBy("data_id").orderBy(F.desc("fetched_at"), *FIELD_NAMES)
+    equal_rows = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    is_latest = F.col("fetched_at").eqNullSafe(F.max("fetched_at").over(so_far))
+    is_last_copy = F.row_number().over(so_far) == F.count("*").over(so_far)
+    copies = F.count("*").over(equal_rows)
+    marked = rows.withColumns({"copies": copies, "is_kept": is_latest & is_last_copy})
+    return marked.where("is_kept").drop("is_kept")
 
 
 def unmerged_responses(

@@ -19,6 +19,7 @@ from tests.support.tables import (
     at,
     bag,
     defined,
+    final_plan,
     stored_rows,
     write_tables,
 )
@@ -195,3 +196,52 @@ def test_the_compacted_archive_keeps_each_versions_whole_body(spark, small_dir,
     archive = stored_rows(tmp_path, "response_archive")
     assert len(archive) == versions.count() < len(bodies)
     assert all(version["body"] == bodies[version["first_fetch_id"]] for version in archive)
+
+
+@pytest.mark.parametrize("crowded_above", [0, 3, 100])
+def test_deduplication_treats_nulls_and_repeats_alike_in_districts_of_any_size(
+    spark, tmp_path, crowded_above
+):
+    ani, dewi = ("A", "X", 1, "Ani", WOMAN), ("A", "X", 1, "Dewi", WOMAN)
+    nulls, blanks = (None,) * 5, ("", "", None, "", "")
+    rows = [
+        ("big", *ani, at(2)),
+        ("big", "a", *ani[1:], at(2)),
+        ("big", *dewi, at(2)),
+        ("big", *ani, at(1)),
+        ("big", *ani, None),
+        ("big", *blanks, at(2)),
+        *[("big", *nulls, at(2))] * 3,
+        *[("undated", *ani, None)] * 2,
+        (None, *ani, at(1)),
+        (None, *dewi, at(3)),
+    ]
+    folder = write_tables(tmp_path, files=2, candidate_records=rows)
+    records = read_table(spark, folder, "candidate_records")
+    expected = [
+        ("big", *ani, at(2), 2),
+        ("big", *dewi, at(2), 1),
+        ("big", *blanks, at(2), 1),
+        ("big", *nulls, at(2), 3),
+        ("undated", *ani, None, 2),
+        (None, *dewi, at(3), 1),
+    ]
+    assert_same_rows(merging.latest_distinct_records(records, crowded_above), expected)
+
+
+def test_deduplication_shuffles_records_once_to_tasks_of_a_set_size(spark, small_dir):
+    plan = final_plan(merging.dedupe_candidates(spark, small_dir))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+    records = read_table(spark, small_dir, "candidate_records")
+    tasks = spark.sparkContext.defaultParallelism + 3
+    plan = final_plan(merging.latest_distinct_records(records.limit(2 * tasks), records_per_task=2))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_a_crowded_district_is_deduplicated_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [("hot", "A", "X", number, "Ani", WOMAN, at()) for number in range(5_000)]
+    kept = merging.dedupe_candidates(spark, write_tables(tmp_path, candidate_records=rows))
+    per_task = bag(kept.select(F.spark_partition_id()))
+    assert per_task.total() == 5_000 and max(per_task.values()) < 1_000
